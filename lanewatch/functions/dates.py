@@ -21,9 +21,13 @@ def is_export_time(text: str) -> str:
     return f"({text} RLIKE r'{_EXPORT_TIME}')"
 
 
-def parse_export_time(text: str) -> str:
-    """An export time as a timestamp without zone, null if it is not valid."""
-    return f"IF({is_export_time(text)}, to_timestamp_ntz({text}, '{EXPORT_TIME_FORMAT}'), NULL)"
+def parse_export_time(text: str, known_valid: bool = False) -> str:
+    """An export time as a timestamp without zone, null if it is not valid.
+
+    ``known_valid`` saves the check for text that has already passed ``is_export_time``.
+    """
+    parsed = f"to_timestamp_ntz({text}, '{EXPORT_TIME_FORMAT}')"
+    return parsed if known_valid else f"IF({is_export_time(text)}, {parsed}, NULL)"
 
 
 def parse_staged_day(text: str) -> str:

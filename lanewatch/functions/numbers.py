@@ -4,31 +4,34 @@ The ``parse_`` functions are strict: what is not a usable number becomes null. T
 functions are the loader's: gaps and junk become 0, and null means "a number that does not fit".
 """
 
-_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = rf"\A *{_DIGITS} *\z"
+_NUMBER_OR_INFINITY = rf"\A *(?:{_DIGITS}|-?inf) *\z"
 
-# The common spellings, which convert without a detour through DECIMAL.
-_PLAIN_NUMBER = r"\A *[+-]?\d++(?:\.\d*+)? *\z"
-_PLAIN_WHOLE_NUMBER = r"\A *[+-]?\d++(?:\.0*+)? *\z"
-
-# Holds every BIGINT, with the remaining digits spent on the fraction.
-_WIDE_DECIMAL = "DECIMAL(38, 19)"
+BIGINT_DIGITS = 19
 
 
 def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE r'{pattern}'"
 
 
-def _is_infinity(text: str) -> str:
-    return f"trim({text}) IN ('inf', '-inf')"
+def _plain_number(digits: int, fraction_digit: str = r"\d") -> str:
+    """The usual spelling, whose whole part can be read without a detour through DECIMAL."""
+    return rf"\A *[+-]?\d{{1,{digits}}}(?:\.{fraction_digit}*+)? *\z"
+
 
+def _whole_part(text: str) -> str:
+    return f"substring_index({text}, '.', 1)"
 
-def _digits_before_point(text: str) -> str:
-    return f"try_cast(substring_index({text}, '.', 1) AS BIGINT)"
 
+def _widest_decimal(digits: int) -> str:
+    return f"DECIMAL(38, {38 - digits})"
 
-def _to_decimal(text: str, decimal_type: str) -> str:
+
+def _decimal_or_zero(text: str, pattern: str, decimal_type: str) -> str:
     # A cast would spell out every zero of a value such as 1e-999999999.
-    return f"try_cast(IF(abs(double({text})) < 1e-18, '0', {text}) AS {decimal_type})"
+    counts = f"{_matches(text, pattern)} AND abs(double({text})) > 1e-18"
+    return f"try_cast(IF({counts}, {text}, '0') AS {decimal_type})"
 
 
 def nan_to_null(number: str) -> str:
@@ -48,44 +51,46 @@ def parse_double(text: str) -> str:
 
 def parse_whole(text: str, whole_type: str = "BIGINT") -> str:
     """The whole number that ``text`` spells ('12', '12.0', '1.2e1') if it fits, else null."""
-    wide = _to_decimal(text, _WIDE_DECIMAL)
-    return f"""try_cast(CASE
-        WHEN {_matches(text, _PLAIN_WHOLE_NUMBER)} THEN {_digits_before_point(text)}
-        WHEN {_matches(text, _PLAIN_NUMBER)} OR NOT {_matches(text, _NUMBER)} THEN NULL
-        WHEN double({text}) % 1 = 0 AND {wide} % 1 = 0 THEN try_cast({wide} AS BIGINT)
-    END AS {whole_type})"""
+    exact = _decimal_or_zero(text, _NUMBER, _widest_decimal(BIGINT_DIGITS))
+    is_zero = _matches(text, r"\A[^1-9]*(?:[eE]|\z)")
+    return f"""CASE
+        WHEN {_matches(text, _plain_number(BIGINT_DIGITS, "0"))}
+            THEN try_cast({_whole_part(text)} AS {whole_type})
+        WHEN {_matches(text, _plain_number(BIGINT_DIGITS))} THEN NULL
+        WHEN {_matches(text, _NUMBER)} AND IF({exact} = 0, {is_zero}, {exact} % 1 = 0)
+            THEN try_cast({exact} AS {whole_type})
+    END"""
 
 
 def coerce_double(text: str) -> str:
     """The number that ``text`` spells; 0 for gaps and junk, null for infinity."""
-    return f"""CASE
-        WHEN {_matches(text, _NUMBER)} THEN {finite_or_null(f"double({text})")}
-        WHEN {_is_infinity(text)} THEN NULL
-        ELSE 0D
-    END"""
+    return f"IF({_matches(text, _NUMBER_OR_INFINITY)}, {finite_or_null(f'double({text})')}, 0D)"
 
 
 def coerce_decimal(text: str, decimal_type: str) -> str:
     """The written value rounded half away from zero; 0 for gaps and junk, null if too large."""
-    return f"""CASE
-        WHEN {_matches(text, _NUMBER)} THEN {_to_decimal(text, decimal_type)}
-        WHEN {_is_infinity(text)} THEN NULL
-        ELSE CAST(0 AS {decimal_type})
-    END"""
+    return _decimal_or_zero(text, _NUMBER_OR_INFINITY, decimal_type)
 
 
-def coerce_whole(text: str) -> str:
-    """The value truncated toward zero; 0 for gaps, junk and infinity, null beyond BIGINT."""
-    return f"""CASE
-        WHEN {_matches(text, _PLAIN_NUMBER)} THEN {_digits_before_point(text)}
-        WHEN {_matches(text, _NUMBER)} THEN try_cast({_to_decimal(text, _WIDE_DECIMAL)} AS BIGINT)
-        ELSE 0L
-    END"""
+def coerce_whole(text: str, whole_type: str = "BIGINT", digits: int = BIGINT_DIGITS) -> str:
+    """The value truncated toward zero; 0 for gaps, junk and infinity, null beyond ``digits``."""
+    return f"""IF({_matches(text, _plain_number(digits))},
+        try_cast({_whole_part(text)} AS {whole_type}),
+        try_cast({_decimal_or_zero(text, _NUMBER, _widest_decimal(digits))} AS {whole_type}))"""
+
 
+def fit_fraction(number: str, number_type: str) -> str:
+    """``coerce_double`` or ``coerce_decimal`` for a value that is a number already."""
+    value = f"coalesce({nan_to_null(f'double({number})')}, 0D)"
+    return f"try_cast({finite_or_null(value)} AS {number_type})"
 
-def within_digits(whole: str, digits: int) -> str:
-    """A whole number as INT, or null if it has more than ``digits`` digits."""
-    return f"int(try_cast({whole} AS DECIMAL({digits}, 0)))"
+
+def fit_whole(number: str, whole_type: str = "BIGINT", digits: int = BIGINT_DIGITS) -> str:
+    """``coerce_whole`` for a value that is a number already."""
+    return f"""CASE
+        WHEN abs(double({number})) < 1e{digits} THEN try_cast({number} AS {whole_type})
+        WHEN {finite_or_null(f"double({number})")} IS NULL THEN 0
+    END"""
 
 
 def round_metric(number: str) -> str:

@@ -5,6 +5,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewatch.forest.fitting import DEFAULT_SETTINGS, ForestSettings
+from lanewatch.functions.risk import CONTAMINATION
 from lanewatch.jobs.detect import detect
 from lanewatch.jobs.load import load_files
 from lanewatch.jobs.preprocess import preprocess_files, preprocess_lines
@@ -14,12 +16,24 @@ from lanewatch.sources.store import Store
 STAGES = ("preprocess", "load", "detect")
 
 
+def staging_in(work_dir: str) -> str:
+    """Where a work folder keeps its staged files."""
+    return f"{work_dir}/staged"
+
+
+def store_in(spark: SparkSession, work_dir: str) -> Store:
+    """The store of a work folder."""
+    return Store(spark, f"{work_dir}/store")
+
+
 def run_stages(
     spark: SparkSession,
     extract: DataFrame | str | None,
     work_dir: str,
     run_time: dt.datetime,
     stages: Collection[str] = STAGES,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    contamination: float = CONTAMINATION,
 ) -> Store:
     """Run ``stages`` in their natural order, and return the store in ``work_dir``.
 
@@ -28,8 +42,7 @@ def run_stages(
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; there are {list(STAGES)}")
-    staging_dir = f"{work_dir}/staged"
-    store = Store(spark, f"{work_dir}/store")
+    staging_dir, store = staging_in(work_dir), store_in(spark, work_dir)
 
     if "preprocess" in stages:
         if extract is None:
@@ -41,5 +54,5 @@ def run_stages(
     if "load" in stages:
         load_files(store, staging_dir, run_time)
     if "detect" in stages:
-        detect(store, run_time)
+        detect(store, run_time, settings, contamination)
     return store

@@ -115,9 +115,9 @@ def fill_gaps(lines: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     return derive(lines, **numbers, **{name: or_unknown(name) for name in TEXT_COLUMNS})
 
 
-def parse_dates(lines: DataFrame) -> DataFrame:
-    """Turn both dates into timestamps and add the year and month of the order."""
-    parsed = derive(lines, **{name: parse_export_time(name) for name in DATE_COLUMNS})
+def parse_dates(usable: DataFrame) -> DataFrame:
+    """Turn the dates of usable lines into timestamps, and add the order's year and month."""
+    parsed = derive(usable, **{name: parse_export_time(name, known_valid=True) for name in DATE_COLUMNS})
     return derive(parsed, order_year="year(order_date)", order_month="month(order_date)")
 
 

@@ -1,13 +1,13 @@
 """Converting staged rows to what the stored tables hold, and telling which cannot be stored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, StructField
+from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, StringType, StructField
 
+from lanewatch.functions import numbers
 from lanewatch.functions.dates import parse_staged_day
-from lanewatch.functions.numbers import coerce_decimal, coerce_double, coerce_whole, within_digits
-from lanewatch.functions.sql import struct
-from lanewatch.functions.text import stored_text
-from lanewatch.operators.frames import derive, project, union_all
+from lanewatch.functions.sql import literal, struct
+from lanewatch.functions.text import null_if_marker, stored_text
+from lanewatch.operators.frames import aggregate, derive, fan_out, project, union_all
 from lanewatch.operators.joins import Lookup
 from lanewatch.schemas import (
     DIGIT_LIMITS,
@@ -21,6 +21,7 @@ from lanewatch.schemas import (
     TEXT_LIMITS,
     require_columns,
 )
+from lanewatch.workspace import scratch_table
 
 # The columns of a stored order that a staged row supplies.
 ORDER_COLUMNS = tuple(name for name in ORDER.names if name != "created_at")
@@ -39,25 +40,23 @@ def _source_column(staged: DataFrame, name: str) -> str:
     return f"{name}_str" if name in _DATES and not has_only_plain_name else name
 
 
-def _as_text(field: StructField) -> str:
-    if field.dataType == DoubleType():
-        return f"replace(string({field.name}), 'Infinity', 'inf')"
-    return f"string({field.name})"
-
-
 def _converted(source: StructField, target: StructField) -> str:
-    text = _as_text(source)
-    match target.dataType:
-        case DateType():
-            return parse_staged_day(text if source.name != target.name else f"left({text}, 10)")
-        case StringType():
+    text, stored_type = f"string({source.name})", target.dataType.simpleString()
+    digits = DIGIT_LIMITS.get(target.name, numbers.BIGINT_DIGITS)
+    match source.dataType, target.dataType:
+        case _, DateType():
+            return parse_staged_day(f"left({text}, 10)" if source.name == target.name else text)
+        case _, StringType():
             return stored_text(text, TEXT_LIMITS[target.name])
-        case DoubleType():
-            return coerce_double(text)
-        case DecimalType():
-            return coerce_decimal(text, target.dataType.simpleString())
-    whole = coerce_whole(text)
-    return within_digits(whole, DIGIT_LIMITS[target.name]) if target.name in DIGIT_LIMITS else whole
+        case NumericType(), IntegralType():
+            return numbers.fit_whole(source.name, stored_type, digits)
+        case NumericType(), _:
+            return numbers.fit_fraction(source.name, stored_type)
+        case _, IntegralType():
+            return numbers.coerce_whole(text, stored_type, digits)
+        case _, DecimalType():
+            return numbers.coerce_decimal(text, stored_type)
+    return numbers.coerce_double(text)
 
 
 def _convert_orders(staged: DataFrame, **extras: str) -> DataFrame:
@@ -74,6 +73,35 @@ def conform_orders(staged: DataFrame) -> DataFrame:
     return derive(_convert_orders(staged), is_valid=f"NOT ({_HAS_BAD_DATE} OR {_HAS_BAD_NUMBER})")
 
 
+def _loss(field: StructField, text: str) -> str:
+    """What converting ``text`` cost; null if the stored value says all that the text did."""
+    if field.dataType == StringType():
+        return f"IF({field.name} != {text}, 'cut', NULL)"
+    if field.dataType == DateType():
+        return f"IF({field.name} IS NULL, 'unstorable', NULL)"
+    return f"""CASE
+        WHEN {field.name} IS NULL THEN 'unstorable'
+        WHEN {field.name} = {numbers.parse_double(text)} THEN NULL
+        WHEN {null_if_marker(text)} IS NULL THEN 'gap_as_zero'
+        WHEN {numbers.parse_double(text)} IS NULL THEN 'junk_as_zero'
+        ELSE 'rounded'
+    END"""
+
+
+def conversion_losses(staged: DataFrame) -> DataFrame:
+    """For each column and kind of loss, how many staged rows suffer it, and one such value.
+
+    A load rejects the unstorable values, but the other losses pass without a trace.
+    """
+    texts = {f"staged_{f.name}": f"string({_source_column(staged, f.name)})" for f in _CONVERTED}
+    cells = [
+        {"column_name": literal(field.name), "loss": _loss(field, text), "text": text}
+        for field, text in zip(_CONVERTED, texts)
+    ]
+    losses = fan_out(_convert_orders(staged, **texts), ["row_id"], cells).where("loss IS NOT NULL")
+    return scratch_table(aggregate(losses, ["column_name", "loss"], n_rows="count(DISTINCT row_id)", example="min(text)"))
+
+
 def known_suppliers(*supplier_tables: DataFrame) -> Lookup:
     """The ids that an order may refer to: those in any of the tables."""
     ids = union_all(project(table, "supplier_id") for table in supplier_tables)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -31,6 +31,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -
     return rows.groupBy(*keys).agg(*map(F.expr, _aliased(aggregates)))
 
 
+def one_row(spark: SparkSession, /, **expressions: str) -> DataFrame:
+    """A table of one row of constants."""
+    return project(spark.range(1, numPartitions=1), **expressions)
+
+
 def cast_to(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     """Exactly the columns of a schema, in its order and types."""
     return project(rows, **{f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields})

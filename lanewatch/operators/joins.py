@@ -43,9 +43,13 @@ class Lookup:
         rows, size = checkpoint_and_measure(rows, n_rows="count(*)", n_bytes=f"sum({row_size})")
         return cls(rows, size["n_rows"], size["n_bytes"] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join by broadcast if the table did turn out small, and by a salted shuffle if not."""
-        if self.n_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(facts, self.rows, keys, how)
 
@@ -64,7 +68,7 @@ def with_key_rows(rows: DataFrame, hot: Lookup, keys: Sequence[str]) -> DataFram
     """Add _key_rows from ``hot_keys``; it is null for a key that is not hot."""
     aliases = {key: f"_hot_{key}" for key in keys}
     sizes = hot.rows.withColumnsRenamed(aliases)
-    if hot.n_bytes <= MAX_BROADCAST_BYTES:
+    if hot.is_small:
         sizes = F.broadcast(sizes)
     same_key = reduce(operator.and_, (F.expr(f"{key} <=> {alias}") for key, alias in aliases.items()))
     return rows.join(sizes, same_key, "left").drop(*aliases.values())

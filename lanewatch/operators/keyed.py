@@ -8,24 +8,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanewatch.functions.sql import struct
-from lanewatch.operators.frames import aggregate, project
+from lanewatch.operators.frames import aggregate, derive, project
+from lanewatch.operators.joins import Lookup
 
 INSERTED, MATCHED, UNTOUCHED = "inserted", "matched", "untouched"
 
+# Changes of up to this share of a table's size are worth sparing the other rows a shuffle.
+MAX_SPARSE_SHARE = 0.2
+
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choice: str) -> DataFrame:
     others = struct(column for column in rows.columns if column not in keys)
-    picked = aggregate(rows, keys, _row=f"{choice}({others}, {struct(order)})")
+    position = struct(order) if len(order) > 1 else order[0]
+    picked = aggregate(rows, keys, _row=f"{choice}({others}, {position})")
     return project(picked, *(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that comes first by ``order``."""
+    """For each key, the row that comes first by ``order``, which must not be null."""
     return _pick(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that comes last by ``order``."""
+    """For each key, the row that comes last by ``order``, which must not be null."""
     return _pick(rows, keys, order, "max_by")
 
 
@@ -67,3 +72,34 @@ def upsert(
             ELSE '{INSERTED}'
         END""",
     )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner reckons with, which costs no job to ask for."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def split_untouched(target: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``target`` that ``changes`` may touch, and those that it certainly does not.
+
+    The split needs no shuffle of the target. It is left out where the changes are a large part of
+    the table anyway, or their keys are too many to broadcast.
+    """
+    if _estimated_bytes(changes) < MAX_SPARSE_SHARE * _estimated_bytes(target):
+        keys = Lookup.of(project(changes, key).distinct())
+        if keys.is_small:
+            return keys.join_to(target, [key], "left_semi"), keys.join_to(target, [key], "left_anti")
+    return target, target.limit(0)
+
+
+def sparse_upsert(
+    target: DataFrame,
+    changes: DataFrame,
+    key: str,
+    update_columns: Sequence[str],
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """``upsert`` for a large target, whose untouched rows pass from scan to write unshuffled."""
+    touched, untouched = split_untouched(target, changes, key)
+    merged = upsert(touched, changes, key, update_columns, order)
+    return merged.unionByName(derive(untouched, load_action=f"'{UNTOUCHED}'"))

@@ -20,13 +20,13 @@ from lanewatch.reports import scores
 from lanewatch.reports.anomalies import tiered_orders
 from lanewatch.schemas import FEATURES
 from lanewatch.sources.store import save_table
-from lanewatch.sources.tables import open_store, read_table
+from lanewatch.sources.tables import open_store, read_table, read_tables
 from lanewatch.workspace import new_folder
 
 
-def orders_and_saved_forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Forest]:
-    """The stored orders of a data folder, and the forest that it keeps for scoring them."""
-    return read_table(spark, data_dir, "stored_orders"), load_forest(read_table(spark, data_dir, "saved_forest"))
+def _orders_and_forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Forest]:
+    orders, nodes = read_tables(spark, data_dir, "stored_orders", "saved_forest")
+    return orders, load_forest(nodes)
 
 
 def run_all_stages(
@@ -70,17 +70,17 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored order's mean path length and raw score, without fitting anything."""
-    return scores.order_scores(*orders_and_saved_forest(spark, data_dir))
+    return scores.order_scores(*_orders_and_forest(spark, data_dir))
 
 
 def flag_and_tier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored order's risk tier, with the lowest-scoring 5% flagged."""
-    return scores.order_tiers(*orders_and_saved_forest(spark, data_dir))
+    return scores.order_tiers(*_orders_and_forest(spark, data_dir))
 
 
 def approx_flag_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags and tiers by a cut-off that is estimated in one pass."""
-    return scores.approx_order_tiers(*orders_and_saved_forest(spark, data_dir))
+    return scores.approx_order_tiers(*_orders_and_forest(spark, data_dir))
 
 
 def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +95,17 @@ def anomaly_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the cut-off and the number of flags change with the assumed share of anomalies."""
-    return scores.contamination_sweep(*orders_and_saved_forest(spark, data_dir))
+    return scores.contamination_sweep(*_orders_and_forest(spark, data_dir))
 
 
 def forest_size_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trees stable results need: smaller forests compared with the full one."""
-    return scores.size_convergence(*orders_and_saved_forest(spark, data_dir))
+    return scores.size_convergence(*_orders_and_forest(spark, data_dir))
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each flagged order was flagged: the score it would regain with one feature made typical."""
-    return scores.explain_flags(*orders_and_saved_forest(spark, data_dir))
+    return scores.explain_flags(*_orders_and_forest(spark, data_dir))
 
 
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries that load the store, and the checks around a load."""
 
 import datetime as dt
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +11,21 @@ from lanewatch.operators import conforming, history, integrity, lanes
 from lanewatch.operators.frames import project, union_all
 from lanewatch.plans import DEFAULT_RUN_TIME
 from lanewatch.schemas import DELIVERY_STATE, FEATURES
-from lanewatch.sources import database, staged
+from lanewatch.sources import staged
+from lanewatch.sources.database import ORDERS, Database, in_memory_database
 from lanewatch.sources.store import Store, save_table
 from lanewatch.sources.tables import open_store, read_table, read_tables
-from lanewatch.workspace import is_local, new_folder
+from lanewatch.workspace import new_folder, scratch_table
 
 JDBC_URL_SETTING = "spark.lanewatch.jdbc.url"
 
 _KEYED_TABLES = ("staged_orders", "staged_suppliers", "stored_orders", "stored_suppliers", "stored_anomalies")
 
 
+def _staged_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "staged_suppliers", "staged_orders")
+
+
 def _validated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     suppliers = conforming.known_suppliers(*read_tables(spark, data_dir, "stored_suppliers", "staged_suppliers"))
     return conforming.validate_orders(read_table(spark, data_dir, "staged_orders"), suppliers)
@@ -31,10 +36,19 @@ def load_staged_orders(
 ) -> DataFrame:
     """Run the second job on the staged batches, and return the final order table."""
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
-    load.load(store, *read_tables(spark, data_dir, "staged_suppliers", "staged_orders"), run_time)
+    load.load(store, *_staged_batches(spark, data_dir), run_time)
     return store.orders.read()
 
 
+def load_staged_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Load the batches that ``output_dir`` has not finished; return the orders and their record."""
+    store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
+    load.load_in_batches(store, *_staged_batches(spark, data_dir), run_time)
+    return load.orders_with_load_record(store)
+
+
 def load_staged_suppliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -49,7 +63,7 @@ def first_load_table_counts(
 ) -> DataFrame:
     """Load an empty store twice and count its tables after each run: a rerun must add nothing."""
     store = Store(spark, output_dir or new_folder(spark, "store"))
-    batches = read_tables(spark, data_dir, "staged_suppliers", "staged_orders")
+    batches = _staged_batches(spark, data_dir)
     counts = []
     for run_no in (1, 2):
         load.load(store, *batches, run_time)
@@ -75,15 +89,13 @@ def load_orders_into_database(
     none, and then rehearses on an in-memory database that only its own process sees.
     """
     jdbc_url = jdbc_url or spark.conf.get(JDBC_URL_SETTING, None)
-    if not jdbc_url and is_local(spark):
-        jdbc_url = f"jdbc:derby:memory:rehearsal_{uuid.uuid4().hex};create=true"
-    target = database.Database(spark, jdbc_url)
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
-    publish_orders(store, target)
-    resent = publish_orders(store, target)
-    if any(resent.values()):
-        raise RuntimeError(f"The database did not keep these rows as they were sent: {resent}")
-    return target.read(database.ORDERS, ["order_id", *FEATURES])
+    with nullcontext(Database(spark, jdbc_url)) if jdbc_url else in_memory_database(spark) as database:
+        publish_orders(store, database)
+        resent = publish_orders(store, database)
+        if any(resent.values()):
+            raise RuntimeError(f"The database did not keep these rows as they were sent: {resent}")
+        return scratch_table(database.read(ORDERS, ["order_id", *FEATURES]))
 
 
 def conform_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +103,17 @@ def conform_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return conforming.conform_orders(read_table(spark, data_dir, "staged_orders").distinct())
 
 
+def rejected_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load: each staged row that it would reject, and why."""
+    reasons = project(_validated_orders(spark, data_dir), "row_id", "batch_id", "order_id", "reason")
+    return scratch_table(reasons).where("reason IS NOT NULL").distinct()
+
+
+def staged_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load: how many values of each column it would zero, round, cut or refuse."""
+    return conforming.conversion_losses(read_table(spark, data_dir, "staged_orders"))
+
+
 def staged_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the stored orders as staged CSV files, and return them as the next job reads them."""
     output_dir = output_dir or new_folder(spark, "staged")
@@ -124,7 +147,7 @@ def assign_stable_supplier_ids(
 ) -> DataFrame:
     """Store the new lanes, and translate each batch's own lane numbers into lasting supplier ids."""
     store = open_store(spark, data_dir, output_dir, "suppliers")
-    return upkeep.add_new_lanes(store, *read_tables(spark, data_dir, "staged_suppliers", "staged_orders"), run_time)
+    return upkeep.add_new_lanes(store, *_staged_batches(spark, data_dir), run_time)
 
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,14 @@ SELECT * EXCLUDE (is_valid) FROM ({_conformed("staged_orders")})
 WHERE is_valid AND supplier_id IN ({_KNOWN_SUPPLIERS})
 """
 
+REJECTED_ROWS = f"""
+SELECT row_id, batch_id, order_id,
+       CASE WHEN order_date IS NULL OR ship_date IS NULL THEN 'bad_date'
+            WHEN NOT is_valid THEN 'number_out_of_range'
+            WHEN supplier_id IS NULL THEN 'missing_supplier' ELSE 'unknown_supplier' END AS reason
+FROM ({_conformed("staged_orders")}) ANTI JOIN ({ACCEPTED_ROWS}) USING (row_id)
+"""
+
 _ORDER_VERSIONS = f"""
 SELECT * FROM stored_orders
 UNION ALL BY NAME SELECT *, {_RUN_TIME} AS created_at FROM ({ACCEPTED_ROWS})

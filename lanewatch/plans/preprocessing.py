@@ -106,3 +106,13 @@ def lane_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lane_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lane's estimated orders and customers, which the scorecard's line count overstates."""
     return extract.approx_lane_order_counts(read_table(spark, data_dir, "order_lines"))
+
+
+def resent_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that were sent more than once, and so weigh too much in the scorecard."""
+    return extract.resent_lines(read_table(spark, data_dir, "order_lines"))
+
+
+def resent_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a run: exports that repeat an earlier one byte for byte."""
+    return extract.resent_files(read_table(spark, data_dir, "order_files"))

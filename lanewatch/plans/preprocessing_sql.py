@@ -177,3 +177,15 @@ WINDOW relatives AS (
 )
 QUALIFY count(*) OVER relatives > 1
 """
+
+RESENT_LINES = f"""
+SELECT min(line_id) AS first_line_id, order_id, {_LANE}, count(*) - 1 AS n_repeats,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM order_lines GROUP BY {", ".join((*_WHOLE_NUMBERS, *_DOUBLES, *_TEXTS))} HAVING count(*) > 1
+"""
+
+RESENT_FILES = """
+SELECT file_id, file_name, octet_length(content)::INT AS n_bytes,
+       min(file_id) OVER (PARTITION BY content) AS first_file_id
+FROM order_files WHERE octet_length(content) > 0 QUALIFY file_id > first_file_id
+"""

@@ -9,7 +9,7 @@ from lanewatch.sources.tables import read_table, read_tables
 def anomaly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly table: every stored result with its order and supplier, most unusual first."""
     tables = read_tables(spark, data_dir, "stored_anomalies", "stored_orders", "stored_suppliers")
-    return anomalies.anomaly_detail(*tables).orderBy("rank_no")
+    return anomalies.anomaly_detail(*tables)
 
 
 def supplier_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def supplier_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every supplier and day, the orders that were past their promised day and still waiting."""
     return delivery.overdue_backlog(read_table(spark, data_dir, "stored_orders"))
+
+
+def supplier_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each supplier was disrupted: runs of weeks with far more late orders than usual."""
+    return delivery.disruptions(read_table(spark, data_dir, "stored_orders"))

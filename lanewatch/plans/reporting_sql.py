@@ -145,3 +145,25 @@ FROM (
 )
 GROUP BY ALL
 """
+
+DISRUPTIONS = """
+WITH weeks AS (
+    SELECT supplier_id, date_trunc('week', order_date)::DATE AS monday, usual,
+           count(*) AS n, sum(is_late) AS late
+    FROM (SELECT *, (delay_days > 0)::INT AS is_late,
+                 sum(is_late) OVER own / count(*) OVER own AS usual
+          FROM stored_orders
+          WHERE supplier_id IS NOT NULL AND order_date IS NOT NULL AND delay_days IS NOT NULL
+          WINDOW own AS (PARTITION BY supplier_id))
+    GROUP BY ALL HAVING late / n > usual
+), numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY supplier_id ORDER BY monday) AS spell
+    FROM (SELECT *, lag(monday) OVER (PARTITION BY supplier_id ORDER BY monday)
+                    IS DISTINCT FROM monday - 7 AS starts FROM weeks)
+)
+SELECT supplier_id, min(monday) AS first_day, max(monday) + 6 AS last_day,
+       sum(n)::BIGINT AS n_orders, sum(late)::BIGINT AS n_late, 100 * n_late / n_orders AS late_pct,
+       100 * usual AS usual_late_pct,
+       (n_late - n_orders * usual) / sqrt(n_orders * usual * (1 - usual)) AS z_score
+FROM numbered GROUP BY supplier_id, spell, usual HAVING z_score >= 4
+"""

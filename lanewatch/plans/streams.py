@@ -6,11 +6,10 @@ with the same ``output_dir``, it goes on with the files that were added since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.forest.scoring import score_offset
+from lanewatch.forest.scoring import load_forest
 from lanewatch.operators.conforming import known_suppliers
-from lanewatch.plans.detection import orders_and_saved_forest
 from lanewatch.sources.tables import read_table, read_tables, stream_table
-from lanewatch.streaming.alerts import raise_alerts
+from lanewatch.streaming.alerts import RefittingScorer, raise_alerts
 from lanewatch.streaming.lines import follow_daily_late_rate, follow_first_lines, follow_scorecard
 from lanewatch.streaming.orders import follow_staged_orders
 from lanewatch.workspace import new_folder
@@ -47,6 +46,13 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One tiered alert for each line that scores below the cut-off of the stored orders."""
-    orders, forest = orders_and_saved_forest(spark, data_dir)
-    lines = stream_table(spark, data_dir, "order_lines")
-    return raise_alerts(lines, forest, score_offset(orders, forest), output_dir or new_folder(spark, "stream")).catch_up()
+    forest = load_forest(read_table(spark, data_dir, "saved_forest"))
+    lines, stored_orders = stream_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "stored_orders")
+    return raise_alerts(lines, forest, stored_orders, output_dir or new_folder(spark, "stream")).catch_up()
+
+
+def stream_refit_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every usable line, scored by a forest that is refitted on the orders that came before it."""
+    stored_orders = read_table(spark, data_dir, "stored_orders")
+    scorer = RefittingScorer(stored_orders, output_dir or new_folder(spark, "stream"))
+    return scorer.follow(stream_table(spark, data_dir, "order_lines")).catch_up()

@@ -61,7 +61,7 @@ def supplier_risk_summary(results: DataFrame, orders: DataFrame, suppliers: Data
 
 
 def anomaly_detail(results: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Every result with its order and supplier. rank_no 1 is the most unusual."""
+    """Every result with its order and supplier, most unusual first."""
     result_columns = ["order_id", "anomaly_score", "risk_level", *FEATURES]
     order_columns = ["order_date", "product_name", "delivery_status", "supplier_id"]
     supplier_columns = [*LANE, "late_rate"]
@@ -72,7 +72,8 @@ def anomaly_detail(results: DataFrame, orders: DataFrame, suppliers: DataFrame)
     )
     with_order = salted_join(ranked, project(orders, "order_id", *order_columns), ["order_id"])
     detail = lookup(with_order, project(suppliers, "supplier_id", *supplier_columns), ["supplier_id"])
-    return project(detail, "result_id", "rank_no", *result_columns, *order_columns, *supplier_columns)
+    columns = ["result_id", "rank_no", *result_columns, *order_columns, *supplier_columns]
+    return project(detail, *columns).orderBy("rank_no")
 
 
 def unit_scores(results: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.numbers import mean_of_hundredths, percentage
 from lanewatch.functions.sql import nulls_last
 from lanewatch.operators.cleaning import with_unknowns
-from lanewatch.operators.frames import aggregate, derive, fan_out, project
+from lanewatch.operators.frames import aggregate, derive, fan_out, one_row, project
 from lanewatch.operators.ordered import number_rows
 from lanewatch.operators.percentiles import percentiles_by
 from lanewatch.reports.anomalies import with_flag
@@ -20,16 +20,10 @@ from lanewatch.schemas import LANE
 def supplier_late_ranking(suppliers: DataFrame, orders: DataFrame) -> DataFrame:
     """All suppliers ranked by their stored late rate, worst first, with their stored orders."""
     counts = aggregate(orders, ["supplier_id"], n_orders="count(*)", n_late="count_if(is_delayed = 1)")
-    ranked = number_rows(suppliers, [*nulls_last("-late_rate"), "supplier_id"], "rank_no")
-    return project(
-        ranked.join(counts, "supplier_id", "left"),
-        "supplier_id",
-        "rank_no",
-        *LANE,
-        "late_rate",
-        n_orders="coalesce(n_orders, 0)",
-        n_late="coalesce(n_late, 0)",
-    )
+    counted = suppliers.join(counts, "supplier_id", "left").fillna(0, ["n_orders", "n_late"])
+    ranked = number_rows(counted, [*nulls_last("-late_rate"), "supplier_id"], "rank_no")
+    columns = ["supplier_id", "rank_no", *LANE, "late_rate", "n_orders", "n_late"]
+    return project(ranked, *columns).orderBy("rank_no")
 
 
 def monthly_trend(orders: DataFrame) -> DataFrame:
@@ -62,7 +56,7 @@ def rollup(orders: DataFrame, results: DataFrame) -> DataFrame:
     }
     lanes = aggregate(with_unknowns(with_flag(orders, results)), LANE, **totals)
     # Spark rolls no rows up to nothing; a lane of zeros keeps the row for all orders.
-    zeros = project(orders.sparkSession.range(1, numPartitions=1), orders="0L", flagged="0L")
+    zeros = one_row(orders.sparkSession, orders="0L", flagged="0L")
     rolled = (
         lanes.unionByName(zeros, allowMissingColumns=True)
         .rollup(*LANE)
@@ -170,3 +164,37 @@ def overdue_backlog(orders: DataFrame) -> DataFrame:
         "overdue_quantity",
         max_days_overdue="each_day - earliest_due",
     )
+
+
+def disruptions(orders: DataFrame, min_z_score: float = 4.0) -> DataFrame:
+    """Spells of consecutive weeks in which a supplier was late more often than it usually is.
+
+    z_score says by how many standard deviations a spell's late orders exceed what the supplier's
+    overall late rate would give. Spells below ``min_z_score`` are put down to chance.
+    """
+    dated = orders.where("supplier_id IS NOT NULL AND order_date IS NOT NULL AND delay_days IS NOT NULL")
+    weeks = aggregate(
+        derive(dated, week="trunc(order_date, 'WEEK')"),
+        ["supplier_id", "week"],
+        n_orders="count(*)",
+        n_late="count_if(delay_days > 0)",
+    )
+    all_weeks = "OVER (PARTITION BY supplier_id)"
+    compared = derive(weeks, usual=f"sum(n_late) {all_weeks} / sum(n_orders) {all_weeks}")
+    # Along consecutive weeks, the day number and seven times the row number rise in step.
+    spell = "unix_date(week) - 7 * row_number() OVER (PARTITION BY supplier_id ORDER BY week)"
+    spells = aggregate(
+        derive(compared.where("n_late / n_orders > usual"), spell=spell),
+        ["supplier_id", "spell", "usual"],
+        first_day="min(week)",
+        last_day="date_add(max(week), 6)",
+        n_orders="sum(n_orders)",
+        n_late="sum(n_late)",
+    )
+    measured = derive(
+        spells,
+        late_pct=percentage("n_late", "n_orders"),
+        usual_late_pct="100 * usual",
+        z_score="try_divide(n_late - n_orders * usual, sqrt(n_orders * usual * (1 - usual)))",
+    )
+    return measured.where(f"z_score >= {min_z_score}").drop("spell", "usual")

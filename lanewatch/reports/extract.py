@@ -18,8 +18,8 @@ from lanewatch.operators.cleaning import (
     usable_lines,
     with_unknowns,
 )
-from lanewatch.operators.frames import aggregate, derive, project, summary_rows
-from lanewatch.operators.joins import lookup
+from lanewatch.operators.frames import aggregate, derive, one_row, project, summary_rows
+from lanewatch.operators.joins import lookup, salted_join
 from lanewatch.operators.ordered import OrderedGroups
 from lanewatch.operators.percentiles import SKETCH_ACCURACY
 from lanewatch.schemas import LANE, ORDER_LINE
@@ -114,7 +114,7 @@ def profile(lines: DataFrame) -> DataFrame:
     values = aggregate(cells, cell, n="count(*)")
     # A gap that occurs 0 times gives each column its row in an extract without lines.
     names = f"explode(array({listed(map(literal, ORDER_LINE.names))}))"
-    no_gaps = project(lines.sparkSession.range(1, numPartitions=1), column_name=names, n="0L")
+    no_gaps = one_row(lines.sparkSession, column_name=names, n="0L")
     is_missing = "text IS NULL AND number IS NULL AND whole IS NULL"
     return aggregate(
         values.unionByName(no_gaps, allowMissingColumns=True),
@@ -170,7 +170,7 @@ def customer_delay_exposure(lines: DataFrame) -> DataFrame:
         "customer_id",
         "order_id",
         "delay_days",
-        ordered_at=parse_export_time("order_date"),
+        ordered_at=parse_export_time("order_date", known_valid=True),
     )
     # Consecutive late orders have the same number of punctual orders before them.
     in_time_order = OrderedGroups.of(orders, ["customer_id"], ["ordered_at", "order_id"])
@@ -222,3 +222,27 @@ def approx_lane_order_counts(lines: DataFrame) -> DataFrame:
         approx_orders=f"approx_count_distinct(order_id, {DISTINCT_COUNT_ERROR})",
         approx_customers=f"approx_count_distinct(customer_id, {DISTINCT_COUNT_ERROR})",
     )
+
+
+def resent_lines(lines: DataFrame) -> DataFrame:
+    """Each line whose 18 values came again under another line_id. The scorecard counts them all."""
+    groups = aggregate(
+        lines,
+        ORDER_LINE.names,
+        first_line_id="min(line_id)",
+        n_repeats="count(*) - 1",
+        first_received_at="min(received_at)",
+        last_received_at="max(received_at)",
+    )
+    columns = ["first_line_id", "order_id", *LANE, "n_repeats", "first_received_at", "last_received_at"]
+    return project(groups.where("n_repeats > 0"), *columns)
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """Each export with the same bytes as an earlier one, whose lines would count twice."""
+    digests = checkpoint(
+        project(files, "file_id", "file_name", n_bytes="length(content)", digest="unhex(sha2(content, 256))")
+    ).where("n_bytes > 0")
+    firsts = aggregate(digests, ["digest"], first_file_id="min(file_id)")
+    repeats = salted_join(digests, firsts, ["digest"], "inner").where("file_id > first_file_id")
+    return project(repeats, "file_id", "file_name", "n_bytes", "first_file_id")

@@ -1,12 +1,36 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Spark sessions and their settings. The library works with any session that it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Without ``master``, the one given to spark-submit applies, and else a local one."""
-    builder = SparkSession.builder.appName("lanewatch").config("spark.ui.enabled", "false")
-    builder = builder.config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("lanewatch").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether every task runs inside this application's own JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Apply performance settings for a while, but only those that the user has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,6 +3,7 @@
 import re
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark adds this file to a folder once everything else in it is written.
@@ -18,11 +19,17 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path).rstrip("/"))
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(settings), hadoop_path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    file_system, glob = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
 def scanned_file_names(scan: DataFrame) -> list[str]:

@@ -7,7 +7,7 @@ mark and a header, so that a spreadsheet opens it correctly.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from lanewatch.functions.dates import format_staged_day
 from lanewatch.functions.numbers import parse_whole
@@ -73,7 +73,10 @@ def read_batch(spark: SparkSession, staging_dir: str, batch_id: int = 1) -> tupl
     orders = read_staged(spark, staging_dir, ORDERS, as_text)
     position = {"batch_id": f"{batch_id}L", "row_id": "monotonically_increasing_id()"}
     keys = {key: parse_whole(key) for key in ("order_id", "supplier_id")}
-    return derive(suppliers, **position), derive(orders, **keys, **position)
+    # Spark spells infinity in a way that the loader would take for junk.
+    doubles = (field.name for field in STAGED_ORDER if field.dataType == DoubleType())
+    numbers = {name: f"replace({name}, 'Infinity', 'inf')" for name in doubles}
+    return derive(suppliers, **position), derive(orders, **keys, **numbers, **position)
 
 
 def to_staged_layout(stored_orders: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from lanewatch.functions.sql import literal
-from lanewatch.operators.frames import cast_to, project, union_all
-from lanewatch.operators.keyed import upsert
+from lanewatch.operators.frames import cast_to, one_row, project, union_all
+from lanewatch.operators.keyed import sparse_upsert
 from lanewatch.schemas import (
     ANOMALY_RESULT,
     DELIVERY_STATE,
@@ -44,6 +44,12 @@ class _Write(NamedTuple):
     path: str
 
 
+def _split_at_snapshot(writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
+    """The latest snapshot, if there is one, and the increments that are pending after it."""
+    end = max((i + 1 for i, write in enumerate(writes) if write.label == _SNAPSHOT), default=0)
+    return writes[:end][-1:], writes[end:]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table as its latest snapshot and the increments written since.
@@ -69,14 +75,12 @@ class Table:
             self.replace(self._no_rows(self.schema))
 
     def read(self) -> DataFrame:
-        """The rows as of now, none if nothing was written. Later writes do not affect the result."""
-        snapshot, pending = self._current()
-        if snapshot:
-            rows = self._read([snapshot], self.schema)
-        elif self.initial is not None:
-            rows = project(self.initial, *self.schema.names)
+        """The rows as of now, none if nothing was written. Later writes do not change the result."""
+        snapshot, pending = _split_at_snapshot(self._writes())
+        if snapshot or self.initial is None:
+            rows = self._read(snapshot, self.schema)
         else:
-            rows = self._no_rows(self.schema)
+            rows = project(self.initial, *self.schema.names)
         if not pending:
             return rows
         more = self._read(pending, self.increment_schema or self.schema)
@@ -84,19 +88,20 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, and return how many they are."""
-        return self._write(_SNAPSHOT, rows, self.schema)
+        return self._write(cast_to(rows, self.schema), _SNAPSHOT, self._writes())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Write an increment. With a ``label``, a repeated call does nothing."""
-        if label and label in self.labels():
+        earlier = self._writes()
+        if any(write.label == label for write in earlier):
             return
-        self._write(label or "increment", rows, self.increment_schema or self.schema)
-        if self.merge and len(self._current()[1]) >= MAX_PENDING_INCREMENTS:
+        self._write(cast_to(rows, self.increment_schema or self.schema), label or "increment", earlier)
+        if self.merge and len(_split_at_snapshot(earlier)[1]) >= MAX_PENDING_INCREMENTS:
             self.compact()
 
     def compact(self) -> None:
         """Fold the pending increments into a new snapshot."""
-        if self._current()[1]:
+        if _split_at_snapshot(self._writes())[1]:
             self.replace(self.read())
 
     def labels(self) -> set[str]:
@@ -110,31 +115,25 @@ class Table:
 
     def _writes(self) -> list[_Write]:
         pattern = f"{files.as_pattern(self.path)}/[0-9]*.*.*/{files.SUCCESS_MARKER}"
-        names = [marker.split("/")[-2] for marker in files.matching_paths(self.spark, pattern)]
-        parts = [(name, *name.split(".")) for name in names]
-        return sorted(_Write(int(number), label, f"{self.path}/{name}") for name, number, label, _ in parts)
-
-    def _current(self) -> tuple[_Write | None, list[_Write]]:
-        snapshot, pending = None, []
-        for write in self._writes():
-            if write.label == _SNAPSHOT:
-                snapshot, pending = write, []
-            else:
-                pending.append(write)
-        return snapshot, pending
+        writes = []
+        for marker in files.matching_paths(self.spark, pattern):
+            name = marker.split("/")[-2]
+            number, label, _ = name.split(".")
+            writes.append(_Write(int(number), label, f"{self.path}/{name}"))
+        return sorted(writes)
 
     def _read(self, writes: list[_Write], schema: StructType) -> DataFrame:
         if not writes:
             return self._no_rows(schema)
         return self.spark.read.schema(schema).parquet(*(files.as_pattern(w.path) for w in writes))
 
-    def _write(self, label: str, rows: DataFrame, schema: StructType) -> int:
+    def _write(self, rows: DataFrame, label: str, earlier: list[_Write]) -> int:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
-        number = max((write.number for write in self._writes()), default=0) + 1
+        number = earlier[-1].number + 1 if earlier else 1
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
         folder = f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}"
-        counted, result = observed(cast_to(rows, schema), n_rows="count(*)")
+        counted, result = observed(rows, n_rows="count(*)")
         files.marked_writer(counted).parquet(folder)
         n_rows = result()["n_rows"]
         log.info("Wrote %s rows to %s", f"{n_rows:,}", folder)
@@ -142,7 +141,7 @@ class Table:
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
-        return project(self.spark.range(1).limit(0), **nulls)
+        return one_row(self.spark, **nulls).limit(0)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -159,7 +158,7 @@ def rejected_orders_table(spark: SparkSession, folder: str) -> Table:
 
 
 def _apply_staged_rows(orders: DataFrame, staged: DataFrame) -> DataFrame:
-    return upsert(orders, staged, "order_id", DELIVERY_STATE, LOAD_ORDER)
+    return sparse_upsert(orders, staged, "order_id", DELIVERY_STATE, LOAD_ORDER)
 
 
 class Store:
@@ -206,6 +205,11 @@ class Store:
         for table in self.tables.values():
             table.create_if_absent()
 
+    def require_orders(self) -> None:
+        """Fail if nothing has been loaded yet."""
+        if not self.orders.exists():
+            raise files.MissingInputError(f"There is no order table in {self.path}; load first")
+
     def row_counts(self) -> DataFrame:
         """table_name and row_count of the three tables as they are now."""
         return union_all(

@@ -1,9 +1,10 @@
 """A data folder: one Parquet file or folder named ``<table>.parquet`` for each input table."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from lanewatch.sources.files import as_pattern
+from lanewatch.sources.files import MissingInputError, as_pattern
 from lanewatch.sources.store import Store
 from lanewatch.workspace import new_folder
 
@@ -22,7 +23,12 @@ MAX_FILE_AGE = "36500d"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.parquet(f"{as_pattern(data_dir)}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"There is no table {name} in {data_dir}") from error
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from lanewatch.forest.features import feature_matrix
@@ -12,11 +12,11 @@ from lanewatch.forest.trees import Forest
 from lanewatch.functions.risk import CONTAMINATION
 from lanewatch.functions.sql import literal
 from lanewatch.operators.cleaning import first_lines, usable_lines
-from lanewatch.operators.frames import derive, project
+from lanewatch.operators.frames import derive, one_row, project
 from lanewatch.schemas import FEATURES, FOREST_NODE, schema_of
 from lanewatch.sources.store import Table
 from lanewatch.streaming.job import StreamJob, increment_label
-from lanewatch.workspace import checkpoint, scratch_table
+from lanewatch.workspace import checkpoint, scratch_scope, scratch_table
 
 # The forest is refitted once the lines since the last fit amount to this share of the orders it
 # knew. Fits thus get rarer as they get dearer, and their total cost grows linearly with the data.
@@ -37,13 +37,27 @@ def _tier_lines(lines: DataFrame, forest: Forest, offset: float | None) -> DataF
     return with_tiers(values.withColumn("raw_score", raw_score(forest)), literal(offset))
 
 
-def raise_alerts(lines: DataFrame, forest: Forest, offset: float | None, output_dir: str) -> StreamJob:
-    """Append one tiered alert for each usable line that scores below ``offset``."""
+@scratch_scope()
+def _fixed_offset(stored_orders: DataFrame, forest: Forest, output_dir: str) -> float | None:
+    """The cut-off of the first start. A restart reads it back, so that all lines meet one rule."""
+    spark = stored_orders.sparkSession
+    table = Table(spark, f"{output_dir}/cut_off", schema_of(score_offset=DoubleType()))
+    if table.exists():
+        return table.read().first().score_offset
+    offset = score_offset(stored_orders, forest)
+    if offset is not None:
+        table.replace(one_row(spark, score_offset=literal(offset)))
+    return offset
+
+
+def raise_alerts(lines: DataFrame, forest: Forest, stored_orders: DataFrame, output_dir: str) -> StreamJob:
+    """Append one tiered alert for each usable line that scores below the stored orders' cut-off."""
+    offset = _fixed_offset(stored_orders, forest, output_dir)
     flagged = _tier_lines(lines, forest, offset).where("anomaly_score < 0")
     alerts = project(flagged, "line_id", "order_id", "anomaly_score", "risk_level")
     path = f"{output_dir}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, output_dir, lambda: lines.sparkSession.read.schema(alerts.schema).parquet(path))
+    return StreamJob(lines.sparkSession, writer, output_dir, lambda: lines.sparkSession.read.schema(alerts.schema).parquet(path))
 
 
 class _Model(NamedTuple):
@@ -63,12 +77,12 @@ class RefittingScorer:
 
     def __init__(
         self,
-        spark: SparkSession,
         stored_orders: DataFrame,
         output_dir: str,
         settings: ForestSettings = DEFAULT_SETTINGS,
         contamination: float = CONTAMINATION,
     ) -> None:
+        spark = stored_orders.sparkSession
         self.stored_orders = feature_matrix(stored_orders, "order_id")
         self.output_dir = output_dir
         self.settings = settings
@@ -79,8 +93,9 @@ class RefittingScorer:
     def follow(self, lines: DataFrame) -> StreamJob:
         """The job that scores a stream of order lines."""
         writer = lines.writeStream.foreachBatch(self.score_increment)
-        return StreamJob(writer, self.output_dir, lambda: self.scores.read().drop(*FEATURES))
+        return StreamJob(lines.sparkSession, writer, self.output_dir, lambda: self.scores.read().drop(*FEATURES))
 
+    @scratch_scope()
     def score_increment(self, lines: DataFrame, increment_no: int) -> None:
         """Bring the model up to date if it is due, and append the scores of ``lines``."""
         label = increment_label(increment_no)
@@ -98,9 +113,10 @@ class RefittingScorer:
         return self._refit(earlier_lines, n_lines, model_no=last.model_no + 1 if last else 1)
 
     def _refit(self, earlier_lines: DataFrame, n_lines: int, model_no: int) -> _Model:
-        # A stored order has no line_id, which sorts first, so it counts instead of its lines.
-        known = self.stored_orders.unionByName(earlier_lines, allowMissingColumns=True)
-        orders = scratch_table(first_lines(known, *FEATURES)) if n_lines else self.stored_orders
+        orders = self.stored_orders
+        if n_lines:
+            new_orders = first_lines(earlier_lines, *FEATURES).join(orders, "order_id", "left_anti")
+            orders = orders.unionByName(scratch_table(new_orders.drop("line_id")))
         nodes = checkpoint(fit_forest(orders, settings=self.settings))
         forest = load_forest(nodes)
         model = _Model(forest, model_no, orders.count(), score_offset(orders, forest, self.contamination), n_lines)

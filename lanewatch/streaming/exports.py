@@ -6,10 +6,11 @@ from pyspark.sql.types import LongType, StringType
 from lanewatch.operators.cleaning import DROP_REASON, IS_USABLE
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.schemas import ORDER_LINE, schema_of
-from lanewatch.sources.exports import Exports, scan_folder
+from lanewatch.sources.exports import SMALL_FILE_SETTINGS, Exports, scan_folder
 from lanewatch.sources.store import Table
 from lanewatch.sources.tables import file_stream_reader
 from lanewatch.streaming.job import StreamJob, increment_label
+from lanewatch.workspace import scratch_scope
 
 _ORIGIN = schema_of(file_id=StringType(), record_no=LongType())
 
@@ -22,6 +23,7 @@ class Intake:
         self.quarantine = Table(spark, f"{output_dir}/quarantine", schema_of(_ORIGIN, ORDER_LINE, reason=StringType()))
         self.overlong_records = Table(spark, f"{output_dir}/overlong_records", schema_of(_ORIGIN, record=StringType()))
 
+    @scratch_scope()
     def take_in(self, files: DataFrame, increment_no: int) -> None:
         """Append the records of newly landed files, each file read by its own header."""
         exports, label = Exports.from_scan(files), increment_label(increment_no)
@@ -47,4 +49,5 @@ def watch_exports(spark: SparkSession, landing_dir: str, output_dir: str) -> Str
     """Take in each CSV file of a folder once. Files must appear whole, as by a rename."""
     intake = Intake(spark, output_dir)
     landed = scan_folder(file_stream_reader(spark), landing_dir)
-    return StreamJob(landed.writeStream.foreachBatch(intake.take_in), output_dir, intake.counts_per_file)
+    writer = landed.writeStream.foreachBatch(intake.take_in)
+    return StreamJob(spark, writer, output_dir, intake.counts_per_file, SMALL_FILE_SETTINGS)

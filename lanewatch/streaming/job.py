@@ -1,23 +1,34 @@
 """A stream together with the table that it keeps."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanewatch.session import tuned
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """Progress is kept in ``output_dir`` beside the tables, so a job on that folder resumes."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     output_dir: str
     read: Callable[[], DataFrame]
+    settings: Mapping[str, int] = field(default_factory=dict)
+    finish: Callable[[], None] | None = None
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        """Process everything that has arrived, stop, call ``finish`` and return the table."""
+        # Left to itself, Spark spends a task on looking up each file of a backlog.
+        with tuned(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            self._start(availableNow=True).awaitTermination()
+        if self.finish:
+            self.finish()
         return self.read()
 
     def keep_running(self, interval: str = "1 minute") -> StreamingQuery:
@@ -25,7 +36,8 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger).start()
+        with tuned(self.spark, self.settings):
+            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/progress")
 
 
 def increment_label(increment_no: int) -> str:

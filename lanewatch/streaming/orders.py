@@ -1,15 +1,16 @@
 """Upserting a stream of staged orders that may arrive twice or out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lanewatch.functions.sql import struct
 from lanewatch.operators.conforming import ORDER_COLUMNS, accepted, rejected, validate_orders
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.operators.joins import Lookup
+from lanewatch.operators.keyed import split_untouched
 from lanewatch.schemas import DELIVERY_STATE, LOAD_ORDER, LOAD_POSITION, ORDER, schema_of
 from lanewatch.sources.store import Table, rejected_orders_table
 from lanewatch.streaming.job import StreamJob, increment_label
-from lanewatch.workspace import scratch_table
+from lanewatch.workspace import scratch_scope, scratch_table
 
 # Each order remembers the first and the last staged row that it has seen. With these, a row that
 # arrives late can be given the effect it would have had in its turn.
@@ -23,32 +24,30 @@ _STORED = struct(f"bigint(NULL) AS {name}" for name in LOAD_ORDER)
 def _merge_versions(orders: DataFrame, more: DataFrame) -> DataFrame:
     """Repeating or reordering the rows changes nothing, as both picks go by position alone."""
     inserted = struct(name for name in ORDER_COLUMNS if name not in ("order_id", *DELIVERY_STATE))
+    touched, untouched = split_untouched(orders, more, "order_id")
     merged = aggregate(
-        orders.union(more),
+        touched.unionByName(more),
         ["order_id"],
         first_row=f"min_by({inserted}, inserted_by)",
         last_row=f"max_by({struct(DELIVERY_STATE)}, updated_by)",
         inserted_by="min(inserted_by)",
         updated_by="max(updated_by)",
     )
-    return project(merged, "order_id", "first_row.*", "last_row.*", *_POSITIONS)
-
-
-def live_orders_table(spark: SparkSession, output_dir: str, stored_orders: DataFrame) -> Table:
-    """The order table that ``follow_staged_orders`` keeps, starting as ``stored_orders``."""
-    initial = derive(stored_orders, **dict.fromkeys(_POSITIONS, _STORED))
-    return Table(spark, f"{output_dir}/orders", _LIVE_ORDER, initial, _merge_versions)
+    return project(merged, "order_id", "first_row.*", "last_row.*", *_POSITIONS).unionByName(untouched)
 
 
 def follow_staged_orders(staged_orders: DataFrame, stored_orders: DataFrame, suppliers: Lookup, output_dir: str) -> StreamJob:
     """Keep the order table that loading all rows so far, in their proper order, would give."""
     spark = staged_orders.sparkSession
-    orders = live_orders_table(spark, output_dir, stored_orders)
+    initial = derive(stored_orders, **dict.fromkeys(_POSITIONS, _STORED))
+    orders = Table(spark, f"{output_dir}/orders", _LIVE_ORDER, initial, _merge_versions)
     quarantine = rejected_orders_table(spark, output_dir)
 
+    @scratch_scope()
     def apply(rows: DataFrame, increment_no: int) -> None:
         validated, label = scratch_table(validate_orders(rows, suppliers)), increment_label(increment_no)
         quarantine.append(rejected(validated), label)
         orders.append(derive(accepted(validated), **dict.fromkeys(_POSITIONS, struct(LOAD_ORDER))), label)
 
-    return StreamJob(staged_orders.writeStream.foreachBatch(apply), output_dir, lambda: orders.read().drop(*_POSITIONS))
+    writer = staged_orders.writeStream.foreachBatch(apply)
+    return StreamJob(spark, writer, output_dir, lambda: orders.read().drop(*_POSITIONS), finish=orders.compact)

@@ -2,19 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.session import is_local, tuned
+from lanewatch.sources.files import as_pattern, locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The JVM does not compile a method of over 8000 bytes. Converting twenty columns generates one,
+# which runs three times slower unless Spark is told to split it.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether every task runs inside this application's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +61,18 @@ def checkpoint_and_measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame,
 def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet. Suits large tables that are read again by column."""
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, "scratch")
+    with tuned(spark, _COMPILABLE_METHODS):
+        rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    if cleanup := _scratch_cleanup.get():
+        file_system, just_written = locate(spark, folder)
+        cleanup.callback(file_system.delete, just_written, True)
+    return spark.read.schema(rows.schema).parquet(as_pattern(folder))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in a block, or in a job that it decorates, at its end."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
