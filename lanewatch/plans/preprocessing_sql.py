@@ -35,7 +35,7 @@ FROM (
 )
 """
 
-_COMPLETE_LINES = f"SELECT * FROM ({_LINES}) WHERE reason IS DISTINCT FROM 'incomplete'"
+COMPLETE_LINES = f"SELECT * FROM ({_LINES}) WHERE reason IS DISTINCT FROM 'incomplete'"
 
 USABLE_LINES = f"""
 SELECT * REPLACE ({_FILLED_LANE}), line_id = min(line_id) OVER (PARTITION BY order_id) AS is_first
@@ -43,7 +43,7 @@ FROM ({_LINES}) WHERE reason IS NULL
 """
 
 CLEAN_LINES = f"""
-WITH complete AS ({_COMPLETE_LINES})
+WITH complete AS ({COMPLETE_LINES})
 SELECT line_id, order_id, ordered_at AS order_date, shipped_at AS ship_date,
        ship_days_real, ship_days_sched, late_delivery_risk, delivery_status,
        coalesce(quantity, (SELECT median(quantity) FROM complete)) AS quantity,
@@ -102,7 +102,7 @@ FROM ({_LINES}) QUALIFY reason IS NOT NULL
 
 FILL_MEDIANS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, median({name}) AS median_value, count({name}) AS n_present,
-               count(*) - count({name}) AS n_filled FROM ({_COMPLETE_LINES})"""
+               count(*) - count({name}) AS n_filled FROM ({COMPLETE_LINES})"""
     for name in ("quantity", "discount_rate", "profit_ratio")
 )
 
