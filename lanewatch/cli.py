@@ -46,7 +46,15 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
 
 def _run_stages(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = ForestSettings(args.trees, args.sample_size, args.seed)
-    run_stages(spark, args.input_dir, args.work_dir, args.run_time, args.stages, settings, args.contamination)
+    run_stages(
+        spark,
+        args.input_dir,
+        args.work_dir,
+        args.run_time,
+        args.stages,
+        settings,
+        args.contamination,
+    )
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +115,9 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
-    parser.add_argument(flag, type=_key_and_value, action="append", default=[], metavar="KEY=VALUE", help=meaning)
+    parser.add_argument(
+        flag, type=_key_and_value, action="append", default=[], metavar="KEY=VALUE", help=meaning
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, purpose: str, *folders: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable, purpose: str, *folders: str
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(action=action)
         for folder in folders:
@@ -149,7 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     stages("preprocess", ["preprocess"], "turn a folder of raw CSV exports into staged files")
     stages("load", ["load"], "upsert the staged files into the store")
     stages("detect", ["detect"], "fit a forest and replace the stored anomaly results")
-    command("merge", _merge, "merge new exports into the store, keeping supplier ids", "input_dir", "work_dir")
+    command(
+        "merge",
+        _merge,
+        "merge new exports into the store, keeping supplier ids",
+        "input_dir",
+        "work_dir",
+    )
     command("refresh", _refresh, "recompute supplier metrics from all stored orders", "work_dir")
 
     publishing = command("publish", _publish, "copy the store into a SQL database", "work_dir")
@@ -157,12 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(publishing, "--property", "a JDBC connection property, such as user=etl")
     _add_pairs(publishing, "--column-type", "a type's spelling, such as bigint=NUMERIC(19)")
 
-    watching = command("watch", _watch, "take in each export that lands in a folder", "input_dir", "work_dir")
+    watching = command(
+        "watch", _watch, "take in each export that lands in a folder", "input_dir", "work_dir"
+    )
     watching.add_argument("--every", metavar="INTERVAL", help="keep running, as with '5 minutes'")
 
     reporting = command("report", _report, "show a report on the store", "work_dir")
     reporting.add_argument("name", choices=REPORTS)
-    querying = command("query", _query, "run a named query on a folder of Parquet tables", "data_dir")
+    querying = command(
+        "query", _query, "run a named query on a folder of Parquet tables", "data_dir"
+    )
     querying.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     querying.add_argument("--output-dir", help="where a query that writes keeps its tables")
     for subparser in (reporting, querying):

@@ -1,4 +1,4 @@
-"""The forest at other grains: per market, per line, per supplier-month, per quarter and per seed."""
+"""The forest at other grains: per market, line, supplier-month, quarter and seed."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 
 from lanewatch.forest.features import feature_matrix
 from lanewatch.forest.fitting import DEFAULT_SETTINGS, ForestSettings, fit_forest, fit_forests
-from lanewatch.forest.scoring import flag_lowest, load_forest, load_forests, raw_score, score_by_group, score_rows, with_tiers
+from lanewatch.forest.scoring import (
+    flag_lowest,
+    load_forest,
+    load_forests,
+    raw_score,
+    score_by_group,
+    score_rows,
+    with_tiers,
+)
 from lanewatch.functions.numbers import mean_of_hundredths, percentage
 from lanewatch.functions.risk import CONTAMINATION
 from lanewatch.functions.sql import listed, literal
@@ -20,7 +28,9 @@ from lanewatch.workspace import checkpoint, scratch_table
 
 
 def detect_per_market(
-    orders: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, contamination: float = CONTAMINATION
+    orders: DataFrame,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Score and tier each order with a forest and a cut-off that know only its own market."""
     values = feature_matrix(with_unknowns(orders, ["market"]), "order_id", "market")
@@ -32,14 +42,18 @@ def detect_per_market(
 
 
 def detect_lines(
-    lines: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, contamination: float = CONTAMINATION
+    lines: DataFrame,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Score and flag every clean line, and tell which ones the order table would have kept."""
     values = scratch_table(feature_matrix(clean_lines(lines), "line_id", "order_id"))
     forest = load_forest(fit_forest(values, "line_id", settings=settings))
     flagged = flag_lowest(score_rows(values, forest, "line_id", "order_id"), contamination)
     # Joined on line_id, which is unique on both sides, so a huge order does not meet in one task.
-    first = project(aggregate(values, ["order_id"], line_id="min(line_id)"), "line_id", _is_first="true")
+    first = project(
+        aggregate(values, ["order_id"], line_id="min(line_id)"), "line_id", _is_first="true"
+    )
     return project(
         flagged.join(first, "line_id", "left"),
         "line_id",
@@ -64,17 +78,23 @@ def monthly_scorecards(orders: DataFrame) -> DataFrame:
 
 
 def detect_supplier_months(
-    orders: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, contamination: float = CONTAMINATION
+    orders: DataFrame,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    contamination: float = CONTAMINATION,
 ) -> DataFrame:
-    """Score and flag the monthly scorecards, to find suppliers rather than orders that stand out."""
+    """Score and flag the monthly scorecards, to find the suppliers that stand out."""
     months = checkpoint(monthly_scorecards(orders))
-    forest = load_forest(fit_forest(months, "xxhash64(supplier_id, month_start)", SUPPLIER_METRICS, settings))
+    forest = load_forest(
+        fit_forest(months, "xxhash64(supplier_id, month_start)", SUPPLIER_METRICS, settings)
+    )
     scored = score_rows(months, forest, *months.columns, features=SUPPLIER_METRICS)
     return project(flag_lowest(scored, contamination), *scored.columns, "is_anomaly")
 
 
 def backtest_by_quarter(
-    orders: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, contamination: float = CONTAMINATION
+    orders: DataFrame,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Flag each quarter's orders with a forest and a cut-off that know only earlier orders.
 
@@ -82,19 +102,31 @@ def backtest_by_quarter(
     orders, an order is scored once for each quarter after its own.
     """
     dated = orders.where("order_date IS NOT NULL")
-    values = feature_matrix(dated, "order_id", "unix_date(trunc(order_date, 'QUARTER')) AS own_quarter")
+    values = feature_matrix(
+        dated, "order_id", "unix_date(trunc(order_date, 'QUARTER')) AS own_quarter"
+    )
     # At most four rows for each year of the calendar.
     sizes = sorted(aggregate(values, ["own_quarter"], n_orders="count(*)").collect())
     n_earlier = accumulate((size.n_orders for size in sizes), initial=0)
-    tested = [str(size.own_quarter) for size, n in zip(sizes, n_earlier) if n >= settings.sample_size]
+    tested = [
+        str(size.own_quarter) for size, n in zip(sizes, n_earlier) if n >= settings.sample_size
+    ]
 
     uses = derive(values, quarter=f"explode(CAST(array({listed(tested)}) AS ARRAY<INT>))")
     forests = fit_forests(uses.where("own_quarter < quarter"), "quarter", settings=settings)
     scored = score_by_group(uses.where("own_quarter <= quarter"), forests, "quarter")
-    scored = scratch_table(project(scored, "quarter", "raw_score", order_id="IF(own_quarter = quarter, order_id, NULL)"))
+    scored = scratch_table(
+        project(
+            scored, "quarter", "raw_score", order_id="IF(own_quarter = quarter, order_id, NULL)"
+        )
+    )
 
-    offsets = percentiles_by(scored.where("order_id IS NULL"), ["quarter"], "raw_score", score_offset=contamination)
-    judged = with_tiers(lookup(scored.where("order_id IS NOT NULL"), offsets, ["quarter"]), "score_offset")
+    offsets = percentiles_by(
+        scored.where("order_id IS NULL"), ["quarter"], "raw_score", score_offset=contamination
+    )
+    judged = with_tiers(
+        lookup(scored.where("order_id IS NOT NULL"), offsets, ["quarter"]), "score_offset"
+    )
     return project(
         judged,
         "order_id",
@@ -116,11 +148,15 @@ def seed_stability(
     per_seed = derive(orders, seed=f"explode(array({listed(map(literal, seeds))}))")
     forests = load_forests(fit_forests(per_seed, "seed", settings=settings, seed="seed"), "seed")
     scores = {f"score_{seed}": raw_score(forests[seed]) for seed in seeds}
-    scored = scratch_table(orders.select("order_id", *(score.alias(name) for name, score in scores.items())))
+    scored = scratch_table(
+        orders.select("order_id", *(score.alias(name) for name, score in scores.items()))
+    )
     offsets = percentiles(scored, list(scores), contamination)
     return project(
         scored,
         "order_id",
         raw_scores=f"array({listed(scores)})",
-        times_flagged=" + ".join(f"int({name} < {literal(offset)})" for name, offset in offsets.items()),
+        times_flagged=" + ".join(
+            f"int({name} < {literal(offset)})" for name, offset in offsets.items()
+        ),
     )

@@ -30,7 +30,8 @@ def standardize(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     values = {name: feature_value(name) for name in features}
     # Rounding can leave a constant feature a tiny deviation, so its extremes decide.
     moments = {
-        name: f"struct(avg({value}) AS mean, IF(min({value}) < max({value}), stddev_pop({value}), 0) AS sd)"
+        name: f"""struct(
+            avg({value}) AS mean, IF(min({value}) < max({value}), stddev_pop({value}), 0) AS sd)"""
         for name, value in values.items()
     }
     found = aggregate(rows, **moments).first().asDict()

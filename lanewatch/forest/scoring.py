@@ -43,7 +43,7 @@ def load_forest(nodes: DataFrame) -> Forest:
 
 
 def load_forests(nodes: DataFrame, by: str) -> dict[Hashable, Forest]:
-    """The forests from ``fit_forests`` by group. A group without rows has a forest without trees."""
+    """The forests from ``fit_forests`` by group. A group without rows has one without trees."""
     table = _fetch_nodes(nodes, by)
     forests = defaultdict(lambda: Forest(Nodes.from_arrow(table.slice(0, 0))))
     for group in table[by].unique():
@@ -75,15 +75,21 @@ def mean_path(forest: Forest, features: Sequence[str] = FEATURES) -> Column:
 
 def score_of_path(forest: Forest, path_length: str) -> str:
     """SQL for the raw score that a mean path length stands for."""
-    return f"-pow(2, -({path_length}) / {literal(forest.usual_path)})" if forest.usual_path else "-0.5D"
+    if not forest.usual_path:
+        return "-0.5D"
+    return f"-pow(2, -({path_length}) / {literal(forest.usual_path)})"
 
 
-def score_rows(rows: DataFrame, forest: Forest, *columns: str, features: Sequence[str] = FEATURES) -> DataFrame:
+def score_rows(
+    rows: DataFrame, forest: Forest, *columns: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """``columns`` and raw_score, computed once, since a cut-off takes several looks at them."""
     return scratch_table(rows.select(*columns, raw_score(forest, features).alias("raw_score")))
 
 
-def score_offset(rows: DataFrame, forest: Forest, contamination: float = CONTAMINATION) -> float | None:
+def score_offset(
+    rows: DataFrame, forest: Forest, contamination: float = CONTAMINATION
+) -> float | None:
     """The cut-off below which the ``contamination`` share of the rows score; None without rows."""
     return percentiles(score_rows(rows, forest), ["raw_score"], contamination)["raw_score"]
 
@@ -91,16 +97,24 @@ def score_offset(rows: DataFrame, forest: Forest, contamination: float = CONTAMI
 def with_tiers(scored: DataFrame, score_offset: str) -> DataFrame:
     """Add anomaly_score, which is raw_score minus the cut-off, and is_anomaly and risk_level."""
     score = f"(raw_score - {score_offset})"
-    return derive(scored, anomaly_score=score, is_anomaly=is_anomaly(score), risk_level=risk_level(score))
+    return derive(
+        scored, anomaly_score=score, is_anomaly=is_anomaly(score), risk_level=risk_level(score)
+    )
 
 
 def flag_lowest(scored: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """``with_tiers``, cut off at the exact ``contamination`` percentile of all raw scores."""
-    return with_tiers(scored, literal(percentiles(scored, ["raw_score"], contamination)["raw_score"]))
+    return with_tiers(
+        scored, literal(percentiles(scored, ["raw_score"], contamination)["raw_score"])
+    )
 
 
 def score_by_group(
-    rows: DataFrame, nodes: DataFrame, by: str, key: str = "order_id", features: Sequence[str] = FEATURES
+    rows: DataFrame,
+    nodes: DataFrame,
+    by: str,
+    key: str = "order_id",
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Add each row's raw_score under the forest of its ``by``, from ``fit_forests``."""
     nodes, size = checkpoint_and_measure(project(nodes, by, *FOREST_NODE.names), n_nodes="count(*)")
@@ -127,15 +141,26 @@ def _score_with_all_forests(
     return rows.withColumn("raw_score", group_score(by, *_feature_columns(features)))
 
 
-def _score_in_chunks(rows: DataFrame, nodes: DataFrame, by: str, key: str, features: Sequence[str]) -> DataFrame:
+def _score_in_chunks(
+    rows: DataFrame, nodes: DataFrame, by: str, key: str, features: Sequence[str]
+) -> DataFrame:
     chunks = Lookup.of(aggregate(rows, [by], _n_chunks=f"count(*) DIV {ROWS_PER_CHUNK} + 1"))
     values = {f"_x{i}": feature_value(name) for i, name in enumerate(features)}
     columns = rows.columns
-    dealt = project(chunks.join_to(rows, [by], "inner"), *columns, _chunk=f"pmod(xxhash64({key}), _n_chunks)", **values)
-    copies = derive(chunks.join_to(nodes, [by], "inner"), _chunk="explode(sequence(0L, _n_chunks - 1))")
+    dealt = project(
+        chunks.join_to(rows, [by], "inner"),
+        *columns,
+        _chunk=f"pmod(xxhash64({key}), _n_chunks)",
+        **values,
+    )
+    copies = derive(
+        chunks.join_to(nodes, [by], "inner"), _chunk="explode(sequence(0L, _n_chunks - 1))"
+    )
 
     def score_chunk(chunk: pa.Table, forest_nodes: pa.Table) -> pa.Table:
-        scores = Forest(Nodes.from_arrow(forest_nodes)).raw_scores(as_matrix([chunk[name] for name in values]))
+        scores = Forest(Nodes.from_arrow(forest_nodes)).raw_scores(
+            as_matrix([chunk[name] for name in values])
+        )
         return chunk.select(columns).append_column("raw_score", pa.array(scores))
 
     paired = dealt.groupBy(by, "_chunk").cogroup(copies.groupBy(by, "_chunk"))

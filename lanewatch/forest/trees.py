@@ -150,7 +150,9 @@ class _LeafFinder:
         steps = leaves.node_depth.astype(np.int64) * units_per_step
         self._path_lengths[self._word_starts[word] + bit] = steps + unsplit
 
-    def add_path_lengths(self, columns: list[tuple[np.ndarray, np.ndarray]], totals: np.ndarray) -> None:
+    def add_path_lengths(
+        self, columns: list[tuple[np.ndarray, np.ndarray]], totals: np.ndarray
+    ) -> None:
         """Add to ``totals``. A column is its distinct values and each row's index into them."""
         lookups = [
             (reachable, edges.searchsorted(distinct)[index])

@@ -45,7 +45,9 @@ def _fit_effects(cells: DataFrame, factor: Sequence[str]) -> Lookup:
         between_levels="greatest(sum(excess * excess / n - noise) / sum(n), 0)",
     )
     signal = literal(spread["between_levels"])
-    return Lookup.of(project(levels, *factor, effect=f"try_divide(excess * {signal}, n * {signal} + noise)"))
+    return Lookup.of(
+        project(levels, *factor, effect=f"try_divide(excess * {signal}, n * {signal} + noise)")
+    )
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,15 @@ class LateDeliveryModel:
     @classmethod
     def fit(cls, orders: DataFrame) -> "LateDeliveryModel":
         """Learn from orders with an order_date and a delay_days. Without any, the odds are even."""
-        counts = aggregate(_with_factors(orders), [*LANE, "season"], n_orders="count(*)", n_late="count_if(delay_days > 0)")
-        counts, overall = checkpoint_and_measure(counts, share="coalesce(sum(n_late) / sum(n_orders), 0.5D)")
+        counts = aggregate(
+            _with_factors(orders),
+            [*LANE, "season"],
+            n_orders="count(*)",
+            n_late="count_if(delay_days > 0)",
+        )
+        counts, overall = checkpoint_and_measure(
+            counts, share="coalesce(sum(n_late) / sum(n_orders), 0.5D)"
+        )
         cells = derive(counts, late_probability=literal(overall["share"]))
         effects = []
         for factor in FACTORS:
@@ -76,9 +85,11 @@ class LateDeliveryModel:
 
 
 def predict_latest_orders(orders: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Train on the older orders; for those of the last ``holdout_days``, give outcome and forecast."""
+    """Outcome and forecast for the orders of the last ``holdout_days``, trained on the others."""
     known = orders.where("order_date IS NOT NULL AND delay_days IS NOT NULL")
     last_day = aggregate(known, day="unix_date(max(order_date))").first().day or 0
     is_held_out = f"order_date > date_from_unix_date({last_day - holdout_days})"
-    predicted = LateDeliveryModel.fit(known.where(f"NOT {is_held_out}")).predict(known.where(is_held_out))
+    predicted = LateDeliveryModel.fit(known.where(f"NOT {is_held_out}")).predict(
+        known.where(is_held_out)
+    )
     return project(predicted, "order_id", "int(delay_days > 0) AS is_late", "late_probability")

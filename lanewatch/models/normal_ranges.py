@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 from lanewatch.forest.features import feature_value
 from lanewatch.functions.sql import literal
 from lanewatch.operators.frames import aggregate, derive, fan_out, project, union_all
-from lanewatch.operators.joins import hot_keys, lookup
+from lanewatch.operators.joins import HotKeys, lookup
 from lanewatch.schemas import FEATURES, schema_of
 from lanewatch.workspace import checkpoint, checkpoint_and_measure
 
@@ -45,13 +45,15 @@ def normal_ranges(orders: DataFrame, n_deviations: float = 3.0) -> DataFrame:
         ["supplier_id"],
         [{"feature_name": literal(name), "value": feature_value(name)} for name in FEATURES],
     )
-    counts, size = checkpoint_and_measure(aggregate(values, [*_GROUP, "value"], n="count(*)"), n_rows="count(*)")
+    counts, size = checkpoint_and_measure(
+        aggregate(values, [*_GROUP, "value"], n="count(*)"), n_rows="count(*)"
+    )
     if size["n_rows"] > MAX_VALUES_PER_TASK:
-        large = hot_keys(counts, _GROUP, MAX_VALUES_PER_TASK)
-        if large.n_rows:
-            small_ranges = _clip_in_tasks(large.join_to(counts, _GROUP, "left_anti"), n_deviations)
-            large_counts = checkpoint(large.join_to(counts, _GROUP, "left_semi"))
-            return small_ranges.union(_clip_in_rounds(large_counts, n_deviations))
+        hot = HotKeys.of(counts, _GROUP, MAX_VALUES_PER_TASK)
+        if hot.n_rows:
+            large, small = hot.split(counts)
+            large_ranges = _clip_in_rounds(checkpoint(large), n_deviations)
+            return large_ranges.union(_clip_in_tasks(small, n_deviations))
     return _clip_in_tasks(counts, n_deviations)
 
 
@@ -82,12 +84,14 @@ def _clip_in_tasks(counts: DataFrame, n_deviations: float) -> DataFrame:
 
 
 def _clip_in_rounds(counts: DataFrame, n_deviations: float) -> DataFrame:
-    """The kept values are always those between two bounds, so only these pass from round to round."""
+    """The kept values always lie between two bounds, so only these pass from round to round."""
     bounds = aggregate(counts, _GROUP, n_values="sum(n)", low="min(value)", high="max(value)")
     finished = []
     for n_rounds in count():
         kept = lookup(counts, bounds, _GROUP, "inner").where("value BETWEEN low AND high")
-        means = aggregate(kept, _GROUP, mean_value="IF(count(*) = 1, min(value), sum(value * n) / sum(n))")
+        means = aggregate(
+            kept, _GROUP, mean_value="IF(count(*) = 1, min(value), sum(value * n) / sum(n))"
+        )
         moments = aggregate(
             lookup(kept, means, _GROUP),
             [*_GROUP, "n_values", "mean_value"],
@@ -97,11 +101,20 @@ def _clip_in_rounds(counts: DataFrame, n_deviations: float) -> DataFrame:
             most_kept="max(value)",
         )
         reach = f"({literal(float(n_deviations))} * sd_value + {literal(TOLERANCE)})"
-        next_bounds = {"low": f"greatest(least_kept, mean_value - {reach})", "high": f"least(most_kept, mean_value + {reach})"}
+        next_bounds = {
+            "low": f"greatest(least_kept, mean_value - {reach})",
+            "high": f"least(most_kept, mean_value + {reach})",
+        }
         removes_more = "(least_kept < low OR most_kept > high)"
-        moments, progress = checkpoint_and_measure(derive(moments, **next_bounds), n_open=f"count_if({removes_more})")
+        moments, progress = checkpoint_and_measure(
+            derive(moments, **next_bounds), n_open=f"count_if({removes_more})"
+        )
 
-        done = derive(moments.where(f"NOT {removes_more}"), n_removed="n_values - n_kept", n_rounds=str(n_rounds))
+        done = derive(
+            moments.where(f"NOT {removes_more}"),
+            n_removed="n_values - n_kept",
+            n_rounds=str(n_rounds),
+        )
         finished.append(project(done, *_RANGE.names))
         if not progress["n_open"]:
             break

@@ -24,10 +24,11 @@ MAX_STEPS_ON_SAMPLE = 100
 MAX_MISPLACED_SHARE = 0.005
 
 _COORDINATES = [f"z_{name}" for name in FEATURES]
+_POINT = f"array({listed(_COORDINATES)})"
 
 
 def cluster_patterns(results: DataFrame, n_clusters: int = 5, seed: int = 42) -> DataFrame:
-    """Each result's cluster, numbered from 1 by falling size, and its distance from that one's mean.
+    """Each result's cluster, numbered from 1 by falling size, and its distance from the mean.
 
     There are ``n_clusters`` non-empty clusters, or one per distinct point if those are fewer.
     """
@@ -36,7 +37,9 @@ def cluster_patterns(results: DataFrame, n_clusters: int = 5, seed: int = 42) ->
     if not len(sample):
         return project(points, "result_id", cluster_no="int(NULL)", centre_distance="double(NULL)")
     rng = np.random.default_rng(seed)
-    starts = [_fit_sample(sample, weights, min(n_clusters, len(sample)), rng) for _ in range(N_STARTS)]
+    starts = [
+        _fit_sample(sample, weights, min(n_clusters, len(sample)), rng) for _ in range(N_STARTS)
+    ]
     centres, clusters = _converge(points, min(starts, key=lambda start: start[0])[1])
 
     by_size = sorted(clusters, key=lambda cluster: (-cluster.n_rows, cluster.first_id))
@@ -45,7 +48,7 @@ def cluster_patterns(results: DataFrame, n_clusters: int = 5, seed: int = 42) ->
         _assign(points, centres),
         "result_id",
         cluster_no=f"array({numbers})[cluster]",
-        centre_distance=f"sqrt({_squared_distances([cluster.mean for cluster in clusters])}[cluster])",
+        centre_distance=f"sqrt({_squared_distances([c.mean for c in clusters])}[cluster])",
     )
 
 
@@ -55,7 +58,9 @@ def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarr
     squared_norm = " + ".join(f"{name} * {name}" for name in _COORDINATES)
     distinct = aggregate(points, _COORDINATES, n_rows="count(*)", draw=f"min({uniform})")
     distinct = derive(distinct, importance=f"n_rows * (1 + ({squared_norm}) / {len(_COORDINATES)})")
-    top = derive(distinct, priority="importance / draw").orderBy(F.desc("priority")).limit(SAMPLE_SIZE + 1).toArrow()
+    top = derive(
+        distinct, priority="importance / draw"
+    ).orderBy(F.desc("priority")).limit(SAMPLE_SIZE + 1).toArrow()
 
     threshold = top["priority"][SAMPLE_SIZE].as_py() if top.num_rows > SAMPLE_SIZE else 0.0
     top = top.slice(0, SAMPLE_SIZE)
@@ -63,7 +68,9 @@ def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarr
     return as_matrix([top[name] for name in _COORDINATES]), weights
 
 
-def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit_sample(
+    sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One weighted k-means++ run on the sample: its cost and its centres."""
 
     def distances_to(centres: np.ndarray) -> np.ndarray:
@@ -80,25 +87,33 @@ def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.
         if np.array_equal(previous, labels):
             break
         for label in np.unique(labels):
-            centres[label] = np.average(sample[labels == label], axis=0, weights=weights[labels == label])
+            centres[label] = np.average(
+                sample[labels == label], axis=0, weights=weights[labels == label]
+            )
     # Rounded, so that equally good runs tie and the first of them wins.
     return float(np.float32(weights @ distances_to(centres).min(axis=1))), centres
 
 
 def _squared_distances(centres: np.ndarray | list[list[float]]) -> str:
     def to(centre: list[float]) -> str:
-        return " + ".join(f"pow({name} - {literal(value)}, 2)" for name, value in zip(_COORDINATES, centre))
+        return " + ".join(
+            f"pow({name} - {literal(value)}, 2)" for name, value in zip(_COORDINATES, centre)
+        )
 
     return f"array({listed(map(to, centres))})"
 
 
-def _assign(points: DataFrame, centres: np.ndarray | list[list[float]], name: str = "cluster") -> DataFrame:
+def _assign(
+    points: DataFrame, centres: np.ndarray | list[list[float]], name: str = "cluster"
+) -> DataFrame:
     """Add the squared distances to the centres, and the position of the nearest as ``name``."""
     measured = derive(points, distances=_squared_distances(centres))
     return derive(measured, **{name: "int(array_position(distances, array_min(distances))) - 1"})
 
 
-def _lloyd_step(points: DataFrame, before: list[list[float]], centres: list[list[float]]) -> list[Row]:
+def _lloyd_step(
+    points: DataFrame, before: list[list[float]], centres: list[list[float]]
+) -> list[Row]:
     """The non-empty clusters around ``centres``, and how many rows each won since ``before``."""
     clusters = aggregate(
         _assign(_assign(points, before, "cluster_before"), centres),
@@ -119,10 +134,12 @@ def _converge(points: DataFrame, start: np.ndarray) -> tuple[list[list[float]],
         means = [cluster.mean for cluster in clusters]
         is_complete = len(means) == len(centres)
         while len(means) < len(centres):
-            farthest = f"max_by(array({listed(_COORDINATES)}), struct(array_min(distances), result_id))"
+            farthest = f"max_by({_POINT}, struct(array_min(distances), result_id))"
             means.append(aggregate(_assign(points, means), point=farthest).first().point)
         following = _lloyd_step(points, centres, means)
         n_misplaced = sum(cluster.n_won for cluster in following)
-        if is_complete and n_misplaced <= MAX_MISPLACED_SHARE * sum(cluster.n_rows for cluster in clusters):
+        if is_complete and n_misplaced <= MAX_MISPLACED_SHARE * sum(
+            cluster.n_rows for cluster in clusters
+        ):
             return centres, clusters
         centres, clusters = means, following

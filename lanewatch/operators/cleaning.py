@@ -47,7 +47,8 @@ LINE_ORDER = ("line_id",)
 def is_present(column: str) -> str:
     """Whether an order line's column has a value; NaN is none."""
     is_double = ORDER_LINE[column].dataType == DoubleType()
-    return f"({column} IS NOT NULL AND NOT isnan({column}))" if is_double else f"{column} IS NOT NULL"
+    not_null = f"{column} IS NOT NULL"
+    return f"({not_null} AND NOT isnan({column}))" if is_double else not_null
 
 
 IS_COMPLETE = f"({' AND '.join(map(is_present, ESSENTIAL_COLUMNS))})"
@@ -102,7 +103,9 @@ def usable_lines(lines: DataFrame) -> DataFrame:
     return with_lane_and_delay(lines.where(IS_USABLE))
 
 
-def fill_medians(lines: DataFrame, columns: Sequence[str] = MEDIAN_FILLED_COLUMNS) -> dict[str, float | None]:
+def fill_medians(
+    lines: DataFrame, columns: Sequence[str] = MEDIAN_FILLED_COLUMNS
+) -> dict[str, float | None]:
     """Each column's exact median over the complete lines, those with invalid dates included."""
     return percentiles(lines.where(IS_COMPLETE), columns, 0.5)
 
@@ -110,14 +113,17 @@ def fill_medians(lines: DataFrame, columns: Sequence[str] = MEDIAN_FILLED_COLUMN
 def fill_gaps(lines: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     """Missing numbers become their column's median, and missing text 'Unknown'."""
     numbers = {
-        name: f"coalesce({nan_to_null(name)}, {literal(median)})" for name, median in medians.items()
+        name: f"coalesce({nan_to_null(name)}, {literal(median)})"
+        for name, median in medians.items()
     }
     return derive(lines, **numbers, **{name: or_unknown(name) for name in TEXT_COLUMNS})
 
 
 def parse_dates(usable: DataFrame) -> DataFrame:
     """Turn the dates of usable lines into timestamps, and add the order's year and month."""
-    parsed = derive(usable, **{name: parse_export_time(name, known_valid=True) for name in DATE_COLUMNS})
+    parsed = derive(
+        usable, **{name: parse_export_time(name, known_valid=True) for name in DATE_COLUMNS}
+    )
     return derive(parsed, order_year="year(order_date)", order_month="month(order_date)")
 
 
@@ -139,9 +145,13 @@ def build_scorecard(lines: DataFrame) -> DataFrame:
     return number_lanes(aggregate(filled, LANE, **SCORECARD_METRICS))
 
 
-def first_lines(lines: DataFrame, *columns: str, line_order: Sequence[str] = LINE_ORDER) -> DataFrame:
+def first_lines(
+    lines: DataFrame, *columns: str, line_order: Sequence[str] = LINE_ORDER
+) -> DataFrame:
     """``columns`` of each order's first line, which stands for the order; nothing is summed."""
-    return first_per_key(project(lines, "order_id", *line_order, *columns), ["order_id"], line_order)
+    return first_per_key(
+        project(lines, "order_id", *line_order, *columns), ["order_id"], line_order
+    )
 
 
 def unnumbered_orders(filled_lines: DataFrame, line_order: Sequence[str] = LINE_ORDER) -> DataFrame:

@@ -1,7 +1,14 @@
 """Converting staged rows to what the stored tables hold, and telling which cannot be stored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from lanewatch.functions import numbers
 from lanewatch.functions.dates import parse_staged_day
@@ -61,10 +68,20 @@ def _converted(source: StructField, target: StructField) -> str:
 
 def _convert_orders(staged: DataFrame, **extras: str) -> DataFrame:
     sources = {field.name: _source_column(staged, field.name) for field in _CONVERTED}
-    require_columns(staged, [*LOAD_ORDER, "order_id", "supplier_id", *sources.values()], "staged orders")
-    values = {name: _converted(staged.schema[source], ORDER[name]) for name, source in sources.items()}
+    require_columns(
+        staged, [*LOAD_ORDER, "order_id", "supplier_id", *sources.values()], "staged orders"
+    )
+    values = {
+        name: _converted(staged.schema[source], ORDER[name]) for name, source in sources.items()
+    }
     return project(
-        staged, "row_id", "batch_id", "order_id", supplier_id="coalesce(supplier_id, 0L)", **values, **extras
+        staged,
+        "row_id",
+        "batch_id",
+        "order_id",
+        supplier_id="coalesce(supplier_id, 0L)",
+        **values,
+        **extras,
     )
 
 
@@ -99,7 +116,11 @@ def conversion_losses(staged: DataFrame) -> DataFrame:
         for field, text in zip(_CONVERTED, texts)
     ]
     losses = fan_out(_convert_orders(staged, **texts), ["row_id"], cells).where("loss IS NOT NULL")
-    return scratch_table(aggregate(losses, ["column_name", "loss"], n_rows="count(DISTINCT row_id)", example="min(text)"))
+    return scratch_table(
+        aggregate(
+            losses, ["column_name", "loss"], n_rows="count(DISTINCT row_id)", example="min(text)"
+        )
+    )
 
 
 def known_suppliers(*supplier_tables: DataFrame) -> Lookup:

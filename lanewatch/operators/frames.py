@@ -38,7 +38,9 @@ def one_row(spark: SparkSession, /, **expressions: str) -> DataFrame:
 
 def cast_to(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     """Exactly the columns of a schema, in its order and types."""
-    return project(rows, **{f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields})
+    return project(
+        rows, **{f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields}
+    )
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -50,7 +52,9 @@ def _array_of_rows(new_rows: Sequence[dict[str, str]]) -> str:
     return f"array({listed(struct(_aliased(row)) for row in new_rows)})"
 
 
-def fan_out(rows: DataFrame, columns: Sequence[str], new_rows: Sequence[dict[str, str]]) -> DataFrame:
+def fan_out(
+    rows: DataFrame, columns: Sequence[str], new_rows: Sequence[dict[str, str]]
+) -> DataFrame:
     """Turn each row into several: ``columns``, followed by the expressions of each new row."""
     return rows.selectExpr(*columns, f"inline({_array_of_rows(new_rows)})")
 

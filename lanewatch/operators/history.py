@@ -19,7 +19,9 @@ def _distinct_rows(validated: DataFrame) -> DataFrame:
 
 def _transitions(stored_orders: DataFrame, staged: DataFrame) -> OrderedGroups:
     """Each order's states, with the previous one. The stored state has no batch and comes first."""
-    stored = project(stored_orders, "order_id", batch_id="bigint(NULL)", row_id="bigint(NULL)", state=_STATE)
+    stored = project(
+        stored_orders, "order_id", batch_id="bigint(NULL)", row_id="bigint(NULL)", state=_STATE
+    )
     states = stored.union(project(staged.where("is_accepted"), *stored.columns))
     return OrderedGroups.of(states, ["order_id"], LOAD_ORDER).with_previous("previous", "state")
 
@@ -60,4 +62,6 @@ def change_counts(stored_orders: DataFrame, validated: DataFrame) -> DataFrame:
         n_copies="sum(n_deliveries - 1)",
         n_rejected="count_if(NOT is_accepted)",
     )
-    return arrivals.join(effects, "batch_id", "left").fillna(0, ["n_inserted", "n_changed", "n_unchanged"])
+    return arrivals.join(effects, "batch_id", "left").fillna(
+        0, ["n_inserted", "n_changed", "n_unchanged"]
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lanewatch.functions.sql import listed, literal
 from lanewatch.operators.frames import aggregate, project, union_all
-from lanewatch.operators.joins import hot_keys, lookup, salted_join
+from lanewatch.operators.joins import Lookup, lookup, salted_join
 from lanewatch.schemas import LANE
 
 # delay_days is stored with two decimals, so rounding alone moves it by up to 0.005.
@@ -21,7 +21,9 @@ DERIVED_COLUMN_RULES = {
 }
 
 
-def repeated_keys(rows: DataFrame, key: str, scope: Sequence[str] = (), identity: Sequence[str] = ()) -> DataFrame:
+def repeated_keys(
+    rows: DataFrame, key: str, scope: Sequence[str] = (), identity: Sequence[str] = ()
+) -> DataFrame:
     """The values of ``key`` that are null or occur twice within a ``scope``, with their row counts.
 
     Rows that agree in ``identity``, by default in all columns, are one row in n_distinct_rows.
@@ -34,9 +36,11 @@ def repeated_keys(rows: DataFrame, key: str, scope: Sequence[str] = (), identity
 
 def _suspect_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows with a null or repeated key, so that a wide and sound table is never shuffled."""
-    repeated = hot_keys(rows, [key], max_rows=1)
+    repeated = Lookup.of(aggregate(rows, [key], n_rows="count(*)").where("n_rows > 1"))
     without_key = rows.where(f"{key} IS NULL")
-    return without_key.unionByName(repeated.join_to(rows, [key], "left_semi")) if repeated.n_rows else without_key
+    return without_key.unionByName(
+        repeated.join_to(rows, [key], "left_semi")
+    ) if repeated.n_rows else without_key
 
 
 def primary_key_violations(
@@ -80,14 +84,21 @@ def foreign_key_violations(
     """Rows that refer to nothing. A null reference passes, except in a staged order."""
     stored_ids = project(stored_suppliers, "supplier_id")
     all_ids = stored_ids.union(project(staged_suppliers, "supplier_id")).distinct()
-    orders = lookup(stored_orders.where("supplier_id IS NOT NULL"), stored_ids, ["supplier_id"], "left_anti")
+    orders = lookup(
+        stored_orders.where("supplier_id IS NOT NULL"), stored_ids, ["supplier_id"], "left_anti"
+    )
     results = salted_join(
-        stored_anomalies.where("order_id IS NOT NULL"), project(stored_orders, "order_id"), ["order_id"], "left_anti"
+        stored_anomalies.where("order_id IS NOT NULL"),
+        project(stored_orders, "order_id"),
+        ["order_id"],
+        "left_anti",
     )
     staged = lookup(staged_orders, all_ids, ["supplier_id"], "left_anti")
 
     def report(orphans: DataFrame, table: str, child_id: str, missing_key: str) -> DataFrame:
-        return project(orphans, child_table=literal(table), child_id=child_id, missing_key=missing_key)
+        return project(
+            orphans, child_table=literal(table), child_id=child_id, missing_key=missing_key
+        )
 
     return union_all(
         [

@@ -1,21 +1,21 @@
 """Many-to-one joins in which one key may hold a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from lanewatch.operators.frames import aggregate, derive
+from lanewatch.functions.sql import listed
+from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.workspace import checkpoint_and_measure
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 100_000
 MAX_SALTS = 4096
 
 _BYTES_PER_FIELD = 16
@@ -59,19 +59,37 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return Lookup.of(table).join_to(facts, keys, how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Lookup:
-    """The values of ``keys``, null included, with over ``max_rows`` rows, and their _key_rows."""
-    return Lookup.of(aggregate(rows, keys, _key_rows="count(*)").where(f"_key_rows > {max_rows}"))
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of a table, null included, that have too many rows for one task.
 
+    They are known by their hash, and only the MAX_HOT_KEYS largest are listed, so the list can
+    always be broadcast. Any other key then holds a negligible share, and is treated as ordinary.
+    """
 
-def with_key_rows(rows: DataFrame, hot: Lookup, keys: Sequence[str]) -> DataFrame:
-    """Add _key_rows from ``hot_keys``; it is null for a key that is not hot."""
-    aliases = {key: f"_hot_{key}" for key in keys}
-    sizes = hot.rows.withColumnsRenamed(aliases)
-    if hot.is_small:
-        sizes = F.broadcast(sizes)
-    same_key = reduce(operator.and_, (F.expr(f"{key} <=> {alias}") for key, alias in aliases.items()))
-    return rows.join(sizes, same_key, "left").drop(*aliases.values())
+    _key_hash: str
+    _sizes: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], max_rows: int) -> "HotKeys":
+        typed_keys = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+        key_hash = f"xxhash64({listed(typed_keys)})"
+        sizes = aggregate(project(rows, _key_hash=key_hash), ["_key_hash"], _key_rows="count(*)")
+        largest = sizes.where(f"_key_rows > {max_rows}").orderBy(F.desc("_key_rows"))
+        hot, total = checkpoint_and_measure(largest.limit(MAX_HOT_KEYS), n_rows="sum(_key_rows)")
+        return cls(key_hash, hot, total["n_rows"] or 0)
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add _key_rows, the size of a hot key; it is null for any other."""
+        is_same_key = F.expr(f"_key_hash = {self._key_hash}")
+        return rows.join(F.broadcast(self._sizes), is_same_key, "left").drop("_key_hash")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and the others."""
+        marked = self.mark(rows)
+        hot, others = marked.where("_key_rows IS NOT NULL"), marked.where("_key_rows IS NULL")
+        return hot.drop("_key_rows"), others.drop("_key_rows")
 
 
 def salted_join(
@@ -82,12 +100,12 @@ def salted_join(
     The facts of a hot key are dealt out over several salts, and only that key's table rows are
     copied to each. ``facts`` is read twice, the first time for its keys alone.
     """
-    hot = hot_keys(facts, keys, HOT_KEY_ROWS)
+    hot = HotKeys.of(facts, keys, HOT_KEY_ROWS)
     if not hot.n_rows:
         return facts.join(table, list(keys), how)
     n_salts = f"int(least(coalesce(_key_rows, 0) DIV {HOT_KEY_ROWS} + 1, {MAX_SALTS}))"
     # The partition, unlike a hash of the row, also spreads rows that are identical.
-    salted = derive(with_key_rows(facts, hot, keys), _salt=f"spark_partition_id() % {n_salts}")
-    copied = derive(with_key_rows(table, hot, keys), _salt=f"explode(sequence(0, {n_salts} - 1))")
+    salted = derive(hot.mark(facts), _salt=f"spark_partition_id() % {n_salts}")
+    copied = derive(hot.mark(table), _salt=f"explode(sequence(0, {n_salts} - 1))")
     joined = salted.drop("_key_rows").join(copied.drop("_key_rows"), [*keys, "_salt"], how)
     return joined.drop("_salt")

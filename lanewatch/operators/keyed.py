@@ -88,7 +88,9 @@ def split_untouched(target: DataFrame, changes: DataFrame, key: str) -> tuple[Da
     if _estimated_bytes(changes) < MAX_SPARSE_SHARE * _estimated_bytes(target):
         keys = Lookup.of(project(changes, key).distinct())
         if keys.is_small:
-            return keys.join_to(target, [key], "left_semi"), keys.join_to(target, [key], "left_anti")
+            return keys.join_to(target, [key], "left_semi"), keys.join_to(
+                target, [key], "left_anti"
+            )
     return target, target.limit(0)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.sql import listed, literal, struct
 from lanewatch.operators import joins
-from lanewatch.operators.frames import aggregate, derive
+from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.workspace import checkpoint, checkpoint_and_measure
 
 ROWS_PER_SLICE = 2_000_000
@@ -46,14 +46,12 @@ class OrderedGroups:
         if not keys:
             return cls(_cut(rows, size["n_rows"], order), keys, order, has_cuts=True)
 
-        hot = joins.hot_keys(rows, keys, joins.HOT_KEY_ROWS)
+        hot = joins.HotKeys.of(rows, keys, joins.HOT_KEY_ROWS)
         if not hot.n_rows:
             return cls(rows, keys, order, has_cuts=False)
-        sized = joins.with_key_rows(rows, hot, keys)
-        small = sized.where("_key_rows IS NULL").drop("_key_rows")
-        large = sized.where("_key_rows IS NOT NULL").drop("_key_rows")
-        n_large = aggregate(hot.rows, n_rows="sum(_key_rows)").first().n_rows
-        return cls(small.union(_cut(large, n_large, [*keys, *order])), keys, order, has_cuts=True)
+        large, small = hot.split(rows)
+        slices = _cut(large, hot.n_rows, [*keys, *order])
+        return cls(small.union(slices), keys, order, has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -76,7 +74,9 @@ class OrderedGroups:
         in_slice = f"sum({value}) OVER ({self._row_window} ROWS UNBOUNDED PRECEDING)"
         if not self.has_cuts:
             return self._with(name, in_slice, self._rows)
-        carried = self._with_carry(f"sum({value})", f"sum(_edge) OVER ({self._slice_window}) - _edge")
+        carried = self._with_carry(
+            f"sum({value})", f"sum(_edge) OVER ({self._slice_window}) - _edge"
+        )
         return self._with(name, f"{in_slice} + coalesce(_carry, 0)", carried)
 
     def _with_neighbour(self, name: str, value: str, shift: str, edge_row: str) -> "OrderedGroups":
@@ -88,9 +88,12 @@ class OrderedGroups:
         return self._with(name, f"coalesce({in_slice}, _carry)", carried)
 
     def _with_carry(self, edge: str, carry: str) -> DataFrame:
-        slice_keys = [*self.keys, "_slice"]
-        edges = aggregate(self._rows.where(f"_slice != {_UNCUT}"), slice_keys, _edge=edge)
-        return joins.lookup(self._rows, derive(edges, _carry=carry).drop("_edge"), slice_keys)
+        part = [*self.keys, "_slice"]
+        edges = aggregate(self._rows.where(f"_slice != {_UNCUT}"), part, _edge=edge)
+        # Joined on a struct, in which a null key equals itself.
+        carries = project(edges, _part=struct(part), _carry=carry)
+        rows = derive(self._rows, _part=struct(part))
+        return joins.lookup(rows, carries, ["_part"]).drop("_part")
 
     def _with(self, name: str, value: str, rows: DataFrame) -> "OrderedGroups":
         return replace(self, _rows=derive(rows, **{name: value}).drop("_carry"))
@@ -101,7 +104,8 @@ class OrderedGroups:
 
     @property
     def _slice_window(self) -> str:
-        return f"PARTITION BY {listed(self.keys)} ORDER BY _slice" if self.keys else "ORDER BY _slice"
+        partition = f"PARTITION BY {listed(self.keys)} " if self.keys else ""
+        return f"{partition}ORDER BY _slice"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

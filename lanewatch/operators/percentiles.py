@@ -87,8 +87,11 @@ def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataF
 
 
 def _start_searches(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    buckets = _count_buckets(values.where("value IS NOT NULL AND NOT isnan(value)"), keys, _FIRST_BUCKET)
-    ranks_inside = f"filter(array_distinct(array({listed(ranks)})), r -> r - before BETWEEN 0 AND size - 1)"
+    buckets = _count_buckets(
+        values.where("value IS NOT NULL AND NOT isnan(value)"), keys, _FIRST_BUCKET
+    )
+    wanted = f"array_distinct(array({listed(ranks)}))"
+    ranks_inside = f"filter({wanted}, r -> r >= before AND r < before + size)"
     renamed = buckets.withColumnsRenamed({"total": "n", "start": "before"})
     return project(renamed, *keys, "n", "before", "low", "high", rank=f"explode({ranks_inside})")
 

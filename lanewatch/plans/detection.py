@@ -30,7 +30,10 @@ def _orders_and_forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, F
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """From landed lines to tiered orders: preprocess, load into an empty store, and detect."""
     lines = read_table(spark, data_dir, "order_lines")
@@ -39,7 +42,10 @@ def run_all_stages(
 
 
 def detect_anomalies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Run the third job: fit a forest on the stored orders, and return the new result table."""
     store = open_store(spark, data_dir, output_dir, "orders", "anomaly_results")
@@ -48,7 +54,10 @@ def detect_anomalies(
 
 
 def replace_anomaly_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Swap the stored results for the orders that the saved forest flags, and return them."""
     store = open_store(spark, data_dir, output_dir, "orders", "anomaly_results")
@@ -62,9 +71,13 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(scaled, "order_id", *(f"z_{name}" for name in FEATURES))
 
 
-def fit_isolation_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_isolation_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit a forest on the stored orders' unscaled features, and write it as a table of nodes."""
-    nodes = fit_forest(read_table(spark, data_dir, "stored_orders")).withColumnRenamed("sample_keys", "order_ids")
+    nodes = fit_forest(read_table(spark, data_dir, "stored_orders")).withColumnRenamed(
+        "sample_keys", "order_ids"
+    )
     return save_table(nodes, f"{output_dir or new_folder(spark, 'model')}/forest")
 
 
@@ -90,7 +103,9 @@ def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which orders a new scoring run flags, clears or moves, compared with the stored results."""
-    return scores.run_changes(flag_and_tier_orders(spark, data_dir), read_table(spark, data_dir, "stored_anomalies"))
+    return scores.run_changes(
+        flag_and_tier_orders(spark, data_dir), read_table(spark, data_dir, "stored_anomalies")
+    )
 
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +119,7 @@ def forest_size_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each flagged order was flagged: the score it would regain with one feature made typical."""
+    """Why each order was flagged: the score it would regain with one feature made typical."""
     return scores.explain_flags(*_orders_and_forest(spark, data_dir))
 
 
@@ -144,10 +159,10 @@ def supplier_normal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_anomaly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored results grouped into five patterns, such as long delays, bulk buys or deep losses."""
+    """The stored results in five patterns, such as long delays, bulk buys or deep losses."""
     return cluster_patterns(read_table(spark, data_dir, "stored_anomalies"))
 
 
 def predict_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the orders of the last 180 days, the chance of shipping late as learned from older ones."""
+    """For the orders of the last 180 days, the chance of shipping late, learned from the rest."""
     return predict_latest_orders(read_table(spark, data_dir, "stored_orders"))

@@ -19,7 +19,9 @@ from lanewatch.workspace import new_folder, scratch_table
 
 JDBC_URL_SETTING = "spark.lanewatch.jdbc.url"
 
-_KEYED_TABLES = ("staged_orders", "staged_suppliers", "stored_orders", "stored_suppliers", "stored_anomalies")
+_KEYED_TABLES = (
+    "staged_orders", "staged_suppliers", "stored_orders", "stored_suppliers", "stored_anomalies"
+)
 
 
 def _staged_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -27,12 +29,17 @@ def _staged_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _validated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    suppliers = conforming.known_suppliers(*read_tables(spark, data_dir, "stored_suppliers", "staged_suppliers"))
+    suppliers = conforming.known_suppliers(
+        *read_tables(spark, data_dir, "stored_suppliers", "staged_suppliers")
+    )
     return conforming.validate_orders(read_table(spark, data_dir, "staged_orders"), suppliers)
 
 
 def load_staged_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Run the second job on the staged batches, and return the final order table."""
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
@@ -41,7 +48,10 @@ def load_staged_orders(
 
 
 def load_staged_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Load the batches that ``output_dir`` has not finished; return the orders and their record."""
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
@@ -50,7 +60,10 @@ def load_staged_batches(
 
 
 def load_staged_suppliers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Upsert the staged scorecards alone, and return the final supplier table."""
     store = open_store(spark, data_dir, output_dir, "suppliers")
@@ -59,7 +72,10 @@ def load_staged_suppliers(
 
 
 def first_load_table_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Load an empty store twice and count its tables after each run: a rerun must add nothing."""
     store = Store(spark, output_dir or new_folder(spark, "store"))
@@ -72,12 +88,17 @@ def first_load_table_counts(
 
 
 def merge_new_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """The recurring run: merge the landed lines into the store, and tell what each order underwent."""
+    """The recurring run: merge the landed lines into the store, and tell each order's fate."""
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
     merged = upkeep.merge_extract(store, read_table(spark, data_dir, "order_lines"), run_time)
-    return project(merged, "order_id", "supplier_id", "order_date", "quantity", *DELIVERY_STATE, "load_action")
+    return project(
+        merged, "order_id", "supplier_id", "order_date", "quantity", *DELIVERY_STATE, "load_action"
+    )
 
 
 def load_orders_into_database(
@@ -90,7 +111,9 @@ def load_orders_into_database(
     """
     jdbc_url = jdbc_url or spark.conf.get(JDBC_URL_SETTING, None)
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
-    with nullcontext(Database(spark, jdbc_url)) if jdbc_url else in_memory_database(spark) as database:
+    with nullcontext(
+        Database(spark, jdbc_url)
+    ) if jdbc_url else in_memory_database(spark) as database:
         publish_orders(store, database)
         resent = publish_orders(store, database)
         if any(resent.values()):
@@ -105,7 +128,9 @@ def conform_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load: each staged row that it would reject, and why."""
-    reasons = project(_validated_orders(spark, data_dir), "row_id", "batch_id", "order_id", "reason")
+    reasons = project(
+        _validated_orders(spark, data_dir), "row_id", "batch_id", "order_id", "reason"
+    )
     return scratch_table(reasons).where("reason IS NOT NULL").distinct()
 
 
@@ -114,7 +139,9 @@ def staged_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return conforming.conversion_losses(read_table(spark, data_dir, "staged_orders"))
 
 
-def staged_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staged_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the stored orders as staged CSV files, and return them as the next job reads them."""
     output_dir = output_dir or new_folder(spark, "staged")
     orders = staged.to_staged_layout(read_table(spark, data_dir, "stored_orders"))
@@ -134,35 +161,50 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders whose delay, flag, period or lane no longer agrees with its source."""
-    return integrity.derived_column_violations(*read_tables(spark, data_dir, "stored_orders", "stored_suppliers"))
+    return integrity.derived_column_violations(
+        *read_tables(spark, data_dir, "stored_orders", "stored_suppliers")
+    )
 
 
 def supplier_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load: where renumbered lanes would put metrics and orders on the wrong supplier."""
-    return lanes.id_drift(*read_tables(spark, data_dir, "staged_suppliers", "stored_suppliers", "staged_orders"))
+    return lanes.id_drift(
+        *read_tables(spark, data_dir, "staged_suppliers", "stored_suppliers", "staged_orders")
+    )
 
 
 def assign_stable_supplier_ids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Store the new lanes, and translate each batch's own lane numbers into lasting supplier ids."""
+    """Store the new lanes, and translate each batch's lane numbers into lasting supplier ids."""
     store = open_store(spark, data_dir, output_dir, "suppliers")
     return upkeep.add_new_lanes(store, *_staged_batches(spark, data_dir), run_time)
 
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: each batch's rejected, inserted, changed and ineffective rows."""
-    return history.change_counts(read_table(spark, data_dir, "stored_orders"), _validated_orders(spark, data_dir))
+    return history.change_counts(
+        read_table(spark, data_dir, "stored_orders"), _validated_orders(spark, data_dir)
+    )
 
 
-def order_delivery_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_delivery_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the delivery states that the load overwrites, as numbered versions of each order."""
-    versions = history.delivery_history(read_table(spark, data_dir, "stored_orders"), _validated_orders(spark, data_dir))
+    versions = history.delivery_history(
+        read_table(spark, data_dir, "stored_orders"), _validated_orders(spark, data_dir)
+    )
     return save_table(versions, f"{output_dir or new_folder(spark, 'store')}/delivery_history")
 
 
-def refresh_supplier_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recompute the stale supplier metrics from all stored orders, and return the supplier table."""
+def refresh_supplier_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recompute the stale supplier metrics from all stored orders; return the supplier table."""
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
     upkeep.refresh_supplier_metrics(store)
     return store.suppliers.read()

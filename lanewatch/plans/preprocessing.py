@@ -15,8 +15,10 @@ from lanewatch.sources.tables import read_table, read_tables
 from lanewatch.workspace import new_folder
 
 
-def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed order lines from raw exports. Warns of absent headers and sets overlong records aside."""
+def ingest_order_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Typed lines from raw exports. Warns of absent headers and sets overlong records aside."""
     exports = Exports.from_contents(read_table(spark, data_dir, "order_files"))
     report_exports(exports, output_dir or new_folder(spark, "ingest"))
     return exports.lines()
@@ -27,15 +29,19 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_headers(read_table(spark, data_dir, "order_files"))
 
 
-def preprocess_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preprocess_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the first job on the landed lines, and return the staged orders that it wrote."""
     output_dir = output_dir or new_folder(spark, "staged")
     preprocess_lines(read_table(spark, data_dir, "order_lines"), output_dir)
     return staged.read_staged_verbatim(spark, output_dir, staged.ORDERS, STAGED_ORDER)
 
 
-def supplier_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Line count, mean delay, late rate and mean quantity of every lane, also written as staged CSV."""
+def supplier_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Line count, mean delay, late rate and mean quantity of every lane, also staged as CSV."""
     scorecard = cleaning.build_scorecard(read_table(spark, data_dir, "order_lines"))
     staged.write_staged(scorecard, output_dir or new_folder(spark, "staged"), staged.SUPPLIERS)
     return scorecard
@@ -51,8 +57,10 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.cleaning_audit(read_table(spark, data_dir, "order_lines"))
 
 
-def quarantine_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the dropped lines to a quarantine; return why each went, and whether its order is lost."""
+def quarantine_order_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the dropped lines; return why each went, and whether its order is lost."""
     dropped = cleaning.dropped_lines(read_table(spark, data_dir, "order_lines"))
     quarantine = save_table(dropped, f"{output_dir or new_folder(spark, 'cleaning')}/quarantine")
     return project(quarantine, "line_id", "order_id", "reason", "bad_columns", "is_order_lost")
@@ -89,7 +97,7 @@ def first_line_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lane's late rate over lines and over orders, which explains why the two figures differ."""
+    """Each lane's late rate over lines and over orders, to explain why the two figures differ."""
     return extract.scorecard_by_grain(read_table(spark, data_dir, "order_lines"))
 
 

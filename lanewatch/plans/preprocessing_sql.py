@@ -29,7 +29,7 @@ FROM (
            ship_days_real - ship_days_sched AS delay_days,
            (ship_days_real > ship_days_sched)::INT AS is_delayed
     FROM (
-        SELECT * REPLACE ({", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _DOUBLES)})
+        SELECT * REPLACE ({", ".join(f"if(isnan({x}), NULL, {x}) AS {x}" for x in _DOUBLES)})
         FROM order_lines
     )
 )

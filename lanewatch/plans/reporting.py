@@ -20,7 +20,9 @@ def supplier_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_late_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-rate chart: all suppliers ranked, with the stored orders behind each."""
-    return delivery.supplier_late_ranking(*read_tables(spark, data_dir, "stored_suppliers", "stored_orders"))
+    return delivery.supplier_late_ranking(
+        *read_tables(spark, data_dir, "stored_suppliers", "stored_orders")
+    )
 
 
 def score_unit_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +37,16 @@ def percentile_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_anomalies_per_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A work queue: the five most unusual flagged orders of every supplier."""
-    return anomalies.worst_per_supplier(*read_tables(spark, data_dir, "stored_anomalies", "stored_orders"))
+    return anomalies.worst_per_supplier(
+        *read_tables(spark, data_dir, "stored_anomalies", "stored_orders")
+    )
 
 
 def product_anomaly_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products are flagged more often than orders in general, or than their category."""
-    return anomalies.product_lift(*read_tables(spark, data_dir, "stored_anomalies", "stored_orders"))
+    return anomalies.product_lift(
+        *read_tables(spark, data_dir, "stored_anomalies", "stored_orders")
+    )
 
 
 def monthly_delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def supplier_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every supplier and day, the orders that were past their promised day and still waiting."""
+    """For every supplier and day, the orders that were past their promised day and waiting."""
     return delivery.overdue_backlog(read_table(spark, data_dir, "stored_orders"))
 
 

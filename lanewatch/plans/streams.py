@@ -15,25 +15,33 @@ from lanewatch.streaming.orders import follow_staged_orders
 from lanewatch.workspace import new_folder
 
 
-def stream_first_line_per_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_first_line_per_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One current row per order, while its lines arrive late, out of order or twice."""
     lines = stream_table(spark, data_dir, "order_lines")
     return follow_first_lines(lines, output_dir or new_folder(spark, "stream")).catch_up()
 
 
-def stream_supplier_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_supplier_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The lane scorecard, kept current without rereading the history."""
     lines = stream_table(spark, data_dir, "order_lines")
     return follow_scorecard(lines, output_dir or new_folder(spark, "stream")).catch_up()
 
 
-def stream_daily_late_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The late rate per market and shipping day, corrected when lines arrive long after their day."""
+def stream_daily_late_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The late rate per market and shipping day, corrected when lines arrive long after it."""
     lines = stream_table(spark, data_dir, "order_lines")
     return follow_daily_late_rate(lines, output_dir or new_folder(spark, "stream")).catch_up()
 
 
-def stream_upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_upsert_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The order table under a continuous upsert of the staged rows."""
     job = follow_staged_orders(
         stream_table(spark, data_dir, "staged_orders"),
@@ -44,14 +52,22 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | N
     return job.catch_up()
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_anomaly_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One tiered alert for each line that scores below the cut-off of the stored orders."""
     forest = load_forest(read_table(spark, data_dir, "saved_forest"))
-    lines, stored_orders = stream_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "stored_orders")
-    return raise_alerts(lines, forest, stored_orders, output_dir or new_folder(spark, "stream")).catch_up()
+    lines, stored_orders = stream_table(spark, data_dir, "order_lines"), read_table(
+        spark, data_dir, "stored_orders"
+    )
+    return raise_alerts(
+        lines, forest, stored_orders, output_dir or new_folder(spark, "stream")
+    ).catch_up()
 
 
-def stream_refit_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_refit_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every usable line, scored by a forest that is refitted on the orders that came before it."""
     stored_orders = read_table(spark, data_dir, "stored_orders")
     scorer = RefittingScorer(stored_orders, output_dir or new_folder(spark, "stream"))

@@ -51,13 +51,17 @@ def supplier_risk_summary(results: DataFrame, orders: DataFrame, suppliers: Data
     tiered = orders.join(latest_results(results), "order_id", "left")
     by_named_id = aggregate(tiered, ["supplier_id"], **counts)
 
-    matched = project(suppliers, "supplier_id", *LANE, known_id="supplier_id").join(by_named_id, "supplier_id", "full")
+    matched = project(suppliers, "supplier_id", *LANE, known_id="supplier_id").join(
+        by_named_id, "supplier_id", "full"
+    )
     summary = aggregate(
         derive(matched, supplier_id="known_id"),
         ["supplier_id", *LANE],
         **{name: f"coalesce(sum({name}), 0)" for name in counts},
     )
-    return derive(summary, n_normal="n_orders - n_flagged", flagged_pct=percentage("n_flagged", "n_orders"))
+    return derive(
+        summary, n_normal="n_orders - n_flagged", flagged_pct=percentage("n_flagged", "n_orders")
+    )
 
 
 def anomaly_detail(results: DataFrame, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -71,19 +75,29 @@ def anomaly_detail(results: DataFrame, orders: DataFrame, suppliers: DataFrame)
         "rank_no",
     )
     with_order = salted_join(ranked, project(orders, "order_id", *order_columns), ["order_id"])
-    detail = lookup(with_order, project(suppliers, "supplier_id", *supplier_columns), ["supplier_id"])
+    detail = lookup(
+        with_order, project(suppliers, "supplier_id", *supplier_columns), ["supplier_id"]
+    )
     columns = ["result_id", "rank_no", *result_columns, *order_columns, *supplier_columns]
     return project(detail, *columns).orderBy("rank_no")
 
 
 def unit_scores(results: DataFrame) -> DataFrame:
     """Scores rescaled to the range 0 to 1, with 1 the most unusual; 0 if all are equal."""
-    low, high = aggregate(results, low="double(min(anomaly_score))", high="double(max(anomaly_score))").first()
+    low, high = aggregate(
+        results, low="double(min(anomaly_score))", high="double(max(anomaly_score))"
+    ).first()
     spread = high - low if high != low else 1.0
-    return project(results, *_SCORE_COLUMNS, unit_score=f"({literal(high)} - double(anomaly_score)) / {literal(spread)}")
+    return project(
+        results,
+        *_SCORE_COLUMNS,
+        unit_score=f"({literal(high)} - double(anomaly_score)) / {literal(spread)}",
+    )
 
 
-def percentile_tiers(results: DataFrame, high_share: float = 0.05, medium_share: float = 0.2) -> DataFrame:
+def percentile_tiers(
+    results: DataFrame, high_share: float = 0.05, medium_share: float = 0.2
+) -> DataFrame:
     """Tiers by rank: the worst ``high_share`` HIGH, up to ``medium_share`` MEDIUM, the rest LOW."""
     ranks = percentile_ranks([high_share, medium_share])
     scores = order_statistics(results, ["anomaly_score"], ranks)["anomaly_score"]
@@ -102,7 +116,9 @@ def worst_per_supplier(results: DataFrame, orders: DataFrame, n_worst: int = 5)
     """
     scored = latest_results(results).where("anomaly_score IS NOT NULL")
     ranked = project(
-        scored.join(project(orders.where("supplier_id IS NOT NULL"), "order_id", "supplier_id"), "order_id"),
+        scored.join(
+            project(orders.where("supplier_id IS NOT NULL"), "order_id", "supplier_id"), "order_id"
+        ),
         "supplier_id",
         "row_number() OVER (PARTITION BY supplier_id ORDER BY anomaly_score, order_id) AS rank_no",
         "order_id",
@@ -118,7 +134,8 @@ def product_lift(results: DataFrame, orders: DataFrame) -> DataFrame:
     flagged_share = "sum(n_flagged) / sum(n_orders)"
     flagged = with_unknowns(with_flag(orders, results), keys)
     products, overall = checkpoint_and_measure(
-        aggregate(flagged, keys, n_orders="count(*)", n_flagged="count_if(is_flagged)"), share=flagged_share
+        aggregate(flagged, keys, n_orders="count(*)", n_flagged="count_if(is_flagged)"),
+        share=flagged_share,
     )
     categories = aggregate(products, ["category_name"], category_share=flagged_share)
     return project(

@@ -19,7 +19,9 @@ from lanewatch.schemas import LANE
 
 def supplier_late_ranking(suppliers: DataFrame, orders: DataFrame) -> DataFrame:
     """All suppliers ranked by their stored late rate, worst first, with their stored orders."""
-    counts = aggregate(orders, ["supplier_id"], n_orders="count(*)", n_late="count_if(is_delayed = 1)")
+    counts = aggregate(
+        orders, ["supplier_id"], n_orders="count(*)", n_late="count_if(is_delayed = 1)"
+    )
     counted = suppliers.join(counts, "supplier_id", "left").fillna(0, ["n_orders", "n_late"])
     ranked = number_rows(counted, [*nulls_last("-late_rate"), "supplier_id"], "rank_no")
     columns = ["supplier_id", "rank_no", *LANE, "late_rate", "n_orders", "n_late"]
@@ -28,7 +30,9 @@ def supplier_late_ranking(suppliers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def monthly_trend(orders: DataFrame) -> DataFrame:
     """Late rate and mean delay by market and month, with the rate a month and a year before."""
-    dated = with_unknowns(orders.where("order_year IS NOT NULL AND order_month BETWEEN 1 AND 12"), ["market"])
+    dated = with_unknowns(
+        orders.where("order_year IS NOT NULL AND order_month BETWEEN 1 AND 12"), ["market"]
+    )
     months = aggregate(
         dated,
         ["market", "order_year", "order_month"],
@@ -41,7 +45,9 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
         return f"""max(late_pct) OVER (PARTITION BY market ORDER BY order_year * 12L + order_month
             RANGE BETWEEN {n_months} PRECEDING AND {n_months} PRECEDING)"""
 
-    return derive(months, prev_month_late_pct=late_pct_before(1), prev_year_late_pct=late_pct_before(12))
+    return derive(
+        months, prev_month_late_pct=late_pct_before(1), prev_year_late_pct=late_pct_before(12)
+    )
 
 
 def rollup(orders: DataFrame, results: DataFrame) -> DataFrame:
@@ -97,13 +103,16 @@ def late_flag_agreement(orders: DataFrame) -> DataFrame:
 def rolling_late_rate(orders: DataFrame, n_days: int = 30) -> DataFrame:
     """For each supplier and day with orders, late rate and mean delay over the last ``n_days``."""
     days = aggregate(
-        orders.where("supplier_id IS NOT NULL AND order_date IS NOT NULL AND delay_days IS NOT NULL"),
+        orders.where(
+            "supplier_id IS NOT NULL AND order_date IS NOT NULL AND delay_days IS NOT NULL"
+        ),
         ["supplier_id", "order_date"],
         n_orders="count(*)",
         n_late="count_if(delay_days > 0)",
         delay="sum(delay_days)",
     )
-    trailing = f"OVER (PARTITION BY supplier_id ORDER BY unix_date(order_date) RANGE {n_days - 1} PRECEDING)"
+    trailing = f"""OVER (PARTITION BY supplier_id ORDER BY unix_date(order_date)
+        RANGE {n_days - 1} PRECEDING)"""
     n_orders = f"sum(n_orders) {trailing}"
     figures = {
         f"n_orders_{n_days}d": n_orders,
@@ -117,18 +126,21 @@ def delay_percentiles(orders: DataFrame) -> DataFrame:
     """Each supplier's exact median, 90th and 99th percentile and maximum of the delay."""
     shares = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99, "max_delay": 1.0}
     found = percentiles_by(orders, ["supplier_id"], "delay_days", **shares)
-    return project(found, "supplier_id", n_orders="n", **{name: f"round({name}, 4)" for name in shares})
+    return project(
+        found, "supplier_id", n_orders="n", **{name: f"round({name}, 4)" for name in shares}
+    )
 
 
 def overdue_backlog(orders: DataFrame) -> DataFrame:
-    """For each supplier and day, the orders that are past their due day and have not shipped before.
+    """For each supplier and day, the orders that are past their due day and still waiting.
 
     An order adds to the backlog on one day and leaves it on another, so it costs two rows however
     long it waits. Running sums over those changes give the backlog between them.
     """
     overdue = derive(
         orders.where(
-            "supplier_id IS NOT NULL AND ship_days_sched >= 0 AND datediff(ship_date, order_date) > ship_days_sched"
+            "supplier_id IS NOT NULL AND ship_days_sched >= 0"
+            " AND datediff(ship_date, order_date) > ship_days_sched"
         ),
         due="unix_date(order_date) + int(ship_days_sched)",
         shipped="unix_date(ship_date)",
@@ -144,7 +156,8 @@ def overdue_backlog(orders: DataFrame) -> DataFrame:
         leaving_due="min(leaving_due)",
     )
     so_far = "OVER (PARTITION BY supplier_id ORDER BY day)"
-    later = "OVER (PARTITION BY supplier_id ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    later = """OVER (PARTITION BY supplier_id ORDER BY day DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     # While any order is overdue, the earliest due day among those yet to leave has passed as well.
     spans = project(
         changes,
@@ -172,7 +185,9 @@ def disruptions(orders: DataFrame, min_z_score: float = 4.0) -> DataFrame:
     z_score says by how many standard deviations a spell's late orders exceed what the supplier's
     overall late rate would give. Spells below ``min_z_score`` are put down to chance.
     """
-    dated = orders.where("supplier_id IS NOT NULL AND order_date IS NOT NULL AND delay_days IS NOT NULL")
+    dated = orders.where(
+        "supplier_id IS NOT NULL AND order_date IS NOT NULL AND delay_days IS NOT NULL"
+    )
     weeks = aggregate(
         derive(dated, week="trunc(order_date, 'WEEK')"),
         ["supplier_id", "week"],

@@ -39,7 +39,9 @@ DISTINCT_COUNT_ERROR = 0.018
 def cleaning_audit(lines: DataFrame) -> DataFrame:
     """One row that accounts for every line: incomplete, badly dated, a further line, or kept."""
     judged = project(lines, "order_id", reason=DROP_REASON)
-    groups = aggregate(derive(judged, kept="IF(reason IS NULL, order_id, NULL)"), ["reason", "kept"], n="count(*)")
+    groups = aggregate(
+        derive(judged, kept="IF(reason IS NULL, order_id, NULL)"), ["reason", "kept"], n="count(*)"
+    )
     counts = {
         "rows_read": "sum(n)",
         "dropped_incomplete": f"sum(n) FILTER (WHERE reason = '{INCOMPLETE}')",
@@ -51,7 +53,9 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
 
 
 def _values_to_fill(lines: DataFrame) -> DataFrame:
-    return project(lines.where(IS_COMPLETE), **{name: nan_to_null(name) for name in MEDIAN_FILLED_COLUMNS})
+    return project(
+        lines.where(IS_COMPLETE), **{name: nan_to_null(name) for name in MEDIAN_FILLED_COLUMNS}
+    )
 
 
 def imputation_medians(lines: DataFrame) -> DataFrame:
@@ -87,7 +91,9 @@ def approx_imputation_medians(lines: DataFrame) -> DataFrame:
 
 def delivery_kpis(lines: DataFrame) -> DataFrame:
     """One row: orders, suppliers, the percentage of late orders and their mean delay."""
-    by_order_or_lane = usable_lines(lines).groupingSets([["order_id"], list(LANE)], "order_id", *LANE)
+    by_order_or_lane = usable_lines(lines).groupingSets(
+        [["order_id"], list(LANE)], "order_id", *LANE
+    )
     groups = by_order_or_lane.agg(F.expr("min_by(delay_days, line_id) AS first_delay"))
     groups = derive(groups, delay_days="IF(order_id IS NULL, NULL, first_delay)")
     figures = aggregate(groups, **HEADLINE_FIGURES, n_suppliers="count_if(order_id IS NULL)")
@@ -110,7 +116,9 @@ def _profile_cell(field: StructField) -> str:
 def profile(lines: DataFrame) -> DataFrame:
     """For each column: its gaps, its exact number of distinct values, its range or longest text."""
     cell = ("column_name", "text", "number", "whole")
-    cells = lines.selectExpr(f"stack({len(ORDER_LINE)}, {listed(map(_profile_cell, ORDER_LINE))}) AS ({listed(cell)})")
+    cells = lines.selectExpr(
+        f"stack({len(ORDER_LINE)}, {listed(map(_profile_cell, ORDER_LINE))}) AS ({listed(cell)})"
+    )
     values = aggregate(cells, cell, n="count(*)")
     # A gap that occurs 0 times gives each column its row in an extract without lines.
     names = f"explode(array({listed(map(literal, ORDER_LINE.names))}))"
@@ -158,7 +166,9 @@ def scorecard_by_grain(lines: DataFrame) -> DataFrame:
     usable = usable_lines(lines)
     late_pct = percentage("sum(is_delayed)", "count(*)")
     by_line = aggregate(usable, LANE, n_lines="count(*)", line_late_pct=late_pct)
-    by_order = aggregate(first_lines(usable, *LANE, "is_delayed"), LANE, n_orders="count(*)", order_late_pct=late_pct)
+    by_order = aggregate(
+        first_lines(usable, *LANE, "is_delayed"), LANE, n_orders="count(*)", order_late_pct=late_pct
+    )
     return derive(by_line.join(by_order, list(LANE), "left"), n_orders="coalesce(n_orders, 0)")
 
 
@@ -192,9 +202,11 @@ def customer_delay_exposure(lines: DataFrame) -> DataFrame:
 
 
 def lane_spelling_variants(lines: DataFrame) -> DataFrame:
-    """Lanes that differ only in letter case or outer spaces, each with its family's usual spelling."""
+    """Lanes that differ only in letter case or outer spaces, each with the usual spelling."""
     spellings = aggregate(with_unknowns(lines), LANE, n_lines="count(*)")
-    spellings = checkpoint(derive(spellings, family=struct(f"lower(trim({name}))" for name in LANE)))
+    spellings = checkpoint(
+        derive(spellings, family=struct(f"lower(trim({name}))" for name in LANE))
+    )
     families = aggregate(
         spellings,
         ["family"],
@@ -234,14 +246,22 @@ def resent_lines(lines: DataFrame) -> DataFrame:
         first_received_at="min(received_at)",
         last_received_at="max(received_at)",
     )
-    columns = ["first_line_id", "order_id", *LANE, "n_repeats", "first_received_at", "last_received_at"]
+    columns = [
+        "first_line_id", "order_id", *LANE, "n_repeats", "first_received_at", "last_received_at"
+    ]
     return project(groups.where("n_repeats > 0"), *columns)
 
 
 def resent_files(files: DataFrame) -> DataFrame:
     """Each export with the same bytes as an earlier one, whose lines would count twice."""
     digests = checkpoint(
-        project(files, "file_id", "file_name", n_bytes="length(content)", digest="unhex(sha2(content, 256))")
+        project(
+            files,
+            "file_id",
+            "file_name",
+            n_bytes="length(content)",
+            digest="unhex(sha2(content, 256))",
+        )
     ).where("n_bytes > 0")
     firsts = aggregate(digests, ["digest"], first_file_id="min(file_id)")
     repeats = salted_join(digests, firsts, ["digest"], "inner").where("file_id > first_file_id")

@@ -6,13 +6,25 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from lanewatch.forest.features import feature_matrix
-from lanewatch.forest.scoring import flag_lowest, mean_path, raw_score, score_of_path, score_rows, with_tiers
+from lanewatch.forest.scoring import (
+    flag_lowest,
+    mean_path,
+    raw_score,
+    score_of_path,
+    score_rows,
+    with_tiers,
+)
 from lanewatch.forest.trees import Forest
 from lanewatch.functions.numbers import percentage
 from lanewatch.functions.risk import CONTAMINATION, NORMAL, RISK_LEVELS, TIER_CUTS, risk_level
 from lanewatch.functions.sql import listed, literal
 from lanewatch.operators.frames import aggregate, derive, fan_out, project, summary_rows
-from lanewatch.operators.percentiles import SKETCH_ACCURACY, order_statistics, percentile_ranks, percentiles
+from lanewatch.operators.percentiles import (
+    SKETCH_ACCURACY,
+    order_statistics,
+    percentile_ranks,
+    percentiles,
+)
 from lanewatch.reports.anomalies import latest_results
 from lanewatch.schemas import FEATURES
 from lanewatch.workspace import scratch_table
@@ -24,16 +36,22 @@ def order_scores(orders: DataFrame, forest: Forest) -> DataFrame:
     return derive(paths, raw_score=score_of_path(forest, "mean_path"))
 
 
-def order_tiers(orders: DataFrame, forest: Forest, contamination: float = CONTAMINATION) -> DataFrame:
-    """Each order's anomaly score, flag and tier, with the lowest ``contamination`` share flagged."""
+def order_tiers(
+    orders: DataFrame, forest: Forest, contamination: float = CONTAMINATION
+) -> DataFrame:
+    """Each order's anomaly score, flag and tier; the lowest ``contamination`` share is flagged."""
     tiered = flag_lowest(score_rows(orders, forest, "order_id"), contamination)
     return project(tiered, "order_id", "anomaly_score", "is_anomaly", "risk_level")
 
 
-def approx_order_tiers(orders: DataFrame, forest: Forest, contamination: float = CONTAMINATION) -> DataFrame:
+def approx_order_tiers(
+    orders: DataFrame, forest: Forest, contamination: float = CONTAMINATION
+) -> DataFrame:
     """Exact raw scores, flagged and tiered by a cut-off that a sketch estimates in one pass."""
     scored = score_rows(orders, forest, "order_id")
-    estimate = aggregate(scored, offset=f"percentile_approx(raw_score, {contamination}, {SKETCH_ACCURACY})")
+    estimate = aggregate(
+        scored, offset=f"percentile_approx(raw_score, {contamination}, {SKETCH_ACCURACY})"
+    )
     with_offset = derive(scored, score_offset=f"double({literal(estimate.first().offset)})")
     return with_tiers(with_offset, "score_offset").drop("anomaly_score")
 
@@ -60,7 +78,9 @@ def run_changes(tiers: DataFrame, results: DataFrame) -> DataFrame:
     new = project(tiers, "order_id", new_level="risk_level")
     old = project(latest_results(results), "order_id", "result_id", old_level="risk_level")
     return project(
-        new.join(old, "order_id", "full").where(f"result_id IS NOT NULL OR new_level != '{NORMAL}'"),
+        new.join(old, "order_id", "full").where(
+            f"result_id IS NOT NULL OR new_level != '{NORMAL}'"
+        ),
         "order_id",
         "old_level",
         "new_level",
@@ -74,7 +94,9 @@ def run_changes(tiers: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def contamination_sweep(orders: DataFrame, forest: Forest, percentages: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:
+def contamination_sweep(
+    orders: DataFrame, forest: Forest, percentages: Sequence[int] = (1, 2, 5, 10)
+) -> DataFrame:
     """The cut-off and the flagged orders per tier, for each assumed percentage of anomalies."""
     scored = score_rows(orders, forest)
     ranks = percentile_ranks([pct / 100 for pct in percentages])
@@ -106,10 +128,14 @@ def size_convergence(
     paths = orders.select(*(mean_path(part).alias(f"path_{stop}") for stop, part in parts.items()))
 
     def score_of_first(n_trees: int) -> str:
-        total = " + ".join(f"path_{stop} * {part.n_trees}" for stop, part in parts.items() if stop <= n_trees)
+        total = " + ".join(
+            f"path_{stop} * {part.n_trees}" for stop, part in parts.items() if stop <= n_trees
+        )
         return score_of_path(forest, f"({total}) / {n_trees}")
 
-    scored = scratch_table(project(paths, **{f"score_{stop}": score_of_first(stop) for stop in stops}))
+    scored = scratch_table(
+        project(paths, **{f"score_{stop}": score_of_first(stop) for stop in stops})
+    )
     offsets = percentiles(scored, scored.columns, contamination)
     is_flagged = {score: f"{score} < {literal(offset)}" for score, offset in offsets.items()}
 
@@ -126,18 +152,29 @@ def size_convergence(
     return summary_rows(scored, [figures(size) for size in sizes])
 
 
-def explain_flags(orders: DataFrame, forest: Forest, contamination: float = CONTAMINATION) -> DataFrame:
+def explain_flags(
+    orders: DataFrame, forest: Forest, contamination: float = CONTAMINATION
+) -> DataFrame:
     """For each flagged order and feature, the score it would gain with the median value there."""
     values = feature_matrix(orders, "order_id")
-    typical = {name: f"double({literal(median)})" for name, median in percentiles(values, FEATURES, 0.5).items()}
-    flagged = flag_lowest(score_rows(values, forest, *values.columns), contamination).where("anomaly_score < 0")
+    typical = {
+        name: f"double({literal(median)})"
+        for name, median in percentiles(values, FEATURES, 0.5).items()
+    }
+    flagged = flag_lowest(
+        score_rows(values, forest, *values.columns), contamination
+    ).where("anomaly_score < 0")
 
     what_if = {
-        f"score_{changed}": raw_score(forest, [typical[name] if name == changed else name for name in FEATURES])
+        f"score_{changed}": raw_score(
+            forest, [typical[name] if name == changed else name for name in FEATURES]
+        )
         for changed in FEATURES
     }
     gains = f"array({listed(f'{score} - raw_score' for score in what_if)})"
-    compared = derive(flagged.withColumns(what_if), main_cause=f"array_position({gains}, array_max({gains}))")
+    compared = derive(
+        flagged.withColumns(what_if), main_cause=f"array_position({gains}, array_max({gains}))"
+    )
     return fan_out(
         compared,
         ["order_id"],
@@ -155,13 +192,17 @@ def explain_flags(orders: DataFrame, forest: Forest, contamination: float = CONT
 
 
 def feature_drift(orders: DataFrame, n_bins: int = 10) -> DataFrame:
-    """For each month and feature, the total variation distance from the whole history's quantile bins."""
-    values = feature_matrix(orders.where("order_date IS NOT NULL"), "trunc(order_date, 'MONTH') AS month_start")
+    """Each month's total variation distance from all months, over each feature's quantile bins."""
+    values = feature_matrix(
+        orders.where("order_date IS NOT NULL"), "trunc(order_date, 'MONTH') AS month_start"
+    )
     edge_ranks = [f"({k} * n - 1) DIV {n_bins}" for k in range(1, n_bins)]
     edges = order_statistics(values, FEATURES, edge_ranks)
 
     def bin_of(name: str) -> str:
-        return " + ".join(f"int({name} > {literal(edge)})" for edge in edges[name].at_rank.values()) or "0"
+        return " + ".join(
+            f"int({name} > {literal(edge)})" for edge in edges[name].at_rank.values()
+        ) or "0"
 
     binned = fan_out(
         values,
@@ -169,7 +210,15 @@ def feature_drift(orders: DataFrame, n_bins: int = 10) -> DataFrame:
         [{"feature_name": literal(name), "value": name, "bin": bin_of(name)} for name in FEATURES],
     )
     bins = {f"n_{number}": f"count_if(bin = {number})" for number in range(n_bins)}
-    months = aggregate(binned, ["month_start", "feature_name"], n_orders="count(*)", mean_value="avg(value)", **bins)
+    months = aggregate(
+        binned,
+        ["month_start", "feature_name"],
+        n_orders="count(*)",
+        mean_value="avg(value)",
+        **bins,
+    )
     all_months = "OVER (PARTITION BY feature_name)"
-    gaps = (f"abs({n} / n_orders - sum({n}) {all_months} / sum(n_orders) {all_months})" for n in bins)
+    gaps = (
+        f"abs({n} / n_orders - sum({n}) {all_months} / sum(n_orders) {all_months})" for n in bins
+    )
     return derive(months, drift=f"({' + '.join(gaps)}) / 2").drop(*bins)

@@ -11,9 +11,13 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Without ``master``, the one given to spark-submit applies, and else a local one."""
-    builder = SparkSession.builder.appName("lanewatch").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("lanewatch").config(
+        map={**_DEFAULTS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -39,11 +39,15 @@ def write_staged(rows: DataFrame, staging_dir: str, table: str) -> None:
     )
 
 
-def read_staged_verbatim(spark: SparkSession, staging_dir: str, table: str, schema: StructType) -> DataFrame:
+def read_staged_verbatim(
+    spark: SparkSession, staging_dir: str, table: str, schema: StructType
+) -> DataFrame:
     """One table of a staging folder, exactly as written. A wrong header or record is an error."""
     folder = f"{staging_dir}/{table}"
     if not files.is_finished(spark, folder):
-        raise files.MissingInputError(f"There are no finished staged {table} in {folder}; preprocess first")
+        raise files.MissingInputError(
+            f"There are no finished staged {table} in {folder}; preprocess first"
+        )
     return spark.read.csv(
         files.as_pattern(folder),
         schema=schema,
@@ -59,11 +63,15 @@ def read_staged_verbatim(spark: SparkSession, staging_dir: str, table: str, sche
 
 def read_staged(spark: SparkSession, staging_dir: str, table: str, schema: StructType) -> DataFrame:
     """One table of a staging folder, with text that is a missing marker as null."""
-    texts = {field.name: null_if_marker(field.name) for field in schema if field.dataType == StringType()}
+    texts = {
+        field.name: null_if_marker(field.name) for field in schema if field.dataType == StringType()
+    }
     return derive(read_staged_verbatim(spark, staging_dir, table, schema), **texts)
 
 
-def read_batch(spark: SparkSession, staging_dir: str, batch_id: int = 1) -> tuple[DataFrame, DataFrame]:
+def read_batch(
+    spark: SparkSession, staging_dir: str, batch_id: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """A staging folder's suppliers and orders as one batch for the loader.
 
     The orders' values stay text, so that the loader's own rules decide what becomes of them.

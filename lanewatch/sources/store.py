@@ -75,7 +75,7 @@ class Table:
             self.replace(self._no_rows(self.schema))
 
     def read(self) -> DataFrame:
-        """The rows as of now, none if nothing was written. Later writes do not change the result."""
+        """The rows as of now, none if nothing was written. Later writes do not change them."""
         snapshot, pending = _split_at_snapshot(self._writes())
         if snapshot or self.initial is None:
             rows = self._read(snapshot, self.schema)
@@ -84,7 +84,9 @@ class Table:
         if not pending:
             return rows
         more = self._read(pending, self.increment_schema or self.schema)
-        return project(self.merge(rows, more), *self.schema.names) if self.merge else rows.union(more)
+        return project(
+            self.merge(rows, more), *self.schema.names
+        ) if self.merge else rows.union(more)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, and return how many they are."""
@@ -95,7 +97,9 @@ class Table:
         earlier = self._writes()
         if any(write.label == label for write in earlier):
             return
-        self._write(cast_to(rows, self.increment_schema or self.schema), label or "increment", earlier)
+        self._write(
+            cast_to(rows, self.increment_schema or self.schema), label or "increment", earlier
+        )
         if self.merge and len(_split_at_snapshot(earlier)[1]) >= MAX_PENDING_INCREMENTS:
             self.compact()
 
@@ -187,9 +191,13 @@ class Store:
             merge=_apply_staged_rows,
             increment_schema=schema_of(LOAD_POSITION, ORDER),
         )
-        self.anomaly_results = Table(spark, f"{path}/anomaly_results", ANOMALY_RESULT, anomaly_results)
+        self.anomaly_results = Table(
+            spark, f"{path}/anomaly_results", ANOMALY_RESULT, anomaly_results
+        )
         self.rejected_orders = rejected_orders_table(spark, path)
-        self.last_result_id = Table(spark, f"{path}/last_result_id", schema_of(result_id=LongType()))
+        self.last_result_id = Table(
+            spark, f"{path}/last_result_id", schema_of(result_id=LongType())
+        )
 
     @property
     def tables(self) -> dict[str, Table]:

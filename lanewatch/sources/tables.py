@@ -44,11 +44,15 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None, *adopt
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every file, however old, and works off a backlog in increments."""
-    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_INCREMENT, maxFileAge=MAX_FILE_AGE)
+    return spark.readStream.options(
+        maxBytesPerTrigger=MAX_BYTES_PER_INCREMENT, maxFileAge=MAX_FILE_AGE
+    )
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, those there now and those that are added later."""
     # The file source takes a plain path for a folder; a pattern may also name a single file.
     pattern = f"{as_pattern(data_dir)}/{{{name}}}.parquet"
-    return file_stream_reader(spark).schema(read_table(spark, data_dir, name).schema).parquet(pattern)
+    return file_stream_reader(spark).schema(
+        read_table(spark, data_dir, name).schema
+    ).parquet(pattern)

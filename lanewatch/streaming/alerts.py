@@ -50,14 +50,21 @@ def _fixed_offset(stored_orders: DataFrame, forest: Forest, output_dir: str) ->
     return offset
 
 
-def raise_alerts(lines: DataFrame, forest: Forest, stored_orders: DataFrame, output_dir: str) -> StreamJob:
+def raise_alerts(
+    lines: DataFrame, forest: Forest, stored_orders: DataFrame, output_dir: str
+) -> StreamJob:
     """Append one tiered alert for each usable line that scores below the stored orders' cut-off."""
     offset = _fixed_offset(stored_orders, forest, output_dir)
     flagged = _tier_lines(lines, forest, offset).where("anomaly_score < 0")
     alerts = project(flagged, "line_id", "order_id", "anomaly_score", "risk_level")
     path = f"{output_dir}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
-    return StreamJob(lines.sparkSession, writer, output_dir, lambda: lines.sparkSession.read.schema(alerts.schema).parquet(path))
+    return StreamJob(
+        lines.sparkSession,
+        writer,
+        output_dir,
+        lambda: lines.sparkSession.read.schema(alerts.schema).parquet(path),
+    )
 
 
 class _Model(NamedTuple):
@@ -87,13 +94,19 @@ class RefittingScorer:
         self.output_dir = output_dir
         self.settings = settings
         self.contamination = contamination
-        self.model = Table(spark, f"{output_dir}/model", schema_of(FOREST_NODE, _MODEL_FACTS, n_lines_known=LongType()))
+        self.model = Table(
+            spark,
+            f"{output_dir}/model",
+            schema_of(FOREST_NODE, _MODEL_FACTS, n_lines_known=LongType()),
+        )
         self.scores = Table(spark, f"{output_dir}/scores", _SCORED_LINE)
 
     def follow(self, lines: DataFrame) -> StreamJob:
         """The job that scores a stream of order lines."""
         writer = lines.writeStream.foreachBatch(self.score_increment)
-        return StreamJob(lines.sparkSession, writer, self.output_dir, lambda: self.scores.read().drop(*FEATURES))
+        return StreamJob(
+            lines.sparkSession, writer, self.output_dir, lambda: self.scores.read().drop(*FEATURES)
+        )
 
     @scratch_scope()
     def score_increment(self, lines: DataFrame, increment_no: int) -> None:
@@ -103,7 +116,9 @@ class RefittingScorer:
             return
         model = self._current_model()
         facts = {name: literal(getattr(model, name)) for name in _MODEL_FACTS.names}
-        self.scores.append(derive(_tier_lines(lines, model.forest, model.score_offset), **facts), label)
+        self.scores.append(
+            derive(_tier_lines(lines, model.forest, model.score_offset), **facts), label
+        )
 
     def _current_model(self) -> _Model:
         nodes, earlier_lines = self.model.read(), self.scores.read()
@@ -119,6 +134,14 @@ class RefittingScorer:
             orders = orders.unionByName(scratch_table(new_orders.drop("line_id")))
         nodes = checkpoint(fit_forest(orders, settings=self.settings))
         forest = load_forest(nodes)
-        model = _Model(forest, model_no, orders.count(), score_offset(orders, forest, self.contamination), n_lines)
-        self.model.replace(derive(nodes, **{name: literal(getattr(model, name)) for name in _Model._fields[1:]}))
+        model = _Model(
+            forest,
+            model_no,
+            orders.count(),
+            score_offset(orders, forest, self.contamination),
+            n_lines,
+        )
+        self.model.replace(
+            derive(nodes, **{name: literal(getattr(model, name)) for name in _Model._fields[1:]})
+        )
         return model

@@ -20,8 +20,12 @@ class Intake:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.lines = Table(spark, f"{output_dir}/lines", schema_of(_ORIGIN, ORDER_LINE))
-        self.quarantine = Table(spark, f"{output_dir}/quarantine", schema_of(_ORIGIN, ORDER_LINE, reason=StringType()))
-        self.overlong_records = Table(spark, f"{output_dir}/overlong_records", schema_of(_ORIGIN, record=StringType()))
+        self.quarantine = Table(
+            spark, f"{output_dir}/quarantine", schema_of(_ORIGIN, ORDER_LINE, reason=StringType())
+        )
+        self.overlong_records = Table(
+            spark, f"{output_dir}/overlong_records", schema_of(_ORIGIN, record=StringType())
+        )
 
     @scratch_scope()
     def take_in(self, files: DataFrame, increment_no: int) -> None:

@@ -37,9 +37,11 @@ class StreamJob:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         with tuned(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.output_dir}/progress")
+            return self.writer.trigger(**trigger).start(
+                checkpointLocation=f"{self.output_dir}/progress"
+            )
 
 
 def increment_label(increment_no: int) -> str:
-    """Spark repeats an increment under the same number after a stop; this label makes it count once."""
+    """After a stop, Spark repeats an increment under its old number; this makes it count once."""
     return f"increment-{increment_no}"

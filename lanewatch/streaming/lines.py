@@ -31,10 +31,15 @@ def follow_first_lines(lines: DataFrame, output_dir: str) -> StreamJob:
     def first_of(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["order_id"], LINE_ORDER)
 
-    timed = derive(usable_lines(lines), order_date=parse_export_time("order_date", known_valid=True))
+    timed = derive(
+        usable_lines(lines), order_date=parse_export_time("order_date", known_valid=True)
+    )
     candidates = project(timed, "order_id", *LINE_ORDER, "order_date", *LANE, *DELAY)
     orders = Table(
-        lines.sparkSession, f"{output_dir}/orders", candidates.schema, merge=lambda rows, more: first_of(rows.union(more))
+        lines.sparkSession,
+        f"{output_dir}/orders",
+        candidates.schema,
+        merge=lambda rows, more: first_of(rows.union(more)),
     )
     writer = candidates.writeStream.foreachBatch(lambda rows, _: orders.append(first_of(rows)))
     return StreamJob(lines.sparkSession, writer, output_dir, orders.read)
@@ -57,7 +62,10 @@ def follow_daily_late_rate(lines: DataFrame, output_dir: str) -> StreamJob:
     """Keep the late rate of every market and shipping day, correcting past days."""
     keys = ["market", "ship_day"]
     days = aggregate(
-        derive(usable_lines(lines), ship_day=f"date({parse_export_time('ship_date', known_valid=True)})"),
+        derive(
+            usable_lines(lines),
+            ship_day=f"date({parse_export_time('ship_date', known_valid=True)})",
+        ),
         keys,
         n_lines="count(*)",
         n_delayed="sum(is_delayed)",
@@ -67,7 +75,9 @@ def follow_daily_late_rate(lines: DataFrame, output_dir: str) -> StreamJob:
     return _follow_aggregate(days, keys, output_dir, "days")
 
 
-def _follow_aggregate(groups: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> StreamJob:
+def _follow_aggregate(
+    groups: DataFrame, keys: Sequence[str], output_dir: str, name: str
+) -> StreamJob:
     """Spark holds the running totals; each increment writes only the groups that changed."""
     table = Table(
         groups.sparkSession,
@@ -80,4 +90,6 @@ def _follow_aggregate(groups: DataFrame, keys: Sequence[str], output_dir: str, n
         table.append(derive(changed, increment_no=literal(increment_no)))
 
     writer = groups.writeStream.outputMode("update").foreachBatch(write_changes)
-    return StreamJob(groups.sparkSession, writer, output_dir, lambda: table.read().drop("increment_no"))
+    return StreamJob(
+        groups.sparkSession, writer, output_dir, lambda: table.read().drop("increment_no")
+    )

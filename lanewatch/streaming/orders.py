@@ -15,7 +15,9 @@ from lanewatch.workspace import scratch_scope, scratch_table
 # Each order remembers the first and the last staged row that it has seen. With these, a row that
 # arrives late can be given the effect it would have had in its turn.
 _POSITIONS = ("inserted_by", "updated_by")
-_LIVE_ORDER = schema_of([ORDER[name] for name in ORDER_COLUMNS], **dict.fromkeys(_POSITIONS, LOAD_POSITION))
+_LIVE_ORDER = schema_of(
+    [ORDER[name] for name in ORDER_COLUMNS], **dict.fromkeys(_POSITIONS, LOAD_POSITION)
+)
 
 # Sorts before the position of every staged row.
 _STORED = struct(f"bigint(NULL) AS {name}" for name in LOAD_ORDER)
@@ -33,10 +35,14 @@ def _merge_versions(orders: DataFrame, more: DataFrame) -> DataFrame:
         inserted_by="min(inserted_by)",
         updated_by="max(updated_by)",
     )
-    return project(merged, "order_id", "first_row.*", "last_row.*", *_POSITIONS).unionByName(untouched)
+    return project(
+        merged, "order_id", "first_row.*", "last_row.*", *_POSITIONS
+    ).unionByName(untouched)
 
 
-def follow_staged_orders(staged_orders: DataFrame, stored_orders: DataFrame, suppliers: Lookup, output_dir: str) -> StreamJob:
+def follow_staged_orders(
+    staged_orders: DataFrame, stored_orders: DataFrame, suppliers: Lookup, output_dir: str
+) -> StreamJob:
     """Keep the order table that loading all rows so far, in their proper order, would give."""
     spark = staged_orders.sparkSession
     initial = derive(stored_orders, **dict.fromkeys(_POSITIONS, _STORED))
@@ -45,9 +51,15 @@ def follow_staged_orders(staged_orders: DataFrame, stored_orders: DataFrame, sup
 
     @scratch_scope()
     def apply(rows: DataFrame, increment_no: int) -> None:
-        validated, label = scratch_table(validate_orders(rows, suppliers)), increment_label(increment_no)
+        validated, label = scratch_table(
+            validate_orders(rows, suppliers)
+        ), increment_label(increment_no)
         quarantine.append(rejected(validated), label)
-        orders.append(derive(accepted(validated), **dict.fromkeys(_POSITIONS, struct(LOAD_ORDER))), label)
+        orders.append(
+            derive(accepted(validated), **dict.fromkeys(_POSITIONS, struct(LOAD_ORDER))), label
+        )
 
     writer = staged_orders.writeStream.foreachBatch(apply)
-    return StreamJob(spark, writer, output_dir, lambda: orders.read().drop(*_POSITIONS), finish=orders.compact)
+    return StreamJob(
+        spark, writer, output_dir, lambda: orders.read().drop(*_POSITIONS), finish=orders.compact
+    )

@@ -16,7 +16,11 @@ from lanewatch.schemas import FEATURES, ORDER_LINE, RAW_HEADERS
 
 
 def csv_records(content: bytes) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO(content.decode("latin-1"), newline="")) if record]
+    return [
+        record
+        for record in csv.reader(io.StringIO(content.decode("latin-1"), newline=""))
+        if record
+    ]
 
 
 def _typed(text: str | None, kind):
@@ -39,7 +43,10 @@ def export_lines(file_id, content: bytes) -> list[dict]:
     for record_no, record in enumerate(records, start=1):
         if len(record) <= len(header):
             fields = dict(zip(header, record))
-            values = {name: _typed(fields.get(raw), ORDER_LINE[name].dataType) for raw, name in RAW_HEADERS.items()}
+            values = {
+                name: _typed(fields.get(raw), ORDER_LINE[name].dataType)
+                for raw, name in RAW_HEADERS.items()
+            }
             lines.append({"file_id": file_id, "record_no": record_no, **values})
     return lines
 
@@ -69,7 +76,9 @@ def counts_per_file(lines: list[dict]) -> list[tuple]:
 
 
 def matrix(rows: list[dict], features=FEATURES) -> np.ndarray:
-    return np.array([[float(row[name] or 0) for name in features] for row in rows]).reshape(-1, len(features))
+    return np.array(
+        [[float(row[name] or 0) for name in features] for row in rows]
+    ).reshape(-1, len(features))
 
 
 def expected_path(n: int) -> float:
@@ -90,7 +99,11 @@ def forest_scores(train: np.ndarray, points: np.ndarray, seed: int = 1) -> np.nd
         feature = varying[dice.randrange(len(varying))]
         threshold = dice.uniform(sample[:, feature].min(), sample[:, feature].max())
         for side in (np.less_equal, np.greater):
-            descend(sample[side(sample[:, feature], threshold)], members[side(points[members, feature], threshold)], depth + 1)
+            descend(
+                sample[side(sample[:, feature], threshold)],
+                members[side(points[members, feature], threshold)],
+                depth + 1,
+            )
 
     for _ in range(200):
         descend(train[dice.sample(range(len(train)), size)], np.arange(len(points)), 0)

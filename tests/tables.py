@@ -1,4 +1,4 @@
-"""Small input tables for the tests. All content is made up, and much of it is corrupt on purpose."""
+"""Small input tables. All content is made up for the tests, much of it corrupt on purpose."""
 
 import csv
 import datetime as dt
@@ -22,8 +22,15 @@ MOMENT = dt.datetime(2024, 3, 20, 12, 0)
 
 _POSITION = schema_of(row_id=LongType(), batch_id=LongType())
 SCHEMAS = {
-    "order_lines": schema_of(schema_of(line_id=LongType()), schemas.ORDER_LINE, received_at=TimestampNTZType()),
-    "order_files": schema_of(file_id=LongType(), file_name=StringType(), received_at=TimestampNTZType(), content=BinaryType()),
+    "order_lines": schema_of(
+        schema_of(line_id=LongType()), schemas.ORDER_LINE, received_at=TimestampNTZType()
+    ),
+    "order_files": schema_of(
+        file_id=LongType(),
+        file_name=StringType(),
+        received_at=TimestampNTZType(),
+        content=BinaryType(),
+    ),
     "staged_orders": schema_of(
         _POSITION,
         schemas.STAGED_ORDER[:2],
@@ -55,7 +62,7 @@ def rows_of(frame: DataFrame, *order: str) -> list[dict]:
 
 
 def write_folder(folder: Path, rows: dict[str, list[dict]], forest_dir: str) -> str:
-    """A data folder with ``rows``, all other tables empty, and the saved forest of ``forest_dir``."""
+    """A data folder with ``rows``, other tables empty, and the saved forest of ``forest_dir``."""
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
     shutil.copyfile(f"{forest_dir}/saved_forest.parquet", folder / "saved_forest.parquet")
@@ -66,22 +73,48 @@ def staged_order(row_id: int, order_id: int, batch_id: int = 1, **changes) -> di
     """A staged row that is valid unless ``changes`` spoil it."""
     row = dict.fromkeys(schemas.STAGED_ORDER.names, "1")
     row |= {"order_date_str": "2024-01-05", "ship_date_str": "2024-01-08", "supplier_id": 1}
-    return row | {"row_id": row_id, "batch_id": batch_id, "order_id": order_id, "staged_at": MOMENT} | changes
+    return row | {
+        "row_id": row_id, "batch_id": batch_id, "order_id": order_id, "staged_at": MOMENT
+    } | changes
 
 
-def csv_bytes(records: list[list[str]], line_end: str = "\n", quoting: int = csv.QUOTE_MINIMAL) -> bytes:
+def csv_bytes(
+    records: list[list[str]], line_end: str = "\n", quoting: int = csv.QUOTE_MINIMAL
+) -> bytes:
     text = io.StringIO(newline="")
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(records)
     return text.getvalue().encode("latin-1")
 
 
 # The second time does not exist in zones that start daylight saving on that night.
-_TIMES = ["1/5/2024 9:05", "3/10/2024 2:30", "02/29/2024 00:00", "12/31/2023 23:59", "10/1/2023 1:00"]
-_BAD_TIMES = [None, "", "2/29/2023 1:00", "1/5/2024 24:00", " 1/5/2024 9:05", "2024-01-05", "1/5/2024 9:05\n"]
-_TEXTS = [None, "", " ", "N/A", "Unknown", 'a "b", c', "line\r\nbreak", "back\\", "é" * 201, "📦" * 120]
-_NUMBER_TEXTS = [None, "", "nan", "inf", "-inf", " 2 ", "-3.7", "-1.005", "1e1", "5e-05", "1,5", "99999.99995", "1e30"]
+_TIMES = [
+    "1/5/2024 9:05", "3/10/2024 2:30", "02/29/2024 00:00", "12/31/2023 23:59", "10/1/2023 1:00"
+]
+_BAD_TIMES = [
+    None, "", "2/29/2023 1:00", "1/5/2024 24:00", " 1/5/2024 9:05", "2024-01-05", "1/5/2024 9:05\n"
+]
+_TEXTS = [
+    None, "", " ", "N/A", "Unknown", 'a "b", c', "line\r\nbreak", "back\\", "é" * 201, "📦" * 120
+]
+_NUMBER_TEXTS = [
+    None,
+    "",
+    "nan",
+    "inf",
+    "-inf",
+    " 2 ",
+    "-3.7",
+    "-1.005",
+    "1e1",
+    "5e-05",
+    "1,5",
+    "99999.99995",
+    "1e30",
+]
 _LANE_PARTS = {
-    "market": (["North", "Ésterune"], [None, "", "north", "North ", "Unknown", "ÉSTERUNE", "📦", "Ａ"]),
+    "market": (
+        ["North", "Ésterune"], [None, "", "north", "North ", "Unknown", "ÉSTERUNE", "📦", "Ａ"]
+    ),
     "order_region": (["Coast"], [None, "r" * 100, "r" * 101, "r" * 102]),
     "shipping_mode": (["Air", "Sea"], [None, " Air", ""]),
 }
@@ -106,10 +139,14 @@ class _Dice(random.Random):
 
     def features(self) -> dict:
         return {
-            "delay_days": self.mostly([Decimal(days) for days in (-1, 0, 0, 1, 2)], [None, Decimal("0.01"), Decimal(55)]),
+            "delay_days": self.mostly(
+                [Decimal(days) for days in (-1, 0, 0, 1, 2)], [None, Decimal("0.01"), Decimal(55)]
+            ),
             "quantity": self.mostly([1, 2, 3], [None, -4, 500, 10**12]),
             "discount_rate": self.decimal(0, 2, 1),
-            "profit_ratio": self.mostly([self.decimal(0, 4000, 4), Decimal("0.25")], [Decimal("-3.5")], 0.05),
+            "profit_ratio": self.mostly(
+                [self.decimal(0, 4000, 4), Decimal("0.25")], [Decimal("-3.5")], 0.05
+            ),
         }
 
     def metrics(self) -> dict:
@@ -134,25 +171,38 @@ def _line(dice: _Dice) -> dict:
         "profit_ratio": dice.mostly([round(dice.random(), 5)], [None, NAN, -0.0]),
         "customer_id": dice.mostly([dice.hot(6)], [None]),
         **dice.lane(),
-        **dice.labels("delivery_status", "order_status", "product_name", "category_name", "customer_segment"),
+        **dice.labels(
+            "delivery_status", "order_status", "product_name", "category_name", "customer_segment"
+        ),
     }
 
 
 def _export(dice: _Dice) -> bytes:
-    header = dice.sample([*RAW_HEADERS, "Note, \"free\"\ntext", "order id"], dice.choice([17, 19, 20, 20, 20]))
-    odd = [text for text in _TEXTS + _NUMBER_TEXTS + _BAD_TIMES if text is not None and "📦" not in text]
+    header = dice.sample(
+        [*RAW_HEADERS, "Note, \"free\"\ntext", "order id"], dice.choice([17, 19, 20, 20, 20])
+    )
+    odd = [
+        text for text in _TEXTS + _NUMBER_TEXTS + _BAD_TIMES if text is not None and "📦" not in text
+    ]
     odd += ["\n\n", '"', "12.0", "9223372036854775807", "9223372036854775808", "2147483648"]
     records = [header]
     for _ in range(dice.choice([0, 1, 12, 40])):
-        fields = [dice.mostly(_TIMES if "date" in name else [str(dice.hot(30))], odd, 0.1) for name in header]
+        fields = [
+            dice.mostly(_TIMES if "date" in name else [str(dice.hot(30))], odd, 0.1)
+            for name in header
+        ]
         records.append(dice.mostly([fields], [[], [""], [" "], fields[:5], [*fields, ""]]))
-    content = csv_bytes(records, dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    content = csv_bytes(
+        records, dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    )
     return dice.choice([content, b"\r\n\n" + content, content.rstrip(b"\r\n")])
 
 
 def _staged(dice: _Dice, row_id: int) -> dict:
     numbers = [field.name for field in schemas.STAGED_ORDER[4:] if field.dataType != StringType()]
-    days = ["2024-02-29", "0001-01-01", "9999-12-31"], [None, "2023-02-29", "2024-1-5", "2024-01-05 00:00:00"]
+    days = ["2024-02-29", "0001-01-01", "9999-12-31"], [
+        None, "2023-02-29", "2024-1-5", "2024-01-05 00:00:00"
+    ]
     return staged_order(
         row_id,
         order_id=dice.hot(60) * 7,
@@ -182,7 +232,9 @@ def _stored_order(dice: _Dice, order_id: int) -> dict:
         **dice.lane(),
         **dice.labels("delivery_status", "order_status", "product_name", "category_name"),
     }
-    return _within_limits({name: dice.mostly([value], [None], 0.03) for name, value in row.items()}) | {"order_id": order_id}
+    return _within_limits(
+        {name: dice.mostly([value], [None], 0.03) for name, value in row.items()}
+    ) | {"order_id": order_id}
 
 
 def _within_limits(row: dict) -> dict:
@@ -211,7 +263,13 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     contents += [contents[0], b"", b"", b"\n\r\n"]
     staged = [_staged(dice, row_id) for row_id in dice.sample(range(-50, 10**12), 300)]
     staged_suppliers = [
-        {"row_id": row_id, "batch_id": dice.choice([1, 2, 5]), "supplier_id": dice.hot(14), **dice.lane(), **dice.metrics()}
+        {
+            "row_id": row_id,
+            "batch_id": dice.choice([1, 2, 5]),
+            "supplier_id": dice.hot(14),
+            **dice.lane(),
+            **dice.metrics(),
+        }
         for row_id in range(60)
     ]
     rows = {
@@ -220,7 +278,12 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             for line, line_id in zip(lines, dice.sample(range(-100, 5000), len(lines)))
         ],
         "order_files": [
-            {"file_id": file_id - 2, "file_name": "export.csv", "received_at": MOMENT + dt.timedelta(file_id % 3), "content": content}
+            {
+                "file_id": file_id - 2,
+                "file_name": "export.csv",
+                "received_at": MOMENT + dt.timedelta(file_id % 3),
+                "content": content,
+            }
             for file_id, content in enumerate(contents)
         ],
         "staged_orders": staged + [staged[0]] * 40 + staged[:15],

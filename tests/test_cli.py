@@ -42,7 +42,9 @@ def test_every_report_runs_on_the_store(spark, work_dir, capsys, name):
 def test_publish_copies_the_store(spark, work_dir):
     store = store_in(spark, work_dir)
     with in_memory_database(spark) as database:
-        assert cli.main(["publish", work_dir, database.url, "--column-type", "bigint=NUMERIC(19)"], spark) == 0
+        assert cli.main(
+            ["publish", work_dir, database.url, "--column-type", "bigint=NUMERIC(19)"], spark
+        ) == 0
         assert_same_table(database.read(ORDERS), store.orders.read())
         assert_same_table(database.read(ANOMALY_RESULTS), store.anomaly_results.read())
 
@@ -71,7 +73,9 @@ def test_watch_takes_in_a_folder(spark, export_dirs, tmp_path):
 def test_a_named_query_writes_where_it_is_told(spark, small_dir, tmp_path):
     options = ["--output-dir", f"{tmp_path}/store", "--save", f"{tmp_path}/result"]
     assert cli.main(["query", small_dir, "load_staged_suppliers", *options], spark) == 0
-    assert_same_table(spark.read.parquet(f"{tmp_path}/result/*"), store_in(spark, str(tmp_path)).suppliers.read())
+    assert_same_table(
+        spark.read.parquet(f"{tmp_path}/result/*"), store_in(spark, str(tmp_path)).suppliers.read()
+    )
 
 
 @pytest.mark.parametrize("command", ["load", "detect", "refresh"])

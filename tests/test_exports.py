@@ -12,7 +12,9 @@ from tests.tables import csv_bytes, read_rows, rows_of
 
 
 def contents_of(data_dir: str) -> dict[int, bytes]:
-    return dict(sorted((file["file_id"], file["content"]) for file in read_rows(data_dir, "order_files")))
+    return dict(
+        sorted((file["file_id"], file["content"]) for file in read_rows(data_dir, "order_files"))
+    )
 
 
 def expected_lines(contents: dict) -> list[dict]:
@@ -49,11 +51,15 @@ def test_awkward_exports_read_as_with_pythons_csv_reader(spark, awkward_dir, eit
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_header_check(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert rows_of(preprocessing.check_file_headers(spark, data_dir), "file_id") == expected_report(contents_of(data_dir))
+    assert rows_of(
+        preprocessing.check_file_headers(spark, data_dir), "file_id"
+    ) == expected_report(contents_of(data_dir))
 
 
 def test_a_folder_reads_like_a_table_of_contents(spark, awkward_dir, tmp_path, either_size):
-    contents = {f"a+b [{100 + i}] 5%.csv": content for i, content in contents_of(awkward_dir).items()}
+    contents = {
+        f"a+b [{100 + i}] 5%.csv": content for i, content in contents_of(awkward_dir).items()
+    }
     contents["blank.CSV"] = b"\n" * 500
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
@@ -76,7 +82,9 @@ def test_a_large_file_keeps_its_record_order_across_input_splits(spark, tmp_path
     assert rows_of(lines, "record_no") == export_lines("large.csv", content)
 
 
-def test_ingest_warns_of_absent_headers_and_keeps_overlong_records(spark, awkward_dir, tmp_path, caplog):
+def test_ingest_warns_of_absent_headers_and_keeps_overlong_records(
+    spark, awkward_dir, tmp_path, caplog
+):
     contents = contents_of(awkward_dir)
     with caplog.at_level(logging.WARNING):
         preprocessing.ingest_order_files(spark, awkward_dir, str(tmp_path))
@@ -84,7 +92,10 @@ def test_ingest_warns_of_absent_headers_and_keeps_overlong_records(spark, awkwar
     faulty = [file for file in expected_report(contents) if file["missing_headers"]]
     assert len(caplog.messages) == len(faulty) > 0
     for file in faulty:
-        assert any(f"File {file['file_id']} " in line and file["missing_headers"] in line for line in caplog.messages)
+        assert any(
+            f"File {file['file_id']} " in line and file["missing_headers"] in line
+            for line in caplog.messages
+        )
 
     overlong = [
         (file_id, record_no, record)
@@ -92,14 +103,20 @@ def test_ingest_warns_of_absent_headers_and_keeps_overlong_records(spark, awkwar
         for record_no, record in enumerate(csv_records(content))
         if len(record) > len(csv_records(content)[0])
     ]
-    kept = spark.read.parquet(f"{tmp_path}/overlong_records/*").orderBy("file_id", "record_no").collect()
-    assert [(*row[:2], csv_records(row.record.encode("latin-1"))[0]) for row in kept] == overlong != []
+    kept = spark.read.parquet(
+        f"{tmp_path}/overlong_records/*"
+    ).orderBy("file_id", "record_no").collect()
+    assert [
+        (*row[:2], csv_records(row.record.encode("latin-1"))[0]) for row in kept
+    ] == overlong != []
 
 
 def test_a_quote_inside_an_unquoted_field_is_ordinary_text(spark, tmp_path):
     content = b'Order Id,Product Name\n1,12" pipe\n2,hose\n3,3" bolt\n'
     (tmp_path / "inches.csv").write_bytes(content)
-    assert rows_of(Exports.from_folder(spark, str(tmp_path)).lines(), "record_no") == export_lines("inches.csv", content)
+    assert rows_of(
+        Exports.from_folder(spark, str(tmp_path)).lines(), "record_no"
+    ) == export_lines("inches.csv", content)
 
 
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):

@@ -61,7 +61,10 @@ def test_bit_set_scoring_equals_walking_down_the_trees():
 
 def test_every_node_of_a_fitted_forest_follows_the_growing_rules(spark, data_dir, orders):
     values = dict(zip(column(orders, "order_id"), matrix(orders)))
-    nodes = {(row["tree_id"], row["node_no"]): row for row in rows_of(detection.fit_isolation_forest(spark, data_dir))}
+    nodes = {
+        (row["tree_id"], row["node_no"]): row
+        for row in rows_of(detection.fit_isolation_forest(spark, data_dir))
+    }
     splits = []
 
     def sample_under(tree: int, node_no: int) -> list[int]:
@@ -76,7 +79,13 @@ def test_every_node_of_a_fitted_forest_follows_the_growing_rules(spark, data_dir
             low, high = ([values[i][node["feature_no"]] for i in side] for side in (left, right))
             assert max(low) <= node["threshold"] < min(high)
             assert node["node_depth"] < 8 and node["order_ids"] == []
-            splits.append((node_no, node["feature_no"], (node["threshold"] - min(low)) / (max(high) - min(low))))
+            splits.append(
+                (
+                    node_no,
+                    node["feature_no"],
+                    (node["threshold"] - min(low)) / (max(high) - min(low)),
+                )
+            )
             ids = left + right
         assert node["n_rows"] == len(ids)
         return ids
@@ -87,23 +96,31 @@ def test_every_node_of_a_fitted_forest_follows_the_growing_rules(spark, data_dir
     n_sampled = len({order_id for sample in samples for order_id in sample})
     assert n_sampled == pytest.approx(len(orders) * (1 - (1 - 256 / len(orders)) ** 200), rel=0.01)
     assert np.mean(samples) == pytest.approx(np.mean(list(values)), abs=0.03 * np.std(list(values)))
-    assert np.histogram([share for *_, share in splits], 4, (0, 1), density=True)[0] == pytest.approx([1] * 4, abs=0.1)
+    assert np.histogram(
+        [share for *_, share in splits], 4, (0, 1), density=True
+    )[0] == pytest.approx([1] * 4, abs=0.1)
     at_roots = Counter(feature for node_no, feature, _ in splits if node_no == 1)
     assert all(25 < at_roots[feature] < 75 for feature in range(4))
 
 
 @pytest.mark.parametrize("n_orders", [1, 2, 3, 5])
 def test_a_forest_of_very_few_orders(spark, n_orders):
-    few = table(spark, "stored_orders", [{"order_id": i, "quantity": 10**i} for i in range(n_orders)])
+    few = table(
+        spark, "stored_orders", [{"order_id": i, "quantity": 10**i} for i in range(n_orders)]
+    )
     nodes = rows_of(fit_forest(few, settings=ForestSettings(n_trees=30)))
-    assert sorted((node["tree_id"], node["n_rows"]) for node in nodes if node["node_no"] == 1) == [(tree, n_orders) for tree in range(1, 31)]
+    assert sorted((node["tree_id"], node["n_rows"]) for node in nodes if node["node_no"] == 1) == [
+        (tree, n_orders) for tree in range(1, 31)
+    ]
     assert max(column(nodes, "node_depth")) == math.ceil(math.log2(n_orders))
 
 
 def test_only_the_rows_and_the_seed_decide_the_forest(spark, medium_dir):
     stored = read_table(spark, medium_dir, "stored_orders")
     forest = fit_forest(stored).toArrow()
-    assert_same_table(fit_forest(stored.repartition(7).sortWithinPartitions("product_name")), forest)
+    assert_same_table(
+        fit_forest(stored.repartition(7).sortWithinPartitions("product_name")), forest
+    )
     other_seed = fit_forest(stored, settings=ForestSettings(seed=43)).toArrow()
     assert set(other_seed["threshold"].to_pylist()) & set(forest["threshold"].to_pylist()) == {0.0}
 
@@ -125,14 +142,22 @@ def test_detection_agrees_with_an_independent_fit(spark, medium_dir):
     assert len(results) == math.ceil((len(stored) - 1) / 20)
     assert np.mean(theirs < 0) >= 0.7
     assert np.mean(np.abs(theirs - column(results, "anomaly_score").astype(float))) <= 0.03
-    assert all(row["risk_level"] == tier(min(float(row["anomaly_score"]), -1e-9)) for row in results)
+    assert all(
+        row["risk_level"] == tier(min(float(row["anomaly_score"]), -1e-9)) for row in results
+    )
     last_id = max(column(read_rows(medium_dir, "stored_anomalies"), "result_id"))
-    assert sorted(column(results, "result_id")) == list(range(last_id + 1, last_id + 1 + len(results)))
+    assert sorted(column(results, "result_id")) == list(
+        range(last_id + 1, last_id + 1 + len(results))
+    )
 
 
 def test_each_market_is_judged_by_itself(spark, data_dir, orders):
     markets = defaultdict(list)
-    for order, row in zip(orders, rows_of(detection.detect_anomalies_per_market(spark, data_dir), "order_id"), strict=True):
+    for order, row in zip(
+        orders,
+        rows_of(detection.detect_anomalies_per_market(spark, data_dir), "order_id"),
+        strict=True,
+    ):
         assert row["market"] == ("Unknown" if order["market"] is None else order["market"])
         markets[row["market"]].append(order | row)
 
@@ -148,11 +173,16 @@ def test_other_markets_do_not_change_a_score_and_a_lone_order_scores_a_half(spar
     stored = read_table(spark, awkward_dir, "stored_orders")
     lone = table(spark, "stored_orders", [{"order_id": 10**6, "market": "Lone"}])
     alone = detectors.detect_per_market(stored.where("market = 'North'").union(lone))
-    assert_same_table(alone.where("market = 'North'"), detectors.detect_per_market(stored).where("market = 'North'"))
+    assert_same_table(
+        alone.where("market = 'North'"),
+        detectors.detect_per_market(stored).where("market = 'North'"),
+    )
     assert tuple(alone.where("market = 'Lone'").first())[2:] == (-0.5, 0.0, "NORMAL")
 
 
-def test_forests_too_many_to_broadcast_give_the_same_scores(spark, awkward_dir, everything_is_large, monkeypatch):
+def test_forests_too_many_to_broadcast_give_the_same_scores(
+    spark, awkward_dir, everything_is_large, monkeypatch
+):
     stored = read_table(spark, awkward_dir, "stored_orders").where("market IS NOT NULL")
     nodes = fit_forests(stored, "market", settings=ForestSettings(n_trees=30))
     broadcast = scoring.score_by_group(stored, nodes, "market").toArrow()
@@ -168,9 +198,12 @@ def test_line_anomalies(spark, data_dir):
     first_lines = {line["order_id"]: line["line_id"] for line in reversed(lines)}
 
     assert [(row["line_id"], row["order_id"], row["is_first_line"]) for row in rows] == [
-        (line["line_id"], line["order_id"], first_lines[line["order_id"]] == line["line_id"]) for line in lines
+        (line["line_id"], line["order_id"], first_lines[line["order_id"]] == line["line_id"])
+        for line in lines
     ]
-    assert_like_an_independent_fit(column(rows, "raw_score"), forest_scores(matrix(lines), matrix(lines)))
+    assert_like_an_independent_fit(
+        column(rows, "raw_score"), forest_scores(matrix(lines), matrix(lines))
+    )
     assert_lowest_are_flagged(rows)
 
 
@@ -200,7 +233,9 @@ def test_backtest_scores_each_quarter_by_the_orders_before_it(spark, data_dir, o
     earlier = []
     for start, own in sorted(quarters.items()):
         rows = [row for row in result if row["quarter_start"] == start]
-        assert [row["order_id"] for row in rows] == [order["order_id"] for order in own if len(earlier) >= 256]
+        assert [row["order_id"] for row in rows] == [
+            order["order_id"] for order in own if len(earlier) >= 256
+        ]
         if rows:
             scores = forest_scores(matrix(earlier), matrix(earlier + own))
             assert_like_an_independent_fit(column(rows, "raw_score"), scores[len(earlier) :])
@@ -217,8 +252,12 @@ def test_a_backtested_quarter_equals_a_plain_fit_on_the_earlier_orders(spark, sm
     forest = scoring.load_forest(fit_forest(earlier))
     quarter = detectors.backtest_by_quarter(stored).where("quarter_start = '2023-01-01'")
     own = stored.where("order_date BETWEEN '2023-01-01' AND '2023-03-31'")
-    assert_same_table(quarter.select("order_id", "raw_score"), scoring.score_rows(own, forest, "order_id"))
-    assert quarter.first().score_offset == pytest.approx(scoring.score_offset(earlier, forest), rel=1e-14)
+    assert_same_table(
+        quarter.select("order_id", "raw_score"), scoring.score_rows(own, forest, "order_id")
+    )
+    assert quarter.first().score_offset == pytest.approx(
+        scoring.score_offset(earlier, forest), rel=1e-14
+    )
 
 
 def test_seed_stability_counts_the_flags_of_five_different_forests(spark, data_dir, orders):
@@ -228,7 +267,9 @@ def test_seed_stability_counts_the_flags_of_five_different_forests(spark, data_d
     assert len({tuple(scores) for scores in per_seed}) == 5
     for scores in per_seed:
         assert_like_an_independent_fit(scores, expected)
-    assert np.array_equal(column(rows, "times_flagged"), sum(scores < percentile(scores, 5) for scores in per_seed))
+    assert np.array_equal(
+        column(rows, "times_flagged"), sum(scores < percentile(scores, 5) for scores in per_seed)
+    )
 
 
 def test_an_estimated_cut_off_is_close_in_rank(spark, data_dir):
@@ -240,4 +281,6 @@ def test_an_estimated_cut_off_is_close_in_rank(spark, data_dir):
     scores, [offset] = column(rows, "raw_score"), set(column(rows, "score_offset"))
     assert np.sum(scores < offset) <= 0.051 * len(rows) + 1
     assert np.sum(scores <= offset) >= 0.049 * len(rows) - 1
-    assert [(row["is_anomaly"], row["risk_level"]) for row in rows] == [(score < offset, tier(score - offset)) for score in scores]
+    assert [(row["is_anomaly"], row["risk_level"]) for row in rows] == [
+        (score < offset, tier(score - offset)) for score in scores
+    ]

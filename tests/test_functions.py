@@ -42,28 +42,74 @@ def test_export_times_are_valid_exactly_on_real_days(check):
 
 
 def test_export_times_allow_no_other_spelling(check):
-    bad = ["1/5/2024 24:00", "1/5/2024 9:60", "1/5/2024 9:5", "1/5/24 9:05", "1/5/0000 9:05", "1/5/2024"]
+    bad = [
+        "1/5/2024 24:00",
+        "1/5/2024 9:60",
+        "1/5/2024 9:5",
+        "1/5/24 9:05",
+        "1/5/0000 9:05",
+        "1/5/2024",
+    ]
     bad += ["1/5/2024 9:05:00", " 1/5/2024 9:05", "1/5/2024 9:05\n", "1/5/2024  9:05", "", None]
-    good = {"3/10/2024 2:30": dt.datetime(2024, 3, 10, 2, 30), "1/5/2024 23:59": dt.datetime(2024, 1, 5, 23, 59)}
+    good = {
+        "3/10/2024 2:30": dt.datetime(2024, 3, 10, 2, 30),
+        "1/5/2024 23:59": dt.datetime(2024, 1, 5, 23, 59),
+    }
     check(dates.parse_export_time("x"), good | dict.fromkeys(bad))
 
 
 def test_staged_days_are_strict(check):
-    bad = ["2023-02-29", "2024-1-5", "2024-01-05 00:00:00", " 2024-01-05", "0000-01-01", "NaT", None]
+    bad = [
+        "2023-02-29", "2024-1-5", "2024-01-05 00:00:00", " 2024-01-05", "0000-01-01", "NaT", None
+    ]
     check(dates.parse_staged_day("x"), {"2024-02-29": dt.date(2024, 2, 29)} | dict.fromkeys(bad))
 
 
 def test_parse_double_takes_only_finite_number_text(check):
-    bad = ["inf", "Infinity", "NaN", "1e999", "1d", "0x10", "1,5", "1 2", "\t1", "-", ".", "e5", "", None]
-    check(numbers.parse_double("x"), {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5, "1E2": 100} | dict.fromkeys(bad))
+    bad = [
+        "inf",
+        "Infinity",
+        "NaN",
+        "1e999",
+        "1d",
+        "0x10",
+        "1,5",
+        "1 2",
+        "\t1",
+        "-",
+        ".",
+        "e5",
+        "",
+        None,
+    ]
+    check(
+        numbers.parse_double("x"),
+        {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5, "1E2": 100} | dict.fromkeys(bad),
+    )
 
 
 def test_parse_whole_needs_a_whole_value_that_fits(check):
     good = {"12": 12, " 12.00 ": 12, "1.2e1": 12, "-0": 0, ".0": 0, "0e999": 0, "0" * 30 + "7": 7}
-    good |= {"9007199254740993": 2**53 + 1, "-9223372036854775808": -(2**63), "9.007199254740993e15": 2**53 + 1}
-    bad = ["12.5", "1e-1", "1e-30", "1." + "0" * 30 + "1", "9223372036854775808", "1e19", "inf", "x", None]
+    good |= {
+        "9007199254740993": 2**53 + 1,
+        "-9223372036854775808": -(2**63),
+        "9.007199254740993e15": 2**53 + 1,
+    }
+    bad = [
+        "12.5",
+        "1e-1",
+        "1e-30",
+        "1." + "0" * 30 + "1",
+        "9223372036854775808",
+        "1e19",
+        "inf",
+        "x",
+        None,
+    ]
     check(numbers.parse_whole("x"), good | dict.fromkeys(bad))
-    check(numbers.parse_whole("x", "INT"), {"2147483647": 2**31 - 1, "2147483648": None, "3e9": None})
+    check(
+        numbers.parse_whole("x", "INT"), {"2147483647": 2**31 - 1, "2147483648": None, "3e9": None}
+    )
 
 
 def test_coerce_whole_truncates_and_turns_junk_into_zero(check):
@@ -71,24 +117,41 @@ def test_coerce_whole_truncates_and_turns_junk_into_zero(check):
     cases = {"3.7": 3, " -3.7 ": -3, "-.5": 0, "1e2": 100, "0." + "9" * 50: 0, "1e-999999999": 0}
     limits = {"9223372036854775807.9": 2**63 - 1, "9223372036854775808": None, "1e30": None}
     check(numbers.coerce_whole("x"), cases | junk | limits)
-    check(numbers.coerce_whole("x", "INT", 2), {"99.9": 99, "-99": -99, "007": 7, "100": None, "1e2": None} | junk)
+    check(
+        numbers.coerce_whole("x", "INT", 2),
+        {"99.9": 99, "-99": -99, "007": 7, "100": None, "1e2": None} | junk,
+    )
 
 
 def test_coerce_decimal_rounds_the_written_value_half_away_from_zero(check):
-    cases = {"-1.005": "-1.01", "1.005": "1.01", " 0.125 ": "0.13", "1.0049999999999999999999": "1.00"}
+    cases = {
+        "-1.005": "-1.01", "1.005": "1.01", " 0.125 ": "0.13", "1.0049999999999999999999": "1.00"
+    }
     cases |= {"5e-3": "0.01", "99999999.994": "99999999.99", "0e999": "0", "tbd": "0", None: "0"}
     too_large = dict.fromkeys(["99999999.995", "1e400", "inf", "-inf"])
-    check(numbers.coerce_decimal("x", "DECIMAL(10, 2)"), {k: Decimal(v) for k, v in cases.items()} | too_large)
+    check(
+        numbers.coerce_decimal("x", "DECIMAL(10, 2)"),
+        {k: Decimal(v) for k, v in cases.items()} | too_large,
+    )
 
 
 def test_coerce_double(check):
-    check(numbers.coerce_double("x"), {"1.5": 1.5, "x": 0, "nan": 0, None: 0, "inf": None, "1e999": None})
+    check(
+        numbers.coerce_double("x"),
+        {"1.5": 1.5, "x": 0, "nan": 0, None: 0, "inf": None, "1e999": None},
+    )
 
 
 def test_typed_numbers_are_fitted_like_their_text(check):
-    check(numbers.fit_whole("x"), {2.5: 2, -3.7: -3, NAN: 0, INF: 0, None: 0, 9.3e18: None, 1e30: None})
+    check(
+        numbers.fit_whole("x"),
+        {2.5: 2, -3.7: -3, NAN: 0, INF: 0, None: 0, 9.3e18: None, 1e30: None},
+    )
     check(numbers.fit_whole("x", "INT", 1), {9: 9, -9: -9, 10: None, None: 0})
-    check(numbers.fit_fraction("x", "DECIMAL(10, 2)"), {-1.005: Decimal("-1.01"), NAN: 0, INF: None, 1e8: None})
+    check(
+        numbers.fit_fraction("x", "DECIMAL(10, 2)"),
+        {-1.005: Decimal("-1.01"), NAN: 0, INF: None, 1e8: None},
+    )
 
 
 def test_round_metric_agrees_with_numpy(check):
@@ -106,11 +169,29 @@ def test_only_exact_markers_are_missing(check):
 
 
 def test_tier_cuts_are_strict(check):
-    tiers = {-0.151: "HIGH", -0.15: "MEDIUM", -0.081: "MEDIUM", -0.08: "LOW", -1e-17: "LOW", 0.0: "NORMAL"}
+    tiers = {
+        -0.151: "HIGH",
+        -0.15: "MEDIUM",
+        -0.081: "MEDIUM",
+        -0.08: "LOW",
+        -1e-17: "LOW",
+        0.0: "NORMAL",
+    }
     check(risk.risk_level("x"), tiers)
     check(risk.is_anomaly("x"), {-1e-17: 1, 0.0: 0})
 
 
-@pytest.mark.parametrize("value", ["it's a \\ test", 0.1 + 0.2, -INF, -(2**63), dt.date(1, 1, 1), dt.datetime(2024, 3, 10, 2, 30), None])
+@pytest.mark.parametrize(
+    "value",
+    [
+        "it's a \\ test",
+        0.1 + 0.2,
+        -INF,
+        -(2**63),
+        dt.date(1, 1, 1),
+        dt.datetime(2024, 3, 10, 2, 30),
+        None,
+    ],
+)
 def test_literals_come_back_unchanged(spark, value):
     assert spark.sql(f"SELECT {literal(value)} AS x").toArrow()["x"].to_pylist() == [value]

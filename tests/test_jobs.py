@@ -10,9 +10,23 @@ from lanewatch.jobs.detect import detect
 from lanewatch.jobs.preprocess import PreprocessSummary, preprocess_files, preprocess_lines
 from lanewatch.jobs.stages import STAGES, run_stages
 from lanewatch.operators.conforming import conform_orders, conversion_losses
-from lanewatch.plans import DEFAULT_RUN_TIME, detection, loading, loading_sql, preprocessing, preprocessing_sql
+from lanewatch.plans import (
+    DEFAULT_RUN_TIME,
+    detection,
+    loading,
+    loading_sql,
+    preprocessing,
+    preprocessing_sql,
+)
 from lanewatch.reports.anomalies import tiered_orders
-from lanewatch.schemas import FEATURES, LANE, RAW_HEADERS, STAGED_ORDER, STAGED_SUPPLIER, MissingColumnsError
+from lanewatch.schemas import (
+    FEATURES,
+    LANE,
+    RAW_HEADERS,
+    STAGED_ORDER,
+    STAGED_SUPPLIER,
+    MissingColumnsError,
+)
 from lanewatch.sources import staged
 from lanewatch.sources.files import MissingInputError
 from lanewatch.sources.store import Store, Table
@@ -57,7 +71,9 @@ def snapshot(store: Store) -> dict[str, list]:
 def test_preprocessing_an_export_worked_out_by_hand(spark, export_dir, tmp_path):
     for _ in range(2):
         summary = preprocess_files(spark, str(export_dir), str(tmp_path))
-        assert summary == PreprocessSummary(9, 2, 1, n_orders=5, n_suppliers=3, late_pct=60.0, avg_delay_days=0.6)
+        assert summary == PreprocessSummary(
+            9, 2, 1, n_orders=5, n_suppliers=3, late_pct=60.0, avg_delay_days=0.6
+        )
         assert summary.dropped_further_lines == 1
         assert staged_rows(spark, tmp_path, "suppliers", STAGED_SUPPLIER) == [
             (1, "APAC", "South", "Air", 2, 0.5, 50.0, 2.5),
@@ -65,7 +81,8 @@ def test_preprocessing_an_export_worked_out_by_hand(spark, export_dir, tmp_path)
             (3, "Unknown", "East", "Air", 1, 1.0, 100.0, 2.0),
         ]
         # The median quantity is 2.5 only if the line with the bad date still counts.
-        assert staged_rows(spark, tmp_path, "orders", STAGED_ORDER, "order_id", "supplier_id", *FEATURES, "product_name") == [
+        columns = ["order_id", "supplier_id", *FEATURES, "product_name"]
+        assert staged_rows(spark, tmp_path, "orders", STAGED_ORDER, *columns) == [
             (1, 2, -1, 1, 0.04, 0.29, "Café"),
             (2, 2, 2, 2.5, 0.2, -0.8, 'A "B", C'),
             (3, 3, 1, 2, 0.05, 0.05, "Disc"),
@@ -75,20 +92,28 @@ def test_preprocessing_an_export_worked_out_by_hand(spark, export_dir, tmp_path)
 
 
 def test_files_count_in_name_order_and_are_refused_whole(spark, export_dir, tmp_path, caplog):
-    (export_dir / "0.csv").write_text(EXPORT.replace("Market", "market").replace("Café", "Refused"), "latin-1")
-    (export_dir / "1.csv").write_text(EXPORT.replace("Customer Id", "Other").replace("Café", "First"), "latin-1")
+    (export_dir / "0.csv").write_text(
+        EXPORT.replace("Market", "market").replace("Café", "Refused"), "latin-1"
+    )
+    (export_dir / "1.csv").write_text(
+        EXPORT.replace("Customer Id", "Other").replace("Café", "First"), "latin-1"
+    )
     (export_dir / "3.csv").touch()
     with caplog.at_level(logging.WARNING):
         summary = preprocess_files(spark, str(export_dir), str(tmp_path))
 
     assert (summary.rows_read, summary.n_orders) == (18, 5)
-    assert staged_rows(spark, tmp_path, "orders", STAGED_ORDER, "order_id", "product_name")[0] == (1, "First")
+    assert staged_rows(
+        spark, tmp_path, "orders", STAGED_ORDER, "order_id", "product_name"
+    )[0] == (1, "First")
     assert "File 0.csv is refused for preprocessing; it lacks Market" in caplog.messages
     assert "File 1.csv is accepted; it lacks Customer Id" in caplog.messages
     assert "File 3.csv is refused" in caplog.text
 
 
-def test_preprocessing_names_missing_columns_but_only_warns_of_customer_ones(spark, small_dir, tmp_path, caplog):
+def test_preprocessing_names_missing_columns_but_only_warns_of_customer_ones(
+    spark, small_dir, tmp_path, caplog
+):
     lines = read_table(spark, small_dir, "order_lines")
     with pytest.raises(MissingColumnsError, match="ship_date, market"):
         preprocess_lines(lines.drop("market", "ship_date"), str(tmp_path))
@@ -96,9 +121,10 @@ def test_preprocessing_names_missing_columns_but_only_warns_of_customer_ones(spa
 
     summary = preprocess_lines(lines.drop("customer_id", "customer_segment"), str(tmp_path))
     assert "going on without customer_id, customer_segment" in caplog.text
-    for sql in (preprocessing_sql.CLEANING_AUDIT, preprocessing_sql.DELIVERY_KPIS):
-        [figures] = duckdb_result(small_dir, sql).to_pylist()
-        assert {name: getattr(summary, name) for name in figures} == figures
+    [audit] = duckdb_result(small_dir, preprocessing_sql.CLEANING_AUDIT).to_pylist()
+    [kpis] = duckdb_result(small_dir, preprocessing_sql.DELIVERY_KPIS).to_pylist()
+    assert summary.n_orders == audit.pop("orders_kept")
+    assert {name: getattr(summary, name) for name in audit | kpis} == audit | kpis
 
 
 def test_dropped_lines_are_quarantined_unchanged(spark, awkward_dir, tmp_path):
@@ -120,7 +146,11 @@ def test_plain_date_columns_are_read_by_their_first_ten_characters(spark):
 def test_conversion_losses_are_counted_by_column_and_kind(spark):
     quantities = ["2", "2.0", "0", "2.5", "-0.5", None, "nan", "tbd", "inf", "1e30"]
     rows = [staged_order(i, i, quantity=quantity) for i, quantity in enumerate(quantities)]
-    rows += [staged_order(20, 1, order_status="s" * 51, market="", ship_date_str="soon", delay_days="0.125")] * 2
+    rows += [
+        staged_order(
+            20, 1, order_status="s" * 51, market="", ship_date_str="soon", delay_days="0.125"
+        )
+    ] * 2
     assert sorted(map(tuple, conversion_losses(table(spark, "staged_orders", rows)).collect())) == [
         ("delay_days", "rounded", 1, "0.125"),
         ("order_status", "cut", 1, "s" * 51),
@@ -143,7 +173,9 @@ def test_load_quarantines_with_reasons_and_a_rerun_changes_nothing(spark, awkwar
     rejected = store.rejected_orders.read()
     expected = duckdb_result(awkward_dir, loading_sql.REJECTED_ROWS)
     assert_same_table(rejected.select(expected.schema.names), expected)
-    assert rejected.where("get_json_object(staged_row, '$.row_id') = string(row_id)").count() == expected.num_rows
+    assert rejected.where(
+        "get_json_object(staged_row, '$.row_id') = string(row_id)"
+    ).count() == expected.num_rows
 
     assert load.load(store, *batches, LATER) == counts
     assert snapshot(store) == after_first_run
@@ -162,8 +194,12 @@ def test_load_writes_nothing_if_an_input_is_missing_or_incomplete(spark, small_d
     assert not (tmp_path / "store").exists()
 
 
-@pytest.mark.parametrize(("fatal_write", "finished"), [("batch-1", []), ("batch-5", [1, 2]), ("snapshot", [1, 2, 5, 9])])
-def test_a_stopped_load_resumes_with_the_unfinished_batches(spark, awkward_dir, tmp_path, monkeypatch, fatal_write, finished):
+@pytest.mark.parametrize(
+    ("fatal_write", "finished"), [("batch-1", []), ("batch-5", [1, 2]), ("snapshot", [1, 2, 5, 9])]
+)
+def test_a_stopped_load_resumes_with_the_unfinished_batches(
+    spark, awkward_dir, tmp_path, monkeypatch, fatal_write, finished
+):
     def new_store(folder: str = "store") -> Store:
         return open_store(spark, awkward_dir, f"{tmp_path}/{folder}", "suppliers", "orders")
 
@@ -178,13 +214,22 @@ def test_a_stopped_load_resumes_with_the_unfinished_batches(spark, awkward_dir,
         patch.setattr(Table, "_write", write_and_fail)
         load.load_in_batches(new_store(), suppliers, orders, DEFAULT_RUN_TIME)
 
-    load.load(new_store("so_far"), suppliers, orders.where(orders.batch_id.isin(finished)), DEFAULT_RUN_TIME)
+    load.load(
+        new_store("so_far"),
+        suppliers,
+        orders.where(orders.batch_id.isin(finished)),
+        DEFAULT_RUN_TIME,
+    )
     assert_same_table(new_store().orders.read(), new_store("so_far").orders.read())
 
     applied = load.load_in_batches(new_store(), suppliers, orders, DEFAULT_RUN_TIME)
     assert finished + applied == [1, 2, 5, 9]
-    assert_same_table(new_store().orders.read(), duckdb_result(awkward_dir, loading_sql.LOADED_ORDERS))
-    assert new_store().rejected_orders.read().count() == duckdb_result(awkward_dir, loading_sql.REJECTED_ROWS).num_rows
+    assert_same_table(
+        new_store().orders.read(), duckdb_result(awkward_dir, loading_sql.LOADED_ORDERS)
+    )
+    assert new_store().rejected_orders.read().count() == duckdb_result(
+        awkward_dir, loading_sql.REJECTED_ROWS
+    ).num_rows
     n_applied = load.orders_with_load_record(new_store()).groupBy().sum("rows_applied").first()[0]
     assert n_applied == duckdb_result(awkward_dir, loading_sql.ACCEPTED_ROWS).num_rows
 
@@ -193,51 +238,87 @@ def test_merging_an_extract_keeps_ids_and_is_repeatable(spark, tmp_path):
     def line(line_id: int, market: str, **changes) -> dict:
         dates = dict.fromkeys(["order_date", "ship_date"], "1/5/2024 9:05")
         days = {"ship_days_real": 3.0, "ship_days_sched": 1.0, "quantity": 2.0}
-        return {"line_id": line_id, "order_id": line_id, "market": market, **dates, **days, **changes}
-
-    stored = [{"supplier_id": 7, "market": "B"}, {"supplier_id": 8, "market": "B"}, {"supplier_id": 2, "market": "Z"}]
+        return {
+            "line_id": line_id, "order_id": line_id, "market": market, **dates, **days, **changes
+        }
+
+    stored = [
+        {"supplier_id": 7, "market": "B"},
+        {"supplier_id": 8, "market": "B"},
+        {"supplier_id": 2, "market": "Z"},
+    ]
     store = Store(spark, str(tmp_path), suppliers=table(spark, "stored_suppliers", stored))
-    lines = table(spark, "order_lines", [line(1, "B"), line(2, "A"), line(3, "A", profit_ratio=1e6), line(4, "B", profit_ratio=0.1), line(5, "B", profit_ratio=0.1)])
+    lines = table(
+        spark,
+        "order_lines",
+        [
+            line(1, "B"),
+            line(2, "A"),
+            line(3, "A", profit_ratio=1e6),
+            line(4, "B", profit_ratio=0.1),
+            line(5, "B", profit_ratio=0.1),
+        ],
+    )
     upkeep.merge_extract(store, lines, DEFAULT_RUN_TIME)
     merged = snapshot(store)
 
-    assert [(row["supplier_id"], row["market"], row["total_orders"], row["created_at"]) for row in merged["suppliers"]] == [
+    columns = ["supplier_id", "market", "total_orders", "created_at"]
+    assert [tuple(row[name] for name in columns) for row in merged["suppliers"]] == [
         (2, "Z", None, None),
         (7, "B", 3, None),
         (8, "B", None, None),
         (9, "A", 2, DEFAULT_RUN_TIME),
     ]
-    assert [(row["order_id"], row["supplier_id"]) for row in merged["orders"]] == [(1, 7), (2, 9), (4, 7), (5, 7)]
-    assert [(row["order_id"], row["reason"]) for row in merged["rejected_orders"]] == [(3, "number_out_of_range")]
+    assert [
+        (row["order_id"], row["supplier_id"]) for row in merged["orders"]
+    ] == [(1, 7), (2, 9), (4, 7), (5, 7)]
+    assert [
+        (row["order_id"], row["reason"]) for row in merged["rejected_orders"]
+    ] == [(3, "number_out_of_range")]
     upkeep.merge_extract(store, lines, LATER)
     assert snapshot(store) == merged
 
 
 def test_new_lanes_are_added_once_and_stored_suppliers_never_change(spark, awkward_dir, tmp_path):
-    translated = rows_of(loading.assign_stable_supplier_ids(spark, awkward_dir, str(tmp_path)), "row_id")
+    translated = rows_of(
+        loading.assign_stable_supplier_ids(spark, awkward_dir, str(tmp_path)), "row_id"
+    )
     suppliers = rows_of(Store(spark, str(tmp_path)).suppliers.read(), "supplier_id")
     stored = sorted(read_rows(awkward_dir, "stored_suppliers"), key=lambda row: row["supplier_id"])
     new = suppliers[len(stored) :]
     assert suppliers[: len(stored)] == stored
     assert len({tuple(row[name] for name in LANE) for row in new}) == len(new) > 0
 
-    again = rows_of(loading.assign_stable_supplier_ids(spark, awkward_dir, str(tmp_path), LATER), "row_id")
-    assert [row["stable_supplier_id"] for row in again] == [row["stable_supplier_id"] for row in translated]
+    again = rows_of(
+        loading.assign_stable_supplier_ids(spark, awkward_dir, str(tmp_path), LATER), "row_id"
+    )
+    assert [row["stable_supplier_id"] for row in again] == [
+        row["stable_supplier_id"] for row in translated
+    ]
     assert rows_of(Store(spark, str(tmp_path)).suppliers.read(), "supplier_id") == suppliers
 
 
 def test_refreshing_metrics_again_changes_nothing(spark, awkward_dir, tmp_path):
-    first, second = (loading.refresh_supplier_metrics(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    first, second = (
+        loading.refresh_supplier_metrics(spark, awkward_dir, str(tmp_path)) for _ in range(2)
+    )
     assert_same_table(second, first)
 
 
 def test_result_ids_are_never_reused_even_after_a_run_that_flags_nothing(spark, tmp_path):
     alike = [{"order_id": i, "quantity": 1} for i in range(255)]
     with_odd_one = table(spark, "stored_orders", [*alike, {"order_id": 999, "quantity": 50}])
-    store = Store(spark, str(tmp_path), anomaly_results=table(spark, "stored_anomalies", [{"result_id": 40}]))
+    store = Store(
+        spark, str(tmp_path), anomaly_results=table(spark, "stored_anomalies", [{"result_id": 40}])
+    )
 
     results = []
-    for orders in (with_odd_one, table(spark, "stored_orders", alike), table(spark, "stored_orders", []), with_odd_one):
+    for orders in (
+        with_odd_one,
+        table(spark, "stored_orders", alike),
+        table(spark, "stored_orders", []),
+        with_odd_one,
+    ):
         store.orders.replace(orders)
         summary = detect(store, LATER)
         results.append([tuple(row)[:5] for row in store.anomaly_results.read().collect()])
@@ -255,18 +336,30 @@ def test_a_stage_fails_clearly_without_its_input(spark, tmp_path, stage):
         run_stages(spark, None, str(tmp_path), LATER, [stage])
 
 
-def test_all_stages_load_what_sql_expects_and_any_stage_can_be_repeated(spark, awkward_dir, tmp_path):
+def test_all_stages_load_what_sql_expects_and_any_stage_can_be_repeated(
+    spark, awkward_dir, tmp_path
+):
     result = detection.run_all_stages(spark, awkward_dir, str(tmp_path)).toArrow()
     loaded = f"""
         SELECT order_id, supplier_id, round(delay_days::VARCHAR::DECIMAL(30, 9), 2)::DECIMAL(10, 2)
-               AS delay_days, trunc(quantity)::BIGINT AS quantity, late_rate::DECIMAL(6, 2) late_rate
+                   AS delay_days,
+               trunc(quantity)::BIGINT AS quantity, late_rate::DECIMAL(6, 2) AS late_rate
         FROM ({preprocessing_sql.STAGED_ORDERS})
         JOIN ({preprocessing_sql.SCORECARD}) USING (supplier_id)
         WHERE delay_days < 1e8 AND discount_rate < 1e4 AND coalesce(late_delivery_risk, 0) < 10"""
-    assert_same_table(result.drop_columns(["anomaly_score", "risk_level"]), duckdb_result(awkward_dir, loaded))
-    assert 0 < result.num_rows - result["anomaly_score"].null_count <= -(-(result.num_rows - 1) // 20)
+    assert_same_table(
+        result.drop_columns(["anomaly_score", "risk_level"]), duckdb_result(awkward_dir, loaded)
+    )
+    assert 0 < result.num_rows - result["anomaly_score"].null_count <= -(
+        -(result.num_rows - 1) // 20
+    )
 
     lines = read_table(spark, awkward_dir, "order_lines").repartition(5)
     for stage in STAGES:
         store = run_stages(spark, lines, str(tmp_path), LATER, [stage])
-        assert_same_table(tiered_orders(store.anomaly_results.read(), store.orders.read(), store.suppliers.read()), result)
+        assert_same_table(
+            tiered_orders(
+                store.anomaly_results.read(), store.orders.read(), store.suppliers.read()
+            ),
+            result,
+        )

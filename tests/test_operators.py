@@ -9,7 +9,12 @@ from lanewatch.operators import joins, keyed
 from lanewatch.operators.frames import aggregate, derive
 from lanewatch.operators.integrity import primary_key_violations
 from lanewatch.operators.ordered import OrderedGroups, number_rows
-from lanewatch.operators.percentiles import order_statistics, percentile_ranks, percentiles, percentiles_by
+from lanewatch.operators.percentiles import (
+    order_statistics,
+    percentile_ranks,
+    percentiles,
+    percentiles_by,
+)
 from tests import brute_force
 from tests.comparing import assert_same_table
 from tests.tables import rows_of, table
@@ -37,13 +42,17 @@ def skewed(spark):
 def test_percentiles_equal_those_of_the_sorted_values(spark):
     percents = (0, 5, 33, 50, 100)
     rows = spark.createDataFrame(pa.table(DISTRIBUTIONS)).limit(2000).repartition(4)
-    found = order_statistics(rows, list(DISTRIBUTIONS), percentile_ranks([pct / 100 for pct in percents]))
+    found = order_statistics(
+        rows, list(DISTRIBUTIONS), percentile_ranks([pct / 100 for pct in percents])
+    )
     for name, values in DISTRIBUTIONS.items():
         ordered = np.sort(values[:2000])
         assert found[name].n == 2000
         assert found[name].at_rank == {rank: ordered[rank] for rank in found[name].at_rank}
         for pct in percents:
-            assert found[name].percentile(pct / 100) == pytest.approx(np.percentile(ordered, pct), rel=1e-9)
+            assert found[name].percentile(pct / 100) == pytest.approx(
+                np.percentile(ordered, pct), rel=1e-9
+            )
 
 
 @pytest.mark.parametrize(
@@ -67,7 +76,9 @@ def test_a_percentile_at_a_whole_position_is_exactly_that_value(spark):
 
 
 def test_percentiles_by_group(spark):
-    groups = {name: values[:700].tolist() for name, values in DISTRIBUTIONS.items()} | {"single": [3.0]}
+    groups = {
+        name: values[:700].tolist() for name, values in DISTRIBUTIONS.items()
+    } | {"single": [3.0]}
     pairs = [{"g": name, "x": x} for name, values in groups.items() for x in values]
     rows = spark.createDataFrame(pa.Table.from_pylist([*pairs, {"g": "no values"}, {"x": 1.0}]))
     assert rows_of(percentiles_by(rows, ["g"], "x", p5=0.05, p90=0.9), "g") == [
@@ -90,21 +101,27 @@ def test_ordered_groups_equal_plain_windows(skewed, either_size):
         .with_next("after", "position")
     )
     window = "OVER (PARTITION BY k ORDER BY position)"
-    kept = derive(skewed, before=f"lag(position) {window}").where("v IS NOT NULL OR position % 2 = 0")
+    kept = derive(skewed, before=f"lag(position) {window}").where(
+        "v IS NOT NULL OR position % 2 = 0"
+    )
     expected = derive(kept, total=f"sum(coalesce(v, 0)) {window}", after=f"lead(position) {window}")
     assert_same_table(actual.rows, expected)
 
 
 def test_no_window_sees_a_large_group_whole(skewed, everything_is_large):
     groups = OrderedGroups.of(skewed, ["k"], ["position"])
-    largest = aggregate(aggregate(groups._rows, ["k", "_slice"], n="count(*)"), n="max(n)").first().n
+    largest = aggregate(
+        aggregate(groups._rows, ["k", "_slice"], n="count(*)"), n="max(n)"
+    ).first().n
     assert largest < skewed.where("k = 0").count() / 2
 
 
 def test_number_rows_is_dense_and_in_order(skewed, either_size):
     numbered = rows_of(number_rows(skewed, ["-position"], "number", after=10), "number")
     assert [row["number"] for row in numbered] == list(range(11, 311))
-    assert [row["position"] for row in numbered] == sorted((row["position"] for row in numbered), reverse=True)
+    assert [row["position"] for row in numbered] == sorted(
+        (row["position"] for row in numbered), reverse=True
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -119,7 +136,9 @@ def test_salted_join_spreads_identical_rows_over_tasks(spark, everything_is_larg
     session.conf.set("spark.sql.adaptive.enabled", False)
     copies = session.range(0, 800, 1, 16).selectExpr("id DIV 1000 AS k")
     joined = joins.salted_join(copies, session.range(3).selectExpr("id AS k", "id AS v"), ["k"])
-    per_task = aggregate(derive(joined, task="spark_partition_id()"), ["task"], n="count(v)").collect()
+    per_task = aggregate(
+        derive(joined, task="spark_partition_id()"), ["task"], n="count(v)"
+    ).collect()
     assert sum(row.n for row in per_task) == 800
     assert max(row.n for row in per_task) <= 400
 
@@ -127,18 +146,26 @@ def test_salted_join_spreads_identical_rows_over_tasks(spark, everything_is_larg
 def test_lookup_measures_text_and_broadcasts_only_within_the_limit(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     assert joins.Lookup.of(spark.range(10).selectExpr("id", "'x' AS text")).is_small
-    assert not joins.Lookup.of(spark.range(10).selectExpr("id", "struct(repeat('x', 2000) AS t) AS s")).is_small
+    assert not joins.Lookup.of(
+        spark.range(10).selectExpr("id", "struct(repeat('x', 2000) AS t) AS s")
+    ).is_small
 
 
 @pytest.mark.parametrize("upsert", [keyed.upsert, keyed.sparse_upsert])
-def test_upsert_equals_applying_the_changes_one_by_one(spark, skewed, either_size, monkeypatch, upsert):
+def test_upsert_equals_applying_the_changes_one_by_one(
+    spark, skewed, either_size, monkeypatch, upsert
+):
     monkeypatch.setattr(keyed, "MAX_SPARSE_SHARE", math.inf)
-    target = spark.range(0, 200, 3).selectExpr("id AS k", "IF(id % 2 = 0, NULL, -1L) AS kept", "9L AS v")
+    target = spark.range(0, 200, 3).selectExpr(
+        "id AS k", "IF(id % 2 = 0, NULL, -1L) AS kept", "9L AS v"
+    )
     changes = derive(skewed.where("k IS NOT NULL"), kept="position")
 
     expected = {row["k"]: row | {"load_action": "untouched"} for row in rows_of(target)}
     for change in rows_of(changes, "position"):
-        row = expected.setdefault(change["k"], {"k": change["k"], "kept": change["kept"], "load_action": "inserted"})
+        row = expected.setdefault(
+            change["k"], {"k": change["k"], "kept": change["kept"], "load_action": "inserted"}
+        )
         row.update(v=change["v"], load_action=row["load_action"].replace("untouched", "matched"))
 
     once = upsert(target, changes, "k", ["v"], ["position"])
@@ -149,6 +176,13 @@ def test_upsert_equals_applying_the_changes_one_by_one(spark, skewed, either_siz
 
 def test_key_check_finds_null_and_repeated_stored_orders(spark):
     orders = [{"order_id": 1}, {"order_id": 1}, {"order_id": 1, "market": "x"}, {"order_id": 2}, {}]
-    names = ("staged_orders", "staged_suppliers", "stored_orders", "stored_suppliers", "stored_anomalies")
-    found = primary_key_violations(*(table(spark, name, orders if name == "stored_orders" else []) for name in names))
-    assert [(row["key_value"], row["n_rows"], row["n_distinct_rows"]) for row in rows_of(found, "key_value")] == [(None, 1, 1), (1, 3, 2)]
+    names = (
+        "staged_orders", "staged_suppliers", "stored_orders", "stored_suppliers", "stored_anomalies"
+    )
+    found = primary_key_violations(
+        *(table(spark, name, orders if name == "stored_orders" else []) for name in names)
+    )
+    assert [
+        (row["key_value"], row["n_rows"], row["n_distinct_rows"])
+        for row in rows_of(found, "key_value")
+    ] == [(None, 1, 1), (1, 3, 2)]

@@ -23,7 +23,9 @@ def test_scoring_reads_five_columns_and_does_not_shuffle(spark, small_dir, capsy
     plan = plan_of(detection.score_with_saved_forest(spark, small_dir), capsys)
     assert "Exchange" not in plan
     assert operators_of(plan).count("ArrowEvalPython") == 1
-    assert re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]) == ["order_id", *FEATURES]
+    assert re.findall(
+        r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]
+    ) == ["order_id", *FEATURES]
 
 
 def test_cleaning_pushes_its_filter_down_and_stays_in_the_jvm(spark, small_dir, capsys):
@@ -33,18 +35,25 @@ def test_cleaning_pushes_its_filter_down_and_stays_in_the_jvm(spark, small_dir,
 
 
 def test_lines_are_not_shuffled_to_meet_their_supplier(spark, small_dir, capsys):
-    operators = operators_of(plan_of(preprocessing.attach_stored_suppliers(spark, small_dir), capsys))
+    operators = operators_of(
+        plan_of(preprocessing.attach_stored_suppliers(spark, small_dir), capsys)
+    )
     assert "BroadcastHashJoin" in operators and "Exchange" not in operators
 
 
 def test_a_huge_order_is_reduced_before_the_shuffle(spark, small_dir, capsys):
-    plan = plan_of(first_per_key(read_table(spark, small_dir, "order_lines"), ["order_id"], ["line_id"]), capsys)
+    plan = plan_of(
+        first_per_key(read_table(spark, small_dir, "order_lines"), ["order_id"], ["line_id"]),
+        capsys,
+    )
     assert "partial_min_by" in plan
     assert operators_of(plan).count("Exchange") == 1
 
 
 def test_the_top_five_are_cut_before_the_shuffle(spark, small_dir, capsys):
-    operators = operators_of(plan_of(reporting.worst_anomalies_per_supplier(spark, small_dir), capsys))
+    operators = operators_of(
+        plan_of(reporting.worst_anomalies_per_supplier(spark, small_dir), capsys)
+    )
     assert operators[operators.index("WindowGroupLimit") + 1] == "Exchange"
 
 

@@ -93,7 +93,9 @@ def test_query_matches_its_sql(spark, request, folder, query):
 
 
 @each_query
-def test_query_matches_its_sql_on_the_paths_for_large_data(spark, awkward_dir, everything_is_large, query):
+def test_query_matches_its_sql_on_the_paths_for_large_data(
+    spark, awkward_dir, everything_is_large, query
+):
     assert_same_table(query(spark, awkward_dir), duckdb_result(awkward_dir, SQL[query]))
 
 

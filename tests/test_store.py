@@ -71,7 +71,13 @@ def test_a_labelled_increment_counts_once_also_after_compaction(spark, numbers):
 def test_merged_increments_are_folded_in_once_they_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_PENDING_INCREMENTS", 2)
     initial = spark.range(1)
-    table = Table(spark, str(tmp_path), initial.schema, initial, lambda rows, more: rows.union(more).distinct())
+    table = Table(
+        spark,
+        str(tmp_path),
+        initial.schema,
+        initial,
+        lambda rows, more: rows.union(more).distinct(),
+    )
     for end in range(2, 6):
         table.append(spark.range(1, end))
     assert ids(table.read()) == [0, 1, 2, 3, 4]
@@ -79,8 +85,28 @@ def test_merged_increments_are_folded_in_once_they_pile_up(spark, tmp_path, monk
 
 
 def test_staged_files_keep_every_character(spark, tmp_path):
-    texts = ["a\r\nb", "a\rb", "\n", " x ", '"', '""', '\\"', "\\", "a,b", "#x", "﻿x", "x\0y", "📦", "\t", "", "NA", None]
-    rows = spark.createDataFrame([(i, text, text) for i, text in enumerate(texts)], "id LONG, a STRING, b STRING")
+    texts = [
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        " x ",
+        '"',
+        '""',
+        '\\"',
+        "\\",
+        "a,b",
+        "#x",
+        "\ufeffx",
+        "x\0y",
+        "📦",
+        "\t",
+        "",
+        "NA",
+        None,
+    ]
+    rows = spark.createDataFrame(
+        [(i, text, text) for i, text in enumerate(texts)], "id LONG, a STRING, b STRING"
+    )
     staged.write_staged(spark.range(99), str(tmp_path), "orders")
     staged.write_staged(rows, str(tmp_path), "orders")
 
@@ -89,7 +115,9 @@ def test_staged_files_keep_every_character(spark, tmp_path):
     verbatim = staged.read_staged_verbatim(spark, str(tmp_path), "orders", rows.schema)
     assert sorted(verbatim.collect()) == sorted(rows.collect())
     as_loaded = staged.read_staged(spark, str(tmp_path), "orders", rows.schema)
-    assert [row.b for row in sorted(as_loaded.select("id", "b").collect())] == [*texts[:-3], None, None, None]
+    assert [
+        row.b for row in sorted(as_loaded.select("id", "b").collect())
+    ] == [*texts[:-3], None, None, None]
 
 
 def test_staged_files_must_be_finished_and_have_the_expected_header(spark, tmp_path):

@@ -27,7 +27,9 @@ class Feed:
 
     def __init__(self, source_dir: str, name: str, root: Path) -> None:
         self.name = name
-        self.data_dir = str(shutil.copytree(source_dir, root / "data", ignore=shutil.ignore_patterns(f"{name}.*")))
+        self.data_dir = str(
+            shutil.copytree(source_dir, root / "data", ignore=shutil.ignore_patterns(f"{name}.*"))
+        )
         self.output_dir = str(root / "output")
         Path(self.data_dir).chmod(0o755)
         self.folder = Path(self.data_dir, f"{name}.parquet")
@@ -49,14 +51,32 @@ def forget_last_commit(output_dir: str) -> None:
 @pytest.mark.parametrize(
     ("query", "source", "sql"),
     [
-        pytest.param(streams.stream_first_line_per_order, "order_lines", streams_sql.FIRST_LINES, id="first_lines"),
-        pytest.param(streams.stream_supplier_scorecard, "order_lines", streams_sql.LIVE_SCORECARD, id="scorecard"),
-        pytest.param(streams.stream_daily_late_rate, "order_lines", streams_sql.DAILY_LATE_RATE, id="days"),
-        pytest.param(streams.stream_anomaly_alerts, "order_lines", streams_sql.LINE_ALERTS, id="alerts"),
-        pytest.param(streams.stream_upsert_orders, "staged_orders", streams_sql.LIVE_ORDERS, id="upsert"),
+        pytest.param(
+            streams.stream_first_line_per_order,
+            "order_lines",
+            streams_sql.FIRST_LINES,
+            id="first_lines",
+        ),
+        pytest.param(
+            streams.stream_supplier_scorecard,
+            "order_lines",
+            streams_sql.LIVE_SCORECARD,
+            id="scorecard",
+        ),
+        pytest.param(
+            streams.stream_daily_late_rate, "order_lines", streams_sql.DAILY_LATE_RATE, id="days"
+        ),
+        pytest.param(
+            streams.stream_anomaly_alerts, "order_lines", streams_sql.LINE_ALERTS, id="alerts"
+        ),
+        pytest.param(
+            streams.stream_upsert_orders, "staged_orders", streams_sql.LIVE_ORDERS, id="upsert"
+        ),
     ],
 )
-def test_arrival_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, either_size, query, source, sql):
+def test_arrival_order_and_restarts_do_not_matter(
+    spark, awkward_dir, tmp_path, either_size, query, source, sql
+):
     rows = read_rows(awkward_dir, source)
     random.Random(1).shuffle(rows)
     feed = Feed(awkward_dir, source, tmp_path)
@@ -68,7 +88,10 @@ def test_arrival_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path,
 
     if source == "staged_orders":
         expected = duckdb_result(awkward_dir, loading_sql.REJECTED_ROWS)
-        assert_same_table(rejected_orders_table(spark, feed.output_dir).read().select(expected.schema.names), expected)
+        assert_same_table(
+            rejected_orders_table(spark, feed.output_dir).read().select(expected.schema.names),
+            expected,
+        )
 
 
 def test_a_running_stream_keeps_its_table_current(spark, awkward_dir, tmp_path):
@@ -89,7 +112,10 @@ def test_a_running_stream_keeps_its_table_current(spark, awkward_dir, tmp_path):
 def test_each_landed_file_is_taken_in_once(spark, awkward_dir, tmp_path, either_size):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
-    files = [(f"{file['file_id']}.csv", file["content"]) for file in read_rows(awkward_dir, "order_files")]
+    files = [
+        (f"{file['file_id']}.csv", file["content"])
+        for file in read_rows(awkward_dir, "order_files")
+    ]
     for wave in (files[:6], files[6:]):
         for name, content in wave:
             (landing / name).write_bytes(content)
@@ -98,9 +124,13 @@ def test_each_landed_file_is_taken_in_once(spark, awkward_dir, tmp_path, either_
 
     lines = [line for file in sorted(files) for line in export_lines(*file)]
     intake = Intake(spark, output)
-    assert rows_of(intake.lines.read(), "file_id", "record_no") == [line for line in lines if is_usable(line)]
+    assert rows_of(intake.lines.read(), "file_id", "record_no") == [
+        line for line in lines if is_usable(line)
+    ]
     quarantined = intake.quarantine.read().where("reason IS NOT NULL").drop("reason")
-    assert rows_of(quarantined, "file_id", "record_no") == [line for line in lines if not is_usable(line)]
+    assert rows_of(quarantined, "file_id", "record_no") == [
+        line for line in lines if not is_usable(line)
+    ]
     assert sorted(map(tuple, counts.collect())) == counts_per_file(lines)
 
 
@@ -118,19 +148,28 @@ def test_a_refitted_forest_gets_used_to_a_new_kind_of_order(spark, small_dir, tm
     waves = [bulk_buys(0, 10), bulk_buys(100, 800), bulk_buys(1000, 100)]
     feed = Feed(small_dir, "order_lines", tmp_path)
     for wave in waves:
-        feed.land([*wave, wave[0] | {"line_id": -wave[0]["line_id"] - 1, "order_date": "to follow"}])
+        feed.land(
+            [*wave, wave[0] | {"line_id": -wave[0]["line_id"] - 1, "order_date": "to follow"}]
+        )
         result = streams.stream_refit_forest(spark, feed.data_dir, feed.output_dir)
         forget_last_commit(feed.output_dir)
 
     # Ten lines are too few for a refit, and no wave is scored by a model that has seen it.
     stored = read_table(spark, small_dir, "stored_orders")
     n_stored, rows = stored.count(), rows_of(result, "line_id")
-    assert [(row["model_no"], row["n_train"]) for row in rows] == [(1, n_stored)] * 810 + [(2, n_stored + 810)] * 100
+    assert [
+        (row["model_no"], row["n_train"]) for row in rows
+    ] == [(1, n_stored)] * 810 + [(2, n_stored + 810)] * 100
     assert all(row["risk_level"] == tier(row["raw_score"] - row["score_offset"]) for row in rows)
     flagged = np.array([row["risk_level"] != "NORMAL" for row in rows])
     assert flagged[:810].mean() > 0.9 and flagged[810:].mean() < 0.1
 
-    known = stored.unionByName(usable_lines(table(spark, "order_lines", waves[0] + waves[1])).select("order_id", *FEATURES), allowMissingColumns=True)
+    known = stored.unionByName(
+        usable_lines(
+            table(spark, "order_lines", waves[0] + waves[1])
+        ).select("order_id", *FEATURES),
+        allowMissingColumns=True,
+    )
     forest = load_forest(fit_forest(known))
     expected = score_rows(usable_lines(table(spark, "order_lines", waves[2])), forest, "line_id")
     assert_same_table(result.where("model_no = 2").select("line_id", "raw_score"), expected)
