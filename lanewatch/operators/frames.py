@@ -1,4 +1,7 @@
-"""``select``, ``withColumns`` and ``agg`` for expressions given as ``name="SQL"``."""
+"""Small DataFrame helpers, mostly ``select`` and ``agg`` for expressions given as ``name="SQL"``.
+
+SQL text reaches the JVM in one call, where the same Column expression takes hundreds.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -62,3 +65,8 @@ def fan_out(
 def summary_rows(rows: DataFrame, summaries: Sequence[dict[str, str]]) -> DataFrame:
     """One row for each set of aggregates, all taken in one pass, and there even without input."""
     return aggregate(rows, summaries=_array_of_rows(summaries)).selectExpr("inline(summaries)")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark reckons with. It costs no job, but is too rough to broadcast by."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanewatch.functions.sql import struct
-from lanewatch.operators.frames import aggregate, project
+from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.operators.ordered import OrderedGroups
 from lanewatch.schemas import DELIVERY_STATE, LOAD_ORDER
 from lanewatch.workspace import checkpoint
@@ -17,25 +17,35 @@ def _distinct_rows(validated: DataFrame) -> DataFrame:
     return checkpoint(aggregate(rows, rows.columns, n_deliveries="count(*)"))
 
 
+def _staged_ids(staged: DataFrame) -> DataFrame:
+    return project(staged, "order_id").distinct()
+
+
+def _stored_states(stored_orders: DataFrame) -> DataFrame:
+    """A stored state has no batch, and so sorts before the staged ones."""
+    no_position = dict.fromkeys(LOAD_ORDER, "bigint(NULL)")
+    return project(stored_orders, "order_id", **no_position, state=_STATE)
+
+
 def _transitions(stored_orders: DataFrame, staged: DataFrame) -> OrderedGroups:
-    """Each order's states, with the previous one. The stored state has no batch and comes first."""
-    stored = project(
-        stored_orders, "order_id", batch_id="bigint(NULL)", row_id="bigint(NULL)", state=_STATE
-    )
+    """The states of each order that has staged rows, each with the previous one."""
+    stored = _stored_states(stored_orders).join(_staged_ids(staged), "order_id", "left_semi")
     states = stored.union(project(staged.where("is_accepted"), *stored.columns))
     return OrderedGroups.of(states, ["order_id"], LOAD_ORDER).with_previous("previous", "state")
 
 
 def delivery_history(stored_orders: DataFrame, validated: DataFrame) -> DataFrame:
     """Every change of an order's delivery state as a numbered version, and the batches it spans."""
+    staged = _distinct_rows(validated)
     versions = (
-        _transitions(stored_orders, _distinct_rows(validated))
+        _transitions(stored_orders, staged)
         .where("NOT previous <=> state")
         .with_running_sum("version_no", "1")
         .with_next("to_batch_id", "batch_id")
     )
+    untouched = _stored_states(stored_orders).join(_staged_ids(staged), "order_id", "left_anti")
     return project(
-        versions.rows,
+        versions.rows.unionByName(derive(untouched, version_no="1"), allowMissingColumns=True),
         "order_id",
         "int(version_no) AS version_no",
         "state.*",
@@ -47,14 +57,6 @@ def delivery_history(stored_orders: DataFrame, validated: DataFrame) -> DataFram
 def change_counts(stored_orders: DataFrame, validated: DataFrame) -> DataFrame:
     """For each batch, how many rows are copies, rejected, inserted, changes, or without effect."""
     staged = _distinct_rows(validated)
-    touched = stored_orders.join(project(staged, "order_id").distinct(), "order_id", "left_semi")
-    effects = aggregate(
-        _transitions(touched, staged).rows,
-        ["batch_id"],
-        n_inserted="count_if(previous IS NULL)",
-        n_changed="count_if(previous != state)",
-        n_unchanged="count_if(previous = state)",
-    )
     arrivals = aggregate(
         staged,
         ["batch_id"],
@@ -62,6 +64,10 @@ def change_counts(stored_orders: DataFrame, validated: DataFrame) -> DataFrame:
         n_copies="sum(n_deliveries - 1)",
         n_rejected="count_if(NOT is_accepted)",
     )
-    return arrivals.join(effects, "batch_id", "left").fillna(
-        0, ["n_inserted", "n_changed", "n_unchanged"]
-    )
+    effects = {
+        "n_inserted": "count_if(previous IS NULL)",
+        "n_changed": "count_if(previous != state)",
+        "n_unchanged": "count_if(previous = state)",
+    }
+    applied = aggregate(_transitions(stored_orders, staged).rows, ["batch_id"], **effects)
+    return arrivals.join(applied, "batch_id", "left").fillna(0, list(effects))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanewatch.functions.sql import struct
-from lanewatch.operators.frames import aggregate, derive, project
+from lanewatch.operators.frames import aggregate, derive, estimated_bytes, project
 from lanewatch.operators.joins import Lookup
 
 INSERTED, MATCHED, UNTOUCHED = "inserted", "matched", "untouched"
@@ -74,18 +74,13 @@ def upsert(
     )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner reckons with, which costs no job to ask for."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def split_untouched(target: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of ``target`` that ``changes`` may touch, and those that it certainly does not.
 
     The split needs no shuffle of the target. It is left out where the changes are a large part of
     the table anyway, or their keys are too many to broadcast.
     """
-    if _estimated_bytes(changes) < MAX_SPARSE_SHARE * _estimated_bytes(target):
+    if estimated_bytes(changes) < MAX_SPARSE_SHARE * estimated_bytes(target):
         keys = Lookup.of(project(changes, key).distinct())
         if keys.is_small:
             return keys.join_to(target, [key], "left_semi"), keys.join_to(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from lanewatch.functions.sql import literal
-from lanewatch.operators.frames import cast_to, one_row, project, union_all
+from lanewatch.operators.frames import cast_to, estimated_bytes, one_row, project, union_all
 from lanewatch.operators.keyed import sparse_upsert
 from lanewatch.schemas import (
     ANOMALY_RESULT,
@@ -34,8 +34,11 @@ log = logging.getLogger(__name__)
 
 _SNAPSHOT = "snapshot"
 
-# Reads merge the increments since the last snapshot, so there should not be many.
-MAX_PENDING_INCREMENTS = 16
+# Every read merges the increments since the last snapshot, but a new snapshot rewrites the table.
+# So it is considered only now and then, and waits until the increments are large or very many.
+INCREMENTS_PER_CHECK = 16
+MAX_PENDING_SHARE = 0.25
+MAX_PENDING_INCREMENTS = 512
 
 
 class _Write(NamedTuple):
@@ -76,17 +79,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now, none if nothing was written. Later writes do not change them."""
-        snapshot, pending = _split_at_snapshot(self._writes())
-        if snapshot or self.initial is None:
-            rows = self._read(snapshot, self.schema)
-        else:
-            rows = project(self.initial, *self.schema.names)
-        if not pending:
+        rows, more = self._parts()
+        if more is None:
             return rows
-        more = self._read(pending, self.increment_schema or self.schema)
-        return project(
-            self.merge(rows, more), *self.schema.names
-        ) if self.merge else rows.union(more)
+        merged = self.merge(rows, more) if self.merge else rows.union(more)
+        return project(merged, *self.schema.names)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's only rows, and return how many they are."""
@@ -100,8 +97,12 @@ class Table:
         self._write(
             cast_to(rows, self.increment_schema or self.schema), label or "increment", earlier
         )
-        if self.merge and len(_split_at_snapshot(earlier)[1]) >= MAX_PENDING_INCREMENTS:
-            self.compact()
+        n_pending = len(_split_at_snapshot(earlier)[1]) + 1
+        if self.merge and n_pending % INCREMENTS_PER_CHECK == 0:
+            rows, more = self._parts()
+            is_large = estimated_bytes(more) >= MAX_PENDING_SHARE * estimated_bytes(rows)
+            if is_large or n_pending >= MAX_PENDING_INCREMENTS:
+                self.compact()
 
     def compact(self) -> None:
         """Fold the pending increments into a new snapshot."""
@@ -117,6 +118,15 @@ class Table:
         written = [write for write in self._writes() if write.label != _SNAPSHOT]
         return self._read(written, self.increment_schema or self.schema)
 
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the snapshot, and those of the pending increments if there are any."""
+        snapshot, pending = _split_at_snapshot(self._writes())
+        if snapshot or self.initial is None:
+            rows = self._read(snapshot, self.schema)
+        else:
+            rows = project(self.initial, *self.schema.names)
+        return rows, self._read(pending, self.increment_schema or self.schema) if pending else None
+
     def _writes(self) -> list[_Write]:
         pattern = f"{files.as_pattern(self.path)}/[0-9]*.*.*/{files.SUCCESS_MARKER}"
         writes = []

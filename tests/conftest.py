@@ -16,6 +16,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs are over before the JVM's optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -58,7 +60,8 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(exports, "LINES_PER_BLOCK", 2)
     monkeypatch.setattr(normal_ranges, "MAX_VALUES_PER_TASK", 8)
     monkeypatch.setattr(scoring, "ROWS_PER_CHUNK", 50)
-    monkeypatch.setattr(store, "MAX_PENDING_INCREMENTS", 1)
+    monkeypatch.setattr(store, "INCREMENTS_PER_CHECK", 2)
+    monkeypatch.setattr(store, "MAX_PENDING_INCREMENTS", 2)
 
 
 @pytest.fixture(params=["small", "large"])

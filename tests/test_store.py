@@ -68,20 +68,18 @@ def test_a_labelled_increment_counts_once_also_after_compaction(spark, numbers):
     assert ids(numbers.read()) == [0, 1]
 
 
-def test_merged_increments_are_folded_in_once_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_INCREMENTS", 2)
-    initial = spark.range(1)
-    table = Table(
-        spark,
-        str(tmp_path),
-        initial.schema,
-        initial,
-        lambda rows, more: rows.union(more).distinct(),
-    )
-    for end in range(2, 6):
-        table.append(spark.range(1, end))
-    assert ids(table.read()) == [0, 1, 2, 3, 4]
-    assert len(list(tmp_path.glob("*.snapshot.*"))) == 1
+@pytest.mark.parametrize(("n_rows", "snapshots"), [(1, [3, 6]), (100_000, [5])])
+def test_increments_are_folded_in_once_large_or_many(
+    spark, tmp_path, monkeypatch, n_rows, snapshots
+):
+    monkeypatch.setattr(store, "INCREMENTS_PER_CHECK", 2)
+    monkeypatch.setattr(store, "MAX_PENDING_INCREMENTS", 4)
+    initial = spark.range(n_rows)
+    table = Table(spark, str(tmp_path), initial.schema, initial, lambda a, b: a.union(b).distinct())
+    for start in range(-1, -6, -1):
+        table.append(spark.range(start, 1))
+    assert ids(table.read()) == list(range(-5, n_rows))
+    assert sorted(int(path.name[:8]) for path in tmp_path.glob("*.snapshot.*")) == snapshots
 
 
 def test_staged_files_keep_every_character(spark, tmp_path):
