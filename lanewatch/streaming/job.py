@@ -19,13 +19,14 @@ class StreamJob:
     writer: DataStreamWriter
     output_dir: str
     read: Callable[[], DataFrame]
-    settings: Mapping[str, int] = field(default_factory=dict)
+    backlog_settings: Mapping[str, int] = field(default_factory=dict)
     finish: Callable[[], None] | None = None
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, call ``finish`` and return the table."""
         # Left to itself, Spark spends a task on looking up each file of a backlog.
-        with tuned(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+        listing = {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}
+        with tuned(self.spark, {**listing, **self.backlog_settings}):
             self._start(availableNow=True).awaitTermination()
         if self.finish:
             self.finish()
@@ -36,10 +37,8 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        with tuned(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start(
-                checkpointLocation=f"{self.output_dir}/progress"
-            )
+        progress_dir = f"{self.output_dir}/progress"
+        return self.writer.trigger(**trigger).start(checkpointLocation=progress_dir)
 
 
 def increment_label(increment_no: int) -> str:
