@@ -44,10 +44,11 @@ def load_forest(nodes: DataFrame) -> Forest:
 
 def load_forests(nodes: DataFrame, by: str) -> dict[Hashable, Forest]:
     """The forests from ``fit_forests`` by group. A group without rows has one without trees."""
-    table = _fetch_nodes(nodes, by)
-    forests = defaultdict(lambda: Forest(Nodes.from_arrow(table.slice(0, 0))))
-    for group in table[by].unique():
-        forests[group.as_py()] = Forest(Nodes.from_arrow(table.filter(pc.equal(table[by], group))))
+    table = _fetch_nodes(nodes, by).sort_by(by)
+    forests, start = defaultdict(lambda: Forest(Nodes.from_arrow(table.slice(0, 0)))), 0
+    for group in pc.value_counts(table[by]).to_pylist():
+        forests[group["values"]] = Forest(Nodes.from_arrow(table.slice(start, group["counts"])))
+        start += group["counts"]
     return forests
 
 
@@ -94,9 +95,9 @@ def score_offset(
     return percentiles(score_rows(rows, forest), ["raw_score"], contamination)["raw_score"]
 
 
-def with_tiers(scored: DataFrame, score_offset: str) -> DataFrame:
+def with_tiers(scored: DataFrame, offset: str) -> DataFrame:
     """Add anomaly_score, which is raw_score minus the cut-off, and is_anomaly and risk_level."""
-    score = f"(raw_score - {score_offset})"
+    score = f"(raw_score - {offset})"
     return derive(
         scored, anomaly_score=score, is_anomaly=is_anomaly(score), risk_level=risk_level(score)
     )
@@ -104,9 +105,8 @@ def with_tiers(scored: DataFrame, score_offset: str) -> DataFrame:
 
 def flag_lowest(scored: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """``with_tiers``, cut off at the exact ``contamination`` percentile of all raw scores."""
-    return with_tiers(
-        scored, literal(percentiles(scored, ["raw_score"], contamination)["raw_score"])
-    )
+    offset = percentiles(scored, ["raw_score"], contamination)["raw_score"]
+    return with_tiers(scored, literal(offset))
 
 
 def score_by_group(
@@ -158,9 +158,8 @@ def _score_in_chunks(
     )
 
     def score_chunk(chunk: pa.Table, forest_nodes: pa.Table) -> pa.Table:
-        scores = Forest(Nodes.from_arrow(forest_nodes)).raw_scores(
-            as_matrix([chunk[name] for name in values])
-        )
+        forest = Forest(Nodes.from_arrow(forest_nodes))
+        scores = forest.raw_scores(as_matrix([chunk[name] for name in values]))
         return chunk.select(columns).append_column("raw_score", pa.array(scores))
 
     paired = dealt.groupBy(by, "_chunk").cogroup(copies.groupBy(by, "_chunk"))

@@ -58,9 +58,8 @@ def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarr
     squared_norm = " + ".join(f"{name} * {name}" for name in _COORDINATES)
     distinct = aggregate(points, _COORDINATES, n_rows="count(*)", draw=f"min({uniform})")
     distinct = derive(distinct, importance=f"n_rows * (1 + ({squared_norm}) / {len(_COORDINATES)})")
-    top = derive(
-        distinct, priority="importance / draw"
-    ).orderBy(F.desc("priority")).limit(SAMPLE_SIZE + 1).toArrow()
+    ranked = derive(distinct, priority="importance / draw").orderBy(F.desc("priority"))
+    top = ranked.limit(SAMPLE_SIZE + 1).toArrow()
 
     threshold = top["priority"][SAMPLE_SIZE].as_py() if top.num_rows > SAMPLE_SIZE else 0.0
     top = top.slice(0, SAMPLE_SIZE)

@@ -103,7 +103,7 @@ def usable_lines(lines: DataFrame) -> DataFrame:
     return with_lane_and_delay(lines.where(IS_USABLE))
 
 
-def fill_medians(
+def find_medians(
     lines: DataFrame, columns: Sequence[str] = MEDIAN_FILLED_COLUMNS
 ) -> dict[str, float | None]:
     """Each column's exact median over the complete lines, those with invalid dates included."""
@@ -130,7 +130,7 @@ def parse_dates(usable: DataFrame) -> DataFrame:
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Every usable line, with gaps filled, dates parsed, and delay and period derived."""
     lines = project(check_columns(lines), *LINE_ORDER, *ORDER_LINE.names)
-    return parse_dates(fill_gaps(usable_lines(lines), fill_medians(lines)))
+    return parse_dates(fill_gaps(usable_lines(lines), find_medians(lines)))
 
 
 def number_lanes(lane_metrics: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def number_lanes(lane_metrics: DataFrame) -> DataFrame:
 def build_scorecard(lines: DataFrame) -> DataFrame:
     """One supplier per lane of the usable lines, with line count, delay, late rate and quantity."""
     lines = check_columns(lines, line_order=())
-    filled = fill_gaps(usable_lines(lines), fill_medians(lines, ["quantity"]))
+    filled = fill_gaps(usable_lines(lines), find_medians(lines, ["quantity"]))
     return number_lanes(aggregate(filled, LANE, **SCORECARD_METRICS))
 
 

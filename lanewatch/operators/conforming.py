@@ -116,11 +116,8 @@ def conversion_losses(staged: DataFrame) -> DataFrame:
         for field, text in zip(_CONVERTED, texts)
     ]
     losses = fan_out(_convert_orders(staged, **texts), ["row_id"], cells).where("loss IS NOT NULL")
-    return scratch_table(
-        aggregate(
-            losses, ["column_name", "loss"], n_rows="count(DISTINCT row_id)", example="min(text)"
-        )
-    )
+    figures = {"n_rows": "count(DISTINCT row_id)", "example": "min(text)"}
+    return scratch_table(aggregate(losses, ["column_name", "loss"], **figures))
 
 
 def known_suppliers(*supplier_tables: DataFrame) -> Lookup:

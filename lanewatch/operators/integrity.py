@@ -38,9 +38,9 @@ def _suspect_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows with a null or repeated key, so that a wide and sound table is never shuffled."""
     repeated = Lookup.of(aggregate(rows, [key], n_rows="count(*)").where("n_rows > 1"))
     without_key = rows.where(f"{key} IS NULL")
-    return without_key.unionByName(
-        repeated.join_to(rows, [key], "left_semi")
-    ) if repeated.n_rows else without_key
+    if not repeated.n_rows:
+        return without_key
+    return without_key.unionByName(repeated.join_to(rows, [key], "left_semi"))
 
 
 def primary_key_violations(

@@ -111,9 +111,8 @@ def load_orders_into_database(
     """
     jdbc_url = jdbc_url or spark.conf.get(JDBC_URL_SETTING, None)
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
-    with nullcontext(
-        Database(spark, jdbc_url)
-    ) if jdbc_url else in_memory_database(spark) as database:
+    target = nullcontext(Database(spark, jdbc_url)) if jdbc_url else in_memory_database(spark)
+    with target as database:
         publish_orders(store, database)
         resent = publish_orders(store, database)
         if any(resent.values()):

@@ -60,9 +60,8 @@ def stream_anomaly_alerts(
     lines, stored_orders = stream_table(spark, data_dir, "order_lines"), read_table(
         spark, data_dir, "stored_orders"
     )
-    return raise_alerts(
-        lines, forest, stored_orders, output_dir or new_folder(spark, "stream")
-    ).catch_up()
+    job = raise_alerts(lines, forest, stored_orders, output_dir or new_folder(spark, "stream"))
+    return job.catch_up()
 
 
 def stream_refit_forest(

@@ -84,9 +84,8 @@ def anomaly_detail(results: DataFrame, orders: DataFrame, suppliers: DataFrame)
 
 def unit_scores(results: DataFrame) -> DataFrame:
     """Scores rescaled to the range 0 to 1, with 1 the most unusual; 0 if all are equal."""
-    low, high = aggregate(
-        results, low="double(min(anomaly_score))", high="double(max(anomaly_score))"
-    ).first()
+    scores = project(results, score="double(anomaly_score)")
+    low, high = aggregate(scores, low="min(score)", high="max(score)").first()
     spread = high - low if high != low else 1.0
     return project(
         results,

@@ -13,7 +13,7 @@ from lanewatch.operators.cleaning import (
     INCOMPLETE,
     IS_COMPLETE,
     MEDIAN_FILLED_COLUMNS,
-    fill_medians,
+    find_medians,
     first_lines,
     usable_lines,
     with_unknowns,
@@ -69,7 +69,7 @@ def imputation_medians(lines: DataFrame) -> DataFrame:
                 "n_present": f"count({name})",
                 "n_filled": f"count_if({name} IS NULL)",
             }
-            for name, median in fill_medians(lines).items()
+            for name, median in find_medians(lines).items()
         ],
     )
 
@@ -254,15 +254,8 @@ def resent_lines(lines: DataFrame) -> DataFrame:
 
 def resent_files(files: DataFrame) -> DataFrame:
     """Each export with the same bytes as an earlier one, whose lines would count twice."""
-    digests = checkpoint(
-        project(
-            files,
-            "file_id",
-            "file_name",
-            n_bytes="length(content)",
-            digest="unhex(sha2(content, 256))",
-        )
-    ).where("n_bytes > 0")
+    measured = derive(files, n_bytes="length(content)", digest="unhex(sha2(content, 256))")
+    digests = checkpoint(measured.where("n_bytes > 0").drop("content"))
     firsts = aggregate(digests, ["digest"], first_file_id="min(file_id)")
     repeats = salted_join(digests, firsts, ["digest"], "inner").where("file_id > first_file_id")
     return project(repeats, "file_id", "file_name", "n_bytes", "first_file_id")

@@ -161,9 +161,8 @@ def explain_flags(
         name: f"double({literal(median)})"
         for name, median in percentiles(values, FEATURES, 0.5).items()
     }
-    flagged = flag_lowest(
-        score_rows(values, forest, *values.columns), contamination
-    ).where("anomaly_score < 0")
+    scored = score_rows(values, forest, *values.columns)
+    flagged = flag_lowest(scored, contamination).where("anomaly_score < 0")
 
     what_if = {
         f"score_{changed}": raw_score(
@@ -200,9 +199,8 @@ def feature_drift(orders: DataFrame, n_bins: int = 10) -> DataFrame:
     edges = order_statistics(values, FEATURES, edge_ranks)
 
     def bin_of(name: str) -> str:
-        return " + ".join(
-            f"int({name} > {literal(edge)})" for edge in edges[name].at_rank.values()
-        ) or "0"
+        edges_below = (f"int({name} > {literal(edge)})" for edge in edges[name].at_rank.values())
+        return " + ".join(["0", *edges_below])
 
     binned = fan_out(
         values,

@@ -53,6 +53,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, those there now and those that are added later."""
     # The file source takes a plain path for a folder; a pattern may also name a single file.
     pattern = f"{as_pattern(data_dir)}/{{{name}}}.parquet"
-    return file_stream_reader(spark).schema(
-        read_table(spark, data_dir, name).schema
-    ).parquet(pattern)
+    schema = read_table(spark, data_dir, name).schema
+    return file_stream_reader(spark).schema(schema).parquet(pattern)

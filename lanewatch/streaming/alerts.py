@@ -1,8 +1,6 @@
 """Scoring order lines as they arrive, with a fixed forest or with one that keeps learning."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from lanewatch.forest.features import feature_matrix
@@ -18,8 +16,8 @@ from lanewatch.sources.store import Table
 from lanewatch.streaming.job import StreamJob, increment_label
 from lanewatch.workspace import checkpoint, scratch_scope, scratch_table
 
-# The forest is refitted once the lines since the last fit amount to this share of the orders it
-# knew. Fits thus get rarer as they get dearer, and their total cost grows linearly with the data.
+# The forest is refitted once the lines since the last fit amount to this share of the rows behind
+# that fit. Fits thus get rarer as they get dearer, and their total cost stays linear in the data.
 REFIT_GROWTH = 0.25
 
 _MODEL_FACTS = schema_of(model_no=IntegerType(), n_train=LongType(), score_offset=DoubleType())
@@ -59,20 +57,8 @@ def raise_alerts(
     alerts = project(flagged, "line_id", "order_id", "anomaly_score", "risk_level")
     path = f"{output_dir}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
-    return StreamJob(
-        lines.sparkSession,
-        writer,
-        output_dir,
-        lambda: lines.sparkSession.read.schema(alerts.schema).parquet(path),
-    )
-
-
-class _Model(NamedTuple):
-    forest: Forest
-    model_no: int
-    n_train: int
-    score_offset: float | None
-    n_lines_known: int
+    reader = lines.sparkSession.read.schema(alerts.schema)
+    return StreamJob(lines.sparkSession, writer, output_dir, lambda: reader.parquet(path))
 
 
 class RefittingScorer:
@@ -114,34 +100,31 @@ class RefittingScorer:
         label = increment_label(increment_no)
         if label in self.scores.labels():
             return
-        model = self._current_model()
-        facts = {name: literal(getattr(model, name)) for name in _MODEL_FACTS.names}
-        self.scores.append(
-            derive(_tier_lines(lines, model.forest, model.score_offset), **facts), label
-        )
+        forest, facts = self._current_model()
+        stamps = {name: literal(facts[name]) for name in _MODEL_FACTS.names}
+        self.scores.append(derive(_tier_lines(lines, forest, facts.score_offset), **stamps), label)
 
-    def _current_model(self) -> _Model:
+    def _current_model(self) -> tuple[Forest, Row]:
         nodes, earlier_lines = self.model.read(), self.scores.read()
-        last, n_lines = project(nodes, *_Model._fields[1:]).first(), earlier_lines.count()
-        if last and n_lines - last.n_lines_known < REFIT_GROWTH * last.n_train:
-            return _Model(load_forest(nodes), *last)
-        return self._refit(earlier_lines, n_lines, model_no=last.model_no + 1 if last else 1)
-
-    def _refit(self, earlier_lines: DataFrame, n_lines: int, model_no: int) -> _Model:
+        facts, n_lines = nodes.drop(*FOREST_NODE.names).first(), earlier_lines.count()
+        if not facts:
+            return self._refit(earlier_lines, n_lines, model_no=1)
+        if n_lines - facts.n_lines_known >= REFIT_GROWTH * max(facts.n_train, facts.n_lines_known):
+            return self._refit(earlier_lines, n_lines, facts.model_no + 1)
+        return load_forest(nodes), facts
+
+    def _refit(self, earlier_lines: DataFrame, n_lines: int, model_no: int) -> tuple[Forest, Row]:
         orders = self.stored_orders
         if n_lines:
             new_orders = first_lines(earlier_lines, *FEATURES).join(orders, "order_id", "left_anti")
             orders = orders.unionByName(scratch_table(new_orders.drop("line_id")))
         nodes = checkpoint(fit_forest(orders, settings=self.settings))
         forest = load_forest(nodes)
-        model = _Model(
-            forest,
-            model_no,
-            orders.count(),
-            score_offset(orders, forest, self.contamination),
-            n_lines,
-        )
-        self.model.replace(
-            derive(nodes, **{name: literal(getattr(model, name)) for name in _Model._fields[1:]})
-        )
-        return model
+        facts = {
+            "model_no": model_no,
+            "n_train": orders.count(),
+            "score_offset": score_offset(orders, forest, self.contamination),
+            "n_lines_known": n_lines,
+        }
+        self.model.replace(derive(nodes, **{name: literal(fact) for name, fact in facts.items()}))
+        return forest, Row(**facts)

@@ -35,9 +35,8 @@ def _merge_versions(orders: DataFrame, more: DataFrame) -> DataFrame:
         inserted_by="min(inserted_by)",
         updated_by="max(updated_by)",
     )
-    return project(
-        merged, "order_id", "first_row.*", "last_row.*", *_POSITIONS
-    ).unionByName(untouched)
+    columns = ["order_id", "first_row.*", "last_row.*", *_POSITIONS]
+    return project(merged, *columns).unionByName(untouched)
 
 
 def follow_staged_orders(
@@ -51,9 +50,8 @@ def follow_staged_orders(
 
     @scratch_scope()
     def apply(rows: DataFrame, increment_no: int) -> None:
-        validated, label = scratch_table(
-            validate_orders(rows, suppliers)
-        ), increment_label(increment_no)
+        label = increment_label(increment_no)
+        validated = scratch_table(validate_orders(rows, suppliers))
         quarantine.append(rejected(validated), label)
         orders.append(
             derive(accepted(validated), **dict.fromkeys(_POSITIONS, struct(LOAD_ORDER))), label

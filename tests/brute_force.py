@@ -76,9 +76,7 @@ def counts_per_file(lines: list[dict]) -> list[tuple]:
 
 
 def matrix(rows: list[dict], features=FEATURES) -> np.ndarray:
-    return np.array(
-        [[float(row[name] or 0) for name in features] for row in rows]
-    ).reshape(-1, len(features))
+    return np.array([[float(row[name] or 0) for name in features] for row in rows])
 
 
 def expected_path(n: int) -> float:

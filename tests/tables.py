@@ -73,9 +73,8 @@ def staged_order(row_id: int, order_id: int, batch_id: int = 1, **changes) -> di
     """A staged row that is valid unless ``changes`` spoil it."""
     row = dict.fromkeys(schemas.STAGED_ORDER.names, "1")
     row |= {"order_date_str": "2024-01-05", "ship_date_str": "2024-01-08", "supplier_id": 1}
-    return row | {
-        "row_id": row_id, "batch_id": batch_id, "order_id": order_id, "staged_at": MOMENT
-    } | changes
+    row |= {"row_id": row_id, "batch_id": batch_id, "order_id": order_id, "staged_at": MOMENT}
+    return row | changes
 
 
 def csv_bytes(
@@ -232,9 +231,8 @@ def _stored_order(dice: _Dice, order_id: int) -> dict:
         **dice.lane(),
         **dice.labels("delivery_status", "order_status", "product_name", "category_name"),
     }
-    return _within_limits(
-        {name: dice.mostly([value], [None], 0.03) for name, value in row.items()}
-    ) | {"order_id": order_id}
+    with_gaps = {name: dice.mostly([value], [None], 0.03) for name, value in row.items()}
+    return _within_limits(with_gaps) | {"order_id": order_id}
 
 
 def _within_limits(row: dict) -> dict:

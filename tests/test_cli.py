@@ -42,9 +42,8 @@ def test_every_report_runs_on_the_store(spark, work_dir, capsys, name):
 def test_publish_copies_the_store(spark, work_dir):
     store = store_in(spark, work_dir)
     with in_memory_database(spark) as database:
-        assert cli.main(
-            ["publish", work_dir, database.url, "--column-type", "bigint=NUMERIC(19)"], spark
-        ) == 0
+        options = ["--column-type", "bigint=NUMERIC(19)"]
+        assert cli.main(["publish", work_dir, database.url, *options], spark) == 0
         assert_same_table(database.read(ORDERS), store.orders.read())
         assert_same_table(database.read(ANOMALY_RESULTS), store.anomaly_results.read())
 

@@ -51,9 +51,8 @@ def test_awkward_exports_read_as_with_pythons_csv_reader(spark, awkward_dir, eit
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_header_check(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert rows_of(
-        preprocessing.check_file_headers(spark, data_dir), "file_id"
-    ) == expected_report(contents_of(data_dir))
+    report = preprocessing.check_file_headers(spark, data_dir)
+    assert rows_of(report, "file_id") == expected_report(contents_of(data_dir))
 
 
 def test_a_folder_reads_like_a_table_of_contents(spark, awkward_dir, tmp_path, either_size):
@@ -103,20 +102,16 @@ def test_ingest_warns_of_absent_headers_and_keeps_overlong_records(
         for record_no, record in enumerate(csv_records(content))
         if len(record) > len(csv_records(content)[0])
     ]
-    kept = spark.read.parquet(
-        f"{tmp_path}/overlong_records/*"
-    ).orderBy("file_id", "record_no").collect()
-    assert [
-        (*row[:2], csv_records(row.record.encode("latin-1"))[0]) for row in kept
-    ] == overlong != []
+    written = sorted(spark.read.parquet(f"{tmp_path}/overlong_records/*").collect())
+    kept = [(*row[:2], csv_records(row.record.encode("latin-1"))[0]) for row in written]
+    assert kept == overlong != []
 
 
 def test_a_quote_inside_an_unquoted_field_is_ordinary_text(spark, tmp_path):
     content = b'Order Id,Product Name\n1,12" pipe\n2,hose\n3,3" bolt\n'
     (tmp_path / "inches.csv").write_bytes(content)
-    assert rows_of(
-        Exports.from_folder(spark, str(tmp_path)).lines(), "record_no"
-    ) == export_lines("inches.csv", content)
+    lines = Exports.from_folder(spark, f"{tmp_path}/inches.csv").lines()
+    assert rows_of(lines, "record_no") == export_lines("inches.csv", content)
 
 
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):

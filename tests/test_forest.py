@@ -96,9 +96,8 @@ def test_every_node_of_a_fitted_forest_follows_the_growing_rules(spark, data_dir
     n_sampled = len({order_id for sample in samples for order_id in sample})
     assert n_sampled == pytest.approx(len(orders) * (1 - (1 - 256 / len(orders)) ** 200), rel=0.01)
     assert np.mean(samples) == pytest.approx(np.mean(list(values)), abs=0.03 * np.std(list(values)))
-    assert np.histogram(
-        [share for *_, share in splits], 4, (0, 1), density=True
-    )[0] == pytest.approx([1] * 4, abs=0.1)
+    density, _ = np.histogram([share for *_, share in splits], 4, (0, 1), density=True)
+    assert density == pytest.approx([1] * 4, abs=0.1)
     at_roots = Counter(feature for node_no, feature, _ in splits if node_no == 1)
     assert all(25 < at_roots[feature] < 75 for feature in range(4))
 

@@ -103,9 +103,8 @@ def test_files_count_in_name_order_and_are_refused_whole(spark, export_dir, tmp_
         summary = preprocess_files(spark, str(export_dir), str(tmp_path))
 
     assert (summary.rows_read, summary.n_orders) == (18, 5)
-    assert staged_rows(
-        spark, tmp_path, "orders", STAGED_ORDER, "order_id", "product_name"
-    )[0] == (1, "First")
+    products = staged_rows(spark, tmp_path, "orders", STAGED_ORDER, "order_id", "product_name")
+    assert products[0] == (1, "First")
     assert "File 0.csv is refused for preprocessing; it lacks Market" in caplog.messages
     assert "File 1.csv is accepted; it lacks Customer Id" in caplog.messages
     assert "File 3.csv is refused" in caplog.text
@@ -146,11 +145,8 @@ def test_plain_date_columns_are_read_by_their_first_ten_characters(spark):
 def test_conversion_losses_are_counted_by_column_and_kind(spark):
     quantities = ["2", "2.0", "0", "2.5", "-0.5", None, "nan", "tbd", "inf", "1e30"]
     rows = [staged_order(i, i, quantity=quantity) for i, quantity in enumerate(quantities)]
-    rows += [
-        staged_order(
-            20, 1, order_status="s" * 51, market="", ship_date_str="soon", delay_days="0.125"
-        )
-    ] * 2
+    flaws = {"order_status": "s" * 51, "ship_date_str": "soon", "delay_days": "0.125"}
+    rows += [staged_order(20, 1, market="", **flaws)] * 2
     assert sorted(map(tuple, conversion_losses(table(spark, "staged_orders", rows)).collect())) == [
         ("delay_days", "rounded", 1, "0.125"),
         ("order_status", "cut", 1, "s" * 51),
@@ -173,9 +169,8 @@ def test_load_quarantines_with_reasons_and_a_rerun_changes_nothing(spark, awkwar
     rejected = store.rejected_orders.read()
     expected = duckdb_result(awkward_dir, loading_sql.REJECTED_ROWS)
     assert_same_table(rejected.select(expected.schema.names), expected)
-    assert rejected.where(
-        "get_json_object(staged_row, '$.row_id') = string(row_id)"
-    ).count() == expected.num_rows
+    with_original = rejected.where("get_json_object(staged_row, '$.row_id') = string(row_id)")
+    assert with_original.count() == expected.num_rows
 
     assert load.load(store, *batches, LATER) == counts
     assert snapshot(store) == after_first_run
@@ -227,9 +222,8 @@ def test_a_stopped_load_resumes_with_the_unfinished_batches(
     assert_same_table(
         new_store().orders.read(), duckdb_result(awkward_dir, loading_sql.LOADED_ORDERS)
     )
-    assert new_store().rejected_orders.read().count() == duckdb_result(
-        awkward_dir, loading_sql.REJECTED_ROWS
-    ).num_rows
+    n_rejected = new_store().rejected_orders.read().count()
+    assert n_rejected == duckdb_result(awkward_dir, loading_sql.REJECTED_ROWS).num_rows
     n_applied = load.orders_with_load_record(new_store()).groupBy().sum("rows_applied").first()[0]
     assert n_applied == duckdb_result(awkward_dir, loading_sql.ACCEPTED_ROWS).num_rows
 
@@ -269,12 +263,10 @@ def test_merging_an_extract_keeps_ids_and_is_repeatable(spark, tmp_path):
         (8, "B", None, None),
         (9, "A", 2, DEFAULT_RUN_TIME),
     ]
-    assert [
-        (row["order_id"], row["supplier_id"]) for row in merged["orders"]
-    ] == [(1, 7), (2, 9), (4, 7), (5, 7)]
-    assert [
-        (row["order_id"], row["reason"]) for row in merged["rejected_orders"]
-    ] == [(3, "number_out_of_range")]
+    suppliers_of_orders = [(row["order_id"], row["supplier_id"]) for row in merged["orders"]]
+    assert suppliers_of_orders == [(1, 7), (2, 9), (4, 7), (5, 7)]
+    [rejected] = merged["rejected_orders"]
+    assert (rejected["order_id"], rejected["reason"]) == (3, "number_out_of_range")
     upkeep.merge_extract(store, lines, LATER)
     assert snapshot(store) == merged
 

@@ -76,9 +76,8 @@ def test_a_percentile_at_a_whole_position_is_exactly_that_value(spark):
 
 
 def test_percentiles_by_group(spark):
-    groups = {
-        name: values[:700].tolist() for name, values in DISTRIBUTIONS.items()
-    } | {"single": [3.0]}
+    groups = {name: values[:700].tolist() for name, values in DISTRIBUTIONS.items()}
+    groups["single"] = [3.0]
     pairs = [{"g": name, "x": x} for name, values in groups.items() for x in values]
     rows = spark.createDataFrame(pa.Table.from_pylist([*pairs, {"g": "no values"}, {"x": 1.0}]))
     assert rows_of(percentiles_by(rows, ["g"], "x", p5=0.05, p90=0.9), "g") == [
@@ -110,9 +109,7 @@ def test_ordered_groups_equal_plain_windows(skewed, either_size):
 
 def test_no_window_sees_a_large_group_whole(skewed, everything_is_large):
     groups = OrderedGroups.of(skewed, ["k"], ["position"])
-    largest = aggregate(
-        aggregate(groups._rows, ["k", "_slice"], n="count(*)"), n="max(n)"
-    ).first().n
+    largest = max(row.n for row in aggregate(groups._rows, ["k", "_slice"], n="count(*)").collect())
     assert largest < skewed.where("k = 0").count() / 2
 
 
@@ -136,9 +133,8 @@ def test_salted_join_spreads_identical_rows_over_tasks(spark, everything_is_larg
     session.conf.set("spark.sql.adaptive.enabled", False)
     copies = session.range(0, 800, 1, 16).selectExpr("id DIV 1000 AS k")
     joined = joins.salted_join(copies, session.range(3).selectExpr("id AS k", "id AS v"), ["k"])
-    per_task = aggregate(
-        derive(joined, task="spark_partition_id()"), ["task"], n="count(v)"
-    ).collect()
+    placed = derive(joined, task="spark_partition_id()")
+    per_task = aggregate(placed, ["task"], n="count(v)").collect()
     assert sum(row.n for row in per_task) == 800
     assert max(row.n for row in per_task) <= 400
 
@@ -146,9 +142,8 @@ def test_salted_join_spreads_identical_rows_over_tasks(spark, everything_is_larg
 def test_lookup_measures_text_and_broadcasts_only_within_the_limit(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     assert joins.Lookup.of(spark.range(10).selectExpr("id", "'x' AS text")).is_small
-    assert not joins.Lookup.of(
-        spark.range(10).selectExpr("id", "struct(repeat('x', 2000) AS t) AS s")
-    ).is_small
+    long_texts = spark.range(10).selectExpr("id", "struct(repeat('x', 2000) AS text) AS nested")
+    assert not joins.Lookup.of(long_texts).is_small
 
 
 @pytest.mark.parametrize("upsert", [keyed.upsert, keyed.sparse_upsert])
@@ -182,7 +177,5 @@ def test_key_check_finds_null_and_repeated_stored_orders(spark):
     found = primary_key_violations(
         *(table(spark, name, orders if name == "stored_orders" else []) for name in names)
     )
-    assert [
-        (row["key_value"], row["n_rows"], row["n_distinct_rows"])
-        for row in rows_of(found, "key_value")
-    ] == [(None, 1, 1), (1, 3, 2)]
+    counts = found.select("key_value", "n_rows", "n_distinct_rows").orderBy("key_value")
+    assert counts.collect() == [(None, 1, 1), (1, 3, 2)]

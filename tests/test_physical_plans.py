@@ -23,9 +23,8 @@ def test_scoring_reads_five_columns_and_does_not_shuffle(spark, small_dir, capsy
     plan = plan_of(detection.score_with_saved_forest(spark, small_dir), capsys)
     assert "Exchange" not in plan
     assert operators_of(plan).count("ArrowEvalPython") == 1
-    assert re.findall(
-        r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]
-    ) == ["order_id", *FEATURES]
+    read_schema = re.search(r"ReadSchema: struct<(.*)>", plan)[1]
+    assert re.findall(r"(\w+):", read_schema) == ["order_id", *FEATURES]
 
 
 def test_cleaning_pushes_its_filter_down_and_stays_in_the_jvm(spark, small_dir, capsys):

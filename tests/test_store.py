@@ -113,9 +113,8 @@ def test_staged_files_keep_every_character(spark, tmp_path):
     verbatim = staged.read_staged_verbatim(spark, str(tmp_path), "orders", rows.schema)
     assert sorted(verbatim.collect()) == sorted(rows.collect())
     as_loaded = staged.read_staged(spark, str(tmp_path), "orders", rows.schema)
-    assert [
-        row.b for row in sorted(as_loaded.select("id", "b").collect())
-    ] == [*texts[:-3], None, None, None]
+    loaded_texts = [row.b for row in sorted(as_loaded.select("id", "b").collect())]
+    assert loaded_texts == [*texts[:-3], None, None, None]
 
 
 def test_staged_files_must_be_finished_and_have_the_expected_header(spark, tmp_path):

@@ -157,19 +157,14 @@ def test_a_refitted_forest_gets_used_to_a_new_kind_of_order(spark, small_dir, tm
     # Ten lines are too few for a refit, and no wave is scored by a model that has seen it.
     stored = read_table(spark, small_dir, "stored_orders")
     n_stored, rows = stored.count(), rows_of(result, "line_id")
-    assert [
-        (row["model_no"], row["n_train"]) for row in rows
-    ] == [(1, n_stored)] * 810 + [(2, n_stored + 810)] * 100
+    models = [(row["model_no"], row["n_train"]) for row in rows]
+    assert models == [(1, n_stored)] * 810 + [(2, n_stored + 810)] * 100
     assert all(row["risk_level"] == tier(row["raw_score"] - row["score_offset"]) for row in rows)
     flagged = np.array([row["risk_level"] != "NORMAL" for row in rows])
     assert flagged[:810].mean() > 0.9 and flagged[810:].mean() < 0.1
 
-    known = stored.unionByName(
-        usable_lines(
-            table(spark, "order_lines", waves[0] + waves[1])
-        ).select("order_id", *FEATURES),
-        allowMissingColumns=True,
-    )
+    arrived = usable_lines(table(spark, "order_lines", waves[0] + waves[1]))
+    known = stored.select("order_id", *FEATURES).union(arrived.select("order_id", *FEATURES))
     forest = load_forest(fit_forest(known))
     expected = score_rows(usable_lines(table(spark, "order_lines", waves[2])), forest, "line_id")
     assert_same_table(result.where("model_no = 2").select("line_id", "raw_score"), expected)
