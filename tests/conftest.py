@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -9,6 +10,18 @@ from lanewatch.session import build_session
 from lanewatch.sources import exports, store
 from tests import tables
 
+# The tests are thousands of tiny jobs, whose time would go to the JVM's optimizing compiler, to
+# checksum files, and to the processes that Hadoop starts for every local file.
+TINY_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism="
+    + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN"),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution.streaming"
+    ".checkpointing.FileSystemBasedCheckpointFileManager",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,12 +29,10 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs are over before the JVM's optimizing compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | TINY_JOB_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
