@@ -20,7 +20,7 @@ from lanewatch.functions.numbers import mean_of_hundredths, percentage
 from lanewatch.functions.risk import CONTAMINATION
 from lanewatch.functions.sql import listed, literal
 from lanewatch.operators.cleaning import clean_lines, with_unknowns
-from lanewatch.operators.frames import aggregate, derive, project
+from lanewatch.operators.frames import aggregate, derive, project, spread_if_small
 from lanewatch.operators.joins import lookup
 from lanewatch.operators.percentiles import percentiles, percentiles_by
 from lanewatch.schemas import SUPPLIER_METRICS
@@ -91,6 +91,25 @@ def detect_supplier_months(
     return project(flag_lowest(scored, contamination), *scored.columns, "is_anomaly")
 
 
+def _with_own_quarter(orders: DataFrame) -> DataFrame:
+    dated = orders.where("order_date IS NOT NULL")
+    first_day = "unix_date(trunc(order_date, 'QUARTER'))"
+    return feature_matrix(dated, "order_id", f"{first_day} AS own_quarter")
+
+
+def _quarters_with_history(orders: DataFrame, min_earlier_orders: int) -> list[int]:
+    # At most four rows for each year of the calendar.
+    sizes = sorted(aggregate(_with_own_quarter(orders), ["own_quarter"], n="count(*)").collect())
+    n_earlier = accumulate((size.n for size in sizes), initial=0)
+    return [size.own_quarter for size, n in zip(sizes, n_earlier) if n >= min_earlier_orders]
+
+
+def _from_own_quarter_on(orders: DataFrame, quarters: list[int]) -> DataFrame:
+    """Each order once for each of ``quarters`` that it is tested in or helps to train for."""
+    each_quarter = f"explode(CAST(array({listed(map(str, quarters))}) AS ARRAY<INT>))"
+    return derive(_with_own_quarter(orders), quarter=each_quarter).where("own_quarter <= quarter")
+
+
 def backtest_by_quarter(
     orders: DataFrame,
     settings: ForestSettings = DEFAULT_SETTINGS,
@@ -101,32 +120,19 @@ def backtest_by_quarter(
     A quarter needs a full sample of orders before it. Since a cut-off is taken over all earlier
     orders, an order is scored once for each quarter after its own.
     """
-    dated = orders.where("order_date IS NOT NULL")
-    values = feature_matrix(
-        dated, "order_id", "unix_date(trunc(order_date, 'QUARTER')) AS own_quarter"
-    )
-    # At most four rows for each year of the calendar.
-    sizes = sorted(aggregate(values, ["own_quarter"], n_orders="count(*)").collect())
-    n_earlier = accumulate((size.n_orders for size in sizes), initial=0)
-    tested = [
-        str(size.own_quarter) for size, n in zip(sizes, n_earlier) if n >= settings.sample_size
-    ]
-
-    uses = derive(values, quarter=f"explode(CAST(array({listed(tested)}) AS ARRAY<INT>))")
-    forests = fit_forests(uses.where("own_quarter < quarter"), "quarter", settings=settings)
-    scored = score_by_group(uses.where("own_quarter <= quarter"), forests, "quarter")
-    scored = scratch_table(
-        project(
-            scored, "quarter", "raw_score", order_id="IF(own_quarter = quarter, order_id, NULL)"
-        )
-    )
-
-    offsets = percentiles_by(
-        scored.where("order_id IS NULL"), ["quarter"], "raw_score", score_offset=contamination
-    )
-    judged = with_tiers(
-        lookup(scored.where("order_id IS NOT NULL"), offsets, ["quarter"]), "score_offset"
-    )
+    quarters = _quarters_with_history(orders, settings.sample_size)
+    training = _from_own_quarter_on(orders, quarters).where("own_quarter < quarter")
+    forests = fit_forests(training, "quarter", settings=settings)
+
+    uses = _from_own_quarter_on(spread_if_small(orders, "order_id"), quarters)
+    scored = score_by_group(uses, forests, "quarter")
+    # Earlier orders only serve the cut-off, so their ids need not be written.
+    tested_id = "IF(own_quarter = quarter, order_id, NULL)"
+    scored = scratch_table(project(scored, "quarter", "raw_score", order_id=tested_id))
+    earlier, tested = scored.where("order_id IS NULL"), scored.where("order_id IS NOT NULL")
+
+    offsets = percentiles_by(earlier, ["quarter"], "raw_score", score_offset=contamination)
+    judged = with_tiers(lookup(tested, offsets, ["quarter"]), "score_offset")
     return project(
         judged,
         "order_id",
@@ -148,9 +154,8 @@ def seed_stability(
     per_seed = derive(orders, seed=f"explode(array({listed(map(literal, seeds))}))")
     forests = load_forests(fit_forests(per_seed, "seed", settings=settings, seed="seed"), "seed")
     scores = {f"score_{seed}": raw_score(forests[seed]) for seed in seeds}
-    scored = scratch_table(
-        orders.select("order_id", *(score.alias(name) for name, score in scores.items()))
-    )
+    scored = spread_if_small(orders, "order_id").withColumns(scores)
+    scored = scratch_table(project(scored, "order_id", *scores))
     offsets = percentiles(scored, list(scores), contamination)
     return project(
         scored,

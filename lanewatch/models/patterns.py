@@ -23,6 +23,7 @@ MAX_STEPS_ON_SAMPLE = 100
 # The clusters are final once at most this share of the rows is nearer to another cluster's mean.
 MAX_MISPLACED_SHARE = 0.005
 
+_ROUNDING_NOISE = 1e-20
 _COORDINATES = [f"z_{name}" for name in FEATURES]
 _POINT = f"array({listed(_COORDINATES)})"
 
@@ -93,7 +94,7 @@ def _fit_sample(
     return float(np.float32(weights @ distances_to(centres).min(axis=1))), centres
 
 
-def _squared_distances(centres: np.ndarray | list[list[float]]) -> str:
+def _squared_distances(centres: list[list[float]]) -> str:
     def to(centre: list[float]) -> str:
         return " + ".join(
             f"pow({name} - {literal(value)}, 2)" for name, value in zip(_COORDINATES, centre)
@@ -102,9 +103,7 @@ def _squared_distances(centres: np.ndarray | list[list[float]]) -> str:
     return f"array({listed(map(to, centres))})"
 
 
-def _assign(
-    points: DataFrame, centres: np.ndarray | list[list[float]], name: str = "cluster"
-) -> DataFrame:
+def _assign(points: DataFrame, centres: list[list[float]], name: str = "cluster") -> DataFrame:
     """Add the squared distances to the centres, and the position of the nearest as ``name``."""
     measured = derive(points, distances=_squared_distances(centres))
     return derive(measured, **{name: "int(array_position(distances, array_min(distances))) - 1"})
@@ -114,13 +113,15 @@ def _lloyd_step(
     points: DataFrame, before: list[list[float]], centres: list[list[float]]
 ) -> list[Row]:
     """The non-empty clusters around ``centres``, and how many rows each won since ``before``."""
+    # Clamped, so that rounding cannot move the mean of equal points away from them.
+    means = (f"least(greatest(avg({name}), min({name})), max({name}))" for name in _COORDINATES)
     clusters = aggregate(
         _assign(_assign(points, before, "cluster_before"), centres),
         ["cluster"],
         n_rows="count(*)",
-        n_won="count_if(distances[cluster] < distances[cluster_before])",
+        n_won=f"count_if(distances[cluster] < distances[cluster_before] - {_ROUNDING_NOISE})",
         first_id="min(result_id)",
-        mean=f"array({listed(f'avg({name})' for name in _COORDINATES)})",
+        mean=f"array({listed(means)})",
     )
     return sorted(clusters.collect())
 
@@ -129,6 +130,7 @@ def _converge(points: DataFrame, start: np.ndarray) -> tuple[list[list[float]],
     """Centres whose clusters are all non-empty and stable, and those clusters."""
     centres = start.tolist()
     clusters = _lloyd_step(points, centres, centres)
+    n_rows = sum(cluster.n_rows for cluster in clusters)
     while True:
         means = [cluster.mean for cluster in clusters]
         is_complete = len(means) == len(centres)
@@ -136,9 +138,7 @@ def _converge(points: DataFrame, start: np.ndarray) -> tuple[list[list[float]],
             farthest = f"max_by({_POINT}, struct(array_min(distances), result_id))"
             means.append(aggregate(_assign(points, means), point=farthest).first().point)
         following = _lloyd_step(points, centres, means)
-        n_misplaced = sum(cluster.n_won for cluster in following)
-        if is_complete and n_misplaced <= MAX_MISPLACED_SHARE * sum(
-            cluster.n_rows for cluster in clusters
-        ):
+        misplaced_share = sum(cluster.n_won for cluster in following) / n_rows
+        if is_complete and misplaced_share <= MAX_MISPLACED_SHARE:
             return centres, clusters
         centres, clusters = means, following

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructField
 
 from lanewatch.functions.sql import listed, struct
 
+# Spark gives a scan task at least this much of a file.
+MIN_SPLIT_BYTES = 4 << 20
+
 
 def _aliased(expressions: dict[str, str]) -> list[str]:
     return [f"{sql} AS {name}" for name, sql in expressions.items()]
@@ -70,3 +73,10 @@ def summary_rows(rows: DataFrame, summaries: Sequence[dict[str, str]]) -> DataFr
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark reckons with. It costs no job, but is too rough to broadcast by."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work, share out a table that is too small to be scanned by every core."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < n_cores * MIN_SPLIT_BYTES
+    return rows.repartition(n_cores, key) if is_small else rows

@@ -86,7 +86,7 @@ def split_untouched(target: DataFrame, changes: DataFrame, key: str) -> tuple[Da
             return keys.join_to(target, [key], "left_semi"), keys.join_to(
                 target, [key], "left_anti"
             )
-    return target, target.limit(0)
+    return target, target.where("false")
 
 
 def sparse_upsert(

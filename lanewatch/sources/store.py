@@ -155,7 +155,7 @@ class Table:
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
-        return one_row(self.spark, **nulls).limit(0)
+        return one_row(self.spark, **nulls).where("false")
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
