@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 PASSWORD_VARIABLE = "LANEWATCH_JDBC_PASSWORD"
 ROWS_SHOWN = 50
 
+# These end a command with a message instead of a stack trace.
+_USER_ERRORS = (MissingInputError, MissingColumnsError, FileExistsError, DatabaseUnavailableError)
+
 # Each report on a store, and the tables that it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
     "anomalies": (anomalies.anomaly_detail, ("anomaly_results", "orders", "suppliers")),
@@ -200,7 +203,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope():
             args.action(spark or build_session(args.master, dict(args.conf)), args)
-    except (MissingInputError, MissingColumnsError, DatabaseUnavailableError) as error:
+    except _USER_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

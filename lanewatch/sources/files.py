@@ -45,6 +45,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return bool(matching_paths(spark, f"{as_pattern(folder)}/{SUCCESS_MARKER}"))
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves the success marker, also on clusters that have turned it off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare a folder finished that was written without the marker."""
+    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system.create(marker).close()
+
+
+def writer_of(rows: DataFrame, with_marker: bool = True) -> DataFrameWriter:
+    """A writer that leaves the success marker or not, whatever the cluster's default is."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", with_marker)

@@ -4,6 +4,7 @@ A staging folder has a subfolder of part files for each table. Every part is UTF
 mark and a header, so that a spreadsheet opens it correctly.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,24 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A CSV file that may hold line breaks is read by a single task, so parts are kept moderate.
 MAX_ROWS_PER_FILE = 500_000
 
+# What a write leaves in its folder, be it finished or stopped, checksum files included.
+_OWN_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
-def write_staged(rows: DataFrame, staging_dir: str, table: str) -> None:
-    """Overwrite one table of a staging folder. Null is an empty field, and empty text is ""."""
+
+def _refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    for path in files.matching_paths(spark, f"{files.as_pattern(folder)}/*"):
+        if not _OWN_FILE.fullmatch(path.rpartition("/")[2]):
+            raise FileExistsError(f"Will not overwrite {folder}: {path} is no staged file")
+
+
+def write_staged(rows: DataFrame, staging_dir: str, table: str, finished: bool = True) -> None:
+    """Overwrite one table of a staging folder. Null is an empty field, empty text a quoted one."""
+    folder = f"{staging_dir}/{table}"
+    _refuse_foreign_files(rows.sparkSession, folder)
     first_column = rows.columns[0]
-    marked = rows.withColumnRenamed(first_column, BYTE_ORDER_MARK + first_column)
-    files.marked_writer(marked).option("maxRecordsPerFile", MAX_ROWS_PER_FILE).csv(
-        f"{staging_dir}/{table}",
+    with_bom = rows.withColumnRenamed(first_column, BYTE_ORDER_MARK + first_column)
+    files.writer_of(with_bom, finished).option("maxRecordsPerFile", MAX_ROWS_PER_FILE).csv(
+        folder,
         mode="overwrite",
         header=True,
         escape='"',
@@ -39,6 +51,17 @@ def write_staged(rows: DataFrame, staging_dir: str, table: str) -> None:
     )
 
 
+def write_batch(suppliers: DataFrame, orders: DataFrame, staging_dir: str) -> None:
+    """Overwrite both tables of a staging folder.
+
+    Supplier ids mean something only within one extract. So the suppliers count as finished only
+    once the orders are, and a stop never leaves two tables that look fine but do not match.
+    """
+    write_staged(suppliers, staging_dir, SUPPLIERS, finished=False)
+    write_staged(orders, staging_dir, ORDERS)
+    files.mark_finished(orders.sparkSession, f"{staging_dir}/{SUPPLIERS}")
+
+
 def read_staged_verbatim(
     spark: SparkSession, staging_dir: str, table: str, schema: StructType
 ) -> DataFrame:

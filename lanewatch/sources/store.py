@@ -148,7 +148,7 @@ class Table:
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
         folder = f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}"
         counted, result = observed(rows, n_rows="count(*)")
-        files.marked_writer(counted).parquet(folder)
+        files.writer_of(counted).parquet(folder)
         n_rows = result()["n_rows"]
         log.info("Wrote %s rows to %s", f"{n_rows:,}", folder)
         return n_rows

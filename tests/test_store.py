@@ -128,6 +128,31 @@ def test_staged_files_must_be_finished_and_have_the_expected_header(spark, tmp_p
         staged.read_staged(spark, str(tmp_path), "orders", schema).collect()
 
 
+def test_a_stop_between_the_two_staged_tables_leaves_no_mixed_batch(spark, tmp_path, monkeypatch):
+    def stop_before_orders(rows, staging_dir, table, **options):
+        if table == staged.ORDERS:
+            raise InterruptedError
+        write_staged(rows, staging_dir, table, **options)
+
+    staged.write_batch(spark.range(1), spark.range(1), str(tmp_path))
+    staged.read_batch(spark, str(tmp_path))
+    write_staged = staged.write_staged
+    monkeypatch.setattr(staged, "write_staged", stop_before_orders)
+    with pytest.raises(InterruptedError):
+        staged.write_batch(spark.range(2), spark.range(2), str(tmp_path))
+    with pytest.raises(MissingInputError):
+        staged.read_batch(spark, str(tmp_path))
+
+
+def test_staging_never_overwrites_files_that_it_did_not_write(spark, tmp_path):
+    precious = tmp_path / "orders" / "ledger.csv"
+    precious.parent.mkdir()
+    precious.touch()
+    with pytest.raises(FileExistsError, match="ledger.csv"):
+        staged.write_staged(spark.range(1), str(tmp_path), "orders")
+    assert precious.exists()
+
+
 def test_scratch_tables_go_when_their_own_scope_ends(spark):
     def folder_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path).parent
