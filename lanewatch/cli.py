@@ -57,12 +57,15 @@ def _run_stages(spark: SparkSession, args: argparse.Namespace) -> None:
         args.stages,
         settings,
         args.contamination,
+        args.rewrite,
     )
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = accepted_lines(spark, args.input_dir, staging_in(args.work_dir))
-    upkeep.merge_extract(store_in(spark, args.work_dir), lines, args.run_time, RECORD_ORDER)
+    upkeep.merge_extract(
+        store_in(spark, args.work_dir), lines, args.run_time, RECORD_ORDER, args.rewrite
+    )
 
 
 def _loaded_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -133,6 +136,12 @@ def _parser() -> argparse.ArgumentParser:
         default=dt.datetime.now().replace(microsecond=0),
         help="time stamp of new rows; by default now",
     )
+    parser.add_argument(
+        "--append",
+        dest="rewrite",
+        action="store_false",
+        help="write only the loaded orders, not a new copy of the order table",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(

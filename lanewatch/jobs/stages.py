@@ -34,6 +34,7 @@ def run_stages(
     stages: Collection[str] = STAGES,
     settings: ForestSettings = DEFAULT_SETTINGS,
     contamination: float = CONTAMINATION,
+    rewrite: bool = True,
 ) -> Store:
     """Run ``stages`` in their natural order, and return the store in ``work_dir``.
 
@@ -52,7 +53,7 @@ def run_stages(
         else:
             preprocess_files(spark, extract, staging_dir)
     if "load" in stages:
-        load_files(store, staging_dir, run_time)
+        load_files(store, staging_dir, run_time, rewrite)
     if "detect" in stages:
         detect(store, run_time, settings, contamination)
     return store

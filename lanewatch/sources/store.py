@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from lanewatch.functions.sql import literal
-from lanewatch.operators.frames import cast_to, estimated_bytes, one_row, project, union_all
+from lanewatch.operators.frames import cast_to, derive, estimated_bytes, one_row, project, union_all
 from lanewatch.operators.keyed import sparse_upsert
 from lanewatch.schemas import (
     ANOMALY_RESULT,
@@ -47,6 +47,10 @@ class _Write(NamedTuple):
     path: str
 
 
+def _number_after(writes: list[_Write]) -> int:
+    return writes[-1].number + 1 if writes else 1
+
+
 def _split_at_snapshot(writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
     """The latest snapshot, if there is one, and the increments that are pending after it."""
     end = max((i + 1 for i, write in enumerate(writes) if write.label == _SNAPSHOT), default=0)
@@ -109,6 +113,10 @@ class Table:
         if _split_at_snapshot(self._writes())[1]:
             self.replace(self.read())
 
+    def next_write_no(self) -> int:
+        """The number that the next write gets. Numbers only rise."""
+        return _number_after(self._writes())
+
     def labels(self) -> set[str]:
         """The labels of all finished increments, also of those that are folded in."""
         return {write.label for write in self._writes()} - {_SNAPSHOT}
@@ -144,9 +152,8 @@ class Table:
     def _write(self, rows: DataFrame, label: str, earlier: list[_Write]) -> int:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
-        number = earlier[-1].number + 1 if earlier else 1
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
-        folder = f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{_number_after(earlier):08d}.{label}.{uuid.uuid4().hex[:8]}"
         counted, result = observed(rows, n_rows="count(*)")
         files.writer_of(counted).parquet(folder)
         n_rows = result()["n_rows"]
@@ -172,7 +179,7 @@ def rejected_orders_table(spark: SparkSession, folder: str) -> Table:
 
 
 def _apply_staged_rows(orders: DataFrame, staged: DataFrame) -> DataFrame:
-    return sparse_upsert(orders, staged, "order_id", DELIVERY_STATE, LOAD_ORDER)
+    return sparse_upsert(orders, staged, "order_id", DELIVERY_STATE, ["write_no", *LOAD_ORDER])
 
 
 class Store:
@@ -199,7 +206,7 @@ class Store:
             ORDER,
             orders,
             merge=_apply_staged_rows,
-            increment_schema=schema_of(LOAD_POSITION, ORDER),
+            increment_schema=schema_of(LOAD_POSITION, ORDER, write_no=LongType()),
         )
         self.anomaly_results = Table(
             spark, f"{path}/anomaly_results", ANOMALY_RESULT, anomaly_results
@@ -223,6 +230,10 @@ class Store:
         for table in self.tables.values():
             table.create_if_absent()
 
+    def append_orders(self, changes: DataFrame, label: str | None = None) -> None:
+        """Upsert converted rows without rewriting the orders: reads apply them, load after load."""
+        self.orders.append(derive(changes, write_no=literal(self.orders.next_write_no())), label)
+
     def require_orders(self) -> None:
         """Fail if nothing has been loaded yet."""
         if not self.orders.exists():

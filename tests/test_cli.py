@@ -55,7 +55,7 @@ def test_stages_one_by_one_and_then_a_second_delivery(spark, export_dirs, tmp_pa
     lanes = store.suppliers.read().select("supplier_id", "market", "order_region", "shipping_mode")
     n_orders = store.orders.read().count()
 
-    assert cli.main(["merge", export_dirs[1], work], spark) == 0
+    assert cli.main(["--append", "merge", export_dirs[1], work], spark) == 0
     assert cli.main(["refresh", work], spark) == 0
     with caplog.at_level(logging.INFO):
         assert cli.main(["detect", work, "--trees", "20", "--contamination", "0.1"], spark) == 0

@@ -176,6 +176,22 @@ def test_load_quarantines_with_reasons_and_a_rerun_changes_nothing(spark, awkwar
     assert snapshot(store) == after_first_run
 
 
+def test_appended_loads_give_the_same_store_as_rewriting_ones(spark, awkward_dir, tmp_path):
+    suppliers, orders, lines = read_tables(
+        spark, awkward_dir, "staged_suppliers", "staged_orders", "order_lines"
+    )
+    outcomes = []
+    for rewrite in (True, False):
+        store = open_store(spark, awkward_dir, f"{tmp_path}/{rewrite}", "suppliers", "orders")
+        # The later load has the smaller batch ids, and must still win.
+        load.load(store, suppliers, orders.where("batch_id > 2"), DEFAULT_RUN_TIME, rewrite)
+        upkeep.merge_extract(store, lines, LATER, rewrite=rewrite)
+        counts = load.load(store, suppliers, orders.where("batch_id <= 2"), LATER, rewrite)
+        outcomes.append((counts, snapshot(store)))
+    assert outcomes[0] == outcomes[1]
+    assert not list(tmp_path.glob("False/orders/*.snapshot.*"))
+
+
 def test_load_writes_nothing_if_an_input_is_missing_or_incomplete(spark, small_dir, tmp_path):
     store = Store(spark, f"{tmp_path}/store")
     suppliers, orders = read_tables(spark, small_dir, "staged_suppliers", "staged_orders")
