@@ -1,5 +1,7 @@
 """Intermediate results that outlive an executor, kept in the cluster's shared folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,13 +17,23 @@ from lanewatch.sources.files import as_pattern, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The JVM does not compile a method of over 8000 bytes. Converting twenty columns generates one,
-# which runs three times slower unless Spark is told to split it.
-_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
+_WHILE_WRITING = {
+    # The JVM does not compile a method of over 8000 bytes. Converting twenty columns generates
+    # one, which runs three times slower unless Spark is told to split it.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+    # Nothing reads the shuffle files behind a written table, so they need not fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+}
 
 _scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
+def _folder_of_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="lanewatch-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -30,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not configured and not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lanewatch-"))
+    context.setCheckpointDir(configured or _folder_of_this_process())
     return context.getCheckpointDir()
 
 
@@ -58,18 +70,26 @@ def checkpoint_and_measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame,
     return checkpoint(watched), results()
 
 
-def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def scratch_table(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into Parquet. Suits large tables that are read again by column."""
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    with tuned(spark, _COMPILABLE_METHODS):
-        rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    with tuned(spark, _WHILE_WRITING):
+        rows.write.parquet(folder, "errorifexists", partition_by, compression)
     if cleanup := _scratch_cleanup.get():
         file_system, just_written = locate(spark, folder)
         cleanup.callback(file_system.delete, just_written, True)
     return spark.read.schema(rows.schema).parquet(as_pattern(folder))
 
 
+def scratch_table_and_measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` to a scratch table and take SQL aggregates of them in the same pass."""
+    watched, results = observed(rows, **metrics)
+    return scratch_table(watched), results()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made in a block, or in a job that it decorates, at its end."""
