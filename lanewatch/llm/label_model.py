@@ -19,6 +19,10 @@ UNKNOWN = -1
 _PRIOR_RATES = np.array([0.002, 0.3])
 _PRIOR_WEIGHT = 2.0
 
+# All rows without a label together weigh at most this much of those with one. Otherwise, in a large
+# corpus, the hidden label would drift to whatever best explains which voters fire together.
+_MAX_UNKNOWN_WEIGHT = 0.5
+
 _MAX_STEPS = 200
 
 
@@ -64,14 +68,17 @@ class LabelModel:
         """Learn from distinct rows of votes, each with its label or ``UNKNOWN`` and its count."""
         is_known = labels != UNKNOWN
         posterior = np.where(is_known, labels, 1 - 0.6 ** votes.sum(axis=1))
-        # Known labels of both kinds make a better start than counting the votes.
-        trusted = counts * is_known if {0, 1} <= set(labels) else counts
-        for _ in range(_MAX_STEPS):
-            model = cls._most_likely(votes, np.stack([1 - posterior, posterior]) * trusted)
+        at_first = weights = counts.astype(float)
+        if {0, 1} <= set(labels):
+            at_first = weights * is_known
+            allowed = _MAX_UNKNOWN_WEIGHT * at_first.sum() / max(weights[~is_known].sum(), 1)
+            weights = np.where(is_known, weights, weights * min(allowed, 1))
+        for step in range(_MAX_STEPS):
+            by_label = np.stack([1 - posterior, posterior]) * (weights if step else at_first)
+            model = cls._most_likely(votes, by_label)
             previous, posterior = posterior, np.where(is_known, labels, model.posterior(votes))
-            if trusted is counts and np.abs(posterior - previous).max(initial=0) < 1e-6:
+            if step and np.abs(posterior - previous).max(initial=0) < 1e-6:
                 break
-            trusted = counts
         return model
 
     @classmethod

@@ -39,8 +39,9 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 TERM_KINDS = ("words", *(f"stems_{size}" for size in STEM_BYTES))
 
 # A mined term stands in at least so many toxic documents, and in few others.
-MIN_TOXIC_DOCUMENTS = 3
+MIN_TOXIC_DOCUMENTS = 2
 MIN_PRECISION = 0.85
+MIN_GAIN = 1.5
 MAX_MINED_TERMS = 20_000
 
 # A document's votes are the bits of one number, and the label model sees each distinct number.
@@ -95,18 +96,18 @@ def _telling_terms(labelled: DataFrame) -> pa.Table:
 
 
 def _cover(places: np.ndarray, holders: np.ndarray, n_clean: np.ndarray) -> list[int]:
-    """Pick terms greedily by the toxic documents that no earlier pick explains.
+    """Pick terms greedily by their toxic documents, which count half as much after each pick.
 
     This passes over the ordinary words of a toxic document that happens to have many copies.
     """
-    picks = []
+    picks, worth, cost = [], np.ones(holders.max(initial=0) + 1), n_clean.astype(float)
     while len(places):
-        gains = np.bincount(places, minlength=len(n_clean)) - n_clean
-        if gains.max() < MIN_TOXIC_DOCUMENTS - 1:
+        gains = np.bincount(places, worth[holders], len(cost)) - cost
+        if gains.max() < MIN_GAIN:
             break
         picks.append(int(gains.argmax()))
-        is_open = ~np.isin(holders, holders[places == picks[-1]])
-        places, holders = places[is_open], holders[is_open]
+        cost[picks[-1]] = np.inf
+        worth[holders[places == picks[-1]]] /= 2
     return picks
 
 
