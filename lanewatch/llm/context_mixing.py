@@ -42,15 +42,17 @@ END_MARK = 0xFF
 MAX_TABLE_BITS = 20
 
 BYTES_PER_STEP = 128
-SMOOTHING = 0.2
+SMOOTHING = 0.05
 LOG_ODDS_UNIT = 1 / 12
 CONFIDENT_LOG_ODDS = 2.0
-FIRST_WEIGHTS = (0.08, 0.12, 0.2, 0.3, 0.4)
-MIXER_RATE = 0.07
+FIRST_WEIGHTS = (0.15, 0.15, 0.2, 0.25, 0.3)
+MIXER_RATE = 0.08
 REFINER_RATE = 0.03
 GRADIENT_FLOOR = 30.0
 
+# Texts of like length are read side by side, and a large slice has enough of every length.
 _TEXTS_AT_ONCE = 32
+_BYTES_PER_SLICE = 12 << 20
 _BYTES_COUNTED_AT_ONCE = 1 << 14
 _CELLS_PER_PART = 1 << 13
 
@@ -235,7 +237,9 @@ class ContextMixer:
         """
         table, table_bits = self._table, self.table_bits
         bits = from_text(
-            "double", lambda texts: pa.array(_total_bits(texts, table.value, table_bits))
+            "double",
+            lambda texts: pa.array(_total_bits(texts, table.value, table_bits)),
+            _BYTES_PER_SLICE,
         )
         sized = derive(
             docs.withColumn("bits", bits), n_bytes="coalesce(octet_length(text), 0) + 1L"

@@ -61,12 +61,14 @@ def map_texts(
     return map_tasks(rows, schema, lambda batches: map(kernel, slices(batches)))
 
 
-def from_text(kind: str, kernel: Callable[[pa.Array], pa.Array]) -> Column:
+def from_text(
+    kind: str, kernel: Callable[[pa.Array], pa.Array], max_bytes: int = BYTES_PER_SLICE
+) -> Column:
     """A column computed from the text column alone. All other columns stay in the JVM."""
 
     @F.arrow_udf(kind)
     def compute(texts: pa.Array) -> pa.Array:
-        parts = _slice_ranges(texts, BYTES_PER_SLICE)
+        parts = _slice_ranges(texts, max_bytes)
         return pa.concat_arrays([kernel(texts[start:end]) for start, end in parts])
 
     # Keeps the optimizer from copying the call into a filter, which would run it twice.
