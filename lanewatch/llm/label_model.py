@@ -10,13 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lanewatch.llm.arrays import sigmoid
-
 UNKNOWN = -1
 
 # The belief before any data, and how many documents it is worth: a voter fires on few clean
 # documents and on a fair share of the others.
-_PRIOR_RATES = np.array([0.002, 0.3])
+_PRIOR_RATES = np.array([0.002, 0.1])
 _PRIOR_WEIGHT = 2.0
 
 # All rows without a label together weigh at most this much of those with one. Otherwise, in a large
@@ -33,22 +31,19 @@ def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts.reshape(2, votes.shape[1], 2, votes.shape[1], 2).transpose(0, 1, 3, 2, 4)
 
 
-def _dependencies(counts: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the forest of greatest conditional mutual information.
-
-    A voter is its own parent if no link is worth its parameters by the Bayesian criterion.
-    """
+def _dependencies(counts: np.ndarray, max_links: int) -> np.ndarray:
+    """Each voter's parent, or itself, in the forest of greatest conditional mutual information."""
     counts = counts + 1e-9
     apart = counts.sum(4, keepdims=True) * counts.sum(3, keepdims=True)
     gains = (counts * np.log(counts * counts.sum((3, 4), keepdims=True) / apart)).sum((0, 3, 4))
-    parents = np.arange(len(gains))
-    best = np.full(len(gains), np.log(counts[:, 0, 0].sum() + 2))
-    is_open = np.ones(len(gains), bool)
+    parents, best, is_open = np.arange(len(gains)), np.ones(len(gains)), np.ones(len(gains), bool)
     while is_open.any():
         voter = np.argmax(np.where(is_open, best, -np.inf))
         is_open[voter] = False
         is_closer = is_open & (gains[voter] > best)
         parents[is_closer], best[is_closer] = voter, gains[voter, is_closer]
+    weakest = np.argsort(-best, kind="stable")[max_links:]
+    parents[weakest] = weakest
     return parents
 
 
@@ -65,26 +60,40 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Learn from distinct rows of votes, each with its label or ``UNKNOWN`` and its count."""
-        is_known = labels != UNKNOWN
-        posterior = np.where(is_known, labels, 1 - 0.6 ** votes.sum(axis=1))
-        at_first = weights = counts.astype(float)
+        """Learn from distinct rows of votes, each with its label or ``UNKNOWN`` and its count.
+
+        Links can stand in for the hidden label itself. So trees with ever more links are fitted,
+        and the best by the extended Bayesian information criterion wins.
+        """
+        is_known, weights = labels != UNKNOWN, counts.astype(float)
+        guess = np.where(is_known, labels, 1 - 0.6 ** votes.sum(axis=1))
+        start = np.stack([1 - guess, guess]) * weights
         if {0, 1} <= set(labels):
-            at_first = weights * is_known
-            allowed = _MAX_UNKNOWN_WEIGHT * at_first.sum() / max(weights[~is_known].sum(), 1)
+            start = start * is_known
+            allowed = _MAX_UNKNOWN_WEIGHT * start.sum() / max(weights[~is_known].sum(), 1)
             weights = np.where(is_known, weights, weights * min(allowed, 1))
-        for step in range(_MAX_STEPS):
-            by_label = np.stack([1 - posterior, posterior]) * (weights if step else at_first)
-            model = cls._most_likely(votes, by_label)
-            previous, posterior = posterior, np.where(is_known, labels, model.posterior(votes))
-            if step and np.abs(posterior - previous).max(initial=0) < 1e-6:
+
+        is_possible, fits = np.stack([labels != 1, labels != 0]), []
+        price_of_link = np.log(weights.sum() + 2) + 2 * np.log(votes.shape[1])
+        for max_links in range(votes.shape[1]):
+            by_label, likelihood = start, -np.inf
+            for _ in range(_MAX_STEPS):
+                model = cls._most_likely(votes, by_label, max_links)
+                joint = model._joint(votes) * is_possible
+                by_label = joint / joint.sum(axis=0) * weights
+                previous, likelihood = likelihood, weights @ np.log(joint.sum(axis=0))
+                if abs(likelihood - previous) < 1e-3:
+                    break
+            n_links = np.count_nonzero(model.parents != np.arange(votes.shape[1]))
+            fits.append((likelihood - n_links * price_of_link, model))
+            if n_links < max_links:
                 break
-        return model
+        return max(fits, key=lambda fit: fit[0])[1]
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
+    def _most_likely(cls, votes: np.ndarray, weights: np.ndarray, max_links: int) -> "LabelModel":
         pairs, voters = _pair_counts(votes, weights), np.arange(votes.shape[1])
-        parents = _dependencies(pairs)
+        parents = _dependencies(pairs, max_links)
         n_fired, totals = weights @ votes, weights.sum(axis=1)
         prior = _PRIOR_WEIGHT * _PRIOR_RATES[:, None]
         overall = ((n_fired + prior) / (totals[:, None] + _PRIOR_WEIGHT))[..., None]
@@ -99,6 +108,11 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
+        joint = self._joint(votes)
+        return joint[1] / joint.sum(axis=0)
+
+    def _joint(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each label together with each row of votes."""
         fires = self.rates[:, np.arange(len(self.parents)), votes[:, self.parents].astype(int)]
-        clean, marked = np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
-        return sigmoid(marked - clean + np.log(self.prevalence / (1 - self.prevalence)))
+        priors = [[1 - self.prevalence], [self.prevalence]]
+        return np.where(votes, fires, 1 - fires).prod(axis=2) * priors

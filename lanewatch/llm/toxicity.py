@@ -78,8 +78,8 @@ class ToxicityClassifier:
 def _from_examples(
     voters: Voters, label_model: LabelModel, examples: pa.Table
 ) -> ToxicityClassifier:
-    # One made-up example per voter, and one without votes, give rare voters their due weight.
-    lone_votes = np.append(1 << np.arange(len(voters.names)), 0)
+    # Two more examples per voter, its vote alone and no vote, give rare voters their due weight.
+    lone_votes = np.outer([1, 0], 1 << np.arange(len(voters.names))).ravel()
     fired = voters.unpack(np.concatenate([examples["votes"].to_numpy(), lone_votes]))
     labels = np.concatenate([examples["label"].to_numpy(), np.full(len(lone_votes), UNKNOWN)])
     targets = np.where(labels == UNKNOWN, label_model.posterior(fired), labels)
