@@ -1,24 +1,21 @@
 """Kinds of abnormal order, by k-means on the standardized features of the flagged ones.
 
 MLlib's k-means seeds itself partition by partition, so its clusters change with the file layout.
-Here the starting centres come from a small sample that is drawn by hash and favours far-out points
-(Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018).
-Lloyd's iterations then run over all rows, one aggregate each, and rarely need more than a few.
+Here k-means++ draws its centres by hash. Several starts are seeded, refined and compared on all
+rows, and they share one aggregate per step, so that only their centres ever leave the cluster.
 """
 
-import numpy as np
+import json
+from itertools import groupby
+
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from lanewatch.forest.features import feature_matrix, standardize
-from lanewatch.forest.trees import as_matrix
-from lanewatch.functions.sql import listed, literal
+from lanewatch.functions.sql import listed
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.schemas import FEATURES
 
-SAMPLE_SIZE = 2000
 N_STARTS = 10
-MAX_STEPS_ON_SAMPLE = 100
 
 # The clusters are final once at most this share of the rows is nearer to another cluster's mean.
 MAX_MISPLACED_SHARE = 0.005
@@ -27,6 +24,8 @@ _ROUNDING_NOISE = 1e-20
 _COORDINATES = [f"z_{name}" for name in FEATURES]
 _POINT = f"array({listed(_COORDINATES)})"
 
+Centres = list[list[float]]
+
 
 def cluster_patterns(results: DataFrame, n_clusters: int = 5, seed: int = 42) -> DataFrame:
     """Each result's cluster, numbered from 1 by falling size, and its distance from the mean.
@@ -34,111 +33,99 @@ def cluster_patterns(results: DataFrame, n_clusters: int = 5, seed: int = 42) ->
     There are ``n_clusters`` non-empty clusters, or one per distinct point if those are fewer.
     """
     points = standardize(feature_matrix(results, "result_id"))
-    sample, weights = _weighted_sample(points, seed)
-    if not len(sample):
+    starts = _draw_centres(points, {start: [] for start in range(N_STARTS)}, n_clusters, seed)
+    if not starts[0]:
         return project(points, "result_id", cluster_no="int(NULL)", centre_distance="double(NULL)")
-    rng = np.random.default_rng(seed)
-    starts = [
-        _fit_sample(sample, weights, min(n_clusters, len(sample)), rng) for _ in range(N_STARTS)
-    ]
-    centres, clusters = _converge(points, min(starts, key=lambda start: start[0])[1])
+    # Costs are rounded, so that equally good starts tie and the first of them wins.
+    centres, clusters = min(
+        _converge(points, starts, seed), key=lambda run: float(f"{sum(c.cost for c in run[1]):.6g}")
+    )
 
     by_size = sorted(clusters, key=lambda cluster: (-cluster.n_rows, cluster.first_id))
     numbers = listed(str(by_size.index(cluster) + 1) for cluster in clusters)
+    measured = _with_runs(points, {0: centres}, {0: [cluster.mean for cluster in clusters]})
     return project(
-        _assign(points, centres),
+        measured,
         "result_id",
-        cluster_no=f"array({numbers})[cluster]",
-        centre_distance=f"sqrt({_squared_distances([c.mean for c in clusters])}[cluster])",
+        cluster_no=f"array({numbers})[{_nearest('distances')}]",
+        centre_distance=f"sqrt(other_distances[{_nearest('distances')}])",
     )
 
 
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to SAMPLE_SIZE distinct points by priority sampling, and the rows that each stands for."""
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, {listed(FEATURES)}), 11) + 1) / pow(2, 53)"
-    squared_norm = " + ".join(f"{name} * {name}" for name in _COORDINATES)
-    distinct = aggregate(points, _COORDINATES, n_rows="count(*)", draw=f"min({uniform})")
-    distinct = derive(distinct, importance=f"n_rows * (1 + ({squared_norm}) / {len(_COORDINATES)})")
-    ranked = derive(distinct, priority="importance / draw").orderBy(F.desc("priority"))
-    top = ranked.limit(SAMPLE_SIZE + 1).toArrow()
+def _nearest(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances}))) - 1"
 
-    threshold = top["priority"][SAMPLE_SIZE].as_py() if top.num_rows > SAMPLE_SIZE else 0.0
-    top = top.slice(0, SAMPLE_SIZE)
-    weights = top["n_rows"].to_numpy() * np.maximum(1, threshold / top["importance"].to_numpy())
-    return as_matrix([top[name] for name in _COORDINATES]), weights
 
+def _with_runs(
+    points: DataFrame, centres: dict[int, Centres], others: dict[int, Centres]
+) -> DataFrame:
+    """Each point once per start, with its squared distances to two sets of that start's centres."""
+    runs = [{"start": n, "centres": centres[n], "others": others.get(n)} for n in centres]
+    kind = "array<struct<start: int, centres: array<array<double>>, others: array<array<double>>>>"
+    squared = " + ".join(f"pow({name} - it[{i}], 2)" for i, name in enumerate(_COORDINATES))
+    return derive(
+        points.selectExpr("*", f"inline(from_json('{json.dumps(runs)}', '{kind}'))"),
+        distances=f"transform(centres, it -> {squared})",
+        other_distances=f"transform(others, it -> {squared})",
+    )
 
-def _fit_sample(
-    sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ run on the sample: its cost and its centres."""
-
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return np.column_stack([((sample - centre) ** 2).sum(axis=1) for centre in centres])
 
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(rng.choice(len(sample), p=odds / odds.sum()))
-        odds = weights * distances_to(sample[chosen]).min(axis=1)
+def _draw_centres(
+    points: DataFrame, starts: dict[int, Centres], n_centres: int, seed: int
+) -> dict[int, Centres]:
+    """Fill up each start by k-means++, for as long as some point is no centre yet.
 
-    centres, labels = sample[chosen], None
-    for _ in range(MAX_STEPS_ON_SAMPLE):
-        previous, labels = labels, distances_to(centres).argmin(axis=1)
-        if np.array_equal(previous, labels):
+    The row with the shortest random waiting time wins, and waits less the farther out it lies.
+    """
+    starts = dict(starts)
+    while short := {start: some for start, some in starts.items() if len(some) < n_centres}:
+        bits = f"shiftrightunsigned(xxhash64({seed}, start, size(centres), result_id), 11)"
+        waiting_time = f"-ln(({bits} + 1) / pow(2, 53)) / odds"
+        weighted = derive(_with_runs(points, short, {}), odds="coalesce(array_min(distances), 1)")
+        winners = aggregate(
+            weighted.where("odds > 0"), ["start"], point=f"min_by({_POINT}, {waiting_time})"
+        ).collect()
+        if not winners:
             break
-        for label in np.unique(labels):
-            centres[label] = np.average(
-                sample[labels == label], axis=0, weights=weights[labels == label]
-            )
-    # Rounded, so that equally good runs tie and the first of them wins.
-    return float(np.float32(weights @ distances_to(centres).min(axis=1))), centres
-
-
-def _squared_distances(centres: list[list[float]]) -> str:
-    def to(centre: list[float]) -> str:
-        return " + ".join(
-            f"pow({name} - {literal(value)}, 2)" for name, value in zip(_COORDINATES, centre)
-        )
-
-    return f"array({listed(map(to, centres))})"
-
-
-def _assign(points: DataFrame, centres: list[list[float]], name: str = "cluster") -> DataFrame:
-    """Add the squared distances to the centres, and the position of the nearest as ``name``."""
-    measured = derive(points, distances=_squared_distances(centres))
-    return derive(measured, **{name: "int(array_position(distances, array_min(distances))) - 1"})
+        starts |= {row.start: [*starts[row.start], row.point] for row in winners}
+    return starts
 
 
 def _lloyd_step(
-    points: DataFrame, before: list[list[float]], centres: list[list[float]]
-) -> list[Row]:
-    """The non-empty clusters around ``centres``, and how many rows each won since ``before``."""
+    points: DataFrame, before: dict[int, Centres], centres: dict[int, Centres]
+) -> dict[int, list[Row]]:
+    """Each start's non-empty clusters, and how many rows each has won since ``before``."""
     # Clamped, so that rounding cannot move the mean of equal points away from them.
     means = (f"least(greatest(avg({name}), min({name})), max({name}))" for name in _COORDINATES)
+    old_distance = f"distances[{_nearest('other_distances')}]"
     clusters = aggregate(
-        _assign(_assign(points, before, "cluster_before"), centres),
-        ["cluster"],
+        derive(_with_runs(points, centres, before), cluster=_nearest("distances")),
+        ["start", "cluster"],
         n_rows="count(*)",
-        n_won=f"count_if(distances[cluster] < distances[cluster_before] - {_ROUNDING_NOISE})",
+        n_won=f"count_if(distances[cluster] < {old_distance} - {_ROUNDING_NOISE})",
         first_id="min(result_id)",
         mean=f"array({listed(means)})",
+        cost=f"count(*) * ({' + '.join(f'var_pop({name})' for name in _COORDINATES)})",
     )
-    return sorted(clusters.collect())
-
-
-def _converge(points: DataFrame, start: np.ndarray) -> tuple[list[list[float]], list[Row]]:
-    """Centres whose clusters are all non-empty and stable, and those clusters."""
-    centres = start.tolist()
-    clusters = _lloyd_step(points, centres, centres)
-    n_rows = sum(cluster.n_rows for cluster in clusters)
-    while True:
-        means = [cluster.mean for cluster in clusters]
-        is_complete = len(means) == len(centres)
-        while len(means) < len(centres):
-            farthest = f"max_by({_POINT}, struct(array_min(distances), result_id))"
-            means.append(aggregate(_assign(points, means), point=farthest).first().point)
+    by_start = groupby(sorted(clusters.collect()), key=lambda cluster: cluster.start)
+    return {start: list(own) for start, own in by_start}
+
+
+def _converge(
+    points: DataFrame, starts: dict[int, Centres], seed: int
+) -> list[tuple[Centres, list[Row]]]:
+    """For each start, centres whose clusters are all non-empty and stable, and those clusters."""
+    n_centres, finished = len(starts[0]), {}
+    centres, clusters = starts, _lloyd_step(points, starts, starts)
+    n_rows = sum(cluster.n_rows for cluster in clusters[0])
+    while centres:
+        means = {start: [cluster.mean for cluster in clusters[start]] for start in centres}
+        means = _draw_centres(points, means, n_centres, seed)
         following = _lloyd_step(points, centres, means)
-        misplaced_share = sum(cluster.n_won for cluster in following) / n_rows
-        if is_complete and misplaced_share <= MAX_MISPLACED_SHARE:
-            return centres, clusters
-        centres, clusters = means, following
+        for start in centres:
+            is_stable = sum(c.n_won for c in following[start]) <= MAX_MISPLACED_SHARE * n_rows
+            if is_stable and len(clusters[start]) == n_centres:
+                finished[start] = centres[start], clusters[start]
+        centres = {start: own for start, own in means.items() if start not in finished}
+        clusters = following
+    return [finished[start] for start in starts]
