@@ -160,10 +160,14 @@ WITH weeks AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY supplier_id ORDER BY monday) AS spell
     FROM (SELECT *, lag(monday) OVER (PARTITION BY supplier_id ORDER BY monday)
                     IS DISTINCT FROM monday - 7 AS starts FROM weeks)
+), spells AS (
+    SELECT supplier_id, min(monday) AS first_day, max(monday) + 6 AS last_day,
+           sum(n)::BIGINT AS n_orders, sum(late)::BIGINT AS n_late, usual
+    FROM numbered GROUP BY supplier_id, spell, usual
 )
-SELECT supplier_id, min(monday) AS first_day, max(monday) + 6 AS last_day,
-       sum(n)::BIGINT AS n_orders, sum(late)::BIGINT AS n_late, 100 * n_late / n_orders AS late_pct,
-       100 * usual AS usual_late_pct,
-       (n_late - n_orders * usual) / sqrt(n_orders * usual * (1 - usual)) AS z_score
-FROM numbered GROUP BY supplier_id, spell, usual HAVING z_score >= 4
+SELECT * EXCLUDE (usual), 100 * n_late / n_orders AS late_pct, 100 * usual AS usual_late_pct,
+       list_sum([exp(lgamma(n_orders + 1) - lgamma(j + 1) - lgamma(n_orders - j + 1)
+                     + j * ln(usual) + (n_orders - j) * ln(1 - usual))
+                 FOR j IN range(n_late, n_orders + 1)]) AS p_value
+FROM spells WHERE p_value <= 1e-5
 """

@@ -7,8 +7,9 @@ their size however many orders a supplier or market has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.functions.chances import binomial_tail
 from lanewatch.functions.numbers import mean_of_hundredths, percentage
-from lanewatch.functions.sql import nulls_last
+from lanewatch.functions.sql import literal, nulls_last
 from lanewatch.operators.cleaning import with_unknowns
 from lanewatch.operators.frames import aggregate, derive, fan_out, one_row, project
 from lanewatch.operators.ordered import number_rows
@@ -179,11 +180,12 @@ def overdue_backlog(orders: DataFrame) -> DataFrame:
     )
 
 
-def disruptions(orders: DataFrame, min_z_score: float = 4.0) -> DataFrame:
+def disruptions(orders: DataFrame, max_p_value: float = 1e-5) -> DataFrame:
     """Spells of consecutive weeks in which a supplier was late more often than it usually is.
 
-    z_score says by how many standard deviations a spell's late orders exceed what the supplier's
-    overall late rate would give. Spells below ``min_z_score`` are put down to chance.
+    p_value is the exact binomial probability of at least that many late orders at the supplier's
+    overall late rate. Spells above ``max_p_value`` are put down to chance; it is strict because
+    every supplier has dozens of spells that are tested.
     """
     dated = orders.where(
         "supplier_id IS NOT NULL AND order_date IS NOT NULL AND delay_days IS NOT NULL"
@@ -210,6 +212,6 @@ def disruptions(orders: DataFrame, min_z_score: float = 4.0) -> DataFrame:
         spells,
         late_pct=percentage("n_late", "n_orders"),
         usual_late_pct="100 * usual",
-        z_score="try_divide(n_late - n_orders * usual, sqrt(n_orders * usual * (1 - usual)))",
+        p_value=binomial_tail("n_orders", "n_late", "usual"),
     )
-    return measured.where(f"z_score >= {min_z_score}").drop("spell", "usual")
+    return measured.where(f"p_value <= {literal(max_p_value)}").drop("spell", "usual")
