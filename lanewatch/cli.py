@@ -10,19 +10,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.forest.fitting import DEFAULT_SETTINGS, ForestSettings
+from lanewatch.functions.dates import EXPORT_TIME_FORMAT
 from lanewatch.functions.risk import CONTAMINATION
 from lanewatch.jobs import publish, upkeep
-from lanewatch.jobs.preprocess import accepted_lines
-from lanewatch.jobs.stages import STAGES, run_stages, staging_in, store_in
+from lanewatch.jobs.detect import detect_in_database
+from lanewatch.jobs.load import load_cleaned_files
+from lanewatch.jobs.stages import STAGES, run_stages, store_in
 from lanewatch.plans.catalog import QUERIES
 from lanewatch.reports import anomalies, delivery
 from lanewatch.schemas import MissingColumnsError
 from lanewatch.session import build_session
+from lanewatch.sources.cleaned import MalformedRecordError
 from lanewatch.sources.database import Database, DatabaseUnavailableError
-from lanewatch.sources.exports import RECORD_ORDER
 from lanewatch.sources.files import MissingInputError
-from lanewatch.sources.store import Store, save_table
-from lanewatch.streaming.exports import watch_exports
+from lanewatch.sources.store import Store
+from lanewatch.sources.versioned import save_table
+from lanewatch.streaming.merging import BY_NAME, BY_TIME, StoreFeeder
 from lanewatch.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -31,7 +34,20 @@ PASSWORD_VARIABLE = "LANEWATCH_JDBC_PASSWORD"
 ROWS_SHOWN = 50
 
 # These end a command with a message instead of a stack trace.
-_USER_ERRORS = (MissingInputError, MissingColumnsError, FileExistsError, DatabaseUnavailableError)
+_USER_ERRORS = (
+    MissingInputError,
+    MissingColumnsError,
+    MalformedRecordError,
+    FileExistsError,
+    DatabaseUnavailableError,
+)
+
+_FOREST_DEFAULTS = {
+    "contamination": CONTAMINATION,
+    "trees": DEFAULT_SETTINGS.n_trees,
+    "sample_size": DEFAULT_SETTINGS.sample_size,
+    "seed": DEFAULT_SETTINGS.seed,
+}
 
 # Each report on a store, and the tables that it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
@@ -47,25 +63,32 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
 }
 
 
+def _forest_settings(args: argparse.Namespace) -> ForestSettings:
+    return ForestSettings(args.trees, args.sample_size, args.seed)
+
+
 def _run_stages(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = ForestSettings(args.trees, args.sample_size, args.seed)
     run_stages(
         spark,
         args.input_dir,
         args.work_dir,
         args.run_time,
         args.stages,
-        settings,
+        _forest_settings(args),
         args.contamination,
         args.rewrite,
+        args.date_layout,
     )
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = accepted_lines(spark, args.input_dir, staging_in(args.work_dir))
-    upkeep.merge_extract(
-        store_in(spark, args.work_dir), lines, args.run_time, RECORD_ORDER, args.rewrite
-    )
+    store = store_in(spark, args.work_dir)
+    upkeep.merge_files(store, args.input_dir, args.run_time, args.rewrite, args.date_layout)
+
+
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = store_in(spark, args.work_dir)
+    load_cleaned_files(store, args.suppliers, args.orders, args.run_time, args.rewrite)
 
 
 def _loaded_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -78,18 +101,40 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.refresh_supplier_metrics(_loaded_store(spark, args))
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     properties = dict(args.property)
     if PASSWORD_VARIABLE in os.environ:
         properties["password"] = os.environ[PASSWORD_VARIABLE]
-    store = _loaded_store(spark, args)
-    database = Database(spark, args.jdbc_url, properties, dict(args.column_type))
+    return Database(spark, args.jdbc_url, properties, dict(args.column_type))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    store, database = _loaded_store(spark, args), _database(spark, args)
     publish.publish_orders(store, database)
     publish.publish_results(store, database)
 
 
+def _detect_in_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    database = _database(spark, args)
+    detect_in_database(database, args.run_time, _forest_settings(args), args.contamination)
+
+
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = _loaded_store(spark, args)
+    for table in [*store.tables.values(), store.rejected_orders, store.last_result_id]:
+        for folder in table.superseded(args.keep):
+            print(folder)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = watch_exports(spark, args.input_dir, f"{args.work_dir}/intake")
+    feeder = StoreFeeder(
+        store_in(spark, args.work_dir),
+        f"{args.work_dir}/watched",
+        args.date_layout,
+        dt.datetime.now if args.every else lambda: args.run_time,
+        BY_NAME if args.by_name else BY_TIME,
+    )
+    job = feeder.watch(args.input_dir)
     if args.every:
         job.keep_running(args.every).awaitTermination()
     else:
@@ -126,6 +171,18 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
     )
 
 
+def _add_forest_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--contamination", type=float, help="share of orders to flag")
+    for option in ("--trees", "--sample-size", "--seed"):
+        parser.add_argument(option, type=int)
+
+
+def _add_database_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("jdbc_url", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    _add_pairs(parser, "--property", "a JDBC connection property, such as user=etl")
+    _add_pairs(parser, "--column-type", "a type's spelling, such as bigint=NUMERIC(19)")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanewatch", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
@@ -140,7 +197,12 @@ def _parser() -> argparse.ArgumentParser:
         "--append",
         dest="rewrite",
         action="store_false",
-        help="write only the loaded orders, not a new copy of the order table",
+        help="write only the loaded orders, and leave merging them to later reads",
+    )
+    parser.add_argument(
+        "--date-layout",
+        default=EXPORT_TIME_FORMAT,
+        help="Spark datetime pattern of the dates in the exports; by default %(default)s",
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -157,17 +219,8 @@ def _parser() -> argparse.ArgumentParser:
         folders = ["input_dir", "work_dir"] if "preprocess" in included else ["work_dir"]
         subparser = command(name, _run_stages, purpose, *folders)
         if "detect" in included:
-            subparser.add_argument("--contamination", type=float, help="share of orders to flag")
-            for option in ("--trees", "--sample-size", "--seed"):
-                subparser.add_argument(option, type=int)
-        subparser.set_defaults(
-            stages=included,
-            input_dir=None,
-            contamination=CONTAMINATION,
-            trees=DEFAULT_SETTINGS.n_trees,
-            sample_size=DEFAULT_SETTINGS.sample_size,
-            seed=DEFAULT_SETTINGS.seed,
-        )
+            _add_forest_options(subparser)
+        subparser.set_defaults(stages=included, input_dir=None, **_FOREST_DEFAULTS)
 
     stages("run", STAGES, "preprocess, load and detect")
     stages("preprocess", ["preprocess"], "turn a folder of raw CSV exports into staged files")
@@ -182,14 +235,31 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("refresh", _refresh, "recompute supplier metrics from all stored orders", "work_dir")
 
-    publishing = command("publish", _publish, "copy the store into a SQL database", "work_dir")
-    publishing.add_argument("jdbc_url", help=f"the password is read from ${PASSWORD_VARIABLE}")
-    _add_pairs(publishing, "--property", "a JDBC connection property, such as user=etl")
-    _add_pairs(publishing, "--column-type", "a type's spelling, such as bigint=NUMERIC(19)")
+    command(
+        "load-csv",
+        _load_csv,
+        "upsert cleaned CSV files of any writer into the store",
+        "suppliers",
+        "orders",
+        "work_dir",
+    )
+    listing = command(
+        "superseded", _list_superseded, "list the store's folders that may be deleted", "work_dir"
+    )
+    listing.add_argument("--keep", type=int, default=1, help="versions that must stay readable")
+
+    _add_database_options(
+        command("publish", _publish, "copy the store into a SQL database", "work_dir")
+    )
+    detecting = command("detect-sql", _detect_in_database, "detect with a SQL database as the store")
+    _add_database_options(detecting)
+    _add_forest_options(detecting)
+    detecting.set_defaults(**_FOREST_DEFAULTS)
 
     watching = command(
-        "watch", _watch, "take in each export that lands in a folder", "input_dir", "work_dir"
+        "watch", _watch, "merge each export that lands in a folder", "input_dir", "work_dir"
     )
+    watching.add_argument("--by-name", action="store_true", help="order files by name, not time")
     watching.add_argument("--every", metavar="INTERVAL", help="keep running, as with '5 minutes'")
 
     reporting = command("report", _report, "show a report on the store", "work_dir")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from lanewatch.forest.features import feature_matrix
 from lanewatch.forest.fitting import DEFAULT_SETTINGS, ForestSettings, fit_forest, fit_forests
 from lanewatch.forest.scoring import (
+    can_broadcast,
     flag_lowest,
     load_forest,
     load_forests,
@@ -152,9 +153,18 @@ def seed_stability(
 ) -> DataFrame:
     """Each order's raw score under one forest per seed, and how many of them flag it."""
     per_seed = derive(orders, seed=f"explode(array({listed(map(literal, seeds))}))")
-    forests = load_forests(fit_forests(per_seed, "seed", settings=settings, seed="seed"), "seed")
-    scores = {f"score_{seed}": raw_score(forests[seed]) for seed in seeds}
-    scored = spread_if_small(orders, "order_id").withColumns(scores)
+    nodes = fit_forests(per_seed, "seed", settings=settings, seed="seed")
+    scores = {f"score_{place}": seed for place, seed in enumerate(seeds)}
+    if can_broadcast(len(seeds) * settings.n_trees, settings.sample_size):
+        forests = load_forests(nodes, "seed")
+        columns = {name: raw_score(forests[seed]) for name, seed in scores.items()}
+        scored = spread_if_small(orders, "order_id").withColumns(columns)
+    else:
+        scored = aggregate(
+            score_by_group(feature_matrix(per_seed, "order_id", "seed"), nodes, "seed"),
+            ["order_id"],
+            **{name: f"max(IF(seed = {seed}, raw_score, NULL))" for name, seed in scores.items()},
+        )
     scored = scratch_table(project(scored, "order_id", *scores))
     offsets = percentiles(scored, list(scores), contamination)
     return project(

@@ -26,6 +26,13 @@ def standardize(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
 
     Gaps count as 0 before any statistic is taken, and a constant feature gives 0.
     """
+    return standardize_and_count(rows, features)[0]
+
+
+def standardize_and_count(
+    rows: DataFrame, features: Sequence[str] = FEATURES
+) -> tuple[DataFrame, int]:
+    """``standardize``, and the number of rows, which the same pass finds."""
     require_columns(rows, features, "model input")
     values = {name: feature_value(name) for name in features}
     # Rounding can leave a constant feature a tiny deviation, so its extremes decide.
@@ -34,9 +41,10 @@ def standardize(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
             avg({value}) AS mean, IF(min({value}) < max({value}), stddev_pop({value}), 0) AS sd)"""
         for name, value in values.items()
     }
-    found = aggregate(rows, **moments).first().asDict()
+    found = aggregate(rows, _n_rows="count(*)", **moments).first().asDict()
+    n_rows = found.pop("_n_rows")
     scaled = {
         f"z_{name}": f"({values[name]} - {literal(mean)}) / {literal(sd)}" if sd else "0D"
         for name, (mean, sd) in found.items()
     }
-    return derive(rows, **scaled)
+    return derive(rows, **scaled), n_rows

@@ -30,6 +30,11 @@ MAX_BROADCAST_NODES = 1_000_000
 ROWS_PER_CHUNK = 500_000
 
 
+def can_broadcast(n_trees: int, sample_size: int) -> bool:
+    """Whether so many trees are sure to be small enough for ``load_forest`` and ``load_forests``."""
+    return n_trees * (2 * sample_size - 1) <= MAX_BROADCAST_NODES
+
+
 def _fetch_nodes(nodes: DataFrame, *columns: str) -> pa.Table:
     table = project(nodes, *columns, *FOREST_NODE.names).limit(MAX_BROADCAST_NODES + 1).toArrow()
     if table.num_rows > MAX_BROADCAST_NODES:

@@ -1,5 +1,7 @@
 """The two date formats: export times and staged days."""
 
+from lanewatch.functions.sql import literal
+
 EXPORT_TIME_FORMAT = "M/d/yyyy H:mm"
 
 # The calendar as a pattern. Most jobs only ask whether a date is valid, and matching answers that
@@ -30,6 +32,17 @@ def parse_export_time(text: str, known_valid: bool = False) -> str:
     return parsed if known_valid else f"IF({is_export_time(text)}, {parsed}, NULL)"
 
 
+def as_export_time(text: str, layout: str) -> str:
+    """A time in another layout, given as a Spark datetime pattern, respelled as an export time.
+
+    Text that does not fit gets a remark, so that it is invalid even if it looks like an export time.
+    """
+    pattern = literal(layout)
+    respelled = f"date_format(to_timestamp_ntz({text}, {pattern}), '{EXPORT_TIME_FORMAT}')"
+    misfit = f"{text} || ' (not ' || {pattern} || ')'"
+    return f"IF(try_to_timestamp({text}, {pattern}) IS NULL, {misfit}, {respelled})"
+
+
 def parse_staged_day(text: str) -> str:
     """A real day written exactly yyyy-MM-dd, else null."""
     return f"IF({text} RLIKE r'{_STAGED_DAY}', try_cast({text} AS DATE), NULL)"

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.forest.fitting import DEFAULT_SETTINGS, ForestSettings
+from lanewatch.functions.dates import EXPORT_TIME_FORMAT
 from lanewatch.functions.risk import CONTAMINATION
 from lanewatch.jobs.detect import detect
 from lanewatch.jobs.load import load_files
@@ -35,6 +36,7 @@ def run_stages(
     settings: ForestSettings = DEFAULT_SETTINGS,
     contamination: float = CONTAMINATION,
     rewrite: bool = True,
+    date_layout: str = EXPORT_TIME_FORMAT,
 ) -> Store:
     """Run ``stages`` in their natural order, and return the store in ``work_dir``.
 
@@ -49,9 +51,9 @@ def run_stages(
         if extract is None:
             raise MissingInputError("Preprocessing needs order lines or a folder of exports")
         if isinstance(extract, DataFrame):
-            preprocess_lines(extract, staging_dir)
+            preprocess_lines(extract, staging_dir, date_layout=date_layout)
         else:
-            preprocess_files(spark, extract, staging_dir)
+            preprocess_files(spark, extract, staging_dir, date_layout)
     if "load" in stages:
         load_files(store, staging_dir, run_time, rewrite)
     if "detect" in stages:

@@ -10,15 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType
 
-from lanewatch.functions.dates import format_staged_day, is_export_time, parse_export_time
+from lanewatch.functions.dates import (
+    EXPORT_TIME_FORMAT,
+    as_export_time,
+    format_staged_day,
+    is_export_time,
+    parse_export_time,
+)
 from lanewatch.functions.numbers import nan_to_null, round_metric
-from lanewatch.functions.sql import literal, names_where
+from lanewatch.functions.sql import listed, literal, names_where
 from lanewatch.functions.text import or_unknown
 from lanewatch.operators.frames import aggregate, derive, project
-from lanewatch.operators.joins import lookup, salted_join
+from lanewatch.operators.joins import Lookup, lookup, salted_join
 from lanewatch.operators.keyed import first_per_key
 from lanewatch.operators.ordered import number_rows
-from lanewatch.operators.percentiles import percentiles
+from lanewatch.operators.percentiles import percentiles, percentiles_by
 from lanewatch.schemas import (
     LANE,
     OPTIONAL_COLUMNS,
@@ -88,6 +94,13 @@ def check_columns(lines: DataFrame, line_order: Sequence[str] = LINE_ORDER) -> D
     return derive(lines, **{name: f"CAST(NULL AS {kind})" for name, kind in types.items()})
 
 
+def with_date_layout(lines: DataFrame, layout: str) -> DataFrame:
+    """Lines whose dates are written in ``layout``, made ready for cleaning. No other date is valid."""
+    if layout == EXPORT_TIME_FORMAT:
+        return lines
+    return derive(lines, **{name: as_export_time(name, layout) for name in DATE_COLUMNS})
+
+
 def with_unknowns(rows: DataFrame, columns: Sequence[str] = LANE) -> DataFrame:
     """Null text in ``columns`` becomes 'Unknown'."""
     return derive(rows, **{name: or_unknown(name) for name in columns})
@@ -112,10 +125,27 @@ def find_medians(
 
 def fill_gaps(lines: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     """Missing numbers become their column's median, and missing text 'Unknown'."""
-    numbers = {
-        name: f"coalesce({nan_to_null(name)}, {literal(median)})"
-        for name, median in medians.items()
-    }
+    return _filled(lines, {name: literal(median) for name, median in medians.items()})
+
+
+def fill_gaps_by(lines: DataFrame, extract: str) -> DataFrame:
+    """``fill_gaps`` for many extracts at once, each with the medians of its own complete lines."""
+    values = f"posexplode(array({listed(MEDIAN_FILLED_COLUMNS)})) AS (series, value)"
+    stacked = lines.where(IS_COMPLETE).selectExpr(extract, values)
+    medians = aggregate(
+        percentiles_by(stacked, [extract, "series"], "value", median=0.5),
+        [extract],
+        **{
+            f"median_{name}": f"max(median) FILTER (WHERE series = {series})"
+            for series, name in enumerate(MEDIAN_FILLED_COLUMNS)
+        },
+    )
+    fill_ins = {name: f"median_{name}" for name in MEDIAN_FILLED_COLUMNS}
+    return _filled(lookup(lines, medians, [extract]), fill_ins).drop(*fill_ins.values())
+
+
+def _filled(lines: DataFrame, fill_ins: dict[str, str]) -> DataFrame:
+    numbers = {name: f"coalesce({nan_to_null(name)}, {sql})" for name, sql in fill_ins.items()}
     return derive(lines, **numbers, **{name: or_unknown(name) for name in TEXT_COLUMNS})
 
 
@@ -133,9 +163,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return parse_dates(fill_gaps(usable_lines(lines), find_medians(lines)))
 
 
-def number_lanes(lane_metrics: DataFrame) -> DataFrame:
+def number_lanes(lane_metrics: DataFrame, n_lanes: int | None = None) -> DataFrame:
     """Make each lane a supplier, numbered from 1 in the code-point order of the lanes."""
-    return project(number_rows(lane_metrics, LANE, "supplier_id"), *STAGED_SUPPLIER.names)
+    numbered = number_rows(lane_metrics, LANE, "supplier_id", n_rows=n_lanes)
+    return project(numbered, *STAGED_SUPPLIER.names)
 
 
 def build_scorecard(lines: DataFrame) -> DataFrame:
@@ -146,28 +177,31 @@ def build_scorecard(lines: DataFrame) -> DataFrame:
 
 
 def first_lines(
-    lines: DataFrame, *columns: str, line_order: Sequence[str] = LINE_ORDER
+    lines: DataFrame,
+    *columns: str,
+    line_order: Sequence[str] = LINE_ORDER,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``columns`` of each order's first line, which stands for the order; nothing is summed."""
-    return first_per_key(
-        project(lines, "order_id", *line_order, *columns), ["order_id"], line_order
-    )
+    keys = [*within, "order_id"]
+    return first_per_key(project(lines, *keys, *line_order, *columns), keys, line_order)
 
 
-def unnumbered_orders(filled_lines: DataFrame, line_order: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """One row per order with every staged column but supplier_id."""
+def unnumbered_orders(
+    filled_lines: DataFrame, line_order: Sequence[str] = LINE_ORDER, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per order, and value of ``within``, with every staged column but supplier_id."""
     carried = [name for name in ORDER_LINE.names if name not in ("order_id", *OPTIONAL_COLUMNS)]
-    orders = parse_dates(first_lines(filled_lines, *carried, line_order=line_order))
+    orders = parse_dates(first_lines(filled_lines, *carried, line_order=line_order, within=within))
     days = {f"{name}_str": format_staged_day(name) for name in DATE_COLUMNS}
     return derive(orders, **days, **DELAY)
 
 
 def build_orders(
-    filled_lines: DataFrame, scorecard: DataFrame, line_order: Sequence[str] = LINE_ORDER
+    filled_lines: DataFrame, suppliers: Lookup, line_order: Sequence[str] = LINE_ORDER
 ) -> DataFrame:
     """One row per order in the staged layout, with the supplier of its first line's lane."""
-    orders = unnumbered_orders(filled_lines, line_order)
-    numbered = lookup(orders, project(scorecard, "supplier_id", *LANE), LANE)
+    numbered = suppliers.join_to(unnumbered_orders(filled_lines, line_order), LANE)
     return project(numbered, *STAGED_ORDER.names)
 
 

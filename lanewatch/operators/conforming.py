@@ -12,7 +12,7 @@ from pyspark.sql.types import (
 
 from lanewatch.functions import numbers
 from lanewatch.functions.dates import parse_staged_day
-from lanewatch.functions.sql import literal, struct
+from lanewatch.functions.sql import listed, literal, struct
 from lanewatch.functions.text import null_if_marker, stored_text
 from lanewatch.operators.frames import aggregate, derive, fan_out, project, union_all
 from lanewatch.operators.joins import Lookup
@@ -126,13 +126,19 @@ def known_suppliers(*supplier_tables: DataFrame) -> Lookup:
     return Lookup.of(project(ids.distinct(), _staged_supplier="supplier_id", _is_known="true"))
 
 
-def validate_orders(staged: DataFrame, suppliers: Lookup) -> DataFrame:
+def validate_orders(
+    staged: DataFrame, suppliers: Lookup, has_lasting_positions: bool = True
+) -> DataFrame:
     """Convert staged orders; a row that cannot be stored gets a reason and its staged_row.
 
+    Rows from files have no lasting batch_id and row_id: the next run may number them otherwise. So
+    a rejected one is known by its content alone, and a rerun does not quarantine it again.
+
     Compute the result once before splitting it with ``accepted`` and ``rejected``: a filter on
     the reason would otherwise repeat every conversion.
     """
-    converted = _convert_orders(staged, _staged_supplier="supplier_id", _staged=struct(["*"]))
+    content = "*" if has_lasting_positions else f"* EXCEPT ({listed(LOAD_ORDER)})"
+    converted = _convert_orders(staged, _staged_supplier="supplier_id", _staged=struct([content]))
     reason = f"""CASE
         WHEN order_id IS NULL THEN 'missing_order_id'
         WHEN {_HAS_BAD_DATE} THEN 'bad_date'
@@ -142,6 +148,8 @@ def validate_orders(staged: DataFrame, suppliers: Lookup) -> DataFrame:
     END"""
     judged = derive(suppliers.join_to(converted, ["_staged_supplier"]), reason=reason)
     staged_row = "IF(reason IS NULL, NULL, to_json(_staged))"
+    if not has_lasting_positions:
+        judged = derive(judged, **{key: f"IF(reason IS NULL, {key}, NULL)" for key in LOAD_ORDER})
     return project(judged, *LOAD_ORDER, *ORDER_COLUMNS, "reason", staged_row=staged_row)
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lanewatch.functions.sql import listed
 from lanewatch.operators.frames import aggregate, derive, project
@@ -24,6 +24,9 @@ _BYTES_PER_FIELD = 16
 def _size_in_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(_size_in_bytes(f"{value}.{f.name}", f.dataType) for f in kind)
+    if isinstance(kind, ArrayType):
+        element = _size_in_bytes("it", kind.elementType)
+        return f"coalesce(aggregate({value}, 0L, (total, it) -> total + {element}), 0)"
     if isinstance(kind, StringType | BinaryType):
         return f"{_BYTES_PER_FIELD}L + coalesce(octet_length({value}), 0)"
     return f"{_BYTES_PER_FIELD}L"

@@ -38,13 +38,21 @@ class OrderedGroups:
     has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Compute ``rows`` once and cut the large groups. No keys make all rows one group."""
-        rows, size = checkpoint_and_measure(derive(rows, _slice=str(_UNCUT)), n_rows="count(*)")
-        if size["n_rows"] <= joins.HOT_KEY_ROWS:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
+    ) -> "OrderedGroups":
+        """Cut the large groups. No keys make all rows one group.
+
+        ``rows`` are computed once and counted, unless they are cheap and ``n_rows`` bounds them.
+        """
+        rows = derive(rows, _slice=str(_UNCUT))
+        if n_rows is None:
+            rows, size = checkpoint_and_measure(rows, n_rows="count(*)")
+            n_rows = size["n_rows"]
+        if n_rows <= joins.HOT_KEY_ROWS:
             return cls(rows, keys, order, has_cuts=False)
         if not keys:
-            return cls(_cut(rows, size["n_rows"], order), keys, order, has_cuts=True)
+            return cls(_cut(rows, n_rows, order), keys, order, has_cuts=True)
 
         hot = joins.HotKeys.of(rows, keys, joins.HOT_KEY_ROWS)
         if not hot.n_rows:
@@ -108,7 +116,9 @@ class OrderedGroups:
         return f"{partition}ORDER BY _slice"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, n_rows: int | None = None
+) -> DataFrame:
     """Number all rows ``after + 1``, ``after + 2``, ... ascending by ``order``."""
-    counted = OrderedGroups.of(rows, [], order).with_running_sum(name, "1").rows
+    counted = OrderedGroups.of(rows, [], order, n_rows).with_running_sum(name, "1").rows
     return derive(counted, **{name: f"{name} + {literal(after)}"}) if after else counted

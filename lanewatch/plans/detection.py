@@ -19,8 +19,8 @@ from lanewatch.plans import DEFAULT_RUN_TIME
 from lanewatch.reports import scores
 from lanewatch.reports.anomalies import tiered_orders
 from lanewatch.schemas import FEATURES
-from lanewatch.sources.store import save_table
 from lanewatch.sources.tables import open_store, read_table, read_tables
+from lanewatch.sources.versioned import save_table
 from lanewatch.workspace import new_folder
 
 

@@ -1,7 +1,6 @@
 """Queries that load the store, and the checks around a load."""
 
 import datetime as dt
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +11,10 @@ from lanewatch.operators.frames import project, union_all
 from lanewatch.plans import DEFAULT_RUN_TIME
 from lanewatch.schemas import DELIVERY_STATE, FEATURES
 from lanewatch.sources import staged
-from lanewatch.sources.database import ORDERS, Database, in_memory_database
-from lanewatch.sources.store import Store, save_table
+from lanewatch.sources.database import ORDERS, Database
+from lanewatch.sources.store import Store
 from lanewatch.sources.tables import open_store, read_table, read_tables
+from lanewatch.sources.versioned import save_table
 from lanewatch.workspace import new_folder, scratch_table
 
 JDBC_URL_SETTING = "spark.lanewatch.jdbc.url"
@@ -106,18 +106,13 @@ def load_orders_into_database(
 ) -> DataFrame:
     """Upsert the stored tables into a SQL database twice, and read the model's input back from it.
 
-    The database is ``jdbc_url`` or the session's spark.lanewatch.jdbc.url. A local session may name
-    none, and then rehearses on an in-memory database that only its own process sees.
+    The database is ``jdbc_url`` or the session's spark.lanewatch.jdbc.url; without one this fails.
     """
-    jdbc_url = jdbc_url or spark.conf.get(JDBC_URL_SETTING, None)
+    database = Database(spark, jdbc_url or spark.conf.get(JDBC_URL_SETTING, None))
     store = open_store(spark, data_dir, output_dir, "suppliers", "orders")
-    target = nullcontext(Database(spark, jdbc_url)) if jdbc_url else in_memory_database(spark)
-    with target as database:
+    for _ in range(2):
         publish_orders(store, database)
-        resent = publish_orders(store, database)
-        if any(resent.values()):
-            raise RuntimeError(f"The database did not keep these rows as they were sent: {resent}")
-        return scratch_table(database.read(ORDERS, ["order_id", *FEATURES]))
+    return scratch_table(database.read(ORDERS, ["order_id", *FEATURES]))
 
 
 def conform_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from lanewatch.reports import extract
 from lanewatch.schemas import STAGED_ORDER
 from lanewatch.sources import staged
 from lanewatch.sources.exports import Exports, check_headers
-from lanewatch.sources.store import save_table
 from lanewatch.sources.tables import read_table, read_tables
+from lanewatch.sources.versioned import save_table
 from lanewatch.workspace import new_folder
 
 

@@ -31,7 +31,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+def tuned(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
     """Apply performance settings for a while, but only those that the user has left unset."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

@@ -1,7 +1,12 @@
 """Looking at folders on whatever file system Spark is set up for."""
 
+import json
 import re
-from urllib.parse import unquote
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,12 +37,53 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
-def scanned_file_names(scan: DataFrame) -> list[str]:
-    """The names in the file listing that Spark holds for ``scan``, empty files included."""
-    # Joined in the JVM, because DataFrame.inputFiles makes a round trip for each path.
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    uris = strings.join(" ", scan._jdf.inputFiles()).split()
-    return [unquote(uri.rpartition("/")[2]) for uri in uris]
+def name_in_uri(uri: str) -> str:
+    """SQL for the file name at the end of a URI."""
+    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """As file_id, the names in the listing that Spark holds for ``scan``, empty files included."""
+    spark = scan.sparkSession
+    # Made a table inside the JVM: DataFrame.inputFiles would fetch every path into Python.
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+    return listing.selectExpr(f"{name_in_uri('value')} AS file_id")
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files there are of a series numbered 1, 2, ..., found without listing them."""
+    file_system, _ = locate(spark, path_of(1))
+    new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def is_absent(number: int) -> bool:
+        return not file_system.exists(new_path(path_of(number)))
+
+    end = 1
+    while not is_absent(end):
+        end *= 2
+    return bisect_left(range(end), True, lo=end // 2 + 1, key=is_absent) - 1
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file, or None if there is no such file."""
+    file_system, file = locate(spark, path)
+    if not file_system.exists(file):
+        return None
+    with closing(file_system.open(file)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file that does not exist yet. It appears whole or not at all."""
+    file_system, file = locate(spark, path)
+    draft = file.suffix(f".{uuid.uuid4().hex[:8]}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(json.dumps(value).encode())
+    if file_system.exists(file) or not file_system.rename(draft, file):
+        raise FileExistsError(f"Another writer has just made {path}")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

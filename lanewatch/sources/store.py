@@ -1,22 +1,11 @@
-"""Parquet tables that change all at once, and the store of suppliers, orders and results.
-
-Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite loses the old
-rows. So every write goes to a new, numbered subfolder, which counts once Spark has put its success
-marker there. Nothing is ever changed or deleted. A table has one writer at a time.
-"""
-
-import logging
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+"""The store of suppliers, orders and anomaly results."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType
 
 from lanewatch.functions.sql import literal
-from lanewatch.operators.frames import cast_to, derive, estimated_bytes, one_row, project, union_all
-from lanewatch.operators.keyed import sparse_upsert
+from lanewatch.operators.frames import derive, project, union_all
+from lanewatch.operators.keyed import UNTOUCHED, sparse_upsert
 from lanewatch.schemas import (
     ANOMALY_RESULT,
     DELIVERY_STATE,
@@ -28,148 +17,8 @@ from lanewatch.schemas import (
     schema_of,
 )
 from lanewatch.sources import files
-from lanewatch.workspace import observed
-
-log = logging.getLogger(__name__)
-
-_SNAPSHOT = "snapshot"
-
-# Every read merges the increments since the last snapshot, but a new snapshot rewrites the table.
-# So it is considered only now and then, and waits until the increments are large or very many.
-INCREMENTS_PER_CHECK = 16
-MAX_PENDING_SHARE = 0.25
-MAX_PENDING_INCREMENTS = 512
-
-
-class _Write(NamedTuple):
-    number: int
-    label: str
-    path: str
-
-
-def _number_after(writes: list[_Write]) -> int:
-    return writes[-1].number + 1 if writes else 1
-
-
-def _split_at_snapshot(writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
-    """The latest snapshot, if there is one, and the increments that are pending after it."""
-    end = max((i + 1 for i, write in enumerate(writes) if write.label == _SNAPSHOT), default=0)
-    return writes[:end][-1:], writes[end:]
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table as its latest snapshot and the increments written since.
-
-    An increment costs as much as its own rows, where a snapshot costs as much as the table.
-    ``merge`` combines a snapshot with increments; without it, they add rows. ``initial`` stands in
-    for the snapshot until one is written, which adopts existing data without copying it.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    initial: DataFrame | None = None
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    increment_schema: StructType | None = None
-
-    def exists(self) -> bool:
-        return self.initial is not None or bool(self._writes())
-
-    def create_if_absent(self) -> None:
-        """Write the table without rows, unless it exists."""
-        if not self.exists():
-            self.replace(self._no_rows(self.schema))
-
-    def read(self) -> DataFrame:
-        """The rows as of now, none if nothing was written. Later writes do not change them."""
-        rows, more = self._parts()
-        if more is None:
-            return rows
-        merged = self.merge(rows, more) if self.merge else rows.union(more)
-        return project(merged, *self.schema.names)
-
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's only rows, and return how many they are."""
-        return self._write(cast_to(rows, self.schema), _SNAPSHOT, self._writes())
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Write an increment. With a ``label``, a repeated call does nothing."""
-        earlier = self._writes()
-        if any(write.label == label for write in earlier):
-            return
-        self._write(
-            cast_to(rows, self.increment_schema or self.schema), label or "increment", earlier
-        )
-        n_pending = len(_split_at_snapshot(earlier)[1]) + 1
-        if self.merge and n_pending % INCREMENTS_PER_CHECK == 0:
-            rows, more = self._parts()
-            is_large = estimated_bytes(more) >= MAX_PENDING_SHARE * estimated_bytes(rows)
-            if is_large or n_pending >= MAX_PENDING_INCREMENTS:
-                self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending increments into a new snapshot."""
-        if _split_at_snapshot(self._writes())[1]:
-            self.replace(self.read())
-
-    def next_write_no(self) -> int:
-        """The number that the next write gets. Numbers only rise."""
-        return _number_after(self._writes())
-
-    def labels(self) -> set[str]:
-        """The labels of all finished increments, also of those that are folded in."""
-        return {write.label for write in self._writes()} - {_SNAPSHOT}
-
-    def increments(self) -> DataFrame:
-        """The rows of all finished increments."""
-        written = [write for write in self._writes() if write.label != _SNAPSHOT]
-        return self._read(written, self.increment_schema or self.schema)
-
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the snapshot, and those of the pending increments if there are any."""
-        snapshot, pending = _split_at_snapshot(self._writes())
-        if snapshot or self.initial is None:
-            rows = self._read(snapshot, self.schema)
-        else:
-            rows = project(self.initial, *self.schema.names)
-        return rows, self._read(pending, self.increment_schema or self.schema) if pending else None
-
-    def _writes(self) -> list[_Write]:
-        pattern = f"{files.as_pattern(self.path)}/[0-9]*.*.*/{files.SUCCESS_MARKER}"
-        writes = []
-        for marker in files.matching_paths(self.spark, pattern):
-            name = marker.split("/")[-2]
-            number, label, _ = name.split(".")
-            writes.append(_Write(int(number), label, f"{self.path}/{name}"))
-        return sorted(writes)
-
-    def _read(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        if not writes:
-            return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(*(files.as_pattern(w.path) for w in writes))
-
-    def _write(self, rows: DataFrame, label: str, earlier: list[_Write]) -> int:
-        if not label.replace("-", "").isalnum():
-            raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
-        # The random part keeps a retry clear of whatever a stopped attempt left behind.
-        folder = f"{self.path}/{_number_after(earlier):08d}.{label}.{uuid.uuid4().hex[:8]}"
-        counted, result = observed(rows, n_rows="count(*)")
-        files.writer_of(counted).parquet(folder)
-        n_rows = result()["n_rows"]
-        log.info("Wrote %s rows to %s", f"{n_rows:,}", folder)
-        return n_rows
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema}
-        return one_row(self.spark, **nulls).where("false")
-
-
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the table at ``path``, and return them as written."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+from lanewatch.sources.ranged import RangedTable
+from lanewatch.sources.versioned import Table
 
 
 def rejected_orders_table(spark: SparkSession, folder: str) -> Table:
@@ -186,6 +35,7 @@ class Store:
     """The three tables that the jobs keep, and their bookkeeping, under one folder.
 
     The keyword arguments adopt existing tables as the starting rows; those are only ever read.
+    Adopted orders that no load has touched stay where they are, so go on passing them.
     """
 
     def __init__(
@@ -200,7 +50,7 @@ class Store:
         self.spark = spark
         self.path = path
         self.suppliers = Table(spark, f"{path}/suppliers", SUPPLIER, suppliers)
-        self.orders = Table(
+        self.orders = RangedTable(
             spark,
             f"{path}/orders",
             ORDER,
@@ -230,6 +80,14 @@ class Store:
         for table in self.tables.values():
             table.create_if_absent()
 
+    def upsert_orders(self, changes: DataFrame) -> DataFrame:
+        """Upsert converted rows, rewriting only the key ranges that they touch.
+
+        Returns the orders as written, each with its load_action.
+        """
+        written = self.orders.apply(derive(changes, write_no="0L"))
+        return written.fillna(UNTOUCHED, "load_action")
+
     def append_orders(self, changes: DataFrame, label: str | None = None) -> None:
         """Upsert converted rows without rewriting the orders: reads apply them, load after load."""
         self.orders.append(derive(changes, write_no=literal(self.orders.next_write_no())), label)

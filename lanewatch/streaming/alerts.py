@@ -12,7 +12,7 @@ from lanewatch.functions.sql import literal
 from lanewatch.operators.cleaning import first_lines, usable_lines
 from lanewatch.operators.frames import derive, one_row, project
 from lanewatch.schemas import FEATURES, FOREST_NODE, schema_of
-from lanewatch.sources.store import Table
+from lanewatch.sources.versioned import Table
 from lanewatch.streaming.job import StreamJob, increment_label
 from lanewatch.workspace import checkpoint, scratch_scope, scratch_table
 
@@ -98,7 +98,7 @@ class RefittingScorer:
     def score_increment(self, lines: DataFrame, increment_no: int) -> None:
         """Bring the model up to date if it is due, and append the scores of ``lines``."""
         label = increment_label(increment_no)
-        if label in self.scores.labels():
+        if self.scores.has_label(label):
             return
         forest, facts = self._current_model()
         stamps = {name: literal(facts[name]) for name in _MODEL_FACTS.names}

@@ -1,14 +1,18 @@
 """Taking in raw exports as they land in a folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType
 
 from lanewatch.operators.cleaning import DROP_REASON, IS_USABLE
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.schemas import ORDER_LINE, schema_of
-from lanewatch.sources.exports import SMALL_FILE_SETTINGS, Exports, scan_folder
-from lanewatch.sources.store import Table
+from lanewatch.sources.csv_files import SMALL_FILE_SETTINGS, scan_folder
+from lanewatch.sources.exports import Exports
 from lanewatch.sources.tables import file_stream_reader
+from lanewatch.sources.versioned import Table
 from lanewatch.streaming.job import StreamJob, increment_label
 from lanewatch.workspace import scratch_scope
 
@@ -27,11 +31,9 @@ class Intake:
             spark, f"{output_dir}/overlong_records", schema_of(_ORIGIN, record=StringType())
         )
 
-    @scratch_scope()
-    def take_in(self, files: DataFrame, increment_no: int) -> None:
+    def take_in(self, exports: Exports, increment_no: int) -> None:
         """Append the records of newly landed files, each file read by its own header."""
-        exports, label = Exports.from_scan(files), increment_label(increment_no)
-        lines = exports.lines()
+        lines, label = exports.lines(), increment_label(increment_no)
         self.lines.append(lines.where(IS_USABLE), label)
         self.quarantine.append(derive(lines.where(f"NOT {IS_USABLE}"), reason=DROP_REASON), label)
         self.overlong_records.append(exports.overlong_records(), label)
@@ -49,9 +51,21 @@ class Intake:
         )
 
 
+def for_each_landing(
+    spark: SparkSession, landing_dir: str, handle: Callable[[Exports, int], None]
+) -> DataStreamWriter:
+    """A stream that hands newly landed files to ``handle``, with the number of their increment."""
+
+    @scratch_scope()
+    def parse_and_handle(scan: DataFrame, increment_no: int) -> None:
+        handle(Exports.from_scan(scan, landing_dir), increment_no)
+
+    landed = scan_folder(file_stream_reader(spark), landing_dir)
+    return landed.writeStream.foreachBatch(parse_and_handle)
+
+
 def watch_exports(spark: SparkSession, landing_dir: str, output_dir: str) -> StreamJob:
     """Take in each CSV file of a folder once. Files must appear whole, as by a rename."""
     intake = Intake(spark, output_dir)
-    landed = scan_folder(file_stream_reader(spark), landing_dir)
-    writer = landed.writeStream.foreachBatch(intake.take_in)
+    writer = for_each_landing(spark, landing_dir, intake.take_in)
     return StreamJob(spark, writer, output_dir, intake.counts_per_file, SMALL_FILE_SETTINGS)

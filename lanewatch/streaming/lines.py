@@ -13,9 +13,10 @@ from lanewatch.functions.numbers import nan_to_null, percentage
 from lanewatch.functions.sql import literal
 from lanewatch.operators.cleaning import DELAY, LINE_ORDER, usable_lines
 from lanewatch.operators.frames import aggregate, derive, project
-from lanewatch.operators.keyed import first_per_key, last_per_key
+from lanewatch.operators.keyed import first_per_key, last_per_key, split_untouched
 from lanewatch.schemas import LANE, schema_of
-from lanewatch.sources.store import Table
+from lanewatch.sources.ranged import RangedTable
+from lanewatch.sources.versioned import Table
 from lanewatch.streaming.job import StreamJob
 
 # A line that is received more than this many days after it shipped is a straggler.
@@ -25,22 +26,22 @@ STRAGGLER_DAYS = 7
 def follow_first_lines(lines: DataFrame, output_dir: str) -> StreamJob:
     """Keep each order's first usable line, also when it arrives after the others.
 
-    The written table is the only state, so orders do not pile up in executor memory.
+    The written table is the only state, so orders do not pile up in executor memory. Reading it
+    merges only the orders that recent lines touch.
     """
 
     def first_of(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["order_id"], LINE_ORDER)
 
+    def merge(rows: DataFrame, more: DataFrame) -> DataFrame:
+        touched, untouched = split_untouched(rows, more, "order_id")
+        return first_of(touched.unionByName(more)).unionByName(untouched)
+
     timed = derive(
         usable_lines(lines), order_date=parse_export_time("order_date", known_valid=True)
     )
     candidates = project(timed, "order_id", *LINE_ORDER, "order_date", *LANE, *DELAY)
-    orders = Table(
-        lines.sparkSession,
-        f"{output_dir}/orders",
-        candidates.schema,
-        merge=lambda rows, more: first_of(rows.union(more)),
-    )
+    orders = RangedTable(lines.sparkSession, f"{output_dir}/orders", candidates.schema, merge=merge)
     writer = candidates.writeStream.foreachBatch(lambda rows, _: orders.append(first_of(rows)))
     return StreamJob(lines.sparkSession, writer, output_dir, orders.read)
 

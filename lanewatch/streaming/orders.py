@@ -8,7 +8,8 @@ from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.operators.joins import Lookup
 from lanewatch.operators.keyed import split_untouched
 from lanewatch.schemas import DELIVERY_STATE, LOAD_ORDER, LOAD_POSITION, ORDER, schema_of
-from lanewatch.sources.store import Table, rejected_orders_table
+from lanewatch.sources.ranged import RangedTable
+from lanewatch.sources.store import rejected_orders_table
 from lanewatch.streaming.job import StreamJob, increment_label
 from lanewatch.workspace import scratch_scope, scratch_table
 
@@ -45,7 +46,7 @@ def follow_staged_orders(
     """Keep the order table that loading all rows so far, in their proper order, would give."""
     spark = staged_orders.sparkSession
     initial = derive(stored_orders, **dict.fromkeys(_POSITIONS, _STORED))
-    orders = Table(spark, f"{output_dir}/orders", _LIVE_ORDER, initial, _merge_versions)
+    orders = RangedTable(spark, f"{output_dir}/orders", _LIVE_ORDER, initial, _merge_versions)
     quarantine = rejected_orders_table(spark, output_dir)
 
     @scratch_scope()

@@ -1,13 +1,14 @@
 import os
 import sys
+from collections import Counter
 
 import pytest
 
 from lanewatch.forest import scoring
 from lanewatch.models import normal_ranges
 from lanewatch.operators import joins, ordered
-from lanewatch.session import build_session
-from lanewatch.sources import exports, store
+from lanewatch.session import build_session, tuned
+from lanewatch.sources import csv_files, ranged, versioned
 from tests import tables
 
 # The tests are thousands of tiny jobs, whose time would go to the JVM's optimizing compiler, to
@@ -48,6 +49,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, small_dir):
     """Hand-made tables full of nulls, ties, copies, hot keys and values at their limits."""
@@ -66,13 +72,13 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 20)
-    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 400)
-    monkeypatch.setattr(exports, "BYTES_PER_BLOCK", 61)
-    monkeypatch.setattr(exports, "LINES_PER_BLOCK", 2)
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 400)
+    monkeypatch.setattr(csv_files, "BYTES_PER_BLOCK", 61)
+    monkeypatch.setattr(ranged, "ROWS_PER_PART", 60)
     monkeypatch.setattr(normal_ranges, "MAX_VALUES_PER_TASK", 8)
     monkeypatch.setattr(scoring, "ROWS_PER_CHUNK", 50)
-    monkeypatch.setattr(store, "INCREMENTS_PER_CHECK", 2)
-    monkeypatch.setattr(store, "MAX_PENDING_INCREMENTS", 2)
+    monkeypatch.setattr(versioned, "INCREMENTS_PER_CHECK", 2)
+    monkeypatch.setattr(versioned, "MAX_PENDING_INCREMENTS", 2)
 
 
 @pytest.fixture(params=["small", "large"])
@@ -80,3 +86,16 @@ def either_size(request):
     """Run a test twice: with the usual limits, and with ``everything_is_large``."""
     if request.param == "large":
         request.getfixturevalue("everything_is_large")
+
+
+@pytest.fixture
+def task_warnings(spark):
+    """A function that returns what tasks have logged since the test began."""
+
+    def logged() -> Counter:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return Counter(row.msg for row in spark.tvf.python_worker_logs().collect())
+
+    with tuned(spark, {"spark.sql.pyspark.worker.logging.enabled": True}):
+        earlier = logged()
+        yield lambda: list((logged() - earlier).elements())

@@ -5,7 +5,6 @@ import pytest
 from lanewatch import cli
 from lanewatch.jobs.stages import store_in
 from lanewatch.sources.database import ANOMALY_RESULTS, ORDERS, in_memory_database
-from lanewatch.streaming.exports import Intake
 from tests.comparing import assert_same_table
 from tests.tables import read_rows
 
@@ -46,6 +45,20 @@ def test_publish_copies_the_store(spark, work_dir):
         assert cli.main(["publish", work_dir, database.url, *options], spark) == 0
         assert_same_table(database.read(ORDERS), store.orders.read())
         assert_same_table(database.read(ANOMALY_RESULTS), store.anomaly_results.read())
+        assert cli.main(["detect-sql", database.url, "--contamination", "0", *options], spark) == 0
+        assert database.read(ANOMALY_RESULTS).isEmpty()
+
+
+def test_staged_files_also_load_as_plain_csv(spark, work_dir, tmp_path, capsys):
+    paths = [f"{work_dir}/staged/{name}" for name in ("suppliers", "orders")]
+    for _ in range(2):
+        command = ["--run-time", "2027-02-03 04:05", "load-csv", *paths, str(tmp_path)]
+        assert cli.main(command, spark) == 0
+    for name in ("suppliers", "orders"):
+        assert_same_table(*(store_in(spark, str(d)).tables[name].read() for d in (tmp_path, work_dir)))
+    assert cli.main(["superseded", str(tmp_path)], spark) == 0
+    tables = [folder.split("/")[-2] for folder in capsys.readouterr().out.split()]
+    assert tables == ["suppliers", "orders"]
 
 
 def test_stages_one_by_one_and_then_a_second_delivery(spark, export_dirs, tmp_path, caplog):
@@ -64,9 +77,10 @@ def test_stages_one_by_one_and_then_a_second_delivery(spark, export_dirs, tmp_pa
     assert "(10.0%)" in caplog.text
 
 
-def test_watch_takes_in_a_folder(spark, export_dirs, tmp_path):
+def test_watched_files_reach_the_store_and_the_detector(spark, export_dirs, tmp_path):
     assert cli.main(["watch", export_dirs[0], str(tmp_path)], spark) == 0
-    assert Intake(spark, f"{tmp_path}/intake").lines.read().count() > 0
+    assert cli.main(["detect", str(tmp_path), "--trees", "20"], spark) == 0
+    assert store_in(spark, str(tmp_path)).anomaly_results.read().count() > 0
 
 
 def test_a_named_query_writes_where_it_is_told(spark, small_dir, tmp_path):

@@ -1,14 +1,16 @@
-import logging
+import random
 
 import pytest
 
+from lanewatch.jobs.preprocess import report_exports
 from lanewatch.plans import preprocessing
 from lanewatch.schemas import RAW_HEADERS
-from lanewatch.sources import exports
+from lanewatch.sources import csv_files
+from lanewatch.sources.csv_text import records_of_blocks
 from lanewatch.sources.exports import Exports
 from lanewatch.sources.files import MissingInputError
 from tests.brute_force import csv_records, export_lines
-from tests.tables import csv_bytes, read_rows, rows_of
+from tests.tables import csv_bytes, read_rows, rows_of, table
 
 
 def contents_of(data_dir: str) -> dict[int, bytes]:
@@ -70,7 +72,7 @@ def test_a_folder_reads_like_a_table_of_contents(spark, awkward_dir, tmp_path, e
 
 
 def test_a_large_file_keeps_its_record_order_across_input_splits(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
     records = [[str(i), "Café\n\n\"x\"\r\n" * (i % 5)] for i in range(1500)]
@@ -82,18 +84,18 @@ def test_a_large_file_keeps_its_record_order_across_input_splits(spark, tmp_path
 
 
 def test_ingest_warns_of_absent_headers_and_keeps_overlong_records(
-    spark, awkward_dir, tmp_path, caplog
+    spark, awkward_dir, tmp_path, task_warnings
 ):
     contents = contents_of(awkward_dir)
-    with caplog.at_level(logging.WARNING):
-        preprocessing.ingest_order_files(spark, awkward_dir, str(tmp_path))
+    preprocessing.ingest_order_files(spark, awkward_dir, str(tmp_path))
+    warnings = task_warnings()
 
     faulty = [file for file in expected_report(contents) if file["missing_headers"]]
-    assert len(caplog.messages) == len(faulty) > 0
+    assert len(warnings) == len(faulty) > 0
     for file in faulty:
         assert any(
             f"File {file['file_id']} " in line and file["missing_headers"] in line
-            for line in caplog.messages
+            for line in warnings
         )
 
     overlong = [
@@ -107,13 +109,44 @@ def test_ingest_warns_of_absent_headers_and_keeps_overlong_records(
     assert kept == overlong != []
 
 
-def test_a_quote_inside_an_unquoted_field_is_ordinary_text(spark, tmp_path):
-    content = b'Order Id,Product Name\n1,12" pipe\n2,hose\n3,3" bolt\n'
+def test_every_faulty_file_gets_its_warning(spark, tmp_path, task_warnings, caplog):
+    files = table(spark, "order_files", [{"file_id": n, "content": b"Market"} for n in range(250)])
+    report_exports(Exports.from_contents(files), str(tmp_path))
+    assert sorted(int(line.split()[1]) for line in task_warnings()) == list(range(250))
+    assert f"250 files lack headers and 250 are refused; see {tmp_path}" in caplog.text
+
+
+def test_a_quote_inside_an_unquoted_field_is_ordinary_text(spark, tmp_path, either_size):
+    content = b'Order Id,Product Name\n1,12" pipe\n2,hose\n3,3" bolt\n4,17" wheel\n'
+    content += b'5,"two\nlines"\n6,plain\n' * 40
     (tmp_path / "inches.csv").write_bytes(content)
     lines = Exports.from_folder(spark, f"{tmp_path}/inches.csv").lines()
     assert rows_of(lines, "record_no") == export_lines("inches.csv", content)
 
 
+def test_any_quoting_reads_as_with_pythons_csv_reader(spark, tmp_path, either_size):
+    # Made-up noise: stray, doubled and unclosed quotes among all kinds of line ends.
+    dice, parts = random.Random(0), [b'"', b'""', b',"', b'",', b",", b"\n", b"\r\n", b"ab", b"\xe9"]
+    header = b"Product Name,Market,Order Status,Order Region\n"
+    contents = {n: header + b"".join(dice.choices(parts, k=400)) + b"\n" for n in range(12)}
+    for n, content in contents.items():
+        (tmp_path / f"{n:02d}.csv").write_bytes(content)
+    files = table(spark, "order_files", [{"file_id": n, "content": c} for n, c in contents.items()])
+
+    from_table = rows_of(Exports.from_contents(files).lines(), "file_id", "record_no")
+    from_folder = rows_of(Exports.from_folder(spark, str(tmp_path)).lines(), "file_id", "record_no")
+    assert from_table == expected_lines(contents)
+    assert [line | {"file_id": int(line["file_id"][:2])} for line in from_folder] == from_table
+
+
+def test_no_run_of_records_grows_with_the_file_after_a_stray_quote(spark):
+    texts = ['id,name\n1,17" wheel\n', *["2,hose\n" * 10] * 50]
+    blocks = spark.createDataFrame(list(enumerate(texts)), "position LONG, text STRING")
+    runs, _ = records_of_blocks(blocks.selectExpr("*", "1 AS file_id"))
+    sizes = [len(run.records) for run in runs.collect()]
+    assert (sum(sizes), max(sizes)) == (502, 10)
+
+
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no export folder"):
         Exports.from_folder(spark, f"{tmp_path}/absent")

@@ -1,5 +1,6 @@
 import datetime as dt
 import logging
+import re
 from decimal import Decimal
 
 import pytest
@@ -28,9 +29,11 @@ from lanewatch.schemas import (
     MissingColumnsError,
 )
 from lanewatch.sources import staged
+from lanewatch.sources.cleaned import MalformedRecordError
 from lanewatch.sources.files import MissingInputError
-from lanewatch.sources.store import Store, Table
+from lanewatch.sources.store import Store
 from lanewatch.sources.tables import open_store, read_table, read_tables
+from lanewatch.sources.versioned import Table
 from tests.comparing import assert_same_table, duckdb_result
 from tests.tables import read_rows, rows_of, staged_order, table
 
@@ -91,7 +94,9 @@ def test_preprocessing_an_export_worked_out_by_hand(spark, export_dir, tmp_path)
         ]
 
 
-def test_files_count_in_name_order_and_are_refused_whole(spark, export_dir, tmp_path, caplog):
+def test_files_count_in_name_order_and_are_refused_whole(
+    spark, export_dir, tmp_path, task_warnings
+):
     (export_dir / "0.csv").write_text(
         EXPORT.replace("Market", "market").replace("Café", "Refused"), "latin-1"
     )
@@ -99,15 +104,15 @@ def test_files_count_in_name_order_and_are_refused_whole(spark, export_dir, tmp_
         EXPORT.replace("Customer Id", "Other").replace("Café", "First"), "latin-1"
     )
     (export_dir / "3.csv").touch()
-    with caplog.at_level(logging.WARNING):
-        summary = preprocess_files(spark, str(export_dir), str(tmp_path))
+    summary = preprocess_files(spark, str(export_dir), str(tmp_path))
+    warnings = task_warnings()
 
     assert (summary.rows_read, summary.n_orders) == (18, 5)
     products = staged_rows(spark, tmp_path, "orders", STAGED_ORDER, "order_id", "product_name")
     assert products[0] == (1, "First")
-    assert "File 0.csv is refused for preprocessing; it lacks Market" in caplog.messages
-    assert "File 1.csv is accepted; it lacks Customer Id" in caplog.messages
-    assert "File 3.csv is refused" in caplog.text
+    assert "File 0.csv is refused for preprocessing; it lacks Market" in warnings
+    assert "File 1.csv is accepted; it lacks Customer Id" in warnings
+    assert "File 3.csv is refused" in "".join(warnings)
 
 
 def test_preprocessing_names_missing_columns_but_only_warns_of_customer_ones(
@@ -214,10 +219,10 @@ def test_a_stopped_load_resumes_with_the_unfinished_batches(
     def new_store(folder: str = "store") -> Store:
         return open_store(spark, awkward_dir, f"{tmp_path}/{folder}", "suppliers", "orders")
 
-    def write_and_fail(self, rows, label, earlier):
+    def write_and_fail(self, rows, label, *more):
         if self.path.endswith("/orders") and label == fatal_write:
             rows = rows.where("assert_true(order_id % 2 = 0, 'made-up failure') IS NULL")
-        return real_write(self, rows, label, earlier)
+        return real_write(self, rows, label, *more)
 
     real_write = Table._write
     suppliers, orders = read_tables(spark, awkward_dir, "staged_suppliers", "staged_orders")
@@ -287,6 +292,73 @@ def test_merging_an_extract_keeps_ids_and_is_repeatable(spark, tmp_path):
     assert snapshot(store) == merged
 
 
+def test_exports_in_another_date_layout_merge_alike(spark, export_dir, tmp_path, caplog):
+    def in_iso(found: re.Match) -> str:
+        return str(dt.datetime.strptime(found[0], "%m/%d/%Y %H:%M"))
+
+    # Order 4 keeps a bad date, which here is one in the usual layout.
+    iso = re.sub(r"\d+/\d+/\d+ \d+:\d+", in_iso, EXPORT).replace("not-a-date", "2/4/2018 1:00")
+    (tmp_path / "iso.csv").write_text(iso, encoding="latin-1")
+    usual, other = Store(spark, f"{tmp_path}/usual"), Store(spark, f"{tmp_path}/other")
+    upkeep.merge_files(usual, str(export_dir), LATER)
+    with caplog.at_level(logging.INFO, "lanewatch"):
+        merged = upkeep.merge_files(other, f"{tmp_path}/iso.csv", LATER, True, "yyyy-MM-dd HH:mm:ss")
+
+    assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert dict(merged.select("order_id", "load_action").collect()) == dict.fromkeys(
+        [1, 2, 3, 5, 6], "inserted"
+    )
+    assert snapshot(other) == snapshot(usual)
+    assert "Read 9 lines and removed 2 as incomplete, 1 for bad dates and 1 as" in caplog.text
+    assert "1 lines have an invalid date" in caplog.messages
+
+
+def test_a_rerun_under_another_partitioning_leaves_every_table_alone(spark, awkward_dir, tmp_path):
+    states = []
+    for n_partitions, run_time in [(4, DEFAULT_RUN_TIME), (3, LATER)]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        lines = read_table(session, awkward_dir, "order_lines")
+        states.append(snapshot(run_stages(session, lines, str(tmp_path), run_time, STAGES[:2])))
+    assert states[0] == states[1] and len(states[0]["rejected_orders"]) > 5
+
+
+def test_plain_csv_files_load_by_header_name(spark, tmp_path, either_size):
+    def write(name: str, rows: list[dict], encoding: str = "utf-8") -> None:
+        records = [rows[0], *(row.values() for row in rows)]
+        text = "".join(",".join(f'"{value}"' for value in record) + "\r\n" for record in records)
+        (tmp_path / name).write_text(text, encoding, newline="")
+
+    def load_all() -> dict[str, int]:
+        return load.load_cleaned_files(store, f"{tmp_path}/s.csv", f"{tmp_path}/orders", LATER)
+
+    (tmp_path / "orders").mkdir()
+    store, order = Store(spark, f"{tmp_path}/store"), staged_order(0, 7, product_name=" 📦,\n")
+    plain = {name.removesuffix("_str"): value for name, value in reversed(order.items())}
+    write("s.csv", [dict.fromkeys(STAGED_SUPPLIER.names, "1.0")], "utf-8-sig")
+    with pytest.raises(MissingInputError, match="no CSV files"):
+        load_all()
+    write("orders/b.csv", [{name: plain[name] for name in plain.keys() - {"quantity"}}])
+    with pytest.raises(MissingColumnsError, match="b.csv lacks quantity"):
+        load_all()
+    write("orders/b.csv", [plain, plain | {"one": "too many"}])
+    with pytest.raises(MalformedRecordError, match="Record 2 of b.csv"):
+        load_all()
+    assert not (tmp_path / "store").exists()
+
+    with_time = "2024-01-05 09:30"
+    write("orders/a.csv", [order, order | {"order_id": 8, "order_date_str": with_time}], "utf-8-sig")
+    write("orders/b.csv", [plain | {"order_date": with_time, "delivery_status": "NA", "market": 2}])
+    assert load_all() == {"suppliers": 1, "orders": 1, "anomaly_results": 0}
+    loaded = snapshot(store)
+    [stored], [rejected] = loaded["orders"], loaded["rejected_orders"]
+    assert [stored[n] for n in ("product_name", "market", "delivery_status")] == [" 📦,\n", "1", None]
+    assert (rejected["order_id"], rejected["reason"]) == (8, "bad_date")
+    load_all()
+    assert snapshot(store) == loaded
+
+
 def test_new_lanes_are_added_once_and_stored_suppliers_never_change(spark, awkward_dir, tmp_path):
     translated = rows_of(
         loading.assign_stable_supplier_ids(spark, awkward_dir, str(tmp_path)), "row_id"

@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with DuckDB, on four kinds of input."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from lanewatch.plans import (
@@ -15,6 +17,8 @@ from lanewatch.plans import (
     streams_sql,
 )
 from lanewatch.plans.catalog import QUERIES
+from lanewatch.session import tuned
+from lanewatch.sources.database import in_memory_database
 from tests.comparing import assert_same_table, duckdb_result
 
 SQL = {
@@ -85,6 +89,15 @@ WITHOUT_SQL = [name for name, query in QUERIES.items() if query not in SQL]
 each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(autouse=True)
+def database_for_the_query_that_needs_one(spark, request):
+    with ExitStack() as stack:
+        if request.node.callspec.params.get("query") is loading.load_orders_into_database:
+            database = stack.enter_context(in_memory_database(spark))
+            stack.enter_context(tuned(spark, {loading.JDBC_URL_SETTING: database.url}))
+        yield
+
+
 @each_query
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 def test_query_matches_its_sql(spark, request, folder, query):

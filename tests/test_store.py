@@ -6,10 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lanewatch import workspace
+from lanewatch.operators import joins
+from lanewatch.operators.keyed import sparse_upsert
 from lanewatch.session import tuned
-from lanewatch.sources import staged, store
+from lanewatch.sources import files, ranged, staged, versioned
 from lanewatch.sources.files import MissingInputError
-from lanewatch.sources.store import Table
+from lanewatch.sources.ranged import RangedTable
+from lanewatch.sources.versioned import Table
 
 
 def ids(rows) -> list[int]:
@@ -54,9 +57,10 @@ def test_a_failed_write_leaves_the_old_rows(spark, numbers):
 def test_files_of_a_killed_write_are_ignored(spark, numbers):
     numbers.append(spark.range(2), "first")
     numbers.append(spark.range(5, 7), "second")
-    next(Path(numbers.path).glob("*.second.*/_SUCCESS")).unlink()
-    assert numbers.labels() == {"first"}
+    Path(numbers.path, "_versions", "_2.json").unlink()
+    assert (numbers.has_label("first"), numbers.has_label("second")) == (True, False)
     assert ids(numbers.read()) == [0, 1]
+    numbers.append(spark.range(0), "another")
     numbers.append(spark.range(5, 7), "second")
     assert ids(numbers.read()) == [0, 1, 5, 6]
 
@@ -72,8 +76,8 @@ def test_a_labelled_increment_counts_once_also_after_compaction(spark, numbers):
 def test_increments_are_folded_in_once_large_or_many(
     spark, tmp_path, monkeypatch, n_rows, snapshots
 ):
-    monkeypatch.setattr(store, "INCREMENTS_PER_CHECK", 2)
-    monkeypatch.setattr(store, "MAX_PENDING_INCREMENTS", 4)
+    monkeypatch.setattr(versioned, "INCREMENTS_PER_CHECK", 2)
+    monkeypatch.setattr(versioned, "MAX_PENDING_INCREMENTS", 4)
     initial = spark.range(n_rows)
     table = Table(spark, str(tmp_path), initial.schema, initial, lambda a, b: a.union(b).distinct())
     for start in range(-1, -6, -1):
@@ -82,6 +86,72 @@ def test_increments_are_folded_in_once_large_or_many(
     assert sorted(int(path.name[:8]) for path in tmp_path.glob("*.snapshot.*")) == snapshots
 
 
+def test_an_append_lists_no_history_and_a_read_few_folders(spark, numbers, monkeypatch):
+    monkeypatch.setattr(versioned, "INCREMENTS_PER_CHECK", 2)
+    monkeypatch.delattr(files, "matching_paths")
+    for n in range(11):
+        numbers.append(spark.range(n, n + 1, numPartitions=1), f"step-{n}")
+    assert ids(numbers.read()) == ids(numbers.increments()) == list(range(11))
+    assert len({Path(name).parent for name in numbers.read().inputFiles()}) == 3
+
+
+def test_the_latest_version_is_found_with_few_probes(spark, tmp_path):
+    def path_of(number: int) -> str:
+        probed.append(number)
+        return f"{tmp_path}/{number}"
+
+    for n_files in (0, 1, 2, 3, 4, 1000):
+        for number in range(1, n_files + 1):
+            (tmp_path / str(number)).touch()
+        probed = []
+        assert files.count_numbered(spark, path_of) == n_files and len(probed) < 25
+
+
+@pytest.mark.parametrize("step", [1, 10**15])
+def test_a_change_reads_and_rewrites_only_the_key_ranges_that_it_touches(
+    spark, tmp_path, monkeypatch, step
+):
+    def rows(start: int, end: int, value: str):
+        return spark.range(start, end).selectExpr(f"id * {step} AS id", f"'{value}' AS value")
+
+    def merge(stored, changes):
+        n_merged.append(stored.count())
+        return sparse_upsert(stored, changes, "id", ["value"])
+
+    monkeypatch.setattr(ranged, "ROWS_PER_PART", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    n_merged, old = [], rows(-500, 500, "old")
+    table = RangedTable(spark, f"{tmp_path}/a [table]", old.schema, merge=merge, key="id")
+    assert table.replace(old) == 1000
+    before = set(table.read().inputFiles())
+    written = table.apply(rows(-470, -460, "new").union(rows(490, 800, "new")))
+    after = set(table.read().inputFiles())
+
+    assert n_merged[0] < 230 and len(before - after) == 2 and len(after - before) > 3
+    actions = dict(written.groupBy("load_action").count().collect())
+    assert (actions["matched"], actions["inserted"], table.count()) == (20, 300, 1300)
+    assert ids(table.read()) == [n * step for n in range(-500, 800)]
+
+    # What a retention job may delete is exactly the two replaced parts.
+    assert table.superseded(n_versions_kept=2) == []
+    superseded = {Path(folder).name for folder in table.superseded()}
+    assert superseded == {Path(name).parent.name for name in before - after}
+
+    table.append(rows(0, 5, "newer"))
+    assert table.read().where("value = 'newer'").count() == 5 and n_merged[-1] < 230
+
+
+def test_adopted_rows_are_copied_only_when_touched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_PART", 100)
+    initial = spark.range(1000)
+    table = RangedTable(spark, str(tmp_path), initial.schema, initial, type(initial).union, key="id")
+    table.apply(spark.range(1000, 1010))
+    assert ids(table.read()) == list(range(1010))
+    assert spark.read.parquet(f"{tmp_path}/*.snapshot.*").count() < 130
+    with pytest.raises(MissingInputError, match="adopted"):
+        RangedTable(spark, str(tmp_path), initial.schema, key="id").read()
+
+
 def test_staged_files_keep_every_character(spark, tmp_path):
     texts = [
         "a\r\nb",

@@ -1,5 +1,6 @@
 """Streams get their input in shuffled waves, and are stopped at the worst moment after each."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -10,13 +11,15 @@ import pytest
 
 from lanewatch.forest.fitting import fit_forest
 from lanewatch.forest.scoring import load_forest, score_offset, score_rows
+from lanewatch.jobs.upkeep import merge_files
 from lanewatch.operators.cleaning import usable_lines
 from lanewatch.plans import loading_sql, streams, streams_sql
 from lanewatch.schemas import FEATURES
 from lanewatch.sources.store import rejected_orders_table
-from lanewatch.sources.tables import read_table, stream_table
+from lanewatch.sources.tables import open_store, read_table, stream_table
 from lanewatch.streaming.exports import Intake, watch_exports
 from lanewatch.streaming.lines import follow_scorecard
+from lanewatch.streaming.merging import StoreFeeder
 from tests.brute_force import counts_per_file, export_lines, is_usable, tier
 from tests.comparing import assert_same_table, duckdb_result
 from tests.tables import MOMENT, arrow_table, read_rows, rows_of, table
@@ -134,6 +137,43 @@ def test_each_landed_file_is_taken_in_once(spark, awkward_dir, tmp_path, either_
     assert sorted(map(tuple, counts.collect())) == counts_per_file(lines)
 
 
+def test_landed_files_change_the_store_as_if_merged_one_by_one(spark, awkward_dir, tmp_path):
+    def n_usable(content: bytes) -> int:
+        return sum(map(is_usable, export_lines(0, content)))
+
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    streamed, one_by_one = (
+        open_store(spark, awkward_dir, f"{tmp_path}/{name}", "suppliers", "orders") for name in "ab"
+    )
+    contents = sorted({file["content"] for file in read_rows(awkward_dir, "order_files")})
+    contents = [*sorted(contents, key=n_usable)[-4:], b"Order Id\n1\n", b""]
+    files_of_order = {}
+    for place, content in enumerate(contents):
+        # The names sort against the order of arrival.
+        file = landing / f"{9 - place}.csv"
+        file.write_bytes(content)
+        os.utime(file, (1_700_000_000 + place,) * 2)
+        if n_usable(content):
+            merged = merge_files(one_by_one, str(file), MOMENT).where("load_action != 'untouched'")
+            for row in merged.collect():
+                files_of_order.setdefault(row.order_id, []).append(file.name)
+        if place in (2, 5):
+            feeder = StoreFeeder(streamed, output, clock=lambda: MOMENT)
+            result = feeder.watch(str(landing)).catch_up()
+            forget_last_commit(output)
+
+    for name in ("suppliers", "orders", "rejected_orders"):
+        assert_same_table(getattr(streamed, name).read(), getattr(one_by_one, name).read())
+    touched = result.where("n_files > 0").collect()
+    assert {row.order_id: (row.n_files, row.last_file_id) for row in touched} == {
+        order_id: (len(names), names[-1]) for order_id, names in files_of_order.items()
+    }
+    assert max(row.n_files for row in touched) > 1
+    refused = feeder.header_report.read().union(feeder.empty_files.read()).where("NOT is_accepted")
+    assert {"4.csv", "5.csv"} <= {row.file_id for row in refused.collect()}
+
+
 def test_a_refitted_forest_gets_used_to_a_new_kind_of_order(spark, small_dir, tmp_path):
     def bulk_buys(first_id: int, n_lines: int) -> list[dict]:
         dice = random.Random(first_id)
