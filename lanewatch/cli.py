@@ -251,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_database_options(
         command("publish", _publish, "copy the store into a SQL database", "work_dir")
     )
-    detecting = command("detect-sql", _detect_in_database, "detect with a SQL database as the store")
+    detecting = command("detect-sql", _detect_in_database, "detect on the orders of a SQL database")
     _add_database_options(detecting)
     _add_forest_options(detecting)
     detecting.set_defaults(**_FOREST_DEFAULTS)

@@ -31,7 +31,7 @@ ROWS_PER_CHUNK = 500_000
 
 
 def can_broadcast(n_trees: int, sample_size: int) -> bool:
-    """Whether so many trees are sure to be small enough for ``load_forest`` and ``load_forests``."""
+    """Whether so many trees are sure to fit ``load_forest`` and ``load_forests``."""
     return n_trees * (2 * sample_size - 1) <= MAX_BROADCAST_NODES
 
 

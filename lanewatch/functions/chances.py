@@ -2,7 +2,7 @@
 
 
 def binomial_tail(n: str, k: str, chance: str) -> str:
-    """The probability of ``k`` or more successes in ``n`` trials, for a chance strictly within 0..1.
+    """The probability of ``k`` or more successes in ``n`` trials, for 0 < ``chance`` < 1.
 
     Each term follows from the one before, and dividing by their sum spares the factorials. Terms
     too far from the mean to matter in double precision are left out, so the cost grows only with
@@ -15,5 +15,6 @@ def binomial_tail(n: str, k: str, chance: str) -> str:
         'term', sums.term * ({n} - j) / (j + 1) * {chance} / (1 - {chance}),
         'whole', sums.whole + sums.term,
         'tail', sums.tail + IF(j >= {k}, sums.term, 0))"""
-    return f"""aggregate(sequence({first}, {last}), named_struct('term', 1D, 'whole', 0D, 'tail', 0D),
+    at_first = "named_struct('term', 1D, 'whole', 0D, 'tail', 0D)"
+    return f"""aggregate(sequence({first}, {last}), {at_first},
         (sums, j) -> {following}, sums -> sums.tail / sums.whole)"""

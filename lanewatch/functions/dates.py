@@ -35,7 +35,7 @@ def parse_export_time(text: str, known_valid: bool = False) -> str:
 def as_export_time(text: str, layout: str) -> str:
     """A time in another layout, given as a Spark datetime pattern, respelled as an export time.
 
-    Text that does not fit gets a remark, so that it is invalid even if it looks like an export time.
+    Text that does not fit gets a remark, which makes it invalid even if it is an export time.
     """
     pattern = literal(layout)
     respelled = f"date_format(to_timestamp_ntz({text}, {pattern}), '{EXPORT_TIME_FORMAT}')"

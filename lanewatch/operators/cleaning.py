@@ -95,7 +95,7 @@ def check_columns(lines: DataFrame, line_order: Sequence[str] = LINE_ORDER) -> D
 
 
 def with_date_layout(lines: DataFrame, layout: str) -> DataFrame:
-    """Lines whose dates are written in ``layout``, made ready for cleaning. No other date is valid."""
+    """Lines whose dates are written in ``layout``, ready for cleaning. No other date is valid."""
     if layout == EXPORT_TIME_FORMAT:
         return lines
     return derive(lines, **{name: as_export_time(name, layout) for name in DATE_COLUMNS})

@@ -18,7 +18,7 @@ from lanewatch.schemas import STAGED_ORDER, STAGED_SUPPLIER, MissingColumnsError
 from lanewatch.sources.csv_files import RECORD_ORDER, UTF_8, CsvFiles, header_names
 from lanewatch.sources.files import MissingInputError
 
-# A file may give a date under its plain name instead, which then counts by its first ten characters.
+# A file may give a date under its plain name instead; then its first ten characters count.
 _PLAIN_NAMES = {"order_date_str": "order_date", "ship_date_str": "ship_date"}
 
 

@@ -48,7 +48,7 @@ def _decoded(content: str, encoding: str) -> str:
 
 
 def file_text(encoding: str) -> str:
-    """A file's content as Spark's text reader sees it: without a byte-order mark, in whole lines."""
+    """A file's content as Spark's text reader sees it: whole lines, and no byte-order mark."""
     content = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
     return _decoded(f"{content} || IF(endswith(content, X'0A'), X'', X'0A')", encoding)
 
@@ -189,7 +189,9 @@ class CsvFiles:
         parsed = cls._parse(whole, "posexplode_outer", "modified_at", "is_large")
         with tuned(found.sparkSession, SMALL_FILE_SETTINGS):
             records, seen = scratch_table_and_measure(parsed, n_large="count_if(is_large)")
-        headers = records.where("record_no = 0").select("file_id", "modified_at", "header", "is_large")
+        headers = records.where("record_no = 0").select(
+            "file_id", "modified_at", "header", "is_large"
+        )
         if seen["n_large"]:
             large = headers.where("is_large").drop("header")
             runs, their_headers = records_of_blocks(blocks_of(large))

@@ -84,14 +84,15 @@ class StoreFeeder:
         numbered = number_rows(accepted.drop("header"), self.arrival_order, "batch_id")
         arrivals = Lookup.of(numbered.select("file_id", "batch_id"))
         lines = arrivals.join_to(exports.lines(), ["file_id"], "inner")
-        filled = cleaning.fill_gaps_by(cleaning.with_date_layout(lines, self.date_layout), "batch_id")
+        dated = cleaning.with_date_layout(lines, self.date_layout)
+        filled = cleaning.fill_gaps_by(dated, "batch_id")
         changes = admit_extracts(self.store, filled, self.clock(), ["record_no"])
         self.store.upsert_orders(changes)
-        origins = derive(arrivals.join_to(changes, ["batch_id"]), increment_no=literal(increment_no))
-        self.merged_orders.append(origins, label)
+        origins = arrivals.join_to(changes, ["batch_id"])
+        self.merged_orders.append(derive(origins, increment_no=literal(increment_no)), label)
 
     def orders_with_files(self) -> DataFrame:
-        """The stored orders, with the n_files that inserted or matched each, and the last_file_id."""
+        """The stored orders, with the n_files that inserted or matched each, and last_file_id."""
         origins = aggregate(
             self.merged_orders.read(),
             ["order_id"],

@@ -55,7 +55,8 @@ def test_staged_files_also_load_as_plain_csv(spark, work_dir, tmp_path, capsys):
         command = ["--run-time", "2027-02-03 04:05", "load-csv", *paths, str(tmp_path)]
         assert cli.main(command, spark) == 0
     for name in ("suppliers", "orders"):
-        assert_same_table(*(store_in(spark, str(d)).tables[name].read() for d in (tmp_path, work_dir)))
+        stores = (store_in(spark, str(folder)) for folder in (tmp_path, work_dir))
+        assert_same_table(*(store.tables[name].read() for store in stores))
     assert cli.main(["superseded", str(tmp_path)], spark) == 0
     tables = [folder.split("/")[-2] for folder in capsys.readouterr().out.split()]
     assert tables == ["suppliers", "orders"]

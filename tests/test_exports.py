@@ -126,7 +126,8 @@ def test_a_quote_inside_an_unquoted_field_is_ordinary_text(spark, tmp_path, eith
 
 def test_any_quoting_reads_as_with_pythons_csv_reader(spark, tmp_path, either_size):
     # Made-up noise: stray, doubled and unclosed quotes among all kinds of line ends.
-    dice, parts = random.Random(0), [b'"', b'""', b',"', b'",', b",", b"\n", b"\r\n", b"ab", b"\xe9"]
+    dice = random.Random(0)
+    parts = [b'"', b'""', b',"', b'",', b",", b"\n", b"\r\n", b"ab", b"\xe9"]
     header = b"Product Name,Market,Order Status,Order Region\n"
     contents = {n: header + b"".join(dice.choices(parts, k=400)) + b"\n" for n in range(12)}
     for n, content in contents.items():

@@ -302,7 +302,9 @@ def test_exports_in_another_date_layout_merge_alike(spark, export_dir, tmp_path,
     usual, other = Store(spark, f"{tmp_path}/usual"), Store(spark, f"{tmp_path}/other")
     upkeep.merge_files(usual, str(export_dir), LATER)
     with caplog.at_level(logging.INFO, "lanewatch"):
-        merged = upkeep.merge_files(other, f"{tmp_path}/iso.csv", LATER, True, "yyyy-MM-dd HH:mm:ss")
+        merged = upkeep.merge_files(
+            other, f"{tmp_path}/iso.csv", LATER, True, "yyyy-MM-dd HH:mm:ss"
+        )
 
     assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
     assert dict(merged.select("order_id", "load_action").collect()) == dict.fromkeys(
@@ -348,12 +350,15 @@ def test_plain_csv_files_load_by_header_name(spark, tmp_path, either_size):
     assert not (tmp_path / "store").exists()
 
     with_time = "2024-01-05 09:30"
-    write("orders/a.csv", [order, order | {"order_id": 8, "order_date_str": with_time}], "utf-8-sig")
+    write(
+        "orders/a.csv", [order, order | {"order_id": 8, "order_date_str": with_time}], "utf-8-sig"
+    )
     write("orders/b.csv", [plain | {"order_date": with_time, "delivery_status": "NA", "market": 2}])
     assert load_all() == {"suppliers": 1, "orders": 1, "anomaly_results": 0}
     loaded = snapshot(store)
     [stored], [rejected] = loaded["orders"], loaded["rejected_orders"]
-    assert [stored[n] for n in ("product_name", "market", "delivery_status")] == [" 📦,\n", "1", None]
+    texts = [stored[name] for name in ("product_name", "market", "delivery_status")]
+    assert texts == [" 📦,\n", "1", None]
     assert (rejected["order_id"], rejected["reason"]) == (8, "bad_date")
     load_all()
     assert snapshot(store) == loaded

@@ -144,7 +144,9 @@ def test_a_change_reads_and_rewrites_only_the_key_ranges_that_it_touches(
 def test_adopted_rows_are_copied_only_when_touched(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ranged, "ROWS_PER_PART", 100)
     initial = spark.range(1000)
-    table = RangedTable(spark, str(tmp_path), initial.schema, initial, type(initial).union, key="id")
+    table = RangedTable(
+        spark, str(tmp_path), initial.schema, initial, type(initial).union, key="id"
+    )
     table.apply(spark.range(1000, 1010))
     assert ids(table.read()) == list(range(1010))
     assert spark.read.parquet(f"{tmp_path}/*.snapshot.*").count() < 130
