@@ -36,7 +36,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep that with the smallest id."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 

@@ -229,7 +229,9 @@ class LanguageIdentifier:
         shuffled, and no rows give no rows.
         """
         if not self.languages:
-            return derive(docs, language=literal(UNDETERMINED), confidence="0D", is_reliable="false")
+            return derive(
+                docs, language=literal(UNDETERMINED), confidence="0D", is_reliable="false"
+            )
 
         def kernel(texts: pa.Array) -> pa.Array:
             means, n_positions = _mean_vectors(texts, self._embeddings.value)

@@ -22,7 +22,7 @@ from lanewatch.llm.arrays import list_values, owners, ranges, run_bounds
 from lanewatch.llm.multiprobe import HashTables
 from lanewatch.llm.rows import bounded_sample, one_per_id
 from lanewatch.llm.tasks import Columns, map_cells
-from lanewatch.operators.frames import aggregate, derive, project
+from lanewatch.operators.frames import derive, project
 from lanewatch.workspace import checkpoint, scratch_scope, scratch_table_and_measure
 
 log = logging.getLogger(__name__)
@@ -154,7 +154,7 @@ def _tuned_tables(
     max_probes: int,
     seed: int,
 ) -> HashTables:
-    """The finest tables that reach ``recall`` of the true pairs, with no more probes than needed."""
+    """The finest tables that reach ``recall`` of the true pairs, with the fewest probes."""
     n_dims = queries.shape[1]
     best = HashTables.draw(n_dims, 1, 0, 1.0, 1, seed)
     if not len(queries):

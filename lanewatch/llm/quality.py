@@ -75,7 +75,8 @@ class Ranker:
         return cls(*ramps, weights, *_fit_logistic(np.concatenate(sides), 0.01).tolist())
 
     def features(self, signals: np.ndarray) -> np.ndarray:
-        return np.clip((signals.take(self.signal_of_ramp, axis=1) - self.starts) / self.widths, 0, 1)
+        values = signals.take(self.signal_of_ramp, axis=1)
+        return np.clip((values - self.starts) / self.widths, 0, 1)
 
     def merit(self, column: str) -> Column:
         @F.arrow_udf("double")

@@ -37,7 +37,8 @@ windows AS (
     FROM items WHERE len(w) > 0),
 runs AS (
     SELECT doc_id, size, unnest(range(1, len(w) - size + 2)) AS start,
-        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS run
+        unnest([array_to_string(w[i:i + size - 1], ' ')
+                FOR i IN range(1, len(w) - size + 2)]) AS run
     FROM texts, (SELECT DISTINCT size FROM windows)),
 hit_words AS (
     SELECT doc_id, item_id, unnest(range(start, start + size)) AS place

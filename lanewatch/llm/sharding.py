@@ -27,7 +27,7 @@ def _is_prime(number: int) -> bool:
 
 
 def preferences(shard: int, n_slots: int) -> tuple[int, int]:
-    """A shard's first choice and its step to the next. The size is prime, so it visits all slots."""
+    """A shard's first choice and its step to the next. In a prime size, it visits all slots."""
     digest = blake2b(str(shard).encode(), digest_size=16).digest()
     return int.from_bytes(digest[:8]) % n_slots, int.from_bytes(digest[8:]) % (n_slots - 1) + 1
 

@@ -19,12 +19,13 @@ from lanewatch.llm.text import FIRST_BYTES, NOT_ALPHANUMERIC, Words
 from lanewatch.operators.frames import aggregate, project
 
 # Common English words of abuse, by theme. Each theme is one voter.
-LEXICONS = {
-    "stupidity": "cretin dimwit dumb fool halfwit idiot idiots imbecile moron morons stupid".split(),
-    "contempt": "clown coward freak jerk loser losers pathetic useless worthless".split(),
-    "disgust": "disgusting filth filthy garbage repulsive scum trash vermin vile".split(),
-    "profanity": "asshole bastard bitch bullshit dickhead fuck fucking shit".split(),
+_ABUSE = {
+    "stupidity": "cretin dimwit dumb fool halfwit idiot idiots imbecile moron morons stupid",
+    "contempt": "clown coward freak jerk loser losers pathetic useless worthless",
+    "disgust": "disgusting filth filthy garbage repulsive scum trash vermin vile",
+    "profanity": "asshole bastard bitch bullshit dickhead fuck fucking shit",
 }
+LEXICONS = {theme: words.split() for theme, words in _ABUSE.items()}
 
 # Turns of phrase and of typography that often go with abuse, in RE2 syntax. Each is one voter.
 PATTERNS = {
@@ -112,7 +113,7 @@ def _cover(places: np.ndarray, holders: np.ndarray, n_clean: np.ndarray) -> list
 
 
 def mine_lexicons(labelled: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """One lexicon per kind of term, and all telling terms, from a bounded table of text and label."""
+    """A lexicon per kind of term, and all telling terms, from a bounded table of text and label."""
     telling = _telling_terms(labelled)
     terms, n_clean = telling["term"].to_numpy(), telling["n_clean"].to_numpy()
 

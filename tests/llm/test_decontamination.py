@@ -44,7 +44,9 @@ def test_hits_are_those_of_trying_every_alignment(spark, monkeypatch, window_wor
     pieces = [*"abcd" * 20, "RARE", "rare-pair", *(item[4:] for _, item in items)]
     texts = [" ".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(80)]
     found = by_id(
-        find_contamination(documents(spark, texts), benchmark(spark, items), window_words, containment)
+        find_contamination(
+            documents(spark, texts), benchmark(spark, items), window_words, containment
+        )
     )
     for n, text in enumerate(texts):
         hit = [place for span in found[n].spans for place in range(*span)]
@@ -56,14 +58,17 @@ def test_hits_are_those_of_trying_every_alignment(spark, monkeypatch, window_wor
 def test_a_window_does_not_reach_from_one_document_into_the_next(spark):
     words = prose(0, 10).split()
     texts = [" ".join(part) for part in (words[:5], words[5:], words[:9], words)]
-    found = find_contamination(documents(spark, texts).coalesce(1), benchmark(spark, [(1, texts[3])]))
+    found = find_contamination(
+        documents(spark, texts).coalesce(1), benchmark(spark, [(1, texts[3])])
+    )
     assert {n: row.n_hit for n, row in by_id(found).items()} == {0: 0, 1: 0, 2: 0, 3: 10}
 
 
 def test_awkward_rows(spark):
     ending = " ".join(corpus.LONG_TEXT.split()[-12:])
     items = [(10, ending), (10, ending), (9, ending), (1, None), (2, "?!"), (None, "123")]
-    docs, items = corpus.awkward_documents(spark), corpus.with_clashing_columns(benchmark(spark, items))
+    docs = corpus.awkward_documents(spark)
+    items = corpus.with_clashing_columns(benchmark(spark, items))
     found = by_id(find_contamination(docs, items))
     assert set(found) == set(corpus.AWKWARD_TEXTS)
     assert (found[4].n_hit, found[4].item_ids) == (12, ["10", "9"])

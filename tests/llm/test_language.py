@@ -58,6 +58,9 @@ def test_nothing_to_learn_or_to_identify(spark):
 
 
 def test_the_query_is_right_on_held_out_documents(spark, medium_dir):
-    docs, found = corpus.read(medium_dir, "documents"), by_id(queries.document_languages(spark, medium_dir))
-    verdicts = [found[n].lang_pred == lang for n, lang in zip(docs.doc_id, docs.lang) if found[n].held_out]
+    docs = corpus.read(medium_dir, "documents")
+    found = by_id(queries.document_languages(spark, medium_dir))
+    verdicts = [
+        found[n].lang_pred == lang for n, lang in zip(docs.doc_id, docs.lang) if found[n].held_out
+    ]
     assert sum(verdicts) >= 0.98 * len(verdicts) > 200

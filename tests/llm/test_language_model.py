@@ -34,7 +34,8 @@ def bit_by_bit(text, counts):
         gradients = [np.zeros_like(values) for values, _ in layers]
         for contexts, bit in sum(coded[start : start + mixing.BYTES_PER_STEP], []):
             seen = np.array([[counts[c, b] for c in contexts] for b in (0, 1)]) + mixing.SMOOTHING
-            inputs = np.rint(np.log(seen[1] / seen[0]) / mixing.LOG_ODDS_UNIT) * mixing.LOG_ODDS_UNIT
+            units = np.rint(np.log(seen[1] / seen[0]) / mixing.LOG_ODDS_UNIT)
+            inputs = units * mixing.LOG_ODDS_UNIT
             gate = (abs(inputs[-2:]) >= mixing.CONFIDENT_LOG_ODDS) @ [1, 2]
             mixed = weights[gate] @ inputs
             level = min(int(abs(mixed)), mixing.N_LEVELS - 1)
@@ -59,7 +60,9 @@ def baseline(texts, training):
             len(tokens(text)),
             sum(token in counts for token in tokens(text)),
             counts.total(),
-            pytest.approx(sum(math.log10((counts[t] + 0.5) / whole) for t in tokens(text)), rel=1e-10),
+            pytest.approx(
+                sum(math.log10((counts[t] + 0.5) / whole) for t in tokens(text)), rel=1e-10
+            ),
         )
         for doc_id, text in texts.items()
     }
@@ -97,11 +100,13 @@ def test_awkward_rows_and_online_learning(spark):
     model = ContextMixer.fit(docs, table_bits=14)
     rows = model.score(docs).collect()
     assert len(rows) == len(corpus.AWKWARD) and all(0 <= row.bits < math.inf for row in rows)
-    assert len({(row.text or "", row.bits) for row in rows}) == len({row.text or "" for row in rows})
+    bits_of_text = {row.text or "": row.bits for row in rows}
+    assert all(row.bits == bits_of_text[row.text or ""] for row in rows)
 
     foreign = prose(5, 2000, "ak ol im en ut")
     texts = [prose(5, 100), foreign, foreign[:100]]
-    usual, adapted, fresh = (r.bits_per_byte for r in sorted(model.score(documents(spark, texts)).collect()))
+    rows = sorted(model.score(documents(spark, texts)).collect())
+    usual, adapted, fresh = (row.bits_per_byte for row in rows)
     assert usual < 2.5 < adapted < 0.8 * fresh
 
 

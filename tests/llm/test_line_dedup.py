@@ -61,7 +61,9 @@ def test_lines_go_exactly_as_by_comparing_all_pairs(spark, monkeypatch, max_edit
     lines = list(mutated_lines(min_words))
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
     found = by_id(dedup_lines(documents(spark, texts), max_edits, min_words))
-    actual = [(row.text, row.n_exact_repeats, row.n_near_repeats) for _, row in sorted(found.items())]
+    actual = [
+        (row.text, row.n_exact_repeats, row.n_near_repeats) for _, row in sorted(found.items())
+    ]
     assert actual == brute_force(texts, max_edits, min_words)
 
 

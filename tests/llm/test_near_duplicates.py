@@ -63,7 +63,8 @@ def test_no_link_is_lost_among_borderline_copies(spark, monkeypatch, tile_weight
 
 
 def test_a_tie_with_the_threshold_links_and_short_texts_are_one_shingle(spark):
-    texts = ["a b c d e f g h i", "A b  c d\ne f g H", "a b c d e f g", "x y", "X Y", "y x", "É", "é"]
+    texts = ["a b c d e f g h i", "A b  c d\ne f g H", "a b c d e f g"]
+    texts += ["x y", "X Y", "y x", "É", "é"]
     found = by_id(near_duplicate_groups(documents(spark, texts)))
     assert [found[n].component_id for n in range(8)] == [0, 0, 2, 3, 3, 5, 6, 7]
     assert [found[n].n_shingles for n in range(8)] == [5, 4, 3, 1, 1, 1, 1, 1]

@@ -43,7 +43,8 @@ def test_earlier_probes_find_more_neighbours_and_few_strangers():
     successes = (tables.probes(points) == tables.buckets(near)[..., None]).mean(axis=(0, 1))
     assert successes[0] > successes[1] > successes[2:10].mean() > successes[10:].mean()
     assert successes.sum() > 2 * successes[0]
-    assert (tables.probes(points) == tables.buckets(near[::-1])[..., None]).any(axis=2).mean() < 0.01
+    strangers = tables.buckets(near[::-1])[..., None]
+    assert (tables.probes(points) == strangers).any(axis=2).mean() < 0.01
 
 
 def test_recall_over_many_blocks_of_clustered_vectors_of_any_length(spark, monkeypatch):

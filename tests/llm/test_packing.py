@@ -37,7 +37,8 @@ def assert_whole_and_gapless(pieces, expected_ids, window):
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
-    assert {filled[n] for n in range(len(filled) - 1)} <= {window} and max(filled.values()) <= window
+    assert {filled[n] for n in range(len(filled) - 1)} <= {window}
+    assert max(filled.values()) <= window
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -116,7 +117,9 @@ def test_awkward_rows_and_more_sources_than_queues(spark, monkeypatch):
 
 @pytest.mark.parametrize("n_documents, last", [(11, [2, 2, 2, 9, 9, 9, 9, 9]), (12, [2, 2, 2, 2])])
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, n_documents, last):
-    pieces = packing.pack(documents(spark, [""] * n_documents), queries.tokenizer_file(), 2, window=8)
+    pieces = packing.pack(
+        documents(spark, [""] * n_documents), queries.tokenizer_file(), 2, window=8
+    )
     sequences = sorted(packing.assemble(pieces, pad_id=9, window=8).collect())
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [[2] * 8, last]
     assert sorted(sequences[0].doc_ids + sequences[1].doc_ids) == list(range(n_documents))

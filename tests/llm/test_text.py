@@ -27,7 +27,9 @@ WORD_PATTERNS = {
 def test_words_match_a_regular_expression_and_hash_alike_only_if_equal(texts, separators):
     words = Words.of(pa.array(texts, pa.string()), separators)
     found = [[words.passage(n, n) for n in range(*span)] for span in pairwise(words.bounds)]
-    assert found == [re.findall(WORD_PATTERNS[separators], (t or "").encode().lower()) for t in texts]
+    assert found == [
+        re.findall(WORD_PATTERNS[separators], (t or "").encode().lower()) for t in texts
+    ]
     flat, hashes = sum(found, []), words.hashes().tolist()
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
 
@@ -62,5 +64,7 @@ def test_the_key_filter_passes_its_keys_and_few_others(spark):
 
 def test_the_row_that_stays_of_an_id_does_not_depend_on_row_order(spark):
     rows = [(1, "a"), (1, "b"), (1, None), (None, "c"), (2, "d"), (2, "d")]
-    forward, backward = (sorted(one_per_id(documents(spark, r)).collect()) for r in (rows, rows[::-1]))
+    forward, backward = (
+        sorted(one_per_id(documents(spark, r)).collect()) for r in (rows, rows[::-1])
+    )
     assert forward == backward and [row.doc_id for row in forward] == [1, 2]

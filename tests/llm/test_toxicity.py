@@ -27,7 +27,9 @@ def test_the_label_model_finds_accuracies_and_copycats_without_labels():
     model = LabelModel.fit(patterns, np.full(len(counts), UNKNOWN), counts)
 
     assert model.prevalence == pytest.approx(0.15, abs=0.01)
-    assert model.accuracies == pytest.approx([is_toxic[fired].mean() for fired in votes.T], abs=0.02)
+    assert model.accuracies == pytest.approx(
+        [is_toxic[fired].mean() for fired in votes.T], abs=0.02
+    )
     links = [{voter, parent} for voter, parent in enumerate(model.parents) if voter != parent]
     assert len(links) == 2 and set.union(*links) == {3, 5, 6}
     one_opinion = np.array([[0, 0, 0, 1, 0, 1, 1]], bool)
