@@ -95,16 +95,23 @@ def _variant_keys(suspects: DataFrame, max_edits: int) -> DataFrame:
     lines = project(
         suspects, *_PLACE, "insertions", words=f"transform({_words('line')}, w -> xxhash64(w))"
     )
-    variants = project(lines, *_PLACE, "words", to_insert="explode(insertions)")
-    n_deleted = "int(to_insert <= 0)"
-    gap_places = f"explode(sequence(0, size(words) - {n_deleted}))"
-    for _ in range(max_edits - 1):
-        after = f"slice(words, n_before + {n_deleted} + 1, size(words))"
-        variants = derive(
-            derive(variants, n_before=gap_places),
+    variants = project(lines, *_PLACE, "words", to_insert="explode(insertions)", first_free="0")
+
+    def with_next_gap(rows: DataFrame, n_gaps_left: int) -> DataFrame:
+        """Gaps go from left to right. Each deletes a word or none, as ``to_insert`` allows."""
+        kinds = f"explode(sequence(int(to_insert = 0), int(to_insert < {n_gaps_left})))"
+        with_room = derive(rows, n_deleted=kinds).where("first_free + n_deleted <= size(words)")
+        return derive(with_room, n_before="explode(sequence(first_free, size(words) - n_deleted))")
+
+    for n_gaps_left in range(max_edits, 1, -1):
+        after = "slice(words, n_before + n_deleted + 1, size(words))"
+        variants = project(
+            with_next_gap(variants, n_gaps_left),
+            *_PLACE,
             words=f"concat(slice(words, 1, n_before), array(0L), {after})",
-            to_insert="to_insert - 1",
-        ).drop("n_before")
+            to_insert="to_insert - 1 + n_deleted",
+            first_free="n_before + 1",
+        )
 
     # The last gap is not made. Its key is a hash of the words before it and of those after it.
     block = WORDS_PER_BLOCK
@@ -119,9 +126,9 @@ def _variant_keys(suspects: DataFrame, max_edits: int) -> DataFrame:
         rest = f"{n} % {block}"
         return f"{side}_so_far[int({n} DIV {block})], slice({side}, {n} - {rest} + 1, {rest})"
 
-    n_after = f"(size(words) - n_before - {n_deleted})"
+    n_after = "(size(words) - n_before - n_deleted)"
     key = f"xxhash64(n_before, {first('words', 'n_before')}, {first('reversed', n_after)})"
-    return project(derive(both_ways, n_before=gap_places), *_PLACE, variant=key)
+    return project(with_next_gap(both_ways, 1), *_PLACE, variant=key)
 
 
 def within_edits(left: str, right: str, max_edits: int) -> str:
