@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from lanewatch.llm.arrays import bounds_of, list_column, ranges
 from lanewatch.llm.groups import spread_join
 from lanewatch.llm.key_filter import KeyFilter
-from lanewatch.llm.rows import id_and_text, one_per_id
+from lanewatch.llm.rows import id_and_text, one_per_id, without_documents
 from lanewatch.llm.tasks import Columns, count_keys, map_texts
 from lanewatch.llm.text import NOT_ALPHANUMERIC, Words, shingle_hashes
 from lanewatch.operators.frames import aggregate, derive, project
@@ -220,5 +220,4 @@ def drop_contaminated(
     """The documents in which ``find_contamination`` finds no hit, with all their columns."""
     docs = one_per_id(docs)
     found = _contamination(id_and_text(docs), benchmark, window_words, containment, shingle_words)
-    dropped = found.where("n_hit > 0").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_documents(docs, found.where("n_hit > 0"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from lanewatch.llm.components import connected_components
 from lanewatch.llm.groups import rows_sharing, spread_join, with_group_values
 from lanewatch.llm.minhash import MinHash
-from lanewatch.llm.rows import id_and_text, one_per_id
+from lanewatch.llm.rows import id_and_text, one_per_id, without_documents
 from lanewatch.llm.tasks import Columns, map_cells, map_texts
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.workspace import checkpoint, scratch_scope, scratch_table, scratch_table_and_measure
@@ -221,5 +221,4 @@ def drop_near_duplicates(
     """The documents that ``near_duplicate_groups`` keeps, one of each group, with all columns."""
     docs = one_per_id(docs)
     groups = _groups(id_and_text(docs), MinHash.of(shingle_words, threshold, n_hashes, seed))
-    dropped = groups.where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_documents(docs, groups.where("NOT kept"))

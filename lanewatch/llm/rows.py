@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.sql import listed
 from lanewatch.operators.frames import aggregate, project
+from lanewatch.operators.joins import Lookup
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,13 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return numbered.where(f"{place} = 1").drop(place)
 
 
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the doc_ids of ``dropped``. If those prove few, the texts are not shuffled."""
+    ids = Lookup.of(dropped.select("doc_id"))
+    side = F.broadcast(ids.rows) if ids.is_small else ids.rows
+    return docs.join(side, docs["doc_id"] == side["doc_id"], "left_anti")
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only doc_id and text, in the types that the operators work with."""
     return project(docs, doc_id="bigint(doc_id)", text="string(text)")
