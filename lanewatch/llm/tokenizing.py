@@ -1,5 +1,7 @@
 """Token ids of documents, from a ``tokenizers`` vocabulary file."""
 
+import os
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -20,10 +22,12 @@ ID_TYPE = "<u4"
 MAX_WORDS_REMEMBERED = 1_500_000
 
 _BYTES_PER_SLICE = 6 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+_MARK = "~"
 
 # Text with every kind of ASCII white space, to see whether a tokenizer takes notice of it.
 _PROBE = " It's 12  o'clock,\tin the\r\nmiddle of\x0bthe\x0cday .\n\nCafé ́ 中 "
+_PLAIN_PROBE = ["a", "tokens", string.ascii_lowercase * 5]
 
 
 class Encoder:
@@ -33,12 +37,19 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        by_word = self._encode_new(_PROBE.split()).flatten().to_pylist()
+        mark = self._encode_whole(_MARK)
+        self._mark_id = mark[0] if len(mark) == 1 else -1
+        by_word = self._encode_any(_PROBE.split()).flatten().to_pylist()
         self._ignores_white_space = by_word == self._encode_whole(_PROBE)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        has_shortcut = self._encode_plain(_PLAIN_PROBE) == self._encode_any(_PLAIN_PROBE)
+        self._plain_word = "^[a-z]*$" if has_shortcut and not any(map(str.isalpha, added)) else "^$"
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
@@ -63,23 +74,40 @@ class Encoder:
         places = np.full(len(words) + 1, -1)
         places[found_at] = np.arange(len(self._words))
         new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(words.take(new).to_pylist())])
+        is_plain = pc.match_substring_regex(words.take(new), self._plain_word).to_numpy(False)
+        routes = [(new[is_plain], self._encode_plain), (new[~is_plain], self._encode_any)]
+        for chosen, encode in routes:
+            places[chosen] = len(self._words) + np.arange(len(chosen))
+            self._words = pa.concat_arrays([self._words, words.take(chosen)])
+            self._ids = pa.concat_arrays([self._ids, encode(words.take(chosen).to_pylist())])
         return self._ids.take(places[:-1])
 
     def _encode_whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_new(self, words: list[str]) -> pa.Array:
-        ids, sizes = [], np.zeros(len(words), np.int64)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        """For words that normalizing and splitting leave as they are: straight to the model."""
+        ids, bounds, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in words:
+            ids += [token.id for token in tokenize(word)]
+            bounds.append(len(ids))
+        return list_column(np.array(ids, ID_TYPE), bounds)
+
+    def _encode_any(self, words: list[str]) -> pa.Array:
+        """The tokenizer is fastest on running text, so words go in together, each before a mark."""
+        ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            word_of_id = np.array(encoded.word_ids, np.intp)
-            sizes[start : start + len(some)] = np.bincount(word_of_id, minlength=len(some))
-        return list_column(np.array(ids, ID_TYPE), bounds_of(sizes))
+            marked = np.array(self._encode_whole(f" {_MARK} ".join([*some, ""])), ID_TYPE)
+            is_mark = marked == self._mark_id
+            if np.count_nonzero(is_mark) == len(some):
+                ids.append(marked[~is_mark])
+                sizes.append(np.diff(np.flatnonzero(is_mark), prepend=-1) - 1)
+            else:
+                one_by_one = [np.array(self._encode_whole(word), ID_TYPE) for word in some]
+                ids += one_by_one
+                sizes.append([len(own) for own in one_by_one])
+        return list_column(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -88,13 +116,18 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     A null text counts as empty, and bytes that are no valid UTF-8 as U+FFFD. Only this process
     needs the vocabulary file; the executors get its content.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
 
     def task(batches: Batches) -> Iterator[Columns]:
-        encoder = None
         for batch in slices(batches, max_bytes=_BYTES_PER_SLICE):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             sizes = np.diff(bounds) + 1
             yield {
                 "doc_id": batch["doc_id"],
