@@ -19,6 +19,7 @@ four bits, each signed towards the bit that the value has, so that one lookup se
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ END_MARK = 0xFF
 # Each table has 2 ** table_bits rows of 64 bytes. At the limit the model takes 320 MB.
 MAX_TABLE_BITS = 20
 
+# A task hands on its 32-bit counts after this much text, long before they can overflow.
+MAX_BYTES_PER_TALLY = 1 << 30
+
 BYTES_PER_STEP = 128
 SMOOTHING = 0.05
 LOG_ODDS_UNIT = 1 / 12
@@ -52,7 +56,7 @@ GRADIENT_FLOOR = 30.0
 
 # Texts of like length are read side by side, and a large slice has enough of every length.
 _TEXTS_AT_ONCE = 32
-_BYTES_PER_SLICE = 12 << 20
+_BYTES_PER_SLICE = 8 << 20
 _BYTES_COUNTED_AT_ONCE = 1 << 14
 _CELLS_PER_PART = 1 << 13
 
@@ -113,6 +117,16 @@ def _n_parts(table_bits: int) -> int:
     return math.ceil(N_PREDICTORS * _cells_per_table(table_bits) / _CELLS_PER_PART)
 
 
+def _touched_cells(counts: np.ndarray) -> Iterator[Columns]:
+    for parts in batched(range(len(counts)), 64):
+        touched = {part: np.flatnonzero(counts[part] > 0) for part in parts}
+        yield {
+            "part": parts,
+            "cells": [cells.astype("<u2").tobytes() for cells in touched.values()],
+            "counts": [counts[part, cells].tobytes() for part, cells in touched.items()],
+        }
+
+
 def _log_odds(counts: np.ndarray) -> np.ndarray:
     """For each cell and each of its four bits: the log odds of that bit, given those before it."""
     log_odds = np.empty((len(counts), 4), np.int8)
@@ -197,19 +211,17 @@ class ContextMixer:
             raise ValueError(f"table_bits must lie between 1 and {MAX_TABLE_BITS}")
 
         def count(batches: Batches) -> Iterator[Columns]:
-            counts = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), np.int64)
-            has_rows = False
+            counts, n_bytes = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), "<u4"), 0
             for batch in slices(batches):
-                tape, has_rows = _Tape.of(batch["text"]), True
+                tape, one = _Tape.of(batch["text"]), np.uint32(1)
                 for places in tape.coded_places():
-                    np.add.at(counts.ravel(), tape.cells(places[None], table_bits).ravel(), 1)
-            if has_rows:
-                touched = [np.flatnonzero(part > 0) for part in counts]
-                yield {
-                    "part": np.arange(len(counts)),
-                    "cells": [cells.astype("<u2").tobytes() for cells in touched],
-                    "counts": [part[cells].tobytes() for part, cells in zip(counts, touched)],
-                }
+                    np.add.at(counts.ravel(), tape.cells(places[None], table_bits).ravel(), one)
+                n_bytes += len(tape.data)
+                if n_bytes >= MAX_BYTES_PER_TALLY:
+                    yield from _touched_cells(counts)
+                    counts[:], n_bytes = 0, 0
+            if n_bytes:
+                yield from _touched_cells(counts)
 
         def add_up(batches: Batches) -> Iterator[Columns]:
             counts = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), np.int64)
@@ -217,7 +229,8 @@ class ContextMixer:
             for batch in batches:
                 cells, bounds = packed_values(batch["cells"], "<u2")
                 cells = np.repeat(batch["part"], np.diff(bounds)) * _CELLS_PER_PART + cells
-                np.add.at(counts.ravel(), cells, packed_values(batch["counts"], "<i8")[0])
+                more = packed_values(batch["counts"], "<u4")[0].astype(np.int64)
+                np.add.at(counts.ravel(), cells, more)
                 parts.update(batch["part"].unique().to_pylist())
             yield {"part": [*parts], "votes": [_log_odds(counts[n]).tobytes() for n in parts]}
 

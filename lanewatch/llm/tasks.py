@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,12 +20,27 @@ BYTES_PER_SLICE = 1 << 20
 _BYTES_PER_ROW = 64
 
 # A task hands on its counts whenever it holds this many.
-MAX_COUNTS_HELD = 2_000_000
+MAX_COUNTS_HELD = 1_000_000
+
+# Spark's default of 64 MB is held several times over, on both sides, outside the executor's heap.
+_BATCH_SETTING, _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, Any]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Results are computed later, so this stays set, unless the user has made another choice."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BYTES_PER_BATCH)
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its tasks, and would keep the peak of each allocator for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slice_ranges(texts: pa.Array, max_bytes: int) -> Iterable[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW
     return pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes))
@@ -50,7 +65,9 @@ def map_tasks(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        _return_free_memory()
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
@@ -71,6 +88,7 @@ def from_text(
         parts = _slice_ranges(texts, max_bytes)
         return pa.concat_arrays([kernel(texts[start:end]) for start, end in parts])
 
+    _limit_batches(SparkSession.active())
     # Keeps the optimizer from copying the call into a filter, which would run it twice.
     return compute.asNondeterministic()(F.col("text").cast("string"))
 
