@@ -4,53 +4,52 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 steps keep the components as they are and never add edges. They end, after a number of steps that
 is polylogarithmic in a component's size, with every node tied straight to its smallest.
 
-An edge is a row (high, low) with high > low. ``moved`` tells whether a step changed it.
+An edge is a row (high, low) with high > low.
 """
 
 from pyspark.sql import DataFrame
 
 from lanewatch.llm.groups import with_group_values
-from lanewatch.operators.frames import aggregate, fan_out, project
-from lanewatch.workspace import scratch_table, scratch_table_and_measure
+from lanewatch.operators.frames import fan_out, project
+from lanewatch.workspace import observed, scratch_table
 
 
-def _distinct(edges: DataFrame) -> DataFrame:
-    return aggregate(edges, ["high", "low"], moved="bool_or(moved)")
+def _large_star(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Tie each node's larger neighbours to the smallest of the node and its neighbours.
 
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie each node's larger neighbours to the smallest of the node and its neighbours."""
+    Also tells whether the edges were stars already: no node with a smaller neighbour had another.
+    """
     both_ways = fan_out(
         edges, [], [{"node": "high", "other": "low"}, {"node": "low", "other": "high"}]
     )
-    around = with_group_values(both_ways, ["node"], "other", smallest=("min", "least(node, other)"))
-    return project(
-        around.where("other > node"), high="other", low="smallest", moved="smallest < node"
+    around, found = observed(
+        with_group_values(
+            both_ways, ["node"], "other", smallest="min(least(node, other))", degree="count(*)"
+        ),
+        n_unsettled="count_if(smallest < node AND degree > 1)",
     )
+    moved = scratch_table(project(around.where("other > node"), high="other", low="smallest"))
+    return moved, not found()["n_unsettled"]
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    around = with_group_values(edges, ["high"], "low", smallest=("min", "low"))
-    return _distinct(
-        around.selectExpr(
-            "IF(low = smallest, high, low)", "smallest", "moved OR low > smallest"
-        ).toDF("high", "low", "moved")
-    )
+    around = with_group_values(edges, ["high"], "low", smallest="min(low)")
+    moved = around.selectExpr("IF(low = smallest, high, low)", "smallest").toDF("high", "low")
+    return scratch_table(moved.distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest id that it reaches, for a table of two id columns.
 
     A component's smallest node gets no row. Links may repeat and point either way; loops and links
-    with a null end are ignored. Each step writes a scratch table, and the result reads the last.
+    with a null end are ignored. ``links`` is read more than once. Each step writes a scratch table,
+    and the result reads the last.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges, size = scratch_table_and_measure(
-        project(ends, high="greatest(a, b)", low="least(a, b)"), n_moved="count(*)"
-    )
-    while size["n_moved"]:
-        edges, size = scratch_table_and_measure(
-            _small_star(scratch_table(_large_star(edges))), n_moved="count_if(moved)"
-        )
+    edges = project(ends, high="greatest(a, b)", low="least(a, b)")
+    if not edges.isEmpty():
+        edges, are_stars = _large_star(edges)
+        while not are_stars:
+            edges, are_stars = _large_star(_small_star(edges))
     return project(edges, node="high", component="low")

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lanewatch.functions.sql import listed
 from lanewatch.operators import joins
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.workspace import scratch_table_and_measure
@@ -17,21 +16,17 @@ N_SALTS = 256
 
 
 def with_group_values(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, /, **values: tuple[str, str]
+    rows: DataFrame, keys: Sequence[str], spread_by: str, /, **aggregates: str
 ) -> DataFrame:
-    """Add values given as ``name=(function, SQL)``, where the function is min, max or sum.
+    """Add the named aggregates of each row's group.
 
-    Each group is salted by the column ``spread_by``. Nothing is run yet; ``rows`` is read twice.
+    Rows are salted by the column ``spread_by``, and a group's aggregates go to the salts that it
+    has. Nothing is run yet; ``rows`` is read twice.
     """
     salted = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {N_SALTS})")
-    part = [*keys, "_salt"]
-    of_parts = {name: f"{function}({sql})" for name, (function, sql) in values.items()}
-    of_groups = {
-        name: f"{function}({name}) OVER (PARTITION BY {listed(keys)})"
-        for name, (function, _) in values.items()
-    }
-    groups = project(aggregate(salted, part, **of_parts), *part, **of_groups)
-    return salted.join(groups, part).drop("_salt")
+    groups = aggregate(salted, keys, _salts="collect_set(_salt)", **aggregates)
+    copies = project(groups, *keys, *aggregates, _salt="explode(_salts)")
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def rows_sharing(rows: DataFrame, key: str, /, **aggregates: str) -> DataFrame:

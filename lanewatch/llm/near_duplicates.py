@@ -27,11 +27,11 @@ from lanewatch.workspace import checkpoint, scratch_scope, scratch_table, scratc
 
 # A tile's mean weight. A document weighs 1, and 1 more for every SHINGLES_PER_WEIGHT shingles.
 QUICK_TILE_WEIGHT = 64
-EXHAUSTIVE_TILE_WEIGHT = 256
+EXHAUSTIVE_TILE_WEIGHT = 128
 SHINGLES_PER_WEIGHT = 8192
 
-# In step 2, one document in this many also joins the tile's parent, which ties the tiles together.
-_OVERLAP_EVERY = 8
+# In step 2, so many tiles have one parent, to which each lends one document in so many.
+_FAN_IN = 8
 
 _WEIGHT = f"(1 + n_shingles DIV {SHINGLES_PER_WEIGHT})"
 _CELL = ["family", "cell"]
@@ -80,9 +80,9 @@ def _quick_cells(members: DataFrame) -> DataFrame:
     )
     families = "array_distinct(array(nearest, IF(leads, doc_id, nearest)))"
     placed = project(docs, "doc_id", "weight", family=f"explode({families})")
-    sized = with_group_values(placed, ["family"], "doc_id", total=("sum", "weight"))
+    sized = with_group_values(placed, ["family"], "doc_id", total="sum(weight)")
     tiled = derive(sized, tile=_tile(f"ceil(total / {QUICK_TILE_WEIGHT})"))
-    second_tile = f"IF(pmod(xxhash64(doc_id), {_OVERLAP_EVERY}) = 0, tile DIV 2, tile)"
+    second_tile = f"IF(pmod(xxhash64(doc_id), {_FAN_IN}) = 0, tile DIV {_FAN_IN}, tile)"
     return project(
         tiled,
         "doc_id",
@@ -98,7 +98,7 @@ def _unsettled_families(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the buckets that span components. A bucket's smallest names its family."""
     labelled = _with_component(members, components)
     spans = with_group_values(
-        labelled, ["bucket"], "doc_id", family=("min", "component"), last=("max", "component")
+        labelled, ["bucket"], "doc_id", family="min(component)", last="max(component)"
     )
     return spans.where("family < last").select("family", "doc_id", "component", "weight").distinct()
 
@@ -109,13 +109,9 @@ def _exhaustive_cells(families: DataFrame) -> DataFrame:
     The first tile's documents probe the second's. They probe each other too in the one cell that
     their tile forms with the next. The largest component's tiles come last, so that cell exists.
     """
-    sized = with_group_values(families, ["family", "component"], "doc_id", size=("sum", "weight"))
+    sized = with_group_values(families, ["family", "component"], "doc_id", size="sum(weight)")
     ranked = with_group_values(
-        scratch_table(sized),
-        ["family"],
-        "doc_id",
-        total=("sum", "weight"),
-        largest=("max", "struct(size, component)"),
+        sized, ["family"], "doc_id", total="sum(weight)", largest="max(struct(size, component))"
     )
     counted = derive(
         ranked,
@@ -147,12 +143,14 @@ def _screened(cells: DataFrame, sets: DataFrame, hasher: MinHash) -> DataFrame:
         passed = hasher.screen(cell)
         return {name: cell[name].to_numpy(zero_copy_only=False)[passed] for name in columns}
 
-    signed = cells.join(sets.select("doc_id", "signature"), "doc_id")
+    signed = cells.join(sets.select("doc_id", "signature"), "doc_id").repartitionByRange(*_CELL)
     return map_cells(signed, _CELL, cells.schema.toNullable().toDDL(), kernel)
 
 
 def _links(cells: DataFrame, sets: DataFrame, hasher: MinHash) -> DataFrame:
-    return map_cells(cells.join(sets, "doc_id"), _CELL, "node long, component long", hasher.link)
+    # Cells hold from two to hundreds of rows. Ranges even that out, where a hash would not.
+    filled = cells.join(sets, "doc_id").repartitionByRange(*_CELL)
+    return map_cells(filled, _CELL, "node long, component long", hasher.link)
 
 
 def _components_of_originals(
@@ -162,7 +160,7 @@ def _components_of_originals(
     signatures = sketches.select("doc_id", "signature")
     candidates = signatures.join(members.select("doc_id").distinct(), "doc_id")
     sets = scratch_table(_full_sets(texts, candidates, hasher))
-    components = connected_components(_links(_quick_cells(members), sets, hasher))
+    components = connected_components(scratch_table(_links(_quick_cells(members), sets, hasher)))
 
     families, found = scratch_table_and_measure(
         _unsettled_families(members, components), n_rows="count(*)"

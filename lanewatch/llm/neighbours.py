@@ -124,7 +124,7 @@ class _Index:
             dealt(queries, "query_block", "row_block")
         )
         found = map_cells(
-            cells,
+            cells.repartition(*n_blocks),
             list(n_blocks),
             "query_id long, vec_id long, score double",
             lambda cell: _search_cell(cell, space, tables, k),

@@ -113,7 +113,8 @@ def map_cells(
 ) -> DataFrame:
     """Apply ``kernel``, which returns NumPy columns, to each group of bounded size.
 
-    Unlike ``applyInArrow``, this moves many tiny groups in one batch, in both directions.
+    ``rows`` must be partitioned by ``keys``. Unlike ``applyInArrow``, this moves many tiny groups
+    in one batch, in both directions.
     """
 
     def task(batches: Batches) -> Iterator[Columns]:
@@ -127,7 +128,7 @@ def map_cells(
         if results:
             yield _stacked(results)
 
-    return map_tasks(rows.repartition(*keys).sortWithinPartitions(*keys), schema, task)
+    return map_tasks(rows.sortWithinPartitions(*keys), schema, task)
 
 
 def _stacked(results: list[Columns]) -> Columns:
