@@ -103,7 +103,7 @@ def _unsettled_families(members: DataFrame, components: DataFrame) -> DataFrame:
     return spans.where("family < last").select("family", "doc_id", "component", "weight").distinct()
 
 
-def _exhaustive_cells(families: DataFrame) -> DataFrame:
+def _exhaustive_cells(families: DataFrame, signatures: DataFrame) -> DataFrame:
     """Step 3. A cell is two tiles of a family, and tiles of its largest component never meet.
 
     The first tile's documents probe the second's. They probe each other too in the one cell that
@@ -120,7 +120,7 @@ def _exhaustive_cells(families: DataFrame) -> DataFrame:
         n_outside=f"ceil((total - largest.size) / {EXHAUSTIVE_TILE_WEIGHT})",
     )
     meetings = derive(
-        counted,
+        counted.join(signatures, "doc_id"),
         tile=f"IF(is_inside, n_outside + {_tile('n_inside')}, {_tile('n_outside')})",
         other="explode(sequence(0, n_outside + IF(is_inside, 0, n_inside) - 1))",
     )
@@ -129,28 +129,30 @@ def _exhaustive_cells(families: DataFrame) -> DataFrame:
         "doc_id",
         "family",
         "component",
+        "signature",
         cell="least(tile, other) * (n_outside + n_inside) + greatest(tile, other)",
         probes="tile < other",
         is_probed="other <= tile + 1",
     )
 
 
-def _screened(cells: DataFrame, sets: DataFrame, hasher: MinHash) -> DataFrame:
+def _screened(cells: DataFrame, hasher: MinHash) -> DataFrame:
     """The rows of ``cells`` whose signature finds a partner in their cell."""
-    columns = cells.columns
+    schema = cells.drop("signature").schema.toNullable()
 
     def kernel(cell: pa.RecordBatch) -> Columns:
         passed = hasher.screen(cell)
-        return {name: cell[name].to_numpy(zero_copy_only=False)[passed] for name in columns}
+        return {name: cell[name].to_numpy(zero_copy_only=False)[passed] for name in schema.names}
 
-    signed = cells.join(sets.select("doc_id", "signature"), "doc_id").repartitionByRange(*_CELL)
-    return map_cells(signed, _CELL, cells.schema.toNullable().toDDL(), kernel)
+    return map_cells(cells.repartitionByRange(*_CELL), _CELL, schema.toDDL(), kernel)
 
 
 def _links(cells: DataFrame, sets: DataFrame, hasher: MinHash) -> DataFrame:
+    places = aggregate(cells, ["doc_id"], places="collect_list(struct(* EXCEPT (doc_id)))")
+    filled = places.join(sets, "doc_id").selectExpr("signature", "shingles", "inline(places)")
     # Cells hold from two to hundreds of rows. Ranges even that out, where a hash would not.
-    filled = cells.join(sets, "doc_id").repartitionByRange(*_CELL)
-    return map_cells(filled, _CELL, "node long, component long", hasher.link)
+    dealt = filled.repartitionByRange(*_CELL)
+    return map_cells(dealt, _CELL, "node long, component long", hasher.link)
 
 
 def _components_of_originals(
@@ -167,7 +169,7 @@ def _components_of_originals(
     )
     if not found["n_rows"]:
         return components
-    cells = _screened(_exhaustive_cells(families), sets, hasher)
+    cells = _screened(_exhaustive_cells(families, sets.drop("shingles")), hasher)
     links, found = scratch_table_and_measure(_links(cells, sets, hasher), n_rows="count(*)")
     return connected_components(components.union(links)) if found["n_rows"] else components
 
