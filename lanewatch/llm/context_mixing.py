@@ -7,7 +7,7 @@ the PAQ compressors (Mahoney, "Adaptive Weighing of Context Models", 2005), ther
    contexts are the last one to four bytes and the word so far, hashed into tables of fixed size.
 2. A mixer adds their log odds with one of four sets of weights. A gate picks the set by which of
    the two longest contexts are confident.
-3. A refiner rescales the mixed log odds by a factor for their level of confidence.
+3. A refiner sends the mixed log odds through an adaptive, piecewise linear map.
 
 Mixer and refiner learn online. They start alike for every text, and take a gradient step after
 each ``BYTES_PER_STEP`` bytes have been paid for, so no score depends on any other scored text.
@@ -23,6 +23,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -34,7 +35,9 @@ from lanewatch.operators.frames import derive, project
 ORDERS = (1, 2, 3, 4)
 N_PREDICTORS = len(ORDERS) + 1
 N_GATES = 4
-N_LEVELS = 8
+
+# The refiner's map bends at these log odds, and is flat beyond the last.
+KNOTS = (2.0, 5.0, 20.0)
 
 # No UTF-8 text holds this byte.
 END_MARK = 0xFF
@@ -50,6 +53,7 @@ SMOOTHING = 0.05
 LOG_ODDS_UNIT = 1 / 12
 CONFIDENT_LOG_ODDS = 2.0
 FIRST_WEIGHTS = (0.15, 0.15, 0.2, 0.25, 0.3)
+FIRST_SLOPES = (0.0, 0.0, 1.0)
 MIXER_RATE = 0.08
 REFINER_RATE = 0.03
 GRADIENT_FLOOR = 30.0
@@ -85,28 +89,39 @@ class _Tape:
         for back in range(1, 8):
             unbroken[back:] &= in_word[:-back]
             reach += unbroken
-        return cls(data, bounds_of(sizes + 8)[:-1] + 8, sizes + 1, reach)
+        return cls(data, bounds_of(sizes + 8)[:-1], sizes + 1, reach)
+
+    @property
+    def columns(self) -> list[np.ndarray]:
+        """From the first text on: each byte, the eight before it as one number, and its reach."""
+        return [self.data[8:], eight_bytes(self.data)[:-1], self.word_reach[8:]]
 
-    def coded_places(self) -> Iterator[np.ndarray]:
-        """The places of all bytes that are coded, some thousands at a time."""
-        is_coded = np.zeros(len(self.data), bool)
+    def coded_runs(self) -> Iterator[list[np.ndarray]]:
+        """The ``columns`` of all bytes that are coded, some thousands at a time."""
+        columns, is_coded = self.columns, np.zeros(len(self.data) - 8, bool)
         for start, n_symbols in zip(self.starts.tolist(), self.n_symbols.tolist()):
             is_coded[start : start + n_symbols] = True
         for start in range(0, len(is_coded), _BYTES_COUNTED_AT_ONCE):
-            yield start + np.flatnonzero(is_coded[start : start + _BYTES_COUNTED_AT_ONCE])
-
-    def cells(self, places: np.ndarray, table_bits: int) -> np.ndarray:
-        """For places of shape (a, b), their cells in the shape (a, predictor, half, b)."""
-        history, symbols = eight_bytes(self.data)[places - 8], self.data[places].astype(np.int64)
-        contexts = np.empty((len(places), N_PREDICTORS, places.shape[1]), np.uint64)
-        for predictor, order in enumerate([*ORDERS, self.word_reach[places]]):
-            np.right_shift(history, 64 - 8 * order, out=contexts[:, predictor])
-        contexts *= GOLDEN
-        contexts >>= 64 - table_bits
-        contexts <<= 4
-        rows = contexts.view(np.int64)
-        rows += (np.arange(N_PREDICTORS) * _cells_per_table(table_bits))[:, None]
-        return rows[:, :, None] + np.stack([symbols >> 4, symbols + 16], axis=1)[:, None]
+            run = slice(start, start + _BYTES_COUNTED_AT_ONCE)
+            yield [column[run][is_coded[run]] for column in columns]
+
+
+def _cells(
+    symbols: np.ndarray, history: np.ndarray, word_reach: np.ndarray, table_bits: int
+) -> Iterator[np.ndarray]:
+    """The cells of the bytes' high halves and then of their low halves, each by predictor."""
+    contexts = np.empty((N_PREDICTORS, *symbols.shape), np.uint64)
+    for context, order in zip(contexts, [*ORDERS, word_reach]):
+        np.right_shift(history, 64 - 8 * order, out=context)
+    contexts *= GOLDEN
+    contexts >>= 64 - table_bits
+    contexts <<= 4
+    rows = contexts.view(np.int64)
+    for predictor in range(1, N_PREDICTORS):
+        rows[predictor] += predictor * _cells_per_table(table_bits)
+    symbols = symbols.astype(np.int64)
+    yield rows + (symbols >> 4)
+    yield np.add(rows, symbols + 16, out=rows)
 
 
 def _cells_per_table(table_bits: int) -> int:
@@ -142,31 +157,32 @@ class _Mixers:
 
     def __init__(self, n_texts: int):
         self._weights = np.tile(np.float32(FIRST_WEIGHTS), (n_texts, N_GATES, 1))
-        self._gains = np.ones((n_texts, N_LEVELS), np.float32)
+        self._slopes = np.tile(np.float32(FIRST_SLOPES), (n_texts, 1, 1))
         self._weight_squares = np.full_like(self._weights, GRADIENT_FLOOR)
-        self._gain_squares = np.full_like(self._gains, GRADIENT_FLOOR)
+        self._slope_squares = np.full_like(self._slopes, GRADIENT_FLOOR)
 
     def code(self, votes: np.ndarray) -> np.ndarray:
-        """What a step costs each text, in bits, given votes by text, predictor and bit."""
-        n_texts, unit = len(votes), np.float32(LOG_ODDS_UNIT)
-        is_confident = (np.abs(votes[:, -2:]) >= round(CONFIDENT_LOG_ODDS / unit)).view(np.int8)
-        gate = is_confident[:, :1] + 2 * is_confident[:, 1:]
-        is_open = (gate == np.arange(N_GATES, dtype=np.int8)[:, None]).astype(np.float32)
-        inputs = votes.astype(np.float32)
-        mixed = np.einsum("tgb,tgb->tb", (self._weights[:n_texts] * unit) @ inputs, is_open)
-
-        level = np.minimum(np.abs(mixed), N_LEVELS - 1).astype(np.intp)
-        level += np.arange(n_texts)[:, None] * N_LEVELS
-        odds_against = np.exp(np.clip(-mixed * self._gains.take(level), -30, 30))
-        inverse_chance = odds_against + 1
-        error = odds_against / inverse_chance
-
-        is_open *= error[:, None]
-        of_weights = is_open @ inputs.transpose(0, 2, 1) * unit
-        of_gains = np.bincount(level.ravel(), (error * mixed).ravel(), n_texts * N_LEVELS)
+        """What a step costs each text, in bits, given votes by predictor, text and bit."""
+        n_texts, unit = votes.shape[1], np.float32(LOG_ODDS_UNIT)
+        is_confident = (np.abs(votes[-2:]) >= round(CONFIDENT_LOG_ODDS / unit)).view(np.int8)
+        gate = is_confident[0] + 2 * is_confident[1]
+        is_open = (gate == np.arange(N_GATES, dtype=np.int8)[:, None, None]).view(np.int8)
+        is_open, inputs = is_open.astype(np.float32), votes.astype(np.float32).swapaxes(0, 1)
+        mixed = np.einsum("tgb,gtb->tb", (self._weights[:n_texts] * unit) @ inputs, is_open)
+
+        ramps = np.empty((len(KNOTS), *mixed.shape), np.float32)
+        for ramp, knot in zip(ramps, KNOTS):
+            mixed.clip(-knot, knot, out=ramp)
+        error = np.exp((-self._slopes[:n_texts] @ ramps.swapaxes(0, 1))[:, 0].clip(-30, 30))
+        inverse_chance = error + 1
+        error /= inverse_chance
+
+        is_open *= error
+        of_weights = is_open.swapaxes(0, 1) @ inputs.swapaxes(1, 2) * unit
+        of_slopes = error[:, None] @ ramps.transpose(1, 2, 0)
         self._step(self._weights, self._weight_squares, of_weights, MIXER_RATE)
-        self._step(self._gains, self._gain_squares, of_gains.reshape(n_texts, -1), REFINER_RATE)
-        return np.log2(inverse_chance).sum(axis=1)
+        self._step(self._slopes, self._slope_squares, of_slopes, REFINER_RATE)
+        return np.log2(inverse_chance, out=inverse_chance).sum(axis=1)
 
     @staticmethod
     def _step(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
@@ -177,19 +193,24 @@ class _Mixers:
 
 def _total_bits(texts: pa.Array, table: np.ndarray, table_bits: int) -> np.ndarray:
     tape, bits = _Tape.of(texts), np.zeros(len(texts))
-    longest_first, in_step = np.argsort(-tape.n_symbols), np.arange(BYTES_PER_STEP)
+    steps = [sliding_window_view(column, BYTES_PER_STEP) for column in tape.columns]
+    longest_first = np.argsort(-tape.n_symbols)
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         lanes = longest_first[first : first + _TEXTS_AT_ONCE]
-        mixers = _Mixers(len(lanes))
-        for done in range(0, tape.n_symbols[lanes[0]], BYTES_PER_STEP):
-            lanes = lanes[tape.n_symbols[lanes] > done]
-            votes = table.take(tape.cells(tape.starts[lanes, None] + done + in_step, table_bits))
+        starts, sizes = tape.starts[lanes], tape.n_symbols[lanes].tolist()
+        mixers, costs = _Mixers(len(lanes)), np.zeros(len(lanes))
+        for done in range(0, sizes[0], BYTES_PER_STEP):
+            places = starts[: len(sizes)] + done
+            halves = _cells(*(column[places] for column in steps), table_bits)
+            votes = np.stack([table.take(cells, mode="clip") for cells in halves], axis=2)
             # Beyond a text's end all votes are zero: that teaches nothing, and costs one bit a bit.
-            n_left = tape.n_symbols[lanes] - done
-            for lane in np.flatnonzero(n_left < BYTES_PER_STEP):
-                votes[lane, :, :, n_left[lane] :] = 0
-            cost = mixers.code(votes.view(np.int8).reshape(len(lanes), N_PREDICTORS, -1))
-            bits[lanes] += cost - 8 * np.maximum(BYTES_PER_STEP - n_left, 0)
+            while sizes and (n_left := sizes[-1] - done) <= BYTES_PER_STEP:
+                sizes.pop()
+                votes[:, len(sizes), :, n_left:] = 0
+                costs[len(sizes)] -= 8 * (BYTES_PER_STEP - n_left)
+            by_bit = votes.view(np.int8).reshape(N_PREDICTORS, len(places), -1)
+            costs[: len(places)] += mixers.code(by_bit)
+        bits[lanes] = costs
     return np.maximum(bits, 0)
 
 
@@ -214,8 +235,9 @@ class ContextMixer:
             counts, n_bytes = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), "<u4"), 0
             for batch in slices(batches):
                 tape, one = _Tape.of(batch["text"]), np.uint32(1)
-                for places in tape.coded_places():
-                    np.add.at(counts.ravel(), tape.cells(places[None], table_bits).ravel(), one)
+                for run in tape.coded_runs():
+                    for cells in _cells(*run, table_bits):
+                        np.add.at(counts.ravel(), cells.ravel(), one)
                 n_bytes += len(tape.data)
                 if n_bytes >= MAX_BYTES_PER_TALLY:
                     yield from _touched_cells(counts)

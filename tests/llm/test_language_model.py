@@ -26,8 +26,8 @@ def bits_in_context(text):
 
 def bit_by_bit(text, counts):
     """The model in plain loops, without hashing."""
-    weights, gains = np.tile(mixing.FIRST_WEIGHTS, (4, 1)), np.ones(mixing.N_LEVELS)
-    layers = [(weights, mixing.MIXER_RATE), (gains, mixing.REFINER_RATE)]
+    weights, slopes = np.tile(mixing.FIRST_WEIGHTS, (4, 1)), np.array(mixing.FIRST_SLOPES)
+    layers = [(weights, mixing.MIXER_RATE), (slopes, mixing.REFINER_RATE)]
     squares = [np.full_like(values, mixing.GRADIENT_FLOOR) for values, _ in layers]
     coded, total = list(bits_in_context(text)), 0
     for start in range(0, len(coded), mixing.BYTES_PER_STEP):
@@ -37,12 +37,11 @@ def bit_by_bit(text, counts):
             units = np.rint(np.log(seen[1] / seen[0]) / mixing.LOG_ODDS_UNIT)
             inputs = units * mixing.LOG_ODDS_UNIT
             gate = (abs(inputs[-2:]) >= mixing.CONFIDENT_LOG_ODDS) @ [1, 2]
-            mixed = weights[gate] @ inputs
-            level = min(int(abs(mixed)), mixing.N_LEVELS - 1)
-            chance_of_one = 1 / (1 + math.exp(-mixed * gains[level]))
+            ramps = np.clip(weights[gate] @ inputs, np.negative(mixing.KNOTS), mixing.KNOTS)
+            chance_of_one = 1 / (1 + math.exp(-slopes @ ramps))
             total -= math.log2(chance_of_one if bit else 1 - chance_of_one)
             gradients[0][gate] += (bit - chance_of_one) * inputs
-            gradients[1][level] += (bit - chance_of_one) * mixed
+            gradients[1] += (bit - chance_of_one) * ramps
         for (values, rate), gradient, square in zip(layers, gradients, squares):
             square += gradient**2
             values += rate * gradient / np.sqrt(square)
@@ -92,7 +91,8 @@ def test_the_chances_of_all_bytes_add_up_to_one():
         for high in range(16)
         for low in range(16)
     ]
-    assert (2.0 ** -mixing._Mixers(256).code(np.stack(votes))).sum() == pytest.approx(1, abs=1e-5)
+    bits = mixing._Mixers(256).code(np.stack(votes, axis=1))
+    assert (2.0**-bits).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_awkward_rows_and_online_learning(spark):
