@@ -59,7 +59,7 @@ REFINER_RATE = 0.03
 GRADIENT_FLOOR = 30.0
 
 # Texts of like length are read side by side, and a large slice has enough of every length.
-_TEXTS_AT_ONCE = 32
+_TEXTS_AT_ONCE = 96
 _BYTES_PER_SLICE = 8 << 20
 _BYTES_COUNTED_AT_ONCE = 1 << 14
 _CELLS_PER_PART = 1 << 13
@@ -67,6 +67,11 @@ _CELLS_PER_PART = 1 << 13
 # A context's first row is for the high half of the byte, and the next 16 are for the low half.
 _ROWS_PER_CONTEXT = 17
 
+# The odds against a bit, for log odds from -30 to 30 in fine steps. A lookup is faster than exp.
+_STEPS_PER_LOG_ODDS = 256
+_EVEN_ODDS = 30 * _STEPS_PER_LOG_ODDS
+_ODDS_AGAINST = np.float32(np.exp(np.linspace(30, -30, 2 * _EVEN_ODDS + 1)))
+
 
 @dataclass(frozen=True)
 class _Tape:
@@ -173,16 +178,20 @@ class _Mixers:
         ramps = np.empty((len(KNOTS), *mixed.shape), np.float32)
         for ramp, knot in zip(ramps, KNOTS):
             mixed.clip(-knot, knot, out=ramp)
-        error = np.exp((-self._slopes[:n_texts] @ ramps.swapaxes(0, 1))[:, 0].clip(-30, 30))
+        refined = (self._slopes[:n_texts] * _STEPS_PER_LOG_ODDS @ ramps.swapaxes(0, 1))[:, 0]
+        np.rint(refined, out=refined)
+        refined += _EVEN_ODDS
+        error = _ODDS_AGAINST.take(refined.astype(np.intp), mode="clip")
         inverse_chance = error + 1
         error /= inverse_chance
 
         is_open *= error
-        of_weights = is_open.swapaxes(0, 1) @ inputs.swapaxes(1, 2) * unit
-        of_slopes = error[:, None] @ ramps.transpose(1, 2, 0)
+        of_weights = np.vecdot(is_open.swapaxes(0, 1)[:, :, None], inputs[:, None]) * unit
+        of_slopes = np.vecdot(error[:, None, None], ramps.swapaxes(0, 1)[:, None])
         self._step(self._weights, self._weight_squares, of_weights, MIXER_RATE)
         self._step(self._slopes, self._slope_squares, of_slopes, REFINER_RATE)
-        return np.log2(inverse_chance, out=inverse_chance).sum(axis=1)
+        # One logarithm serves eight bits, whose product cannot overflow a double.
+        return np.log2(inverse_chance.reshape(n_texts, 8, -1).prod(axis=1, dtype=float)).sum(axis=1)
 
     @staticmethod
     def _step(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
