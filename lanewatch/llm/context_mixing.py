@@ -19,7 +19,7 @@ four bits, each signed towards the bit that the value has, so that one lookup se
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from lanewatch.llm.arrays import GOLDEN, bounds_of, packed_values
+from lanewatch.llm.arrays import GOLDEN, bounds_of, packed_values, run_bounds
 from lanewatch.llm.tasks import Batches, Columns, from_text, map_tasks, slices
-from lanewatch.llm.text import SPACE, as_bytes, eight_bytes
+from lanewatch.llm.text import FIRST_BYTES, SPACE, as_bytes, eight_bytes
 from lanewatch.operators.frames import derive, project
 
 ORDERS = (1, 2, 3, 4)
@@ -59,9 +59,11 @@ REFINER_RATE = 0.03
 GRADIENT_FLOOR = 30.0
 
 # Texts of like length are read side by side, and a large slice has enough of every length.
-_TEXTS_AT_ONCE = 96
+_TEXTS_AT_ONCE = 64
 _BYTES_PER_SLICE = 8 << 20
-_BYTES_COUNTED_AT_ONCE = 1 << 14
+_BYTES_COUNTED_AT_ONCE = 1 << 21
+_BYTES_PER_RUN = 1 << 14
+_BYTES_LOOKED_AHEAD = 1 << 18
 _CELLS_PER_PART = 1 << 13
 
 # A context's first row is for the high half of the byte, and the next 16 are for the low half.
@@ -102,7 +104,7 @@ class _Tape:
         return [self.data[8:], eight_bytes(self.data)[:-1], self.word_reach[8:]]
 
     def coded_runs(self) -> Iterator[list[np.ndarray]]:
-        """The ``columns`` of all bytes that are coded, some thousands at a time."""
+        """The ``columns`` of all bytes that are coded, a bounded number at a time."""
         columns, is_coded = self.columns, np.zeros(len(self.data) - 8, bool)
         for start, n_symbols in zip(self.starts.tolist(), self.n_symbols.tolist()):
             is_coded[start : start + n_symbols] = True
@@ -112,21 +114,19 @@ class _Tape:
 
 
 def _cells(
-    symbols: np.ndarray, history: np.ndarray, word_reach: np.ndarray, table_bits: int
-) -> Iterator[np.ndarray]:
-    """The cells of the bytes' high halves and then of their low halves, each by predictor."""
-    contexts = np.empty((N_PREDICTORS, *symbols.shape), np.uint64)
-    for context, order in zip(contexts, [*ORDERS, word_reach]):
-        np.right_shift(history, 64 - 8 * order, out=context)
+    predictor: int, symbols: np.ndarray, history: np.ndarray, reach: np.ndarray, table_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of the bytes' high halves and of their low halves, in one predictor's table."""
+    contexts = history >> 64 - 8 * [*ORDERS, reach][predictor]
     contexts *= GOLDEN
     contexts >>= 64 - table_bits
     contexts <<= 4
     rows = contexts.view(np.int64)
-    for predictor in range(1, N_PREDICTORS):
-        rows[predictor] += predictor * _cells_per_table(table_bits)
-    symbols = symbols.astype(np.int64)
-    yield rows + (symbols >> 4)
-    yield np.add(rows, symbols + 16, out=rows)
+    return rows + (symbols >> 4), np.add(rows, symbols + np.uint16(16), out=rows)
+
+
+def _table_of(predictor: int, tables: np.ndarray, table_bits: int) -> np.ndarray:
+    return tables.ravel()[predictor * _cells_per_table(table_bits) :]
 
 
 def _cells_per_table(table_bits: int) -> int:
@@ -137,6 +137,21 @@ def _n_parts(table_bits: int) -> int:
     return math.ceil(N_PREDICTORS * _cells_per_table(table_bits) / _CELLS_PER_PART)
 
 
+def _tally(tape: _Tape, counts: np.ndarray, table_bits: int) -> None:
+    """Count every byte. For the contexts of fixed length, equal runs of bytes go in together."""
+
+    def add(predictor: int, times: np.ndarray, *columns: np.ndarray) -> None:
+        for cells in _cells(predictor, *columns, table_bits):
+            np.add.at(_table_of(predictor, counts, table_bits), cells, times.astype(np.uint32))
+
+    longest_context = ~FIRST_BYTES[8 - max(ORDERS)]
+    for symbols, history, reach in tape.coded_runs():
+        grams, times = np.unique(history & longest_context | symbols, return_counts=True)
+        for predictor in range(len(ORDERS)):
+            add(predictor, times, grams.astype(np.uint8), grams, reach)
+        add(len(ORDERS), np.array(1), symbols, history, reach)
+
+
 def _touched_cells(counts: np.ndarray) -> Iterator[Columns]:
     for parts in batched(range(len(counts)), 64):
         touched = {part: np.flatnonzero(counts[part] > 0) for part in parts}
@@ -162,7 +177,7 @@ class _Mixers:
 
     def __init__(self, n_texts: int):
         self._weights = np.tile(np.float32(FIRST_WEIGHTS), (n_texts, N_GATES, 1))
-        self._slopes = np.tile(np.float32(FIRST_SLOPES), (n_texts, 1, 1))
+        self._slopes = np.tile(np.float32(FIRST_SLOPES), (n_texts, 1))
         self._weight_squares = np.full_like(self._weights, GRADIENT_FLOOR)
         self._slope_squares = np.full_like(self._slopes, GRADIENT_FLOOR)
 
@@ -171,23 +186,23 @@ class _Mixers:
         n_texts, unit = votes.shape[1], np.float32(LOG_ODDS_UNIT)
         is_confident = (np.abs(votes[-2:]) >= round(CONFIDENT_LOG_ODDS / unit)).view(np.int8)
         gate = is_confident[0] + 2 * is_confident[1]
-        is_open = (gate == np.arange(N_GATES, dtype=np.int8)[:, None, None]).view(np.int8)
-        is_open, inputs = is_open.astype(np.float32), votes.astype(np.float32).swapaxes(0, 1)
-        mixed = np.einsum("tgb,gtb->tb", (self._weights[:n_texts] * unit) @ inputs, is_open)
+        is_open = (gate[:, None] == np.arange(N_GATES, dtype=np.int8)[:, None]).view(np.int8)
+        is_open, inputs = is_open.astype(np.float32), votes.swapaxes(0, 1).astype(np.float32, "C")
+        mixed = np.einsum("tgb,tgb->tb", (self._weights[:n_texts] * unit) @ inputs, is_open)
 
         ramps = np.empty((len(KNOTS), *mixed.shape), np.float32)
         for ramp, knot in zip(ramps, KNOTS):
             mixed.clip(-knot, knot, out=ramp)
-        refined = (self._slopes[:n_texts] * _STEPS_PER_LOG_ODDS @ ramps.swapaxes(0, 1))[:, 0]
+        refined = np.einsum("tk,ktb->tb", self._slopes[:n_texts] * _STEPS_PER_LOG_ODDS, ramps)
         np.rint(refined, out=refined)
         refined += _EVEN_ODDS
         error = _ODDS_AGAINST.take(refined.astype(np.intp), mode="clip")
         inverse_chance = error + 1
         error /= inverse_chance
 
-        is_open *= error
-        of_weights = np.vecdot(is_open.swapaxes(0, 1)[:, :, None], inputs[:, None]) * unit
-        of_slopes = np.vecdot(error[:, None, None], ramps.swapaxes(0, 1)[:, None])
+        is_open *= error[:, None]
+        of_weights = np.vecdot(is_open[:, :, None], inputs[:, None]) * unit
+        of_slopes = np.vecdot(error[:, None], ramps.swapaxes(0, 1))
         self._step(self._weights, self._weight_squares, of_weights, MIXER_RATE)
         self._step(self._slopes, self._slope_squares, of_slopes, REFINER_RATE)
         # One logarithm serves eight bits, whose product cannot overflow a double.
@@ -200,25 +215,45 @@ class _Mixers:
         values[: len(gradient)] += rate * gradient / np.sqrt(squares[: len(gradient)])
 
 
-def _total_bits(texts: pa.Array, table: np.ndarray, table_bits: int) -> np.ndarray:
+def _votes(
+    tape: _Tape, steps: list[np.ndarray], tables: np.ndarray, table_bits: int
+) -> Iterator[np.ndarray]:
+    """For each step, given as its places on the tape: cells by predictor, text, half and byte.
+
+    One predictor serves many steps before the next, so that its common rows stay in the cache.
+    """
+    windows = [sliding_window_view(column, BYTES_PER_STEP) for column in tape.columns]
+    bounds, run_size = bounds_of([*map(len, steps)]), _BYTES_PER_RUN // BYTES_PER_STEP
+    for first, end in pairwise(run_bounds(bounds[:-1] * BYTES_PER_STEP // _BYTES_LOOKED_AHEAD)):
+        places = np.concatenate(steps[first:end])
+        runs = [slice(start, start + run_size) for start in range(0, len(places), run_size)]
+        columns = [[column[places[run]] for column in windows] for run in runs]
+        votes = np.empty((N_PREDICTORS, len(places), 2, BYTES_PER_STEP), np.uint32)
+        for predictor in range(N_PREDICTORS):
+            table = _table_of(predictor, tables, table_bits)
+            for run, of_run in zip(runs, columns):
+                for half, cells in enumerate(_cells(predictor, *of_run, table_bits)):
+                    votes[predictor, run, half] = table.take(cells, mode="clip")
+        yield from np.split(votes, bounds[first + 1 : end] - bounds[first], axis=1)
+
+
+def _total_bits(texts: pa.Array, tables: np.ndarray, table_bits: int) -> np.ndarray:
     tape, bits = _Tape.of(texts), np.zeros(len(texts))
-    steps = [sliding_window_view(column, BYTES_PER_STEP) for column in tape.columns]
     longest_first = np.argsort(-tape.n_symbols)
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         lanes = longest_first[first : first + _TEXTS_AT_ONCE]
-        starts, sizes = tape.starts[lanes], tape.n_symbols[lanes].tolist()
-        mixers, costs = _Mixers(len(lanes)), np.zeros(len(lanes))
-        for done in range(0, sizes[0], BYTES_PER_STEP):
-            places = starts[: len(sizes)] + done
-            halves = _cells(*(column[places] for column in steps), table_bits)
-            votes = np.stack([table.take(cells, mode="clip") for cells in halves], axis=2)
+        starts, sizes = tape.starts[lanes], tape.n_symbols[lanes]
+        progress = range(0, sizes[0], BYTES_PER_STEP)
+        steps = [starts[sizes > done] + done for done in progress]
+        mixers, costs, sizes = _Mixers(len(lanes)), np.zeros(len(lanes)), sizes.tolist()
+        for done, votes in zip(progress, _votes(tape, steps, tables, table_bits)):
+            n_texts = len(sizes)
             # Beyond a text's end all votes are zero: that teaches nothing, and costs one bit a bit.
             while sizes and (n_left := sizes[-1] - done) <= BYTES_PER_STEP:
                 sizes.pop()
                 votes[:, len(sizes), :, n_left:] = 0
                 costs[len(sizes)] -= 8 * (BYTES_PER_STEP - n_left)
-            by_bit = votes.view(np.int8).reshape(N_PREDICTORS, len(places), -1)
-            costs[: len(places)] += mixers.code(by_bit)
+            costs[:n_texts] += mixers.code(votes.view(np.int8).reshape(N_PREDICTORS, n_texts, -1))
         bits[lanes] = costs
     return np.maximum(bits, 0)
 
@@ -243,10 +278,8 @@ class ContextMixer:
         def count(batches: Batches) -> Iterator[Columns]:
             counts, n_bytes = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), "<u4"), 0
             for batch in slices(batches):
-                tape, one = _Tape.of(batch["text"]), np.uint32(1)
-                for run in tape.coded_runs():
-                    for cells in _cells(*run, table_bits):
-                        np.add.at(counts.ravel(), cells.ravel(), one)
+                tape = _Tape.of(batch["text"])
+                _tally(tape, counts, table_bits)
                 n_bytes += len(tape.data)
                 if n_bytes >= MAX_BYTES_PER_TALLY:
                     yield from _touched_cells(counts)

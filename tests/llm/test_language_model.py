@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lanewatch.llm import context_mixing as mixing
@@ -95,6 +96,27 @@ def test_the_chances_of_all_bytes_add_up_to_one():
     assert (2.0**-bits).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_counts_and_scores_do_not_depend_on_how_a_task_cuts_its_work(monkeypatch):
+    texts = pa.array([None, "", "a" * 127, "漢字 🙂" * 40, *(prose(n, 9 * n) for n in range(20))])
+
+    def counts_and_bits():
+        counts = np.zeros((mixing._n_parts(12), mixing._CELLS_PER_PART), np.uint32)
+        mixing._tally(mixing._Tape.of(texts), counts, 12)
+        tables = mixing._log_odds(counts.ravel()).view(np.uint32)
+        return counts, mixing._total_bits(texts, tables, 12)
+
+    counts, bits = counts_and_bits()
+    n_bytes = sum(len((text or "").encode()) + 1 for text in texts.to_pylist())
+    assert counts.sum() == 2 * mixing.N_PREDICTORS * n_bytes
+
+    monkeypatch.setattr(mixing, "_TEXTS_AT_ONCE", 5)
+    monkeypatch.setattr(mixing, "_BYTES_COUNTED_AT_ONCE", 7)
+    monkeypatch.setattr(mixing, "_BYTES_PER_RUN", 3 * mixing.BYTES_PER_STEP)
+    monkeypatch.setattr(mixing, "_BYTES_LOOKED_AHEAD", 1000)
+    cut_counts, cut_bits = counts_and_bits()
+    assert (cut_counts == counts).all() and cut_bits == pytest.approx(bits, rel=1e-9)
+
+
 def test_awkward_rows_and_online_learning(spark):
     docs = corpus.awkward_documents(spark)
     model = ContextMixer.fit(docs, table_bits=14)
