@@ -18,7 +18,7 @@ from lanewatch.llm.arrays import list_column, list_sums, list_values, owners, si
 from lanewatch.llm.label_model import UNKNOWN, LabelModel
 from lanewatch.llm.rows import binary_labels, bounded_sample, id_and_text
 from lanewatch.llm.tasks import Columns, from_text, map_texts
-from lanewatch.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
+from lanewatch.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, without_copies
 from lanewatch.operators.frames import aggregate, derive
 from lanewatch.workspace import checkpoint, scratch_scope, scratch_table
 
@@ -110,16 +110,19 @@ def train_toxicity_classifier(
     """Train on ``docs``, helped by ``labels`` (doc_id, toxic) if there are any.
 
     At most ``max_labelled`` labels are used: to mine lexicons for the corpus's own languages,
-    and to anchor the label model. Null and contradictory labels are ignored. The label model
-    sees the votes of all rows, and the classifier a sample of at most ``max_examples``.
+    and to anchor the label model. Null and contradictory labels are ignored, and a label that
+    copies share counts once. The label model sees the votes of all rows, and the classifier a
+    sample of at most ``max_examples``.
     """
     texts, labelled = derive(id_and_text(docs), label=str(UNKNOWN)), None
     if labels is not None:
         present = binary_labels(labels, "toxic").join(texts, "doc_id", "left_semi")
         known = F.broadcast(checkpoint(bounded_sample(present, max_labelled, "doc_id")))
-        texts = texts.drop("label").join(known, "doc_id", "left")
-        one_each = aggregate(texts.where("label >= 0"), ["doc_id", "label"], text="min(text)")
-        texts, labelled = texts.fillna(UNKNOWN, "label"), scratch_table(one_each)
+        texts = texts.drop("label")
+        one_each = aggregate(texts.join(known, "doc_id"), ["doc_id", "label"], text="min(text)")
+        labelled = scratch_table(without_copies(one_each))
+        anchors = F.broadcast(labelled.drop("text"))
+        texts = texts.join(anchors, "doc_id", "left").fillna(UNKNOWN, "label")
     voters = Voters.of(lexicons, patterns, labelled)
 
     def kernel(batch: pa.RecordBatch) -> Columns:

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lanewatch.llm.arrays import distinct, list_column, list_values, owners, scramble
-from lanewatch.llm.tasks import Columns, count_keys, map_texts
+from lanewatch.llm.arrays import distinct, list_column, list_sums, list_values, owners, scramble
+from lanewatch.llm.tasks import Columns, count_keys, from_text, map_texts
 from lanewatch.llm.text import FIRST_BYTES, NOT_ALPHANUMERIC, Words
 from lanewatch.operators.frames import aggregate, project
 
@@ -43,7 +43,6 @@ TERM_KINDS = ("words", *(f"stems_{size}" for size in STEM_BYTES))
 MIN_TOXIC_DOCUMENTS = 2
 MIN_PRECISION = 0.85
 MIN_GAIN = 1.5
-MAX_MINED_TERMS = 20_000
 
 # A document's votes are the bits of one number, and the label model sees each distinct number.
 MAX_VOTERS = 20
@@ -80,8 +79,20 @@ def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, n
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
+def without_copies(labelled: DataFrame) -> DataFrame:
+    """One row for the texts that have the same label and the same words, in any order or case."""
+
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts, NOT_ALPHANUMERIC)
+        return pa.array(list_sums(words.hashes(), words.bounds, np.uint64).view(np.int64))
+
+    marked = labelled.withColumn("words", from_text("long", fingerprints))
+    groups = aggregate(marked, ["words", "label"], doc_id="min(doc_id)", text="min(text)")
+    return groups.drop("words")
+
+
 def _telling_terms(labelled: DataFrame) -> pa.Table:
-    """The terms that stand almost only in toxic documents, with their numbers of documents."""
+    """All terms that stand almost only in toxic documents, with their numbers of documents."""
 
     def labelled_terms(docs: pa.RecordBatch) -> np.ndarray:
         terms, holders = _terms(docs["text"])
@@ -93,13 +104,13 @@ def _telling_terms(labelled: DataFrame) -> pa.Table:
     telling = terms.where(
         f"n_toxic >= {MIN_TOXIC_DOCUMENTS} AND n_toxic >= {MIN_PRECISION} * (n_toxic + n_clean)"
     )
-    return telling.orderBy(telling.n_toxic.desc(), "term").limit(MAX_MINED_TERMS).toArrow()
+    return telling.toArrow().sort_by([("n_toxic", "descending"), ("term", "ascending")])
 
 
 def _cover(places: np.ndarray, holders: np.ndarray, n_clean: np.ndarray) -> list[int]:
     """Pick terms greedily by their toxic documents, which count half as much after each pick.
 
-    This passes over the ordinary words of a toxic document that happens to have many copies.
+    This passes over the ordinary words of a toxic document that happens to have many near copies.
     """
     picks, worth, cost = [], np.ones(holders.max(initial=0) + 1), n_clean.astype(float)
     while len(places):
@@ -113,15 +124,18 @@ def _cover(places: np.ndarray, holders: np.ndarray, n_clean: np.ndarray) -> list
 
 
 def mine_lexicons(labelled: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """A lexicon per kind of term, and all telling terms, from a bounded table of text and label."""
+    """A lexicon per kind of term, and all telling terms, from a bounded table of text and label.
+
+    Every row counts, so give it ``without_copies``. The cover sees every term that qualifies.
+    """
     telling = _telling_terms(labelled)
     terms, n_clean = telling["term"].to_numpy(), telling["n_clean"].to_numpy()
 
     def kernel(docs: pa.RecordBatch) -> Columns:
         places, bounds = _known_terms(docs["text"], terms)
-        return {"places": list_column(places.astype(np.int16), bounds)}
+        return {"places": list_column(places.astype(np.int32), bounds)}
 
-    toxic = map_texts(labelled.where("label = 1"), "places array<short>", kernel).toArrow()
+    toxic = map_texts(labelled.where("label = 1"), "places array<int>", kernel).toArrow()
     places, bounds = list_values(toxic["places"])
     holders, kinds = owners(bounds), terms[places] % (1 << _TAG_BITS) >> 1
     lexicons = {

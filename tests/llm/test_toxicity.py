@@ -51,6 +51,23 @@ def test_planted_abuse_goes_and_clean_documents_stay(spark, has_labels):
     assert set(by_id(kept)) == {n for n in range(600) if n % 7}
 
 
+@pytest.mark.parametrize("ending", ["", "page{}"], ids=["copies", "near_copies"])
+def test_a_long_toxic_document_with_many_copies_hides_no_abuse(spark, ending):
+    texts = [f"{prose(n, 60)} {'grozzle wibbet' * (n % 20 == 0)}" for n in range(600)]
+    long_text = " ".join(f"{n:05d}word" for n in range(9000))
+    texts += [f"{long_text} snarf {ending.format(n)}" for n in range(30)]
+    marks = [(n, int(n % 20 == 0)) for n in range(400)] + [(n, 1) for n in range(600, 630)]
+    docs = documents(spark, texts)
+    kept = train_toxicity_classifier(docs, labels(spark, marks)).drop_toxic(docs)
+    assert {n for n in by_id(kept) if n < 600} == {n for n in range(600) if n % 20}
+
+
+def test_copies_count_once_when_terms_are_mined(spark):
+    docs = documents(spark, ["grozzle wibbet", "grozzle wibbet", "Grozzle, wibbet!", "fine"])
+    marks = labels(spark, [(0, 1), (1, 1), (2, 1), (3, 0)])
+    assert len(train_toxicity_classifier(docs, marks, lexicons={}).voters.vocabulary) == 0
+
+
 def test_awkward_rows_and_labels(spark):
     docs = corpus.awkward_documents(spark)
     marks = labels(spark, [(4, 0), (6, 0), (6, 0), (5, 1), (3, 0), (3, 1), (2, None), (None, 1)])
