@@ -4,7 +4,7 @@ A text is its UTF-8 bytes, with A to Z lower-cased, and an end mark; it is coded
 the PAQ compressors (Mahoney, "Adaptive Weighing of Context Models", 2005), there are three layers:
 
 1. Five predictors look up how often 0 and 1 followed their context in the training corpus. The
-   contexts are the last one to four bytes and the word so far, hashed into tables of fixed size.
+   contexts are the last one to four bytes and the word so far, each with counts of its own.
 2. A mixer adds their log odds with one of four sets of weights. A gate picks the set by which of
    the two longest contexts are confident.
 3. A refiner sends the mixed log odds through an adaptive, piecewise linear map.
@@ -12,25 +12,31 @@ the PAQ compressors (Mahoney, "Adaptive Weighing of Context Models", 2005), ther
 Mixer and refiner learn online. They start alike for every text, and take a gradient step after
 each ``BYTES_PER_STEP`` bytes have been paid for, so no score depends on any other scored text.
 
-A table row holds the 16 values of half a byte. A *cell* is one such value with the log odds of its
-four bits, each signed towards the bit that the value has, so that one lookup serves four bits.
+The counts grow with the corpus; ``context_counts`` keeps them, and explains keys and votes.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from lanewatch.llm.arrays import GOLDEN, bounds_of, packed_values, run_bounds
-from lanewatch.llm.tasks import Batches, Columns, from_text, map_tasks, slices
+from lanewatch.llm.arrays import GOLDEN, bounds_of, run_bounds, scramble
+from lanewatch.llm.context_counts import (
+    LOG_ODDS_UNIT,
+    Arrays,
+    ContextCounts,
+    look_up,
+    summed,
+    unpacked,
+)
+from lanewatch.llm.tasks import Batches, Columns, map_tasks, slices, whole_groups
 from lanewatch.llm.text import FIRST_BYTES, SPACE, as_bytes, eight_bytes
-from lanewatch.operators.frames import derive, project
+from lanewatch.operators.frames import aggregate, derive, project
 
 ORDERS = (1, 2, 3, 4)
 N_PREDICTORS = len(ORDERS) + 1
@@ -42,15 +48,11 @@ KNOTS = (2.0, 5.0, 20.0)
 # No UTF-8 text holds this byte.
 END_MARK = 0xFF
 
-# Each table has 2 ** table_bits rows of 64 bytes. At the limit the model takes 320 MB.
-MAX_TABLE_BITS = 20
-
-# A task hands on its 32-bit counts after this much text, long before they can overflow.
-MAX_BYTES_PER_TALLY = 1 << 30
+# Counts are cut into parts, and texts dealt to blocks: one of each for so many bytes of text.
+BYTES_PER_GROUP = 2 << 20
+MIN_GROUPS = 1024
 
 BYTES_PER_STEP = 128
-SMOOTHING = 0.05
-LOG_ODDS_UNIT = 1 / 12
 CONFIDENT_LOG_ODDS = 2.0
 FIRST_WEIGHTS = (0.15, 0.15, 0.2, 0.25, 0.3)
 FIRST_SLOPES = (0.0, 0.0, 1.0)
@@ -64,10 +66,10 @@ _BYTES_PER_SLICE = 8 << 20
 _BYTES_COUNTED_AT_ONCE = 1 << 21
 _BYTES_PER_RUN = 1 << 14
 _BYTES_LOOKED_AHEAD = 1 << 18
-_CELLS_PER_PART = 1 << 13
+_BYTES_PER_ROW = 64
 
-# A context's first row is for the high half of the byte, and the next 16 are for the low half.
-_ROWS_PER_CONTEXT = 17
+# These keep equal contexts of different predictors apart.
+_SALTS = scramble(np.arange(1, N_PREDICTORS + 1, dtype=np.uint64))
 
 # The odds against a bit, for log odds from -30 to 30 in fine steps. A lookup is faster than exp.
 _STEPS_PER_LOG_ODDS = 256
@@ -84,6 +86,7 @@ class _Tape:
     n_symbols: np.ndarray
     # How many of the last eight bytes belong to the current word, with the space before it.
     word_reach: np.ndarray
+    is_coded: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tape":
@@ -96,7 +99,10 @@ class _Tape:
         for back in range(1, 8):
             unbroken[back:] &= in_word[:-back]
             reach += unbroken
-        return cls(data, bounds_of(sizes + 8)[:-1], sizes + 1, reach)
+        starts, is_coded = bounds_of(sizes + 8)[:-1], np.zeros(len(data) - 8, bool)
+        for start, size in zip(starts.tolist(), sizes.tolist()):
+            is_coded[start : start + size + 1] = True
+        return cls(data, starts, sizes + 1, reach, is_coded)
 
     @property
     def columns(self) -> list[np.ndarray]:
@@ -105,71 +111,50 @@ class _Tape:
 
     def coded_runs(self) -> Iterator[list[np.ndarray]]:
         """The ``columns`` of all bytes that are coded, a bounded number at a time."""
-        columns, is_coded = self.columns, np.zeros(len(self.data) - 8, bool)
-        for start, n_symbols in zip(self.starts.tolist(), self.n_symbols.tolist()):
-            is_coded[start : start + n_symbols] = True
+        columns, is_coded = self.columns, self.is_coded
         for start in range(0, len(is_coded), _BYTES_COUNTED_AT_ONCE):
             run = slice(start, start + _BYTES_COUNTED_AT_ONCE)
             yield [column[run][is_coded[run]] for column in columns]
 
 
-def _cells(
-    predictor: int, symbols: np.ndarray, history: np.ndarray, reach: np.ndarray, table_bits: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of the bytes' high halves and of their low halves, in one predictor's table."""
-    contexts = history >> 64 - 8 * [*ORDERS, reach][predictor]
-    contexts *= GOLDEN
-    contexts >>= 64 - table_bits
-    contexts <<= 4
-    rows = contexts.view(np.int64)
-    return rows + (symbols >> 4), np.add(rows, symbols + np.uint16(16), out=rows)
-
-
-def _table_of(predictor: int, tables: np.ndarray, table_bits: int) -> np.ndarray:
-    return tables.ravel()[predictor * _cells_per_table(table_bits) :]
-
-
-def _cells_per_table(table_bits: int) -> int:
-    return ((1 << table_bits) + _ROWS_PER_CONTEXT) * 16
-
+def _keys(
+    predictor: int, symbols: np.ndarray, history: np.ndarray, reach: np.ndarray
+) -> np.ndarray:
+    """The keys of the bytes in one predictor's contexts."""
+    keys = history >> 64 - 8 * [*ORDERS, reach][predictor]
+    keys += _SALTS[predictor]
+    keys *= GOLDEN
+    keys.view(np.uint8)[..., ::8] = symbols
+    return keys
 
-def _n_parts(table_bits: int) -> int:
-    return math.ceil(N_PREDICTORS * _cells_per_table(table_bits) / _CELLS_PER_PART)
-
-
-def _tally(tape: _Tape, counts: np.ndarray, table_bits: int) -> None:
-    """Count every byte. For the contexts of fixed length, equal runs of bytes go in together."""
-
-    def add(predictor: int, times: np.ndarray, *columns: np.ndarray) -> None:
-        for cells in _cells(predictor, *columns, table_bits):
-            np.add.at(_table_of(predictor, counts, table_bits), cells, times.astype(np.uint32))
 
+def _tally(tape: _Tape) -> Iterator[Arrays]:
+    """Keys and counts for every byte. Each order is summed from the next longer one."""
     longest_context = ~FIRST_BYTES[8 - max(ORDERS)]
     for symbols, history, reach in tape.coded_runs():
         grams, times = np.unique(history & longest_context | symbols, return_counts=True)
-        for predictor in range(len(ORDERS)):
-            add(predictor, times, grams.astype(np.uint8), grams, reach)
-        add(len(ORDERS), np.array(1), symbols, history, reach)
-
-
-def _touched_cells(counts: np.ndarray) -> Iterator[Columns]:
-    for parts in batched(range(len(counts)), 64):
-        touched = {part: np.flatnonzero(counts[part] > 0) for part in parts}
-        yield {
-            "part": parts,
-            "cells": [cells.astype("<u2").tobytes() for cells in touched.values()],
-            "counts": [counts[part, cells].tobytes() for part, cells in touched.items()],
-        }
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell and each of its four bits: the log odds of that bit, given those before it."""
-    log_odds = np.empty((len(counts), 4), np.int8)
-    for bit, n_below in enumerate([8, 4, 2, 1]):
-        branches = np.log(counts.reshape(-1, 2, n_below).sum(axis=2) + SMOOTHING)
-        units = np.rint((branches - branches[:, ::-1]) / LOG_ODDS_UNIT)
-        log_odds[:, bit] = np.repeat(np.clip(units, -127, 127), n_below)
-    return log_odds
+        for predictor, order in reversed([*enumerate(ORDERS)]):
+            if order < max(ORDERS):
+                grams, times = summed(grams & (~FIRST_BYTES[8 - order] | 0xFF), times)
+            yield _keys(predictor, grams.astype(np.uint8), grams, reach), times
+        yield np.unique(_keys(len(ORDERS), symbols, history, reach), return_counts=True)
+
+
+def _rare_keys(tape: _Tape, frequent: np.ndarray) -> Iterator[Arrays]:
+    """The keys that the table of frequent ones lacks, and the number of each one's text."""
+    columns = tape.columns
+    for predictor in range(N_PREDICTORS):
+        rare, places = [], []
+        for start in range(0, len(tape.is_coded), _BYTES_PER_RUN):
+            run = slice(start, start + _BYTES_PER_RUN)
+            keys = _keys(predictor, *(column[run] for column in columns))
+            missed = np.flatnonzero(look_up(frequent, keys)[1] & tape.is_coded[run])
+            rare.append(keys[missed])
+            places.append(start + missed)
+        keys = np.concatenate(rare)
+        holders = np.searchsorted(tape.starts, np.concatenate(places), "right") - 1
+        is_new = ~pd.Index(keys ^ scramble(holders.view(np.uint64))).duplicated()
+        yield keys[is_new], holders[is_new]
 
 
 class _Mixers:
@@ -216,28 +201,37 @@ class _Mixers:
 
 
 def _votes(
-    tape: _Tape, steps: list[np.ndarray], tables: np.ndarray, table_bits: int
+    tape: _Tape, steps: list[np.ndarray], frequent: np.ndarray, rare: pd.Series
 ) -> Iterator[np.ndarray]:
-    """For each step, given as its places on the tape: cells by predictor, text, half and byte.
+    """For each step, given as its places on the tape: votes by predictor, text and byte.
 
-    One predictor serves many steps before the next, so that its common rows stay in the cache.
+    One predictor serves many steps before the next, so that its common keys stay in the cache.
     """
     windows = [sliding_window_view(column, BYTES_PER_STEP) for column in tape.columns]
     bounds, run_size = bounds_of([*map(len, steps)]), _BYTES_PER_RUN // BYTES_PER_STEP
     for first, end in pairwise(run_bounds(bounds[:-1] * BYTES_PER_STEP // _BYTES_LOOKED_AHEAD)):
         places = np.concatenate(steps[first:end])
+        is_coded = sliding_window_view(tape.is_coded, BYTES_PER_STEP)[places]
         runs = [slice(start, start + run_size) for start in range(0, len(places), run_size)]
         columns = [[column[places[run]] for column in windows] for run in runs]
-        votes = np.empty((N_PREDICTORS, len(places), 2, BYTES_PER_STEP), np.uint32)
+        votes = np.empty((N_PREDICTORS, len(places), BYTES_PER_STEP), np.uint64)
+        gaps, wanted = [], []
         for predictor in range(N_PREDICTORS):
-            table = _table_of(predictor, tables, table_bits)
             for run, of_run in zip(runs, columns):
-                for half, cells in enumerate(_cells(predictor, *of_run, table_bits)):
-                    votes[predictor, run, half] = table.take(cells, mode="clip")
+                keys = _keys(predictor, *of_run)
+                votes[predictor, run], is_missed = look_up(frequent, keys)
+                missed = np.flatnonzero(is_missed & is_coded[run])
+                gaps.append(missed + (predictor * len(places) + run.start) * BYTES_PER_STEP)
+                wanted.append(keys.take(missed))
+        found = rare.index.get_indexer(np.concatenate(wanted))
+        if (found < 0).any():
+            raise RuntimeError("The documents changed between two reads; score a written table")
+        votes.put(np.concatenate(gaps), rare.to_numpy()[found])
         yield from np.split(votes, bounds[first + 1 : end] - bounds[first], axis=1)
 
 
-def _total_bits(texts: pa.Array, tables: np.ndarray, table_bits: int) -> np.ndarray:
+def _total_bits(texts: pa.Array, frequent: np.ndarray, rare: pd.Series) -> np.ndarray:
+    """What each text costs. ``rare`` has the votes by key that ``frequent`` lacks."""
     tape, bits = _Tape.of(texts), np.zeros(len(texts))
     longest_first = np.argsort(-tape.n_symbols)
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -246,79 +240,90 @@ def _total_bits(texts: pa.Array, tables: np.ndarray, table_bits: int) -> np.ndar
         progress = range(0, sizes[0], BYTES_PER_STEP)
         steps = [starts[sizes > done] + done for done in progress]
         mixers, costs, sizes = _Mixers(len(lanes)), np.zeros(len(lanes)), sizes.tolist()
-        for done, votes in zip(progress, _votes(tape, steps, tables, table_bits)):
+        for done, votes in zip(progress, _votes(tape, steps, frequent, rare)):
             n_texts = len(sizes)
             # Beyond a text's end all votes are zero: that teaches nothing, and costs one bit a bit.
             while sizes and (n_left := sizes[-1] - done) <= BYTES_PER_STEP:
                 sizes.pop()
-                votes[:, len(sizes), :, n_left:] = 0
+                votes[:, len(sizes), n_left:] = 0
                 costs[len(sizes)] -= 8 * (BYTES_PER_STEP - n_left)
             costs[:n_texts] += mixers.code(votes.view(np.int8).reshape(N_PREDICTORS, n_texts, -1))
         bits[lanes] = costs
     return np.maximum(bits, 0)
 
 
+def _n_groups(docs: DataFrame) -> int:
+    size = f"sum(coalesce(octet_length(string(text)), 0) + {_BYTES_PER_ROW}L)"
+    return max((aggregate(docs, n=size).first().n or 0) // BYTES_PER_GROUP, MIN_GROUPS)
+
+
+def _whole_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The same rows in large slices, none of which cuts a block."""
+    blocks, n_bytes = [], 0
+    for block in whole_groups(batches, ["block"]):
+        blocks.append(block)
+        n_bytes += block["doc"].nbytes + block["keys"].nbytes // 8
+        if n_bytes >= _BYTES_PER_SLICE:
+            joined, blocks, n_bytes = pa.concat_batches(blocks), [], 0
+            yield joined
+    if blocks:
+        yield pa.concat_batches(blocks)
+
+
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model: the predictors' tables, held by every executor."""
+    """A trained model: the counts of every context of the training texts."""
 
-    _table: Broadcast
-    table_bits: int
+    _counts: ContextCounts
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = 17) -> "ContextMixer":
+    def fit(cls, docs: DataFrame, table_bits: int = 22) -> "ContextMixer":
         """Count the contexts of every byte of every row's text; null counts as empty.
 
-        Each task sends the cells that it touched, part by part, and each part is summed as it
-        streams by. Without rows, the model spends exactly eight bits on a byte.
+        Frequent keys are broadcast in at most ``2 ** table_bits`` slots of 16 bytes. That saves
+        work, and changes no score. Without rows, the model spends exactly eight bits on a byte.
         """
-        if not 1 <= table_bits <= MAX_TABLE_BITS:
-            raise ValueError(f"table_bits must lie between 1 and {MAX_TABLE_BITS}")
+        if table_bits < 1:
+            raise ValueError("table_bits must be at least 1")
 
-        def count(batches: Batches) -> Iterator[Columns]:
-            counts, n_bytes = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), "<u4"), 0
-            for batch in slices(batches):
-                tape = _Tape.of(batch["text"])
-                _tally(tape, counts, table_bits)
-                n_bytes += len(tape.data)
-                if n_bytes >= MAX_BYTES_PER_TALLY:
-                    yield from _touched_cells(counts)
-                    counts[:], n_bytes = 0, 0
-            if n_bytes:
-                yield from _touched_cells(counts)
-
-        def add_up(batches: Batches) -> Iterator[Columns]:
-            counts = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), np.int64)
-            parts = set()
-            for batch in batches:
-                cells, bounds = packed_values(batch["cells"], "<u2")
-                cells = np.repeat(batch["part"], np.diff(bounds)) * _CELLS_PER_PART + cells
-                more = packed_values(batch["counts"], "<u4")[0].astype(np.int64)
-                np.add.at(counts.ravel(), cells, more)
-                parts.update(batch["part"].unique().to_pylist())
-            yield {"part": [*parts], "votes": [_log_odds(counts[n]).tobytes() for n in parts]}
+        def tally(batches: Batches) -> Iterator[Arrays]:
+            for batch in slices(batches, max_bytes=_BYTES_PER_SLICE):
+                yield from _tally(_Tape.of(batch["text"]))
 
         texts = project(docs, text="string(text)")
-        counted = map_tasks(texts, "part long, cells binary, counts binary", count)
-        parts = map_tasks(counted.repartition("part"), "part long, votes binary", add_up).toArrow()
-        table = np.zeros((_n_parts(table_bits), _CELLS_PER_PART), np.uint32)
-        for part, votes in zip(parts["part"].to_pylist(), parts["votes"]):
-            table[part] = np.frombuffer(votes.as_buffer(), np.uint32)
-        return cls(docs.sparkSession.sparkContext.broadcast(table.ravel()), table_bits)
+        return cls(ContextCounts.of(texts, tally, _n_groups(texts), table_bits))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add bits, n_bytes (with the end mark), bits_per_byte and log10_probability to each row.
 
         They replace columns of those names. A null or empty text is the end mark alone, a long one
-        counts whole, and equal texts score alike. Nothing is shuffled, and no rows give no rows.
+        counts whole, and equal texts score alike. No rows give no rows. The rows are read three
+        times, and shuffled once to meet the votes of their rare keys.
         """
-        table, table_bits = self._table, self.table_bits
-        bits = from_text(
-            "double",
-            lambda texts: pa.array(_total_bits(texts, table.value, table_bits)),
-            _BYTES_PER_SLICE,
-        )
+        frequent = self._counts.frequent
+
+        def questions(batches: Batches) -> Iterator[Arrays]:
+            for batch in slices(batches):
+                blocks = batch["block"].to_numpy().astype("<i4")
+                for keys, holders in _rare_keys(_Tape.of(batch["text"]), frequent.value):
+                    yield keys, blocks[holders]
+
+        def code(batches: Batches) -> Iterator[Columns]:
+            for batch in _whole_blocks(batches):
+                keys, first = np.unique(unpacked(batch, "keys"), return_index=True)
+                rare = pd.Series(unpacked(batch, "votes")[first], keys)
+                rows = batch["doc"].drop_null()
+                yield {"doc": rows, "bits": _total_bits(rows.field("text"), frequent.value, rare)}
+
+        # The id spreads a large group of copies over the blocks.
+        identity = "doc_id, text" if "doc_id" in docs.columns else "text"
+        block = f"pmod(xxhash64({identity}), {_n_groups(docs)})"
+        answers = self._counts.answers(project(docs, "text", block=block), questions)
+        kept = docs.drop("bits")
+        both = project(kept, block=block, doc="struct(*)").unionByName(answers, True)
+        in_blocks = both.repartition("block").sortWithinPartitions("block")
+        coded = map_tasks(in_blocks, f"doc struct<{kept.schema.toDDL()}>, bits double", code)
         sized = derive(
-            docs.withColumn("bits", bits), n_bytes="coalesce(octet_length(text), 0) + 1L"
+            coded.select("doc.*", "bits"), n_bytes="coalesce(octet_length(text), 0) + 1L"
         )
         return derive(sized, bits_per_byte="bits / n_bytes", log10_probability="-bits * log10(2)")

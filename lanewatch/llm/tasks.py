@@ -93,7 +93,8 @@ def from_text(
     return compute.asNondeterministic()(F.col("text").cast("string"))
 
 
-def _whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with equal ``keys``."""
     parts, current = [], None
     for batch in batches:
         columns = [batch[key].to_numpy() for key in keys]
@@ -119,7 +120,7 @@ def map_cells(
 
     def task(batches: Batches) -> Iterator[Columns]:
         results, n_rows = [], 0
-        for cell in _whole_groups(batches, keys):
+        for cell in whole_groups(batches, keys):
             results.append(kernel(cell))
             n_rows += len(cell)
             if n_rows * _BYTES_PER_ROW >= BYTES_PER_SLICE:

@@ -1,14 +1,17 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from lanewatch.llm import context_mixing as mixing
 from lanewatch.llm import queries, unigrams
+from lanewatch.llm.context_counts import SMOOTHING, frequent_table, log_odds, summed
 from lanewatch.llm.context_mixing import ContextMixer
 from lanewatch.llm.unigrams import unigram_scores
 from tests.llm import corpus
@@ -34,7 +37,7 @@ def bit_by_bit(text, counts):
     for start in range(0, len(coded), mixing.BYTES_PER_STEP):
         gradients = [np.zeros_like(values) for values, _ in layers]
         for contexts, bit in sum(coded[start : start + mixing.BYTES_PER_STEP], []):
-            seen = np.array([[counts[c, b] for c in contexts] for b in (0, 1)]) + mixing.SMOOTHING
+            seen = np.array([[counts[c, b] for c in contexts] for b in (0, 1)]) + SMOOTHING
             units = np.rint(np.log(seen[1] / seen[0]) / mixing.LOG_ODDS_UNIT)
             inputs = units * mixing.LOG_ODDS_UNIT
             gate = (abs(inputs[-2:]) >= mixing.CONFIDENT_LOG_ODDS) @ [1, 2]
@@ -84,15 +87,31 @@ def test_the_mixer_equals_a_version_that_goes_bit_by_bit(spark):
         assert scored[n].bits_per_byte == scored[n].bits / (len(text.encode()) + 1)
 
 
+def test_many_contexts_stay_apart_however_few_are_broadcast(spark):
+    # Random letters, made up for the test, hold many contexts in few bytes.
+    rng, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz  "
+    training = ["".join(rng.choices(letters, k=2000)) for _ in range(10)]
+    counts = Counter(
+        (context, bit)
+        for text in training
+        for of_byte in bits_in_context(text)
+        for contexts, bit in of_byte
+        for context in contexts
+    )
+    texts = [training[0][:300], "".join(rng.choices(letters, k=300)), "0123456789 漢字"]
+    scores = []
+    for table_bits in (4, 17):
+        model = ContextMixer.fit(documents(spark, training), table_bits)
+        scores.append([row.bits for row in sorted(model.score(documents(spark, texts)).collect())])
+    assert scores[0] == pytest.approx([bit_by_bit(text, counts) for text in texts], rel=1e-3)
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_the_chances_of_all_bytes_add_up_to_one():
-    counts = np.random.default_rng(0).integers(0, 9, (mixing.N_PREDICTORS, 17, 16)) ** 3
-    table = mixing._log_odds(counts.ravel()).reshape(*counts.shape, 4)
-    votes = [
-        np.hstack([table[:, 0, high], table[:, 1 + high, low]])
-        for high in range(16)
-        for low in range(16)
-    ]
-    bits = mixing._Mixers(256).code(np.stack(votes, axis=1))
+    counts = np.random.default_rng(0).integers(0, 9, mixing.N_PREDICTORS * 256) ** 3
+    keys = np.arange(len(counts), dtype=np.uint64)
+    votes = log_odds(keys, counts, keys).view(np.int8).reshape(mixing.N_PREDICTORS, 256, 8)
+    bits = mixing._Mixers(256).code(votes)
     assert (2.0**-bits).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -100,14 +119,14 @@ def test_counts_and_scores_do_not_depend_on_how_a_task_cuts_its_work(monkeypatch
     texts = pa.array([None, "", "a" * 127, "漢字 🙂" * 40, *(prose(n, 9 * n) for n in range(20))])
 
     def counts_and_bits():
-        counts = np.zeros((mixing._n_parts(12), mixing._CELLS_PER_PART), np.uint32)
-        mixing._tally(mixing._Tape.of(texts), counts, 12)
-        tables = mixing._log_odds(counts.ravel()).view(np.uint32)
-        return counts, mixing._total_bits(texts, tables, 12)
+        keys, counts = summed(*map(np.concatenate, zip(*mixing._tally(mixing._Tape.of(texts)))))
+        votes = log_odds(keys, counts, keys)
+        frequent = frequent_table(keys, counts, votes, 12)
+        return counts, mixing._total_bits(texts, frequent, pd.Series(votes, keys))
 
     counts, bits = counts_and_bits()
     n_bytes = sum(len((text or "").encode()) + 1 for text in texts.to_pylist())
-    assert counts.sum() == 2 * mixing.N_PREDICTORS * n_bytes
+    assert counts.sum() == mixing.N_PREDICTORS * n_bytes
 
     monkeypatch.setattr(mixing, "_TEXTS_AT_ONCE", 5)
     monkeypatch.setattr(mixing, "_BYTES_COUNTED_AT_ONCE", 7)
