@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.sql import literal
-from lanewatch.llm.arrays import GOLDEN, bounds_of, list_sums, packed_values
+from lanewatch.llm.arrays import GOLDEN, bounds_of, list_sums, packed_column, packed_values
 from lanewatch.llm.rows import spare_name
 from lanewatch.llm.tasks import Columns, from_text, map_texts
 from lanewatch.llm.text import FIRST_BYTES, NOT_ALPHABETIC, SPACE, Words, eight_bytes
@@ -31,10 +31,6 @@ BUCKET_BITS = 17
 N_DIMS = 16
 MAX_LANGUAGES = 1000
 
-# A training document is known by this many runs of subword positions, spread over its whole text.
-RUNS_PER_DOCUMENT = 8
-RUN_LENGTH = 16
-
 _HAS_LETTER = r"coalesce(text RLIKE '\\p{L}', false)"
 _EXAMPLE_LENGTHS = (4, 8, 16, 32, 64, 128)
 _BATCH_SIZE = 16
@@ -57,13 +53,13 @@ def _position_bounds(words: Words) -> np.ndarray:
     return bounds_of(list_sums(words.lengths + 1, words.bounds, np.int64))
 
 
-def _buckets(words: Words, positions: np.ndarray) -> Iterator[np.ndarray]:
+def _buckets(data: np.ndarray, positions: np.ndarray) -> Iterator[np.ndarray]:
     """The hashed subwords at the positions, size by size. None reaches beyond its word's space."""
-    ahead = eight_bytes(words.data)[positions]
+    ahead = eight_bytes(data)[positions]
     subwords, goes_on = ahead & FIRST_BYTES[1], np.ones(positions.shape, bool)
     for size in range(2, max(SUBWORD_SIZES) + 1):
         np.bitwise_and(ahead, FIRST_BYTES[size], out=subwords, where=goes_on)
-        goes_on &= words.data[positions + size - 1] != SPACE
+        goes_on &= data[positions + size - 1] != SPACE
         if size in SUBWORD_SIZES:
             yield ((subwords * GOLDEN) >> (64 - BUCKET_BITS)).view(np.int64)
 
@@ -75,7 +71,7 @@ def _mean_vectors(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nd
     sums = np.zeros((len(texts), table.shape[1]), np.int64)
     for start in range(0, len(words.data), _BYTES_AT_ONCE):
         positions = _positions(words, start, start + _BYTES_AT_ONCE)
-        vectors = sum(table.take(buckets, axis=0) for buckets in _buckets(words, positions))
+        vectors = sum(table.take(buckets, axis=0) for buckets in _buckets(words.data, positions))
         sums += list_sums(vectors, np.clip(bounds - n_done, 0, len(positions)), np.int64)
         n_done += len(positions)
     n_positions = np.diff(bounds)
@@ -83,14 +79,45 @@ def _mean_vectors(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _example(docs: pa.RecordBatch) -> Columns:
+    """Each whole text as its words with a space before each, so that every byte is a position."""
     words = Words.of(docs["text"], NOT_ALPHABETIC)
-    bounds = _position_bounds(words)
-    sizes = np.diff(bounds)[:, None, None]
-    run_starts = sizes * np.arange(RUNS_PER_DOCUMENT)[:, None] // RUNS_PER_DOCUMENT
-    picks = bounds[:-1, None, None] + (run_starts + np.arange(RUN_LENGTH)) % sizes
-    buckets = np.stack([*_buckets(words, _positions(words, 0, len(words.data))[picks])], axis=-1)
-    subwords = [row.tobytes() for row in buckets.astype("<i4")]
-    return {"lang": docs["lang"], "draw": docs["draw"], "subwords": subwords}
+    data = words.data[_positions(words, 0, len(words.data))]
+    spaced = packed_column(data, _position_bounds(words))
+    return {"lang": docs["lang"], "draw": docs["draw"], "words": spaced}
+
+
+@dataclass(frozen=True)
+class _Examples:
+    """Labelled texts, as ranges of positions in ``data``."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    labels: np.ndarray
+
+    def stretches(self, texts: np.ndarray, length: int, random: np.random.Generator) -> np.ndarray:
+        """The subwords of ``length`` positions of each text, from anywhere in it."""
+        sizes = self.sizes[texts, None]
+        positions = self.starts[texts, None] + (random.integers(sizes) + np.arange(length)) % sizes
+        return np.hstack([*_buckets(self.data, positions)])
+
+    def whole(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """All distinct subwords of a text, and the share of it that each has."""
+        counts = np.zeros(1 << BUCKET_BITS, np.uint32)
+        end = self.starts[text] + self.sizes[text]
+        for start in range(self.starts[text], end, _BYTES_AT_ONCE):
+            for buckets in _buckets(self.data, np.arange(start, min(start + _BYTES_AT_ONCE, end))):
+                np.add.at(counts, buckets, np.uint32(1))
+        buckets = np.flatnonzero(counts > 0)
+        return buckets, np.float32(counts[buckets] / (self.sizes[text] * len(SUBWORD_SIZES)))
+
+    def means(self, embeddings: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
+        """Mean embedding, length and label of each whole text, and of stretches of each length."""
+        random, texts = np.random.default_rng(seed), np.arange(len(self.labels))
+        means = [shares @ embeddings[buckets] for buckets, shares in map(self.whole, texts)]
+        means += [embeddings[self.stretches(texts, n, random)].mean(1) for n in _EXAMPLE_LENGTHS]
+        lengths = np.append(self.sizes, np.repeat(_EXAMPLE_LENGTHS, len(texts)))
+        return np.vstack(means), lengths, np.tile(self.labels, len(_EXAMPLE_LENGTHS) + 1)
 
 
 def _training_sample(docs: DataFrame, max_documents: int, seed: int) -> pa.Table:
@@ -106,7 +133,7 @@ def _training_sample(docs: DataFrame, max_documents: int, seed: int) -> pa.Table
         draw=f"shiftrightunsigned(xxhash64({seed}, doc_id, text), 11) / pow(2, 53) * n",
     )
     chosen = drawn.where(f"draw < {literal(quota)} AND {_HAS_LETTER}")
-    examples = map_texts(chosen, "lang string, draw double, subwords binary", _example)
+    examples = map_texts(chosen, "lang string, draw double, words binary", _example)
     return examples.orderBy("draw", "lang").limit(max_documents).toArrow()
 
 
@@ -116,19 +143,28 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _train(
-    subwords: np.ndarray, labels: np.ndarray, n_languages: int, n_epochs: int, seed: int
+    examples: _Examples, n_languages: int, n_epochs: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings and output weights. Each step sees a stretch of random length of each example."""
-    random = np.random.default_rng(seed)
+    """Embeddings and output weights.
+
+    Every text is learned whole, once. In between, short stretches teach what single words tell.
+    """
+    random, labels = np.random.default_rng(seed), examples.labels
     embeddings = np.zeros((1 << BUCKET_BITS, N_DIMS), np.float32)
     output = random.normal(0, N_DIMS**-0.5, (N_DIMS, n_languages)).astype(np.float32)
     n_steps = max(n_epochs * len(labels) // _BATCH_SIZE, _MIN_STEPS)
-    for step in range(n_steps):
+    for step, texts in enumerate(np.array_split(random.permutation(len(labels)), n_steps)):
         rate = _LEARNING_RATE * (1 - step / n_steps)
+        for text in texts:
+            buckets, shares = examples.whole(text)
+            rows = embeddings.take(buckets, axis=0)
+            hidden = shares @ rows
+            errors = -_softmax(hidden @ output)
+            errors[labels[text]] += 1
+            embeddings[buckets] = rows + np.outer(shares, output @ errors * rate)
+            output += np.outer(hidden, errors) * (rate / _BATCH_SIZE)
         batch = random.integers(len(labels), size=_BATCH_SIZE)
-        length = _EXAMPLE_LENGTHS[step % 4]
-        start = random.integers(subwords.shape[1] - length + 1)
-        buckets = subwords[batch, start : start + length].reshape(_BATCH_SIZE, -1)
+        buckets = examples.stretches(batch, _EXAMPLE_LENGTHS[step % 4], random)
         hidden = embeddings.take(buckets, axis=0).mean(axis=1)
         errors = -_softmax(hidden @ output)
         errors[np.arange(_BATCH_SIZE), labels[batch]] += 1
@@ -148,13 +184,12 @@ class Calibration:
     min_confidence: float = 0.0
 
     @classmethod
-    def fit(cls, logits: np.ndarray, labels: np.ndarray, precision: float) -> "Calibration":
-        """Learn from the logits of held-back examples, by example and position."""
+    def fit(
+        cls, means: np.ndarray, lengths: np.ndarray, labels: np.ndarray, precision: float
+    ) -> "Calibration":
+        """Learn from the mean logits of held-back examples and their numbers of positions."""
         if not len(labels):
             return cls()
-        means = np.concatenate([logits[:, :n].mean(axis=1) for n in _EXAMPLE_LENGTHS])
-        lengths = np.repeat(_EXAMPLE_LENGTHS, len(labels))
-        labels = np.tile(labels, len(_EXAMPLE_LENGTHS))
 
         def loss(candidate: "Calibration") -> float:
             chances = candidate.probabilities(means, lengths)[np.arange(len(labels)), labels]
@@ -192,7 +227,7 @@ class LanguageIdentifier:
         precision: float = 0.99,
         seed: int = 0,
     ) -> "LanguageIdentifier":
-        """Learn ``lang`` from ``text``, on a sample of at most ``max_documents`` rows.
+        """Learn ``lang`` from ``text``, on the whole texts of at most ``max_documents`` rows.
 
         The sample is balanced over the ``MAX_LANGUAGES`` commonest languages. Rows with a null lang
         or without a letter teach nothing. The rejection threshold is the lowest at which accepted
@@ -203,20 +238,22 @@ class LanguageIdentifier:
         if not len(sample):
             return cls((), Calibration(), share(None), np.zeros((0, 0)))
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        subwords = packed_values(sample["subwords"].combine_chunks(), "<i4")[0]
-        subwords = subwords.reshape(len(labels), -1, len(SUBWORD_SIZES))
+        data, bounds = packed_values(sample["words"].cast(pa.large_binary()).combine_chunks(), "u1")
+        data = np.pad(data, (0, 8), constant_values=SPACE)
         held_back = np.zeros(len(labels), bool)
         for label in range(len(languages)):
             held_back[np.flatnonzero(labels == label)[2::_HOLD_BACK_EVERY]] = True
 
-        embeddings, output = _train(
-            subwords[~held_back], labels[~held_back], len(languages), n_epochs, seed
+        training, trial = (
+            _Examples(data, bounds[:-1][rows], np.diff(bounds)[rows], labels[rows])
+            for rows in (~held_back, held_back)
         )
+        embeddings, output = _train(training, len(languages), n_epochs, seed)
         if len(languages) < N_DIMS:
             # The same linear map, with fewer numbers to look up for each subword.
             embeddings, output = embeddings @ output, np.eye(len(languages))
-        logits = embeddings.take(subwords[held_back], axis=0).mean(axis=2) @ output
-        calibration = Calibration.fit(logits, labels[held_back], precision)
+        means, lengths, truths = trial.means(embeddings, seed)
+        calibration = Calibration.fit(means @ output, lengths, truths, precision)
         table = np.rint(embeddings / _UNIT).astype(np.int32)
         return cls(tuple(languages), calibration, share(table), output)
 

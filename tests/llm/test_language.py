@@ -40,6 +40,15 @@ def test_a_rare_language_is_not_lost_in_the_sample(spark):
     assert all(row.language == row.lang for row in found.collect())
 
 
+def test_every_part_of_a_long_training_text_is_learned(spark):
+    # The texts differ only in one made-up word, far from the start of any eighth of them.
+    filler, own = "kalo " * 100, {"l0": "zyxzyx", "l1": "qwuqwu"}
+    rows = [(n, f"{filler}{own[f'l{n % 2}']} {filler}" * 8, f"l{n % 2}") for n in range(8)]
+    identifier = LanguageIdentifier.fit(documents(spark, rows))
+    found = identifier.identify(documents(spark, [(0, word, lang) for lang, word in own.items()]))
+    assert all(row.language == row.lang for row in found.collect())
+
+
 def test_awkward_rows(spark):
     docs = corpus.awkward_documents(spark)
     rows = LanguageIdentifier.fit(docs).identify(docs).collect()
