@@ -47,6 +47,12 @@ def _cycle(quanta: np.ndarray, left: np.ndarray, window: int) -> np.ndarray:
     return np.array(takes)
 
 
+def _scaled(values: np.ndarray, times: int, over: int) -> np.ndarray:
+    """``values * times // over``, also where the product needs more than 64 bits."""
+    fits = int(np.abs(values).max(initial=0)) * times < 1 << 63
+    return ((values if fits else values.astype(object)) * times // over).astype(np.int64)
+
+
 class Mixture(NamedTuple):
     """The plan, as phases that each repeat one cycle. A *turn* is one window of one cycle."""
 
@@ -102,3 +108,36 @@ class Mixture(NamedTuple):
         origin = served[phase] + n_cycles * (taken[end] - taken[first]) - taken[first]
         turn = first + rest
         return origin + taken[turn], origin + taken[turn + 1], self.offsets[turn, queue]
+
+
+class Lane(NamedTuple):
+    """One source's part of a queue, which it may share with any number of others.
+
+    A shared queue forks in two again and again, until each source stands alone. At each fork the
+    two sides take turns in proportion to their tokens, so neither is ever owed a whole token.
+    """
+
+    mixture: Mixture
+    queue: int
+    # From the queue down to the source: the tokens of each side, and whether it lies on the right.
+    forks: list[tuple[int, int, bool]]
+
+    def window_of(self, positions: np.ndarray) -> np.ndarray:
+        """The windows that get the source's tokens at these positions."""
+        for n_left, n_right, is_right in reversed(self.forks):
+            if is_right:
+                positions = _scaled(positions, n_left + n_right, n_right)
+            else:
+                positions = -_scaled(-positions - 1, n_left + n_right, n_left) - 1
+        return self.mixture.window_of(self.queue, positions)
+
+    def share_of(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The source's part of each window: its start and end in the source, and its offset."""
+        start, end, offset = self.mixture.share_of(self.queue, windows)
+        for n_left, n_right, is_right in self.forks:
+            first, last = (_scaled(served, n_left, n_left + n_right) for served in (start, end))
+            if is_right:
+                start, end, offset = start - first, end - last, offset + last - first
+            else:
+                start, end = first, last
+        return start, end, offset

@@ -7,19 +7,21 @@ size and carried across them, so a source of any size is spread over the cluster
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from lanewatch.functions.sql import literal
-from lanewatch.llm.arrays import bounds_of, distinct, packed_column, packed_values, ranges
-from lanewatch.llm.mixture import Mixture
+from lanewatch.llm.arrays import bounds_of, packed_column, packed_values, ranges, run_bounds
+from lanewatch.llm.mixture import Lane, Mixture
 from lanewatch.llm.rows import one_per_id
 from lanewatch.llm.tasks import Batches, Columns, map_tasks, slices
 from lanewatch.llm.tokenizing import ID_TYPE, tokenize
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.workspace import observed, scratch_table
 
+# Without weights, the sources beyond this many get their shares as lanes of one shared queue.
 MAX_QUEUES = 64
 TOKENS_PER_SLICE = 1 << 16
 MAX_SLICES_PER_QUEUE = 1 << 20
@@ -37,47 +39,81 @@ def _queues(
     totals = aggregate(tokens.where("source IS NOT NULL"), ["source"], n="sum(n_tokens)")
     if weights is not None:
         totals = totals.where(totals.source.isin(*weights))
-    own = sorted(totals.orderBy(totals.n.desc(), "source").take(MAX_QUEUES))
+    n_queues = MAX_QUEUES if weights is None else len(weights)
+    own = sorted(totals.orderBy(totals.n.desc(), "source").take(n_queues))
     sizes = [row.n for row in own]
     return [row.source for row in own], np.array([*sizes, n_tokens - sum(sizes)])
 
 
+def _forks(totals: DataFrame) -> DataFrame:
+    """The forks that lead to each lane, from rows of lane and n. Its bits tell it which way."""
+    lanes = derive(aggregate(totals, ["lane"], n="sum(n)"), depth="explode(sequence(0, 63))")
+    turns = derive(
+        lanes, fork="lane & ~shiftleft(-1L, depth)", is_right="bit_get(lane, depth) = 1"
+    )
+    sides = aggregate(
+        turns,
+        ["depth", "fork"],
+        n_left="sum(IF(is_right, 0, n))",
+        n_right="sum(IF(is_right, n, 0))",
+    )
+    return aggregate(
+        turns.join(sides.where("n_left > 0 AND n_right > 0"), ["depth", "fork"]),
+        ["lane"],
+        forks="array_sort(collect_list(struct(depth, n_left, n_right, is_right)))",
+    )
+
+
 def _queued(tokens: DataFrame, sources: list[str], sizes: np.ndarray, seed: int) -> DataFrame:
-    """Add each document's queue and its position there. A queue runs by a hash of doc_id."""
+    """Add each document's queue, lane, forks and position. A lane runs by a hash of doc_id."""
     cases = "".join(f"WHEN source = {literal(name)} THEN {n} " for n, name in enumerate(sources))
     n_slices = np.minimum(sizes // TOKENS_PER_SLICE + 1, MAX_SLICES_PER_QUEUE)
     drawn = derive(
         tokens,
         queue=f"CASE {cases}WHEN true THEN {len(sources)} END",
+        lane="xxhash64(source)",
         draw=f"shiftrightunsigned(xxhash64({seed}, doc_id), 32)",
     )
     sliced = derive(
         drawn, slice=f"shiftright(draw * array({', '.join(map(str, n_slices))})[queue], 32)"
     )
-    totals = aggregate(sliced, ["queue", "slice"], n="sum(n_tokens)")
+    keys = ["queue", "lane", "slice"]
+    totals = aggregate(sliced, keys, n="sum(n_tokens)")
     carried = project(
-        totals, "queue", "slice", before="sum(n) OVER (PARTITION BY queue ORDER BY slice) - n"
+        totals, *keys, before="sum(n) OVER (PARTITION BY queue, lane ORDER BY slice) - n"
     )
-    in_slice = "sum(n_tokens) OVER (PARTITION BY queue, slice ORDER BY draw, doc_id) - n_tokens"
-    return derive(sliced.join(carried, ["queue", "slice"]), position=f"before + {in_slice}")
+    shared = totals.where(f"queue = {len(sources)}" if sizes[-1] else "false")
+    carried = carried.join(_forks(shared), "lane", "left")
+    in_slice = "sum(n_tokens) OVER (PARTITION BY queue, lane, slice ORDER BY draw, doc_id)"
+    return derive(sliced.join(carried, keys), position=f"before + {in_slice} - n_tokens")
+
+
+def _windows(lane: Lane, first: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a document and a window that may hold some of it, never more than it has tokens."""
+    first_window, docs = lane.window_of(first), np.arange(len(first))
+    n_windows = lane.window_of(first + n_tokens - 1) - first_window + 1
+    if n_windows.sum() <= n_tokens.sum():
+        return np.repeat(docs, n_windows), ranges(first_window, n_windows)
+    doc, window = np.repeat(docs, n_tokens), lane.window_of(ranges(first, n_tokens))
+    changes = np.union1d(run_bounds(doc), run_bounds(window))[:-1]
+    return doc[changes], window[changes]
 
 
 def _cut(queued: DataFrame, plan: Mixture) -> DataFrame:
-    # At most 2 * (MAX_QUEUES + 1) cycles, whatever the corpus: below 20 MB.
+    # At most two cycles per queue, whatever the corpus: below 20 MB for MAX_QUEUES of them.
     shared_plan = queued.sparkSession.sparkContext.broadcast(tuple(plan))
 
     def task(batches: Batches) -> Iterator[Columns]:
         mixture = Mixture(*shared_plan.value)
         for batch in slices(batches, "ids", max_bytes=8 << 20):
-            queues = batch["queue"].to_numpy()
-            for queue in distinct(queues):
-                docs = batch.filter(queues == queue)
+            queues, lanes = batch["queue"].to_numpy(), batch["lane"].to_numpy()
+            for row, end in pairwise(np.union1d(run_bounds(queues), run_bounds(lanes))):
+                docs, forks = batch[row:end], batch["forks"][row].as_py() or []
+                path = [(fork["n_left"], fork["n_right"], fork["is_right"]) for fork in forks]
+                lane = Lane(mixture, queues[row], path)
                 first, n_tokens = docs["position"].to_numpy(), docs["n_tokens"].to_numpy()
-                first_window = mixture.window_of(queue, first)
-                n_windows = mixture.window_of(queue, first + n_tokens - 1) - first_window + 1
-                doc = np.repeat(np.arange(len(docs)), n_windows)
-                window = ranges(first_window, n_windows)
-                share_start, share_end, offset = mixture.share_of(queue, window)
+                doc, window = _windows(lane, first, n_tokens)
+                share_start, share_end, offset = lane.share_of(window)
                 start = np.maximum(share_start, first[doc])
                 length = np.minimum(share_end, (first + n_tokens)[doc]) - start
                 filled = length > 0
@@ -94,7 +130,9 @@ def _cut(queued: DataFrame, plan: Mixture) -> DataFrame:
                     ),
                 }
 
-    columns = queued.select("doc_id", "source", "queue", "position", "n_tokens", "ids")
+    columns = queued.select(
+        "doc_id", "source", "queue", "lane", "forks", "position", "n_tokens", "ids"
+    )
     return map_tasks(columns, _PIECES, task)
 
 
@@ -112,11 +150,12 @@ def pack(
     ``end_id`` is the last), sequence_id, offset (within the sequence) and its ids, as little-endian
     unsigned 32-bit numbers. Only the last sequence may be short.
 
-    ``weights`` are the target token shares of up to ``MAX_QUEUES`` sources. Each sequence meets
-    them to within two tokens until a source runs dry, and then the others' shares grow. Sources
-    that it does not name, and null, share a queue that is served last. By default the shares are
-    those of the corpus, so that every sequence mirrors it; the shared queue then takes null and
-    any sources beyond the ``MAX_QUEUES`` largest.
+    ``weights`` are the target token shares of sources; the plan grows with the square of their
+    number. Each sequence meets them to within two tokens until a source runs dry, and then the
+    others' shares grow. Sources that it does not name, and null, share a queue that is served last.
+    By default the shares are those of the corpus, so that every sequence mirrors it; the shared
+    queue then takes null and any sources beyond the ``MAX_QUEUES`` largest. Each source in the
+    shared queue gets its part of it in every sequence, to within a token per fork of its ``Lane``.
 
     A null or empty text is the one token ``end_id``, and a long one spans many sequences. Rows
     without a doc_id are left out, rows that repeat one count once, other columns are ignored, and
@@ -124,8 +163,8 @@ def pack(
     """
     if window < 1:
         raise ValueError("A sequence must hold at least one token")
-    if weights is not None and (len(weights) > MAX_QUEUES or min(weights.values(), default=0) < 0):
-        raise ValueError(f"Give at most {MAX_QUEUES} weights, and none below zero")
+    if weights is not None and min(weights.values(), default=0) < 0:
+        raise ValueError("No weight may be below zero")
     tokens, total = observed(tokenize(one_per_id(docs), tokenizer_file, end_id), n="sum(n_tokens)")
     tokens = scratch_table(tokens, compression="zstd")
     sources, sizes = _queues(tokens, total()["n"] or 0, weights)

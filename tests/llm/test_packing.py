@@ -107,6 +107,20 @@ def test_sequences_meet_the_weights_under_any_partitioning(spark, monkeypatch):
     assert pieces_of(docs.repartition(7)) == pieces
 
 
+@pytest.mark.parametrize("has_weights", [False, True])
+def test_each_of_many_sources_gets_its_share_of_every_sequence(spark, has_weights):
+    rows = [(n, prose(n, 40 if n < 200 else 1), None, f"s{n // 2}") for n in range(210)]
+    expected, sizes = ids_of({row[0]: row[1] for row in rows}), Counter()
+    for doc_id, _, _, source in rows:
+        sizes[source] += len(expected[doc_id])
+    weights = sizes if has_weights else None
+    packed = packing.pack(documents(spark, rows), queries.tokenizer_file(), 2, 512, weights)
+    pieces = queries.piece_digests(packed, "source").toPandas()
+    assert_whole_and_gapless(list(pieces.itertuples()), expected, 512)
+    taken = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    assert (taken[:-2] - taken.sum() / sizes.total() * 512).abs().max(axis=None) < 3
+
+
 def test_awkward_rows_and_more_sources_than_queues(spark, monkeypatch):
     monkeypatch.setattr(packing, "MAX_QUEUES", 2)
     pieces = packing.pack(corpus.awkward_documents(spark), queries.tokenizer_file(), 2)
