@@ -17,7 +17,7 @@ from lanewatch.llm.arrays import bounds_of, packed_column, packed_values, ranges
 from lanewatch.llm.mixture import Lane, Mixture
 from lanewatch.llm.rows import one_per_id
 from lanewatch.llm.tasks import Batches, Columns, map_tasks, slices
-from lanewatch.llm.tokenizing import ID_TYPE, tokenize
+from lanewatch.llm.tokenizing import ID_TYPE, narrowest_id_type, tokenize
 from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.workspace import observed, scratch_table
 
@@ -99,7 +99,7 @@ def _windows(lane: Lane, first: np.ndarray, n_tokens: np.ndarray) -> tuple[np.nd
     return doc[changes], window[changes]
 
 
-def _cut(queued: DataFrame, plan: Mixture) -> DataFrame:
+def _cut(queued: DataFrame, plan: Mixture, id_type: str) -> DataFrame:
     # At most two cycles per queue, whatever the corpus: below 20 MB for MAX_QUEUES of them.
     shared_plan = queued.sparkSession.sparkContext.broadcast(tuple(plan))
 
@@ -117,6 +117,7 @@ def _cut(queued: DataFrame, plan: Mixture) -> DataFrame:
                 start = np.maximum(share_start, first[doc])
                 length = np.minimum(share_end, (first + n_tokens)[doc]) - start
                 filled = length > 0
+                ids = packed_values(docs["ids"], id_type)[0].astype(ID_TYPE, copy=False)
                 yield {
                     "doc_id": docs["doc_id"].take(doc[filled]),
                     "source": docs["source"].take(doc[filled]),
@@ -125,9 +126,7 @@ def _cut(queued: DataFrame, plan: Mixture) -> DataFrame:
                     "doc_tokens": n_tokens[doc[filled]],
                     "sequence_id": window[filled],
                     "offset": (offset + start - share_start)[filled],
-                    "ids": packed_column(
-                        packed_values(docs["ids"], ID_TYPE)[0], bounds_of(length[filled])
-                    ),
+                    "ids": packed_column(ids, bounds_of(length[filled])),
                 }
 
     columns = queued.select(
@@ -165,12 +164,14 @@ def pack(
         raise ValueError("A sequence must hold at least one token")
     if weights is not None and min(weights.values(), default=0) < 0:
         raise ValueError("No weight may be below zero")
-    tokens, total = observed(tokenize(one_per_id(docs), tokenizer_file, end_id), n="sum(n_tokens)")
+    id_type = narrowest_id_type(tokenizer_file, end_id)
+    tokens = tokenize(one_per_id(docs), tokenizer_file, end_id, id_type)
+    tokens, total = observed(tokens, n="sum(n_tokens)")
     tokens = scratch_table(tokens, compression="zstd")
     sources, sizes = _queues(tokens, total()["n"] or 0, weights)
     shares = sizes if weights is None else [*map(weights.get, sources), 0]
     plan = Mixture.plan(sizes, np.array(shares, float), window)
-    return _cut(_queued(tokens, sources, sizes, seed), plan)
+    return _cut(_queued(tokens, sources, sizes, seed), plan, id_type)
 
 
 def assemble(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:

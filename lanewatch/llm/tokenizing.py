@@ -1,9 +1,11 @@
 """Token ids of documents, from a ``tokenizers`` vocabulary file."""
 
 import os
+import re
 import string
+import unicodedata
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lanewatch.llm.arrays import bounds_of, list_column, list_values, packed_column
+from lanewatch.llm.arrays import bounds_of, packed_column, packed_values
 from lanewatch.llm.tasks import Batches, Columns, map_tasks, slices
+from lanewatch.llm.word_cache import WordCache
 from lanewatch.operators.frames import project
 
 # Ids are stored as raw bytes of this type: unsigned, 32 bits, little-endian.
@@ -21,77 +24,109 @@ ID_TYPE = "<u4"
 
 MAX_WORDS_REMEMBERED = 1_500_000
 
-_BYTES_PER_SLICE = 6 << 20
 _WORDS_PER_CALL = 128
 _MARK = "~"
 
 # Text with every kind of ASCII white space, to see whether a tokenizer takes notice of it.
 _PROBE = " It's 12  o'clock,\tin the\r\nmiddle of\x0bthe\x0cday .\n\nCafé ́ 中 "
-_PLAIN_PROBE = ["a", "tokens", string.ascii_lowercase * 5]
+
+# Small Latin, Greek and Cyrillic letters. No two of them compose under Unicode normalization.
+_LETTERS = [char for char in map(chr, range(0x500)) if unicodedata.category(char) == "Ll"]
+# Punctuation that may close a word. The other three open contractions and special tokens.
+_STOPS = "".join(char for char in string.punctuation if char not in "'<[")
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, but each distinct word only once if it can.
 
-    That shortcut holds for tokenizers that split at white space and drop it.
+    That shortcut holds for tokenizers that split at white space and drop it. For those that also
+    lower the case and split off punctuation, "Word," and "word" are one word. What a text costs
+    does not depend on how many words are remembered.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, id_type: str = ID_TYPE):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._id_type = id_type
         mark = self._encode_whole(_MARK)
         self._mark_id = mark[0] if len(mark) == 1 else -1
-        by_word = self._encode_any(_PROBE.split()).flatten().to_pylist()
+        by_word = packed_values(self._encode_any(_PROBE.split()), id_type)[0].tolist()
         self._ignores_white_space = by_word == self._encode_whole(_PROBE)
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        has_shortcut = self._encode_plain(_PLAIN_PROBE) == self._encode_any(_PLAIN_PROBE)
-        self._plain_word = "^[a-z]*$" if has_shortcut and not any(map(str.isalpha, added)) else "^$"
+        self._spellings = self._plain_letters()
+        self._letters = "".join(map(chr, self._spellings))
+        capitals = (char.upper() for char in self._letters if char.upper().lower() == char)
+        self._cased_letters = self._letters + "".join(capitals)
+        self._words = self._stems = WordCache(self._encode_words, id_type, MAX_WORDS_REMEMBERED)
+        if self._letters and self._ignores_case_and_splits_stops():
+            self._words = WordCache(self._encode_by_stem, id_type, MAX_WORDS_REMEMBERED)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
         if not self._ignores_white_space:
             ids = [self._encode_whole(text) for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of([*map(len, ids)])
+            return np.fromiter(chain.from_iterable(ids), self._id_type), bounds_of([*map(len, ids)])
         words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, bounds = list_values(self._ids_of(coded.dictionary).take(coded.indices))
+        ids, bounds = self._words.ids_of(words.flatten())
         return ids, bounds[bounds_of(words.value_lengths().to_numpy())]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > MAX_WORDS_REMEMBERED:
-            self._forget()
-        words = words.cast(pa.large_string())
-        # Looked up this way round, the hash table is built on the smaller side.
-        found_at = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[found_at] = np.arange(len(self._words))
-        new = np.flatnonzero(places[:-1] < 0)
-        is_plain = pc.match_substring_regex(words.take(new), self._plain_word).to_numpy(False)
-        routes = [(new[is_plain], self._encode_plain), (new[~is_plain], self._encode_any)]
-        for chosen, encode in routes:
-            places[chosen] = len(self._words) + np.arange(len(chosen))
-            self._words = pa.concat_arrays([self._words, words.take(chosen)])
-            self._ids = pa.concat_arrays([self._ids, encode(words.take(chosen).to_pylist())])
-        return self._ids.take(places[:-1])
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _plain_letters(self) -> dict[int, str]:
+        """The letters at which no word is split, and how each is spelled for the model."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if any(all(char.isalpha() or char in _STOPS for char in token) for token in added):
+            return {}
+        spellings = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+        return {
+            ord(letter): spelling
+            for letter, spelling in spellings.items()
+            if self._pieces(f"a{letter * 200}a") == [f"a{spelling * 200}a"]
+        }
+
+    def _ignores_case_and_splits_stops(self) -> bool:
+        stems = [f"{letter}a{letter}" for letter in self._cased_letters]
+        probes = [*zip(stems, pc.utf8_lower(stems).to_pylist(), repeat(_STOPS))]
+        probes += [("a", "a", stop * count) for stop in _STOPS for count in (1, 3)]
+        return all(
+            self._pieces(stem + stops) == self._pieces(lowered) + self._pieces(stops)
+            for stem, lowered, stops in probes
+        )
+
+    def _encode_by_stem(self, words: pa.Array) -> pa.Array:
+        """Each word's letters in lower case and its closing punctuation are looked up apart."""
+        letters = self._cased_letters
+        is_simple = pc.match_substring_regex(words, f"^[{letters}]+[{re.escape(_STOPS)}]*$")
+        stems = pc.if_else(is_simple, pc.utf8_lower(pc.ascii_rtrim(words, _STOPS)), words)
+        stops = pc.if_else(is_simple, pc.utf8_ltrim(words, letters), pa.scalar("", words.type))
+        ids = packed_column(*self._stems.ids_of(pa.concat_arrays([stems, stops])))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.equal(pc.utf8_ltrim(words, self._letters), "").to_numpy(False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        routes = [(plain, self._encode_plain), (others, self._encode_any)]
+        ids = [encode(words.take(chosen).to_numpy(False).tolist()) for chosen, encode in routes]
+        return pa.concat_arrays(ids).take(np.argsort(np.append(plain, others), kind="stable"))
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_plain(self, words: list[str]) -> pa.Array:
-        """For words that normalizing and splitting leave as they are: straight to the model."""
+        """For words of plain letters, which need no normalizing or splitting: to the model."""
         ids, bounds, tokenize = [], [0], self._tokenizer.model.tokenize
         for word in words:
-            ids += [token.id for token in tokenize(word)]
+            if word:
+                ids += [token.id for token in tokenize(word.translate(self._spellings))]
             bounds.append(len(ids))
-        return list_column(np.array(ids, ID_TYPE), bounds)
+        return packed_column(np.array(ids, self._id_type), np.array(bounds))
 
     def _encode_any(self, words: list[str]) -> pa.Array:
         """The tokenizer is fastest on running text, so words go in together, each before a mark."""
@@ -107,11 +142,20 @@ class Encoder:
                 one_by_one = [np.array(self._encode_whole(word), ID_TYPE) for word in some]
                 ids += one_by_one
                 sizes.append([len(own) for own in one_by_one])
-        return list_column(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+        bounds = bounds_of(np.concatenate(sizes))
+        return packed_column(np.concatenate(ids).astype(self._id_type), bounds)
+
+
+def narrowest_id_type(tokenizer_file: str, end_id: int) -> str:
+    """16 bits if they hold every id, which halves the bytes to store and shuffle; else 32."""
+    largest = max(end_id, *Tokenizer.from_file(str(tokenizer_file)).get_vocab().values())
+    return "<u2" if largest < 1 << 16 else ID_TYPE
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Per row: doc_id, source, n_tokens, and ids as bytes of ``ID_TYPE``, closed by ``end_id``.
+def tokenize(
+    docs: DataFrame, tokenizer_file: str, end_id: int, id_type: str = ID_TYPE
+) -> DataFrame:
+    """Per row: doc_id, source, n_tokens, and ids as bytes of ``id_type``, closed by ``end_id``.
 
     A null text counts as empty, and bytes that are no valid UTF-8 as U+FFFD. Only this process
     needs the vocabulary file; the executors get its content.
@@ -122,11 +166,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encoder() -> Encoder:
         # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"], id_type)
         return shared.value["encoder"]
 
     def task(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, max_bytes=_BYTES_PER_SLICE):
+        for batch in slices(batches):
             ids, bounds = encoder().encode(batch["text"])
             sizes = np.diff(bounds) + 1
             yield {

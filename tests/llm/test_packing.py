@@ -58,6 +58,39 @@ def test_the_encoder_agrees_with_the_tokenizer(monkeypatch, vocabulary):
     agrees()
 
 
+@pytest.mark.parametrize("n_remembered", [1, 5000])
+def test_words_that_look_alike_keep_their_own_ids(monkeypatch, n_remembered):
+    monkeypatch.setattr(tokenizing, "MAX_WORDS_REMEMBERED", n_remembered)
+    definition = Path(queries.tokenizer_file()).read_text("utf-8")
+    encoder, tokenizer = tokenizing.Encoder(definition), Tokenizer.from_str(definition)
+    # Odd words, made up for the test.
+    words = ["a" * n + end for n in (*range(27), 256, 257) for end in ("", "b", "\0", "É", ".")]
+    words += [f"{chr(n)}A{chr(n)}{end}" for n in range(0x530) for end in ("", ".", "!'s", "\u030c")]
+    words += ["<|endoftext|>", "<|EndOfText|>", "End<|endoftext|>.", "End|>"]
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(words))
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+    assert [encoder.encode(pa.array([word]))[0].tolist() for word in words[:145]] == expected[:145]
+
+
+def test_a_known_word_is_not_encoded_again_for_its_case_or_punctuation(monkeypatch):
+    encoder, asked = tokenizing.Encoder(Path(queries.tokenizer_file()).read_text("utf-8")), []
+    expected = encoder.encode(pa.array(["late , école . late ?!"]))[0].tolist()
+    for name in ("_encode_plain", "_encode_any"):
+        route = getattr(encoder, name)
+        monkeypatch.setattr(encoder, name, lambda new, to=route: asked.extend(new) or to(new))
+    assert encoder.encode(pa.array(["Late, École. LATE?!"]))[0].tolist() == expected
+    assert asked == []
+
+
+@pytest.mark.parametrize("end_id, id_type", [(65_535, "<u2"), (65_536, "<u4")])
+def test_ids_travel_in_16_bits_only_if_all_of_them_fit(spark, end_id, id_type):
+    assert tokenizing.narrowest_id_type(queries.tokenizer_file(), end_id) == id_type
+    piece = packing.pack(documents(spark, ["Late again"]), queries.tokenizer_file(), end_id).first()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids_of({0: "Late again"})[0][:-1], end_id]
+
+
 @settings(deadline=None, database=None, max_examples=60)
 @given(
     st.lists(st.tuples(st.integers(0, 4000), st.integers(0, 1000)), min_size=1, max_size=6),
