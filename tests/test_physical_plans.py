@@ -3,7 +3,7 @@
 import re
 
 from lanewatch.operators.keyed import first_per_key, sparse_upsert
-from lanewatch.plans import detection, preprocessing, reporting
+from lanewatch.plans import detection, loading, preprocessing, reporting
 from lanewatch.schemas import DELIVERY_STATE, FEATURES
 from lanewatch.sources.tables import read_table
 from lanewatch.workspace import scratch_table
@@ -40,6 +40,11 @@ def test_lines_are_not_shuffled_to_meet_their_supplier(spark, small_dir, capsys)
     assert "BroadcastHashJoin" in operators and "Exchange" not in operators
 
 
+def test_order_ids_are_not_broadcast_to_check_the_results(spark, awkward_dir, capsys, either_size):
+    plan = plan_of(loading.check_foreign_keys(spark, awkward_dir), capsys)
+    assert re.findall(r"(\w+Join)\nLeft keys \[\d\]: \[order_id#", plan) == ["SortMergeJoin"]
+
+
 def test_a_huge_order_is_reduced_before_the_shuffle(spark, small_dir, capsys):
     plan = plan_of(
         first_per_key(read_table(spark, small_dir, "order_lines"), ["order_id"], ["line_id"]),
