@@ -11,6 +11,7 @@ from lanewatch.functions.risk import CONTAMINATION
 from lanewatch.functions.sql import literal
 from lanewatch.operators.cleaning import first_lines, usable_lines
 from lanewatch.operators.frames import derive, one_row, project
+from lanewatch.operators.joins import shuffled_join
 from lanewatch.schemas import FEATURES, FOREST_NODE, schema_of
 from lanewatch.sources.versioned import Table
 from lanewatch.streaming.job import StreamJob, increment_label
@@ -116,7 +117,8 @@ class RefittingScorer:
     def _refit(self, earlier_lines: DataFrame, n_lines: int, model_no: int) -> tuple[Forest, Row]:
         orders = self.stored_orders
         if n_lines:
-            new_orders = first_lines(earlier_lines, *FEATURES).join(orders, "order_id", "left_anti")
+            arrived = first_lines(earlier_lines, *FEATURES)
+            new_orders = shuffled_join(arrived, orders, ["order_id"], "left_anti")
             orders = orders.unionByName(scratch_table(new_orders.drop("line_id")))
         nodes = checkpoint(fit_forest(orders, settings=self.settings))
         forest = load_forest(nodes)

@@ -17,6 +17,7 @@ from lanewatch.plans import loading_sql, streams, streams_sql
 from lanewatch.schemas import FEATURES
 from lanewatch.sources.store import rejected_orders_table
 from lanewatch.sources.tables import open_store, read_table, stream_table
+from lanewatch.streaming import alerts
 from lanewatch.streaming.exports import Intake, watch_exports
 from lanewatch.streaming.lines import follow_scorecard
 from lanewatch.streaming.merging import StoreFeeder
@@ -174,6 +175,18 @@ def test_landed_files_change_the_store_as_if_merged_one_by_one(spark, awkward_di
     assert {"4.csv", "5.csv"} <= {row.file_id for row in refused.collect()}
 
 
+def test_a_refit_does_not_broadcast_the_stored_orders(
+    spark, small_dir, tmp_path, monkeypatch, capsys
+):
+    write = alerts.scratch_table
+    monkeypatch.setattr(alerts, "scratch_table", lambda rows: rows.explain() or write(rows))
+    scorer = alerts.RefittingScorer(read_table(spark, small_dir, "stored_orders"), str(tmp_path))
+    for increment_no in range(2):
+        scorer.score_increment(read_table(spark, small_dir, "order_lines"), increment_no)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+
+
 def test_a_refitted_forest_gets_used_to_a_new_kind_of_order(spark, small_dir, tmp_path):
     def bulk_buys(first_id: int, n_lines: int) -> list[dict]:
         dice = random.Random(first_id)
