@@ -18,12 +18,19 @@ from lanewatch.operators.cleaning import (
     usable_lines,
     with_unknowns,
 )
-from lanewatch.operators.frames import aggregate, derive, one_row, project, summary_rows
+from lanewatch.operators.frames import (
+    aggregate,
+    bounded_tasks,
+    derive,
+    one_row,
+    project,
+    summary_rows,
+)
 from lanewatch.operators.joins import lookup, salted_join
 from lanewatch.operators.ordered import OrderedGroups
 from lanewatch.operators.percentiles import SKETCH_ACCURACY
 from lanewatch.schemas import LANE, ORDER_LINE
-from lanewatch.workspace import checkpoint
+from lanewatch.workspace import checkpoint, scratch_table
 
 # Aggregates over one row per order.
 HEADLINE_FIGURES = {
@@ -249,7 +256,8 @@ def resent_lines(lines: DataFrame) -> DataFrame:
     columns = [
         "first_line_id", "order_id", *LANE, "n_repeats", "first_received_at", "last_received_at"
     ]
-    return project(groups.where("n_repeats > 0"), *columns)
+    with bounded_tasks(lines):
+        return scratch_table(project(groups.where("n_repeats > 0"), *columns))
 
 
 def resent_files(files: DataFrame) -> DataFrame:
