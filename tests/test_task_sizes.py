@@ -5,8 +5,11 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from lanewatch.jobs.preprocess import preprocess_lines
+from lanewatch.jobs.upkeep import admit_extracts
 from lanewatch.operators import frames
 from lanewatch.reports.extract import resent_lines
+from lanewatch.sources.store import Store
 from tests.tables import MOMENT, arrow_table
 
 N_LINES, N_ORDERS = 6000, 5000
@@ -58,3 +61,20 @@ def test_shuffles_widen_only_within_the_block_and_for_input_known_to_be_large(li
         assert int(n_partitions) >= 4 * session.sparkContext.defaultParallelism
     with frames.bounded_tasks(session.createDataFrame(lines.rdd, lines.schema)):
         assert session.conf.getAll == usual
+
+
+def test_first_lines_are_staged_in_tasks_of_bounded_size(spark, lines, tmp_path):
+    def preprocess():
+        assert preprocess_lines(lines, str(tmp_path / "staged")).n_orders == N_ORDERS
+
+    assert most_tasks_per_core(spark, preprocess) >= 4
+
+
+def test_first_lines_are_admitted_in_tasks_of_bounded_size(spark, lines, tmp_path):
+    store = Store(lines.sparkSession, str(tmp_path / "store"))
+    extract = frames.derive(lines, batch_id="1L")
+
+    def admit():
+        assert admit_extracts(store, extract, MOMENT, ["line_id"]).count() == N_ORDERS
+
+    assert most_tasks_per_core(spark, admit) >= 4
