@@ -8,7 +8,9 @@ import pytest
 from lanewatch.jobs.preprocess import preprocess_lines
 from lanewatch.jobs.upkeep import admit_extracts
 from lanewatch.operators import frames
+from lanewatch.operators.keyed import first_per_key
 from lanewatch.reports.extract import resent_lines
+from lanewatch.sources.ranged import RangedTable
 from lanewatch.sources.store import Store
 from tests.tables import MOMENT, arrow_table
 
@@ -78,3 +80,12 @@ def test_first_lines_are_admitted_in_tasks_of_bounded_size(spark, lines, tmp_pat
         assert admit_extracts(store, extract, MOMENT, ["line_id"]).count() == N_ORDERS
 
     assert most_tasks_per_core(spark, admit) >= 4
+
+
+def test_changes_are_merged_into_a_table_in_tasks_of_bounded_size(spark, lines, tmp_path):
+    def merge(rows, more):
+        return first_per_key(rows.union(more), ["order_id"], ["line_id"])
+
+    orders = RangedTable(lines.sparkSession, str(tmp_path / "orders"), lines.schema, merge=merge)
+    assert most_tasks_per_core(spark, lambda: orders.apply(lines)) >= 4
+    assert orders.read().count() == N_ORDERS
