@@ -1,5 +1,8 @@
+import logging
 import os
 import sys
+import time
+import uuid
 from collections import Counter
 
 import pytest
@@ -93,8 +96,19 @@ def task_warnings(spark):
     """A function that returns what tasks have logged since the test began."""
 
     def logged() -> Counter:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return Counter(row.msg for row in spark.tvf.python_worker_logs().collect())
+        # Spark stores what workers log in order, but a job does not wait for that. Once a marker
+        # that is logged now can be read, so can every earlier line.
+        def log_marker(batches):
+            logging.getLogger("marker").warning(marker)
+            yield from batches
+
+        marker, deadline = uuid.uuid4().hex, time.monotonic() + 60
+        while time.monotonic() < deadline:
+            spark.range(1, numPartitions=1).mapInArrow(log_marker, "id long").collect()
+            lines = spark.tvf.python_worker_logs().collect()
+            if any(line.msg == marker for line in lines):
+                return Counter(line.msg for line in lines if line.logger != "marker")
+        raise TimeoutError("What tasks log does not reach Spark's worker log")
 
     with tuned(spark, {"spark.sql.pyspark.worker.logging.enabled": True}):
         earlier = logged()
