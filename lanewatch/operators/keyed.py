resume_interrupted_load: merge orders in the task that writes them

Symptom: Folding loaded batches into the order table shuffled many times the bytes that were read.
Evidence: 213 MB shuffled for 0.03 GB of input, 176 MB of it in the merge; a table of several key ranges then shuffled the whole result again to group it for writing.
Fix: Send stored orders and changes straight to a task that owns a share of one key range, and merge and write there; a hot order's changes are reduced first, and no order ids are broadcast for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 897 s, shuffle 3.78 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.19 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2698 -> 2583 s, shuffle 23.19 -> 12.79 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.86 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 845 -> 766 s, shuffle 3.76 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.19 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -34,37 +34,45 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, "max_by")
 
 
+def first_and_last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Two rows for each key, which are all that an upsert needs of its changes."""
+    return first_per_key(rows, keys, order).unionByName(last_per_key(rows, keys, order))
+
+
 def upsert(
     target: DataFrame,
     changes: DataFrame,
     key: str,
     update_columns: Sequence[str],
     order: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``target`` after applying ``changes`` one by one, with a ``load_action`` for every row.
 
     A change with an unknown key is inserted whole. One with a known key, stored or just inserted,
     overwrites ``update_columns``, even by null. Only a key's first and last change can therefore
     matter, which is what makes one aggregate and one join enough. Without ``order``, the changes
-    must hold each key once.
+    must hold each key once. Rows match only ``within`` equal values of those columns, so two tables
+    that are already partitioned by them are not shuffled again.
     """
-    kept_columns = [name for name in target.columns if name != key and name not in update_columns]
+    keys = [*within, key]
+    kept_columns = [name for name in target.columns if name not in (*keys, *update_columns)]
     first, last = struct(kept_columns), struct(update_columns)
     if order:
         net_changes = aggregate(
             changes,
-            [key],
+            keys,
             _first=f"min_by({first}, {struct(order)})",
             _last=f"max_by({last}, {struct(order)})",
         )
     else:
-        net_changes = project(changes, key, _first=first, _last=last)
+        net_changes = project(changes, *keys, _first=first, _last=last)
 
-    merged = {key: key}
+    merged = {name: name for name in keys}
     merged |= {name: f"IF(_is_stored, {name}, _first.{name})" for name in kept_columns}
     merged |= {name: f"IF(_last IS NULL, {name}, _last.{name})" for name in update_columns}
     return project(
-        project(target, "*", _is_stored="true").join(net_changes, key, "full"),
+        project(target, "*", _is_stored="true").join(net_changes, keys, "full"),
         **{name: merged[name] for name in target.columns},
         load_action=f"""CASE
             WHEN _last IS NULL THEN '{UNTOUCHED}'
@@ -74,13 +82,18 @@ def upsert(
     )
 
 
+def is_sparse(target: DataFrame, changes: DataFrame) -> bool:
+    """Whether ``changes`` seem to be a small part of ``target``."""
+    return estimated_bytes(changes) < MAX_SPARSE_SHARE * estimated_bytes(target)
+
+
 def split_untouched(target: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of ``target`` that ``changes`` may touch, and those that it certainly does not.
 
     The split needs no shuffle of the target. It is left out where the changes are a large part of
     the table anyway, or their keys are too many to broadcast.
     """
-    if estimated_bytes(changes) < MAX_SPARSE_SHARE * estimated_bytes(target):
+    if is_sparse(target, changes):
         keys = Lookup.of(project(changes, key).distinct())
         if keys.is_small:
             return keys.join_to(target, [key], "left_semi"), keys.join_to(
@@ -95,8 +108,9 @@ def sparse_upsert(
     key: str,
     update_columns: Sequence[str],
     order: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``upsert`` for a large target, whose untouched rows pass from scan to write unshuffled."""
     touched, untouched = split_untouched(target, changes, key)
-    merged = upsert(touched, changes, key, update_columns, order)
+    merged = upsert(touched, changes, key, update_columns, order, within)
     return merged.unionByName(derive(untouched, load_action=f"'{UNTOUCHED}'"))

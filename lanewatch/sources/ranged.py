@@ -12,13 +12,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lanewatch.operators import joins
 from lanewatch.operators.frames import aggregate, bounded_tasks, cast_to, derive, project
+from lanewatch.operators.keyed import first_and_last_per_key, is_sparse
+from lanewatch.session import tuned
 from lanewatch.sources import files
 from lanewatch.sources.versioned import SNAPSHOT, Table, Version
 
 # A part is cut into pieces of about this size once it would hold twice as many rows.
 ROWS_PER_PART = 4_000_000
 
+# A merge is shared among the cores, within these limits on the rows that one task sorts.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 200_000
+
+# Without this, Spark sorts a task's rows by folder, even if they all go to the same one.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 2}
+
 _LOWEST_KEY = -(2**63)
 
 
@@ -35,9 +45,14 @@ class RangedTable(Table):
     """A ``Table`` whose ``merge`` combines only rows with the same whole-number ``key``.
 
     Adopted rows stay in ``initial`` until their part is touched, so go on passing it.
+
+    With ``change_order``, rows are merged by the task that writes them, which saves shuffling the
+    result. ``merge`` must then depend only on each key's first and last change in that order, and
+    take ``within``, further columns to group and join by.
     """
 
     key: str = "order_id"
+    change_order: Sequence[str] = ()
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge ``changes``, which are read more than once, into the parts that they touch.
@@ -46,7 +61,7 @@ class RangedTable(Table):
         """
         self.compact()
         version, changes = self._latest(), cast_to(changes, self.increment_schema or self.schema)
-        return self._rewrite(version, self._parts(version), changes, self.merge)
+        return self._rewrite(version, self._parts(version), changes, self.merge, self.change_order)
 
     def replace(self, rows: DataFrame) -> int:
         nothing = [_Part(_LOWEST_KEY, 0)]
@@ -56,7 +71,7 @@ class RangedTable(Table):
     def compact(self) -> None:
         if (version := self._latest()).pending:
             changes = self._pending_rows(version.pending)
-            self._rewrite(version, self._parts(version), changes, self.merge)
+            self._rewrite(version, self._parts(version), changes, self.merge, self.change_order)
 
     def count(self) -> int:
         """The number of rows. Only the parts that pending increments touch are read for it."""
@@ -67,12 +82,17 @@ class RangedTable(Table):
         return merged.count() + sum(part.n_rows for part in untouched)
 
     def _rewrite(
-        self, version: Version, parts: list[_Part], changes: DataFrame, merge: Callable
+        self,
+        version: Version,
+        parts: list[_Part],
+        changes: DataFrame,
+        merge: Callable,
+        change_order: Sequence[str] = (),
     ) -> DataFrame:
         n_changes = self._count_by_part(changes, [part.first_key for part in parts])
         touched = [part for part in parts if part.first_key in n_changes]
         untouched = [part for part in parts if part.first_key not in n_changes]
-        merged = merge(self._rows_of(touched, parts), changes)
+        stored = self._rows_of(touched, parts)
 
         sizes = {part: part.n_rows + n_changes[part.first_key] for part in touched}
         first_keys = set(n_changes)
@@ -82,23 +102,67 @@ class RangedTable(Table):
             cuts = self._cuts(keys, sum(map(sizes.get, crowded)))
             first_keys |= {cut for cut in cuts if _part_at(parts, cut) in sizes}
 
+        # A small change to a single part does not shuffle the stored rows at all.
+        is_shuffled = len(first_keys) > 1 or not is_sparse(stored, changes)
+        if is_dealt := bool(change_order and touched and is_shuffled):
+            # A crowded part counts by the pieces that it is cut into.
+            part_size = max(size // max(size // ROWS_PER_PART, 1) for size in sizes.values())
+            sides = self._deal_out(
+                stored, changes, sorted(first_keys), part_size, max(n_changes.values())
+            )
+            merged = merge(*sides, within=["_task"]).drop("_task")
+        else:
+            merged = merge(stored, changes)
+
         number = version.number + 1
-        with bounded_tasks(merged):
-            folder, written = self._write_parts(merged, sorted(first_keys), number)
+        with bounded_tasks(merged), tuned(self.spark, _UNSORTED_WRITE if is_dealt else {}):
+            folder, written = self._write_parts(merged, sorted(first_keys), number, is_dealt)
         files.write_json(self.spark, self._parts_file(folder), sorted(untouched + written))
         self._commit(Version(number, SNAPSHOT, folder))
         as_written = self._read([part.folder for part in written if part.n_rows], merged.schema)
         return as_written.unionByName(self._rows_of(untouched, parts), allowMissingColumns=True)
 
+    def _deal_out(
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        first_keys: list[int],
+        part_size: int,
+        part_changes: int,
+    ) -> list[DataFrame]:
+        """Partition both tables by _task, so that each task holds keys of a single part.
+
+        No part has more than about ``part_size`` rows in all, or ``part_changes`` changes. Where a
+        hot key would swamp a task, that task's changes are reduced before they are sent.
+        """
+        cores_per_part = self.spark.sparkContext.defaultParallelism // len(first_keys)
+        tasks_per_part = max(
+            min(cores_per_part, part_size // MIN_ROWS_PER_TASK), part_size // MAX_ROWS_PER_TASK + 1
+        )
+        # Adopted rows may hold the key in a narrower type, which would hash differently.
+        task_in_part = f"pmod(hash(bigint({self.key})), {tasks_per_part})"
+        task = f"{self._part_no(first_keys)} * {tasks_per_part} + {task_in_part}"
+        stored, changes = derive(stored, _task=task), derive(changes, _task=task)
+
+        max_changes = min(part_changes, part_size) // tasks_per_part + joins.HOT_KEY_ROWS
+        if part_changes > max_changes:
+            hot = joins.HotKeys.of(changes, ["_task"], max_changes)
+            if hot.n_rows:
+                swamping, others = hot.split(changes)
+                reduced = first_and_last_per_key(swamping, [self.key], self.change_order)
+                changes = others.unionByName(reduced)
+        n_tasks = tasks_per_part * len(first_keys)
+        return [rows.repartitionById(n_tasks, "_task") for rows in (stored, changes)]
+
     def _write_parts(
-        self, rows: DataFrame, first_keys: list[int], number: int
+        self, rows: DataFrame, first_keys: list[int], number: int, is_dealt: bool
     ) -> tuple[str, list[_Part]]:
         rows = derive(rows, first_key=self._first_key(first_keys or [_LOWEST_KEY]))
         if len(first_keys) <= 1:
             folder, n_rows = self._write(rows, SNAPSHOT, number, "first_key")
             sizes = dict.fromkeys(first_keys, n_rows)
         else:
-            gathered = rows.hint("rebalance", "first_key")
+            gathered = rows if is_dealt else rows.hint("rebalance", "first_key")
             folder, _ = self._write(gathered, SNAPSHOT, number, "first_key")
             sizes = self._count_by_part(self._read([folder], self.schema), first_keys)
         return folder, [
@@ -125,14 +189,20 @@ class RangedTable(Table):
     def _parts_file(self, snapshot: str) -> str:
         return self._log_file(f"parts.{snapshot}")
 
-    def _first_key(self, first_keys: Sequence[int]) -> str:
-        """SQL for the first key of a row's part, by bisection."""
+    def _part_no(self, first_keys: Sequence[int]) -> str:
+        """SQL for the position of a row's part in ``first_keys``, by bisection."""
         if len(first_keys) == 1:
-            return f"{first_keys[0]}L"
-        starts = f"from_json('{list(first_keys)}', 'array<long>')"
+            return "0"
+        starts = _as_array(first_keys)
         steps = [1 << bit for bit in reversed(range(len(first_keys).bit_length()))]
         further = f"(at, step) -> IF(get({starts}, at + step) <= {self.key}, at + step, at)"
-        return f"{starts}[aggregate(array{tuple(steps)}, 0, {further})]"
+        return f"aggregate(array{tuple(steps)}, 0, {further})"
+
+    def _first_key(self, first_keys: Sequence[int]) -> str:
+        """SQL for the first key of a row's part."""
+        if len(first_keys) == 1:
+            return f"{first_keys[0]}L"
+        return f"{_as_array(first_keys)}[{self._part_no(first_keys)}]"
 
     def _count_by_part(self, rows: DataFrame, first_keys: Sequence[int]) -> dict[int, int]:
         placed = project(rows, first_key=self._first_key(first_keys))
@@ -177,5 +247,9 @@ class RangedTable(Table):
         return pending | {part.folder for part in parts if part.folder}
 
 
+def _as_array(keys: Sequence[int]) -> str:
+    return f"from_json('{list(keys)}', 'array<long>')"
+
+
 def _part_at(parts: list[_Part], key: int) -> _Part:
     return parts[bisect_right(parts, key, key=lambda part: part.first_key) - 1]

@@ -1,5 +1,7 @@
 """The store of suppliers, orders and anomaly results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
@@ -20,6 +22,9 @@ from lanewatch.sources import files
 from lanewatch.sources.ranged import RangedTable
 from lanewatch.sources.versioned import Table
 
+# Appended rows take effect load after load.
+_CHANGE_ORDER = ("write_no", *LOAD_ORDER)
+
 
 def rejected_orders_table(spark: SparkSession, folder: str) -> Table:
     """The quarantine of staged orders. A row that is rejected again is still listed once."""
@@ -27,8 +32,10 @@ def rejected_orders_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, path, REJECTED_ORDER, merge=lambda rows, more: rows.union(more).distinct())
 
 
-def _apply_staged_rows(orders: DataFrame, staged: DataFrame) -> DataFrame:
-    return sparse_upsert(orders, staged, "order_id", DELIVERY_STATE, ["write_no", *LOAD_ORDER])
+def _apply_staged_rows(
+    orders: DataFrame, staged: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    return sparse_upsert(orders, staged, "order_id", DELIVERY_STATE, _CHANGE_ORDER, within)
 
 
 class Store:
@@ -57,6 +64,7 @@ class Store:
             orders,
             merge=_apply_staged_rows,
             increment_schema=schema_of(LOAD_POSITION, ORDER, write_no=LongType()),
+            change_order=_CHANGE_ORDER,
         )
         self.anomaly_results = Table(
             spark, f"{path}/anomaly_results", ANOMALY_RESULT, anomaly_results

@@ -78,6 +78,7 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 400)
     monkeypatch.setattr(csv_files, "BYTES_PER_BLOCK", 61)
     monkeypatch.setattr(ranged, "ROWS_PER_PART", 60)
+    monkeypatch.setattr(ranged, "MAX_ROWS_PER_TASK", 40)
     monkeypatch.setattr(normal_ranges, "MAX_VALUES_PER_TASK", 8)
     monkeypatch.setattr(scoring, "ROWS_PER_CHUNK", 50)
     monkeypatch.setattr(versioned, "INCREMENTS_PER_CHECK", 2)
