stream_upsert_orders: shuffle each order once when folding in rows

Symptom: Folding streamed rows into the order table shuffled many times the bytes that were read.
Evidence: 195 MB shuffled for 0.03 GB of input; sorting and pre-aggregating first only cut 1.79M rows to 1.72M wider ones, and a table of several key ranges was shuffled again for writing.
Fix: Unite stored and streamed rows, send them as they are to the task that writes their share of a key range, and merge there; each merge now chooses where its rows are sent, because a union loses the placement.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 650 s, shuffle 3.62 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.06 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 285 -> 109 MB; at 6 GB of input CPU 2585 -> 2418 s, shuffle 22.17 -> 11.07 GB, spill 2.83 -> 0.00 GB, read 6.35 -> 6.36 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 1711 -> 906 MB; with hot keys, at 1 GB of input CPU 644 -> 661 s, shuffle 3.61 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.06 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 285 -> 109 MB.

@@ -40,6 +40,25 @@ class _Part(NamedTuple):
     folder: str | None = None
 
 
+@dataclass(frozen=True)
+class Tasks:
+    """The tasks of a merge whose rows name theirs in _task. Without any, Spark places the rows."""
+
+    n_tasks: int = 0
+
+    @property
+    def keys(self) -> list[str]:
+        """What to group and join by, besides the key, so that dealt rows stay in their task."""
+        return ["_task"] if self.n_tasks else []
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Send each row to its task. A union forgets this, so unite tables first."""
+        return rows.repartitionById(self.n_tasks, "_task") if self.n_tasks else rows
+
+
+ANY_TASKS = Tasks()
+
+
 @dataclass(frozen=True)
 class RangedTable(Table):
     """A ``Table`` whose ``merge`` combines only rows with the same whole-number ``key``.
@@ -48,7 +67,7 @@ class RangedTable(Table):
 
     With ``change_order``, rows are merged by the task that writes them, which saves shuffling the
     result. ``merge`` must then depend only on each key's first and last change in that order, and
-    take ``within``, further columns to group and join by.
+    take the ``Tasks`` to deal its rows to as a third argument.
     """
 
     key: str = "order_id"
@@ -107,10 +126,10 @@ class RangedTable(Table):
         if is_dealt := bool(change_order and touched and is_shuffled):
             # A crowded part counts by the pieces that it is cut into.
             part_size = max(size // max(size // ROWS_PER_PART, 1) for size in sizes.values())
-            sides = self._deal_out(
+            stored, changes, tasks = self._assign_tasks(
                 stored, changes, sorted(first_keys), part_size, max(n_changes.values())
             )
-            merged = merge(*sides, within=["_task"]).drop("_task")
+            merged = merge(stored, changes, tasks).drop(*tasks.keys)
         else:
             merged = merge(stored, changes)
 
@@ -122,15 +141,15 @@ class RangedTable(Table):
         as_written = self._read([part.folder for part in written if part.n_rows], merged.schema)
         return as_written.unionByName(self._rows_of(untouched, parts), allowMissingColumns=True)
 
-    def _deal_out(
+    def _assign_tasks(
         self,
         stored: DataFrame,
         changes: DataFrame,
         first_keys: list[int],
         part_size: int,
         part_changes: int,
-    ) -> list[DataFrame]:
-        """Partition both tables by _task, so that each task holds keys of a single part.
+    ) -> tuple[DataFrame, DataFrame, Tasks]:
+        """Add _task to both tables, so that each task holds keys of a single part.
 
         No part has more than about ``part_size`` rows in all, or ``part_changes`` changes. Where a
         hot key would swamp a task, that task's changes are reduced before they are sent.
@@ -151,8 +170,7 @@ class RangedTable(Table):
                 swamping, others = hot.split(changes)
                 reduced = first_and_last_per_key(swamping, [self.key], self.change_order)
                 changes = others.unionByName(reduced)
-        n_tasks = tasks_per_part * len(first_keys)
-        return [rows.repartitionById(n_tasks, "_task") for rows in (stored, changes)]
+        return stored, changes, Tasks(tasks_per_part * len(first_keys))
 
     def _write_parts(
         self, rows: DataFrame, first_keys: list[int], number: int, is_dealt: bool

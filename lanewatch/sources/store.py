@@ -1,7 +1,5 @@
 """The store of suppliers, orders and anomaly results."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
@@ -19,7 +17,7 @@ from lanewatch.schemas import (
     schema_of,
 )
 from lanewatch.sources import files
-from lanewatch.sources.ranged import RangedTable
+from lanewatch.sources.ranged import ANY_TASKS, RangedTable, Tasks
 from lanewatch.sources.versioned import Table
 
 # Appended rows take effect load after load.
@@ -32,10 +30,9 @@ def rejected_orders_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, path, REJECTED_ORDER, merge=lambda rows, more: rows.union(more).distinct())
 
 
-def _apply_staged_rows(
-    orders: DataFrame, staged: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
-    return sparse_upsert(orders, staged, "order_id", DELIVERY_STATE, _CHANGE_ORDER, within)
+def _apply_staged_rows(orders: DataFrame, staged: DataFrame, tasks: Tasks = ANY_TASKS) -> DataFrame:
+    orders, staged = tasks.deal(orders), tasks.deal(staged)
+    return sparse_upsert(orders, staged, "order_id", DELIVERY_STATE, _CHANGE_ORDER, tasks.keys)
 
 
 class Store:

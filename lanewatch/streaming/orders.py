@@ -8,7 +8,7 @@ from lanewatch.operators.frames import aggregate, derive, project
 from lanewatch.operators.joins import Lookup
 from lanewatch.operators.keyed import split_untouched
 from lanewatch.schemas import DELIVERY_STATE, LOAD_ORDER, LOAD_POSITION, ORDER, schema_of
-from lanewatch.sources.ranged import RangedTable
+from lanewatch.sources.ranged import ANY_TASKS, RangedTable, Tasks
 from lanewatch.sources.store import rejected_orders_table
 from lanewatch.streaming.job import StreamJob, increment_label
 from lanewatch.workspace import scratch_scope, scratch_table
@@ -24,20 +24,20 @@ _LIVE_ORDER = schema_of(
 _STORED = struct(f"bigint(NULL) AS {name}" for name in LOAD_ORDER)
 
 
-def _merge_versions(orders: DataFrame, more: DataFrame) -> DataFrame:
+def _merge_versions(orders: DataFrame, more: DataFrame, tasks: Tasks = ANY_TASKS) -> DataFrame:
     """Repeating or reordering the rows changes nothing, as both picks go by position alone."""
     inserted = struct(name for name in ORDER_COLUMNS if name not in ("order_id", *DELIVERY_STATE))
     touched, untouched = split_untouched(orders, more, "order_id")
     merged = aggregate(
-        touched.unionByName(more),
-        ["order_id"],
+        tasks.deal(touched.unionByName(more)),
+        [*tasks.keys, "order_id"],
         first_row=f"min_by({inserted}, inserted_by)",
         last_row=f"max_by({struct(DELIVERY_STATE)}, updated_by)",
         inserted_by="min(inserted_by)",
         updated_by="max(updated_by)",
     )
-    columns = ["order_id", "first_row.*", "last_row.*", *_POSITIONS]
-    return project(merged, *columns).unionByName(untouched)
+    columns = [*tasks.keys, "order_id", "first_row.*", "last_row.*", *_POSITIONS]
+    return project(merged, *columns).unionByName(tasks.deal(untouched))
 
 
 def follow_staged_orders(
@@ -46,7 +46,14 @@ def follow_staged_orders(
     """Keep the order table that loading all rows so far, in their proper order, would give."""
     spark = staged_orders.sparkSession
     initial = derive(stored_orders, **dict.fromkeys(_POSITIONS, _STORED))
-    orders = RangedTable(spark, f"{output_dir}/orders", _LIVE_ORDER, initial, _merge_versions)
+    orders = RangedTable(
+        spark,
+        f"{output_dir}/orders",
+        _LIVE_ORDER,
+        initial,
+        _merge_versions,
+        change_order=_POSITIONS,
+    )
     quarantine = rejected_orders_table(spark, output_dir)
 
     @scratch_scope()

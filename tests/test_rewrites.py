@@ -6,19 +6,32 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lanewatch.operators import joins, keyed
+from lanewatch.operators.conforming import known_suppliers
 from lanewatch.operators.frames import derive, project
 from lanewatch.sources import ranged
 from lanewatch.sources.store import Store
+from lanewatch.sources.tables import stream_table
 from lanewatch.sources.versioned import SNAPSHOT, Table
+from lanewatch.streaming.orders import follow_staged_orders
 from lanewatch.workspace import scratch_table
-from tests.tables import table
+from tests.tables import arrow_table, staged_order, table
 
 HOT_ORDER, N_HOT_ROWS = 42, 300
 
 each_layout = pytest.mark.parametrize("rows_per_part", [100, 10_000], ids=["parts", "one_part"])
+each_input = pytest.mark.parametrize(
+    ("stored_ids", "changed_ids"),
+    [
+        pytest.param([*range(300), 5, 6, 6, None, None], [*range(0, 450, 3), None, None], id="odd"),
+        pytest.param(range(300), [HOT_ORDER, 999] * N_HOT_ROWS + [*range(400)], id="hot"),
+        pytest.param(range(300), [], id="no_changes"),
+        pytest.param([], [*range(300), 7], id="first_load"),
+    ],
+)
 
 
 @pytest.fixture
@@ -52,6 +65,22 @@ def changes(spark, order_ids):
     return derive(orders(spark, order_ids), batch_id="nullif(quantity % 4, 0)", row_id="quantity")
 
 
+def order_stream(spark, folder: Path, stored_ids, changed_ids):
+    """An upserting stream over made-up staged rows, which arrive out of their order."""
+    rows = [
+        staged_order(n, order_id, n % 4 or None, quantity=str(n), delay_days=str(n))
+        | ({} if n % 3 else {"delivery_status": None})
+        for n, order_id in enumerate(changed_ids)
+    ]
+    pq.write_table(arrow_table("staged_orders", rows), folder / "staged_orders.parquet")
+    return follow_staged_orders(
+        stream_table(spark, str(folder), "staged_orders"),
+        orders(spark, stored_ids),
+        known_suppliers(table(spark, "stored_suppliers", [{"supplier_id": 1}])),
+        str(folder / "output"),
+    )
+
+
 def all_rows(rows) -> Counter:
     return Counter(rows.collect())
 
@@ -81,15 +110,7 @@ def test_merged_orders_are_written_by_the_task_that_merged_them(spark, tmp_path,
 
 
 @each_layout
-@pytest.mark.parametrize(
-    ("stored_ids", "changed_ids"),
-    [
-        pytest.param([*range(300), 5, 6, 6, None, None], [*range(0, 450, 3), None, None], id="odd"),
-        pytest.param(range(300), [HOT_ORDER, 999] * N_HOT_ROWS + [*range(400)], id="hot"),
-        pytest.param(range(300), [], id="no_changes"),
-        pytest.param([], [*range(300), 7], id="first_load"),
-    ],
-)
+@each_input
 def test_a_rewrite_gives_the_rows_of_the_plain_merge(
     spark, tmp_path, snapshot_plans, stored_ids, changed_ids
 ):
@@ -103,9 +124,9 @@ def test_a_rewrite_gives_the_rows_of_the_plain_merge(
 
 @each_layout
 def test_a_hot_order_is_reduced_before_it_is_sent_to_its_task(spark, tmp_path, snapshot_plans):
-    def count_and_merge(stored, more, within):
+    def count_and_merge(stored, more, tasks):
         received.update(row.order_id for row in project(more, "order_id").collect())
-        return merge(stored, more, within)
+        return merge(stored, more, tasks)
 
     store = Store(spark, str(tmp_path), orders=orders(spark, range(300)))
     received, merge = Counter(), store.orders.merge
@@ -133,3 +154,37 @@ def test_a_small_change_to_many_parts_keeps_each_task_in_one_part(
     assert actions == {"untouched": 297, "matched": 3, "inserted": 1}
     writers = writing_tasks(store.orders.read())
     assert len(set(writers)) == len(writers)
+
+
+@each_layout
+def test_streamed_orders_are_shuffled_once_and_merged_where_they_are_written(
+    spark, tmp_path, snapshot_plans
+):
+    written = order_stream(spark, tmp_path, range(300), range(0, 450, 3)).catch_up()
+    [plan] = snapshot_plans
+    assert n_shuffles(plan) == 1 and "Broadcast" not in plan
+    assert "Sort" not in plan.partition("Exchange")[2]
+    writers = writing_tasks(written)
+    assert len(set(writers)) == len(writers) and written.count() == 350
+
+
+@each_layout
+@each_input
+def test_a_stream_writes_the_rows_that_it_showed_before_the_rewrite(
+    spark, tmp_path, snapshot_plans, stored_ids, changed_ids
+):
+    job = order_stream(spark, tmp_path, stored_ids, changed_ids)
+    merged_on_reading = all_rows(replace(job, finish=None).catch_up())
+    job.finish()
+    assert all_rows(job.read()) == merged_on_reading
+
+
+@pytest.mark.parametrize("rows_per_part", [100])
+def test_a_few_streamed_rows_keep_each_task_in_one_part(
+    spark, tmp_path, monkeypatch, snapshot_plans
+):
+    monkeypatch.setattr(keyed, "MAX_SPARSE_SHARE", math.inf)
+    written = order_stream(spark, tmp_path, range(300), [7, 150, 290, 500]).catch_up()
+    assert sorted(row.order_id for row in written.collect()) == [*range(300), 500]
+    writers = writing_tasks(written)
+    assert len(set(writers)) == len(writers)
