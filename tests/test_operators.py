@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lanewatch.operators import joins, keyed
+from lanewatch.operators.cleaning import find_medians
 from lanewatch.operators.frames import aggregate, derive
 from lanewatch.operators.integrity import primary_key_violations
 from lanewatch.operators.ordered import OrderedGroups, number_rows
@@ -39,11 +40,12 @@ def skewed(spark):
     return spark.createDataFrame(rows).repartition(4)
 
 
-def test_percentiles_equal_those_of_the_sorted_values(spark):
+@pytest.mark.parametrize("decimals", [None, 4])
+def test_percentiles_equal_those_of_the_sorted_values(spark, decimals):
     percents = (0, 5, 33, 50, 100)
     rows = spark.createDataFrame(pa.table(DISTRIBUTIONS)).limit(2000).repartition(4)
     found = order_statistics(
-        rows, list(DISTRIBUTIONS), percentile_ranks([pct / 100 for pct in percents])
+        rows, list(DISTRIBUTIONS), percentile_ranks([pct / 100 for pct in percents]), decimals
     )
     for name, values in DISTRIBUTIONS.items():
         ordered = np.sort(values[:2000])
@@ -60,14 +62,43 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
     [
         ([1.0, 2.0, 3.0, 4.0, None, math.nan], 2.5),
         ([7.0], 7.0),
+        ([], None),
         ([None, math.nan], None),
         ([1.7e308, 1.5e308], 1.6e308),
         ([-math.inf, 1e300, math.inf], 1e300),
     ],
 )
-def test_median_of_odd_values(spark, values, median):
+@pytest.mark.parametrize("decimals", [None, 4])
+def test_median_of_odd_values(spark, values, median, decimals):
     rows = spark.createDataFrame(pa.table({"x": pa.array(values, pa.float64())}))
-    assert percentiles(rows, ["x"], 0.5) == {"x": pytest.approx(median)}
+    assert percentiles(rows, ["x"], 0.5, decimals) == {"x": pytest.approx(median)}
+
+
+def test_values_on_and_beside_round_rates_keep_their_ranks(spark):
+    centres = [-1.5, -1.0, -0.2265, -0.00005, 0.0, 0.00015, 0.05, 0.9999, 1.0, 2.0]
+    values = sorted(math.nextafter(x, to) for x in centres for to in (-math.inf, x, x, math.inf))
+    rows = spark.createDataFrame(pa.table({"x": values}))
+    found = order_statistics(rows, ["x"], [f"{rank}L" for rank in range(len(values))], decimals=4)
+    assert found["x"].at_rank == dict(enumerate(values))
+
+
+def test_round_medians_take_one_scan_although_other_values_lie_close(spark):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    line = dict.fromkeys(["order_date", "ship_date"], "1/5/2024 9:05")
+    line |= {"order_id": 1, "ship_days_real": 3.0, "ship_days_sched": 2.0, "quantity": 2.0}
+    rows = [
+        line | {"discount_rate": 0.05 + error, "profit_ratio": -0.2265 + error}
+        for error in (-1e-9, 0, 0, 0, 1e-9, math.nan)
+    ]
+    rows += [line, line | {"order_id": None, "discount_rate": 0.9}]
+    lines, n_read = table(spark, "order_lines", rows), spark.sparkContext.accumulator(0)
+    medians = find_medians(lines.mapInArrow(counted, lines.schema))
+    assert medians == {"quantity": 2.0, "discount_rate": 0.05, "profit_ratio": -0.2265}
+    assert n_read.value == len(rows)
 
 
 def test_a_percentile_at_a_whole_position_is_exactly_that_value(spark):
